@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlens.operators import kpi, metrics, repairs
 from sponsorlens.operators.frames import Tables
-from sponsorlens.plans.kpi_table import KPI_TABLE, stored_kpi, write_kpi
+from sponsorlens.sources.kpi_store import KPI_TABLE, stored_kpi, write_kpi
 from sponsorlens.schema import METRICS, SCHEMA_TABLES
 from sponsorlens.session import child_session
 from sponsorlens.sources.tables import Source, open_tables

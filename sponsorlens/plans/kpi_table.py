@@ -1,48 +1,15 @@
-"""Building, storing, reading and refreshing the KPI table."""
+"""Building and refreshing the KPI table, and scoring leads."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sponsorlens.operators import kpi
-from sponsorlens.operators.frames import Tables
 from sponsorlens.operators.lead_scores import lead_scores
 from sponsorlens.plans.loading import BATCH_START, is_in_batch, split_arrivals, unseen_arrivals
 from sponsorlens.reports import table_health
 from sponsorlens.schema import ARRIVALS, METRICS
+from sponsorlens.sources.kpi_store import KPI_TABLE, stored_kpi, write_kpi
 from sponsorlens.sources.tables import Source, open_tables
-from sponsorlens.sources.warehouse import Release, Warehouse
-from sponsorlens.vocabulary import GOALS
-
-KPI_TABLE = "kpi_summary"
-
-# Goals are free text, which makes poor folder names. All but the usual five share one folder.
-_OTHER_GOALS = "other"
-
-
-def write_kpi(release: Release, rows: DataFrame, append: bool = False) -> DataFrame:
-    """Store KPI rows in a folder per goal, sorted so that file statistics skip platforms and niches."""
-    goal = F.col("campaign_goal")
-    laid_out = rows.withColumn("goal_folder", F.when(goal.isin(*GOALS), goal).otherwise(_OTHER_GOALS))
-    laid_out = laid_out.sortWithinPartitions("goal_folder", "platform_name", "niche")
-    return _from_layout(release.write(KPI_TABLE, laid_out, append, partition_by=["goal_folder"]))
-
-
-def _from_layout(stored: DataFrame) -> DataFrame:
-    """The 44 columns. Taking the goal from the folder name lets a filter on it skip whole folders."""
-    is_other = F.col("goal_folder") == _OTHER_GOALS
-    usual = stored.where(~is_other).withColumn("campaign_goal", F.col("goal_folder"))
-    return usual.unionByName(stored.where(is_other)).select(kpi.KPI_COLUMNS)
-
-
-def stored_kpi(tables: Tables) -> DataFrame:
-    """The published KPI table."""
-    return _from_layout(tables[KPI_TABLE])
-
-
-def read_kpi(spark: SparkSession, source: Source) -> DataFrame:
-    """The source's stored KPI table if it has one, else the same rows derived from its raw tables."""
-    tables = open_tables(spark, source)
-    return stored_kpi(tables) if KPI_TABLE in tables else kpi.derive_kpi(tables)
+from sponsorlens.sources.warehouse import Warehouse
 
 
 def kpi_summary(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -38,12 +38,14 @@ mistyped AS (
         FROM split JOIN mapped USING (upload_id) JOIN types USING (target_table)
     )
     WHERE field IS NOT NULL AND NOT CASE kind
-        WHEN 'int' THEN field ~ '-?[0-9]+' AND try_cast(field AS INTEGER) IS NOT NULL
-        WHEN 'bigint' THEN field ~ '-?[0-9]+' AND try_cast(field AS BIGINT) IS NOT NULL
-        WHEN 'decimal' THEN
-            field ~ '-?[0-9]+(\.[0-9][0-9]?)?' AND try_cast(field AS DECIMAL(12, 2)) IS NOT NULL
-        WHEN 'date' THEN
-            field ~ '\d{4}-\d\d-\d\d' AND field >= '0001' AND try_cast(field AS DATE) IS NOT NULL
+        WHEN 'int' THEN regexp_full_match(field, '-?[0-9]+')
+            AND try_cast(field AS INTEGER) IS NOT NULL
+        WHEN 'bigint' THEN regexp_full_match(field, '-?[0-9]+')
+            AND try_cast(field AS BIGINT) IS NOT NULL
+        WHEN 'decimal' THEN regexp_full_match(field, '-?[0-9]+(\.[0-9][0-9]?)?')
+            AND try_cast(field AS DECIMAL(12, 2)) IS NOT NULL
+        WHEN 'date' THEN regexp_full_match(field, '\d{4}-\d\d-\d\d')
+            AND field >= '0001' AND try_cast(field AS DATE) IS NOT NULL
         ELSE lower(field) IN ('true', 'false')
     END
 )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlens.operators.frames import row_counts
 from sponsorlens.plans.exports import write_exports
-from sponsorlens.plans.kpi_table import KPI_TABLE, read_kpi, write_kpi
+from sponsorlens.sources.kpi_store import KPI_TABLE, read_kpi, write_kpi
 from sponsorlens.reports import (
     brands,
     campaigns,

@@ -50,14 +50,19 @@ def open_tables(spark: SparkSession, source: Source) -> ChainMap[str, DataFrame]
     return ChainMap(*[Warehouse(spark, root) or InputFolder(spark, root) for root in roots])
 
 
-def fingerprint(tables: ChainMap[str, DataFrame], names: Iterable[str]) -> str:
+def locate(tables: ChainMap[str, DataFrame], name: str) -> list[str]:
+    """Where the files of one of the opened tables lie."""
+    for holder in tables.maps:
+        if name in holder:
+            return holder.folders(name)
+    raise KeyError(name)
+
+
+def fingerprint(spark: SparkSession, tables: ChainMap[str, DataFrame], names: Iterable[str]) -> str:
     """A digest of the tables' places, sizes and change times, which tells new input from old."""
     digest = hashlib.sha256()
     for name in names:
-        holder = next((folder for folder in tables.maps if name in folder), None)
-        if holder is None:
-            raise KeyError(name)
-        for folder in holder.folders(name):
-            path = SharedPath(holder.spark, folder)
+        for folder in locate(tables, name):
+            path = SharedPath(spark, folder)
             digest.update(f"{folder} {path.size()} {path.modified_at()}\n".encode())
     return digest.hexdigest()

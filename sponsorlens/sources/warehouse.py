@@ -58,8 +58,12 @@ class Warehouse(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._manifest["schemas"])
 
+    def data_sets(self) -> list[str]:
+        """The names of everything published: tables, exports and models."""
+        return sorted(self._manifest["folders"])
+
     def folders(self, name: str) -> list[str]:
-        """Where the current files of a table, an export or a model lie; empty if it is unknown."""
+        """Where the current files of a data set lie; empty if it is unknown."""
         return [f"{self.root}/{name}/{folder}" for folder in self._manifest["folders"].get(name, [])]
 
     def unused_folders(self) -> list[str]:

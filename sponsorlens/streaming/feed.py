@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from sponsorlens.operators.frames import literal_table
 from sponsorlens.schema import ARRIVALS
+from sponsorlens.sources.tables import Source, locate, open_tables
 from sponsorlens.sources.warehouse import Release, Warehouse
 
 _BEFORE_FIRST_BATCH = -1
 
 
 def follow_feed(
-    source: str,
+    source: Source,
     warehouse: Warehouse,
     name: str,
     handle: Callable[[Release, DataFrame], None],
@@ -36,13 +37,15 @@ def follow_feed(
             with warehouse.release({step: number}) as release:
                 handle(release, batch)
 
+    [path] = locate(open_tables(warehouse.spark, source), ARRIVALS.name)
+    parent, _, leaf = path.rpartition("/")
     feed = (
         warehouse.spark.readStream.schema(ARRIVALS.ddl)
         .option("maxFilesPerTrigger", max_files_per_batch)
         # By default Spark ignores a file that is a week older than the newest one.
         .option("maxFileAge", "36500d")
         # As a glob, the path may name a single file as well as a folder.
-        .parquet(f"{source}/{{{ARRIVALS.name}.parquet}}")
+        .parquet(f"{parent}/{{{leaf}}}")
     )
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (

@@ -14,7 +14,7 @@ from sponsorlens.operators import constraints, kpi, metrics
 from sponsorlens.plans.loading import METRIC_QUARANTINE
 from sponsorlens.schema import ARRIVALS, METRICS
 from sponsorlens.sources.scratch import materialized
-from sponsorlens.sources.tables import open_tables
+from sponsorlens.sources.tables import Source, open_tables
 from sponsorlens.sources.warehouse import Release, Warehouse
 from sponsorlens.streaming.alerts import ALERTS, update_alerts
 from sponsorlens.streaming.daily_totals import DAILY_TOTALS, update_daily_totals
@@ -36,7 +36,7 @@ _CONTEXT_COLUMNS = [
 ]
 
 
-def stream_load_metrics(spark: SparkSession, source: str, output: str | None = None, **schedule) -> DataFrame:
+def stream_load_metrics(spark: SparkSession, source: Source, output: str | None = None, **schedule) -> DataFrame:
     """Keep the stored metric table current: one row per key, from its first valid report.
 
     Rejected reports go to `quarantine/performance_metrics`, once each, with their reasons.
@@ -53,18 +53,18 @@ def stream_load_metrics(spark: SparkSession, source: str, output: str | None = N
     return warehouse[METRICS.name].select(*METRICS.columns, "arrival_id")
 
 
-def stream_kpi_daily_totals(spark: SparkSession, source: str, output: str | None = None, **schedule) -> DataFrame:
+def stream_kpi_daily_totals(spark: SparkSession, source: Source, output: str | None = None, **schedule) -> DataFrame:
     """Keep the daily figures per platform and goal current. A late report updates its own day."""
     return _follow_kpi_changes(source, Warehouse(spark, output), DAILY_TOTALS, update_daily_totals, schedule)
 
 
-def stream_red_flag_alerts(spark: SparkSession, source: str, output: str | None = None, **schedule) -> DataFrame:
+def stream_red_flag_alerts(spark: SparkSession, source: Source, output: str | None = None, **schedule) -> DataFrame:
     """Keep one current alert for each collaboration that has high-risk days."""
     alerts = _follow_kpi_changes(source, Warehouse(spark, output), ALERTS, update_alerts, schedule)
     return alerts.drop("revision")
 
 
-def stream_feed_quality(spark: SparkSession, source: str, output: str | None = None, **schedule) -> DataFrame:
+def stream_feed_quality(spark: SparkSession, source: Source, output: str | None = None, **schedule) -> DataFrame:
     """Keep counts of rejected, unverified, incomplete and late reports per arrival day and platform."""
     tables, warehouse = open_tables(spark, source), Warehouse(spark, output)
     follow_feed(source, warehouse, FEED_QUALITY, partial(update_feed_quality, parents=tables), **schedule)
@@ -72,7 +72,7 @@ def stream_feed_quality(spark: SparkSession, source: str, output: str | None = N
 
 
 def _follow_kpi_changes(
-    source: str,
+    source: Source,
     warehouse: Warehouse,
     table: str,
     update: Callable[[Release, Changes, DataFrame], None],
