@@ -1 +1,5 @@
-"""Column expressions, all composed from Spark's built-in functions."""
+"""Column expressions, all composed from Spark's built-in functions.
+
+An argument of type `str` is a SQL expression, as for `F.expr`. A formula that reaches the JVM
+as one string is built many times faster than one assembled operator by operator.
+"""

@@ -1,8 +1,8 @@
-"""Exact division, rounded once and half away from zero.
+"""Exact division, rounded once and half away from zero, and a few other numeric helpers.
 
-Doubles misround money (100 * 23 / 160 comes out below 14.375), and Spark's decimal division
-and `avg` round an intermediate result first. The functions here truncate the quotient one
-digit past the wanted scale, which loses nothing that rounding looks at, and then round.
+Doubles misround money (100 * (23 / 160) comes out below 14.375), and Spark's decimal division
+and `avg` round an intermediate result first. The ratios here truncate the quotient one digit
+past the wanted scale, which loses nothing that rounding looks at, and then round.
 """
 
 from decimal import Decimal
@@ -11,57 +11,51 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def positive(value: Column) -> Column:
-    """The value where it is above zero, else null. As a divisor it makes the quotient null."""
-    return F.when(value > 0, value)
+def positive(value: str) -> str:
+    """SQL for the value where it is above zero, else null. As a divisor it makes the quotient null."""
+    return f"if({value} > 0, {value}, NULL)"
 
 
-def cents(dollars: Column) -> Column:
-    """An amount with two decimal places as a whole number."""
-    return (dollars * 100).cast("bigint")
+def cents(dollars: str) -> str:
+    """SQL for an amount with two decimal places as a whole number."""
+    return f"bigint({dollars} * 100)"
 
 
-def truncated_quotient(numerator: Column, divisor: Column) -> Column:
-    """Integer division toward zero."""
-    return F.call_function("div", numerator, divisor)
-
-
-def integer_ratio(numerator: Column, divisor: Column, times: int = 1) -> Column:
+def integer_ratio(numerator: str, divisor: str, times: int = 1, only_if: str = "true") -> Column:
     """`times * numerator / divisor` as decimal(18,2); null unless the divisor is positive.
 
     This is the cheap form for per-row work. It divides 64-bit integers, so
     `times * numerator` must stay below 10^15.
     """
-    thousandths = truncated_quotient(numerator.cast("bigint") * (1000 * times), positive(divisor))
-    return (thousandths.cast("decimal(18,0)") * Decimal("0.001")).cast("decimal(18,2)")
+    thousandths = f"bigint({numerator}) * {1000 * times} div {positive(divisor)}"
+    return F.expr(f"if({only_if}, (({thousandths})::decimal(18,0) * 0.001)::decimal(18,2), NULL)")
 
 
-def decimal_ratio(numerator: Column, divisor: Column, precision: int = 18, places: int = 2) -> Column:
-    """`numerator / divisor` for totals of any size with up to six decimal places.
+def decimal_ratio(numerator: str, divisor: str, times: int = 1, precision: int = 18, places: int = 2) -> Column:
+    """`times * numerator / divisor` for totals of any size with up to six decimal places.
 
     The result is null when the divisor is zero or the quotient doesn't fit the precision.
     """
-    shift = Decimal(10 ** (places + 1))
-    divisor = F.when(divisor != 0, divisor)
-    shifted = numerator * shift
-    truncated = ((shifted - shifted % divisor) / divisor).cast("decimal(30,0)")
-    return (truncated * (1 / shift)).try_cast(f"decimal({precision},{places})")
+    shift = 10 ** (places + 1)
+    shifted, nonzero = f"({numerator}) * {times * shift}BD", f"if({divisor} <> 0, {divisor}, NULL)"
+    truncated = f"(({shifted} - {shifted} % {nonzero}) / {nonzero})::decimal(30,0)"
+    return F.expr(f"try_cast({truncated} * {1 / Decimal(shift):f} AS decimal({precision},{places}))")
 
 
-def exact_mean(value: Column | str) -> Column:
+def exact_mean(value: str) -> Column:
     """Aggregate: the mean of the non-null values to two places; null without any."""
-    return decimal_ratio(F.sum(value), F.count(value))
+    return decimal_ratio(f"sum({value})", f"count({value})")
 
 
-def unrounded_mean(value: Column | str) -> Column:
+def unrounded_mean(value: str) -> Column:
     """Aggregate: the mean as a double, from an exact sum so that row order can't change it."""
-    return (F.sum(value) / F.count(value)).cast("double")
+    return F.expr(f"double(sum({value}) / count({value}))")
 
 
 def correlation(left: str, right: str) -> Column:
-    """Aggregate: Pearson's correlation of two non-null columns; null when either is constant."""
-    both_vary = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
-    pearson = F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
+    """Aggregate: Pearson's correlation of two non-null values; null when either is constant."""
+    both_vary = F.expr(f"min({left}) < max({left}) AND min({right}) < max({right})")
+    pearson = F.expr(f"try_divide(covar_pop({left}, {right}), stddev_pop({left}) * stddev_pop({right}))")
     return F.when(both_vary, clamp(pearson, -1.0, 1.0))
 
 

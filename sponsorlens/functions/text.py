@@ -9,23 +9,22 @@ from pyspark.sql import functions as F
 _RUN = r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+"
 _WORD_START = r"\A[\p{L}\p{Nd}]"
 
+# An ASCII letter in the wrong case, or anything beyond ASCII. Most labels have neither.
+_SUSPECT = r"(?<![A-Za-z0-9])[a-z]|(?<=[A-Za-z0-9])[A-Z]|\P{ASCII}"
 
-def title_case(text: Column | str) -> Column:
+
+def title_case(text: str) -> Column:
     """Upper-case each letter that follows no letter or digit, and lower-case the others.
 
     Spark's `initcap` starts a word only after a space; this also gives 'Sign-Up Drive' and
-    'Éco (Home_Office)'. Text never changes length, so a second pass changes nothing.
+    'Éco (Home_Office)'. Text never changes length, so a second pass changes nothing: a first
+    letter like 'ß' stays, and 'İ', whose lower case has two code points, becomes 'i'.
     """
-    runs = F.regexp_extract_all(text, F.lit(_RUN), 0)
-    return F.array_join(F.transform(runs, _capitalize), "")
-
-
-def _capitalize(run: Column) -> Column:
-    first = F.substring(run, 1, 1)
-    capital = F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first)
-    # The dotted capital I is the one letter whose lower case has two code points.
-    rest = F.lower(F.replace(F.substr(run, F.lit(2)), F.lit("İ"), F.lit("i")))
-    return F.when(run.rlike(_WORD_START), F.concat(capital, rest)).otherwise(run)
+    capital = "if(length(upper(left(run, 1))) = 1, upper(left(run, 1)), left(run, 1))"
+    word = f"{capital} || lower(replace(substr(run, 2), 'İ', 'i'))"
+    runs = f"regexp_extract_all({text}, r'{_RUN}', 0)"
+    titled = f"array_join(transform({runs}, run -> if(run RLIKE r'{_WORD_START}', {word}, run)), '')"
+    return F.expr(f"if({text} RLIKE r'{_SUSPECT}', {titled}, {text})")
 
 
 def is_listed_for(key: Column, value: Column, lists: Mapping[str, Sequence[str]]) -> Column:

@@ -44,7 +44,7 @@ def payment_estimates(tables: Tables) -> DataFrame:
 
 
 def _examples(tables: Tables) -> DataFrame:
-    paid = positive(F.col("payment_amount"))
+    paid = F.expr(positive("payment_amount"))
     audience = F.log("follower_count")
     hires = tables["collaborations"].join(tables["creators"], "creator_id", "left")
     campaigns = (

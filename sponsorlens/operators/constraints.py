@@ -1,8 +1,6 @@
 """Declared constraints as transformations: what a database would refuse, set apart or counted."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import and_, or_
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,29 +24,25 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     rows = rows.drop(*table.retired)
     if unknown := sorted(set(rows.columns) - set(table.columns)):
         raise ValueError(f"{table.name} has no columns {unknown}")
-    omitted = {field.name: F.lit(field.default) for field in table.fields}
-    values = omitted | {name: F.col(name) for name in rows.columns}
-    return rows.select([values[field.name].cast(field.type).alias(field.name) for field in table.fields])
+    omitted = {field.name: F.lit(field.default) for field in table.fields if field.name not in rows.columns}
+    typed = [f"{field.name}::{field.type} AS {field.name}" for field in table.fields]
+    return rows.withColumns(omitted).selectExpr(*typed)
 
 
-def row_rules(table: Table) -> dict[str, Column]:
-    """Each required-column, length and check rule by name, as a never-null 'the row obeys it'."""
+def row_rules(table: Table) -> dict[str, str]:
+    """Each required-column, length and check rule by name, as SQL that is false if it is broken."""
     rules = {}
     for field in table.fields:
         if field.required:
-            rules[f"not_null:{field.name}"] = F.col(field.name).isNotNull()
+            rules[f"not_null:{field.name}"] = f"{field.name} IS NOT NULL"
         if field.max_length:
-            rules[f"length:{field.name}"] = _not_false(F.length(field.name) <= field.max_length)
-    return rules | {name: _not_false(F.expr(check)) for name, check in table.checks.items()}
-
-
-def _not_false(condition: Column) -> Column:
-    return F.coalesce(condition, F.lit(True))
+            rules[f"length:{field.name}"] = f"coalesce(length({field.name}) <= {field.max_length}, true)"
+    return rules | {name: f"coalesce({check}, true)" for name, check in table.checks.items()}
 
 
 def obeys_row_rules(table: Table) -> Column:
-    """Whether a row breaks none of the table's row rules."""
-    return reduce(and_, row_rules(table).values())
+    """Whether a row breaks none of the table's row rules; never null."""
+    return F.expr(" AND ".join(row_rules(table).values()))
 
 
 def with_reasons(rows: DataFrame, table: Table, parents: Tables | None = None) -> DataFrame:
@@ -61,14 +55,11 @@ def with_reasons(rows: DataFrame, table: Table, parents: Tables | None = None) -
     for field in table.foreign_keys if parents is not None else ():
         found = f"_found_{field.name}"
         checked = flag_matches(checked, parents[field.parent].select(field.name), found)
-        rules[f"foreign_key:{field.name}"] = F.col(found) | F.col(field.name).isNull()
-    return checked.select(*rows.columns, _broken_rules(rules).alias("reasons"))
-
-
-def _broken_rules(rules: Mapping[str, Column]) -> Column:
+        rules[f"foreign_key:{field.name}"] = f"({found} OR {field.name} IS NULL)"
     # `concat_ws` skips nulls within generated code, which `array_compact` would fall out of.
-    names = F.concat_ws(",", *[F.when(~obeyed, name) for name, obeyed in rules.items()])
-    return F.when(reduce(or_, [~obeyed for obeyed in rules.values()]), F.split(names, ","))
+    broken = F.concat_ws(",", *[F.expr(f"if({obeyed}, NULL, '{name}')") for name, obeyed in rules.items()])
+    reasons = F.when(~F.expr(" AND ".join(rules.values())), F.split(broken, ","))
+    return checked.select(*rows.columns, reasons.alias("reasons"))
 
 
 def accepted(checked: DataFrame) -> DataFrame:

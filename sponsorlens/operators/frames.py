@@ -15,10 +15,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def literal_rows(rows: Iterable[Mapping], schema: str) -> Column:
+    """A few known rows as a constant array of structs."""
+    return F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few known rows as a constant in the plan; `createDataFrame` would start Python workers."""
-    parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return spark.range(1, numPartitions=1).select(F.inline(literal_rows(rows, schema)))
 
 
 def row_counts(tables: Tables, name_column: str = "table_name") -> DataFrame:

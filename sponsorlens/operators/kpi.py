@@ -56,13 +56,8 @@ KPI_NAMES = [
 
 KPI_COLUMNS = [*CONTEXT_COLUMNS, "metric_date", *MEASURES, *KPI_NAMES]
 
-
-def interactions() -> Column:
-    """A metric row's likes, comments and shares, with nulls counting as none."""
-    likes, comments, shares = (
-        F.coalesce(F.col(name).cast("bigint"), F.lit(0)) for name in ("likes", "comments", "shares")
-    )
-    return likes + comments + shares
+# SQL for a metric row's likes, comments and shares together, with nulls counting as none.
+INTERACTIONS = "(coalesce(likes, 0L) + coalesce(comments, 0L) + coalesce(shares, 0L))"
 
 
 def has_complete_creator() -> Column:
@@ -104,13 +99,12 @@ def kpi_rows(metrics: DataFrame, context: DataFrame) -> DataFrame:
 
 def with_kpis(metrics: DataFrame, context: DataFrame) -> DataFrame:
     """The verified metrics of the placements, with all columns of both and the eleven KPIs."""
+    paid = cents("payment_amount")
     context = context.withColumns(
         {
             "campaign_duration_days": F.datediff("end_date", "start_date"),
-            "payment_cents": cents(F.col("payment_amount")),
-            "budget_utilisation_pct": integer_ratio(
-                cents(F.col("payment_amount")), cents(F.col("budget")), times=100
-            ),
+            "payment_cents": F.expr(paid),
+            "budget_utilisation_pct": integer_ratio(paid, cents("budget"), times=100),
         }
     )
     return metrics.where("is_verified").join(context, PLACEMENT_KEY).withColumns(_daily_kpis())
@@ -121,30 +115,30 @@ def _daily_kpis() -> dict[str, Column]:
 
     Cost and return set the collaboration's whole payment against one day on one platform.
     """
-    goal, paid = F.col("campaign_goal"), F.col("payment_cents")
-    views, clicks = F.col("impressions"), F.col("clicks")
-    leads, sales = F.col("leads"), F.col("conversions")
-    for_reach = goal.isin(AWARENESS, REACH)
-    for_leads = goal == LEAD_GENERATION
-    for_sales = goal == CONVERSION
+    for_reach = f"campaign_goal IN ('{AWARENESS}', '{REACH}')"
+    for_leads = f"campaign_goal = '{LEAD_GENERATION}'"
+    for_sales = f"campaign_goal = '{CONVERSION}'"
     return {
-        "engagement_rate": integer_ratio(interactions(), views, times=100),
-        "ctr": integer_ratio(clicks, views, times=100),
-        "impressions_per_day": integer_ratio(views, F.col("campaign_duration_days")),
-        "unique_reach_rate": F.when(for_reach, integer_ratio(F.col("unique_reach"), views, times=100)),
-        "cpm": F.when(for_reach, _dollars_per(paid, views, times=1000)),
-        "cpl": F.when(for_leads, _dollars_per(paid, leads)),
-        "lead_conversion_rate": F.when(for_leads, integer_ratio(leads, clicks, times=100)),
-        "cpa": F.when(for_sales, _dollars_per(paid, sales)),
-        "roas": F.when(for_sales, integer_ratio(cents(F.col("revenue_generated")), paid)),
-        "conversion_rate": F.when(for_sales, integer_ratio(sales, clicks, times=100)),
+        "engagement_rate": integer_ratio(INTERACTIONS, "impressions", times=100),
+        "ctr": integer_ratio("clicks", "impressions", times=100),
+        "impressions_per_day": integer_ratio("impressions", "campaign_duration_days"),
+        "unique_reach_rate": integer_ratio("unique_reach", "impressions", times=100, only_if=for_reach),
+        "cpm": _dollars_per("impressions", times=1000, only_if=for_reach),
+        "cpl": _dollars_per("leads", only_if=for_leads),
+        "lead_conversion_rate": integer_ratio("leads", "clicks", times=100, only_if=for_leads),
+        "cpa": _dollars_per("conversions", only_if=for_sales),
+        "roas": integer_ratio(cents("revenue_generated"), "payment_cents", only_if=for_sales),
+        "conversion_rate": integer_ratio("conversions", "clicks", times=100, only_if=for_sales),
     }
 
 
-def _dollars_per(paid_cents: Column, units: Column, times: int = 1) -> Column:
-    return integer_ratio(paid_cents, units.cast("bigint") * 100, times)
+def _dollars_per(units: str, only_if: str, times: int = 1) -> Column:
+    return integer_ratio("payment_cents", f"100L * {units}", times, only_if)
 
 
 def derive_kpi(tables: Tables) -> DataFrame:
     """The KPI table straight from raw tables: load, repair and measure in one lazy plan."""
-    return kpi_rows(one_row_per_key(tables["performance_metrics"]), repaired_placements(tables))
+    # Both sides grow with the data. Left alone, Spark overestimates the joined placements and
+    # broadcasts the metrics instead whenever their compressed files look small.
+    context = repaired_placements(tables).hint("merge")
+    return kpi_rows(one_row_per_key(tables["performance_metrics"]), context)

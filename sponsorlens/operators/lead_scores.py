@@ -3,17 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sponsorlens.functions.arithmetic import positive, truncated_quotient
+from sponsorlens.functions.arithmetic import positive
 from sponsorlens.functions.text import is_listed_for
 from sponsorlens.operators.frames import Tables
-from sponsorlens.operators.kpi import interactions
+from sponsorlens.operators.kpi import INTERACTIONS
 from sponsorlens.operators.metrics import one_row_per_key
 from sponsorlens.operators.repairs import title_cased
 from sponsorlens.schema import METRIC_KEY
 from sponsorlens.vocabulary import INDUSTRIES_BY_NICHE, LEAD_GENERATION
 
 MATCH_POINTS = 30
-POINTS_PER_INTERACTION_PER_IMPRESSION = 200
+POINTS_PER_ENGAGEMENT_PCT = 2
 MAX_ENGAGEMENT_POINTS = 50
 MAX_SCORE = 100
 
@@ -29,10 +29,8 @@ def lead_scores(tables: Tables, adjustment: Column | int = 0) -> DataFrame:
         .join(title_cased(tables, "creators"), "creator_id", "left")
         .select("collaboration_id", F.when(suits, MATCH_POINTS).otherwise(0).alias("match_points"))
     )
-    earned = truncated_quotient(
-        POINTS_PER_INTERACTION_PER_IMPRESSION * interactions(), positive(F.col("impressions"))
-    )
-    engagement_points = F.least(F.coalesce(earned, F.lit(0)), F.lit(MAX_ENGAGEMENT_POINTS))
+    earned = F.expr(f"{POINTS_PER_ENGAGEMENT_PCT} * 100 * {INTERACTIONS} div {positive('impressions')}")
+    engagement_points = F.least(F.zeroifnull(earned), F.lit(MAX_ENGAGEMENT_POINTS))
     score = F.least(F.col("match_points") + engagement_points + adjustment, F.lit(MAX_SCORE))
     return (
         one_row_per_key(tables["performance_metrics"])

@@ -39,7 +39,7 @@ def decide_creators(
     # gaps between bands need a look, and one name has a few hundred bands at most.
     namesakes = sharing_a_name(creators, "creator_name").withColumns(
         {
-            "niche": title_case(F.nullif(F.trim("niche"), F.lit(""))),
+            "niche": title_case("nullif(trim(niche), '')"),
             "band": F.floor(F.log(1.0 + follower_tolerance, "follower_count")),
         }
     )

@@ -68,7 +68,7 @@ def tier_mean_payments(tables: Tables) -> DataFrame:
         .agg(F.sum("payment_amount").alias("paid"), F.count("payment_amount").alias("payments"))
         .join(_campaign_tiers(tables["campaigns"]), "campaign_id")
         .groupBy("budget_tier")
-        .agg(decimal_ratio(F.sum("paid"), F.sum("payments"), precision=10).alias("tier_mean"))
+        .agg(decimal_ratio("sum(paid)", "sum(payments)", precision=10).alias("tier_mean"))
     )
 
 

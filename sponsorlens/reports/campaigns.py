@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sponsorlens.functions.arithmetic import correlation, decimal_ratio, positive, unrounded_mean
 from sponsorlens.functions.tiers import duration_tier
-from sponsorlens.operators.kpi import interactions
+from sponsorlens.operators.kpi import INTERACTIONS
 from sponsorlens.reports.measures import ascending, average, descending, distinct, performance, rates, total
 from sponsorlens.vocabulary import AWARENESS, CONVERSION, ENGAGEMENT, LEAD_GENERATION, REACH
 
@@ -43,16 +43,15 @@ def budget_efficiency(kpi: DataFrame, limit: int = 20) -> DataFrame:
     A missing or zero budget gives null, which sorts first, so such campaigns head the list.
     """
     campaign = ("campaign_name", "campaign_goal", "brand_name", "budget")
-    budget = F.col("budget")
     engagement_per_1000_dollars = decimal_ratio(
-        1000 * F.sum("engagement_rate"), F.count("engagement_rate") * budget, precision=22, places=4
+        "sum(engagement_rate)", "count(engagement_rate) * budget", times=1000, precision=22, places=4
     )
     return (
         kpi.groupBy(*campaign)
         .agg(
             total("impressions"),
             average("engagement_rate"),
-            decimal_ratio(F.sum("impressions"), budget).alias("impressions_per_dollar"),
+            decimal_ratio("sum(impressions)", "budget").alias("impressions_per_dollar"),
             engagement_per_1000_dollars.alias("engagement_per_1000_dollars"),
         )
         .orderBy(descending("impressions_per_dollar"), *ascending(*campaign))
@@ -65,7 +64,7 @@ def campaign_scorecard(kpi: DataFrame) -> DataFrame:
     campaign = ("campaign_id", "campaign_goal", "budget")
     per_collaboration = kpi.groupBy(*campaign, "collaboration_id", "payment_amount").agg(
         *[total(name, name) for name in ("impressions", "leads", "revenue_generated")],
-        F.sum(interactions()).alias("interactions"),
+        F.sum(F.expr(INTERACTIONS)).alias("interactions"),
     )
     totals = per_collaboration.groupBy(*campaign).agg(
         F.count("*").alias("collaborations"),
@@ -86,7 +85,7 @@ def campaign_scorecard(kpi: DataFrame) -> DataFrame:
 
 
 def _goal_kpi(name: str, numerator: str, divisor: str, times: int = 1) -> Column:
-    value = decimal_ratio(F.col(numerator).cast("decimal(22,2)") * times, positive(F.col(divisor)), precision=22)
+    value = decimal_ratio(numerator, positive(divisor), times, precision=22)
     return F.struct(F.lit(name).alias("goal_kpi"), value.alias("goal_kpi_value"))
 
 

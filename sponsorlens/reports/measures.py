@@ -44,7 +44,7 @@ def mean_parts(column: str) -> list[Column]:
 
 def merged_average(column: str, name: str | None = None) -> Column:
     """`average` over rows that hold `mean_parts`."""
-    return decimal_ratio(F.sum(f"{column}_sum"), F.sum(f"{column}_count")).alias(name or f"avg_{column}")
+    return decimal_ratio(f"sum({column}_sum)", f"sum({column}_count)").alias(name or f"avg_{column}")
 
 
 def ascending(*columns: str) -> list[Column]:

@@ -25,6 +25,7 @@ def red_flag_scores(
     names = ("creator_name", "niche", "brand_name", "campaign_name")
     utilisation = F.col("budget_utilisation_pct")
     engagement, days = F.col("engagement_rate_sum"), F.col("engagement_rate_count")
+    score = decimal_ratio("budget_utilisation_pct * engagement_rate_count", "engagement_rate_sum")
     return (
         kpi.groupBy(*names, "payment_amount")
         .agg(F.max(utilisation).alias("budget_utilisation_pct"), *performance(), *mean_parts("engagement_rate"))
@@ -36,7 +37,7 @@ def red_flag_scores(
             "avg_ctr",
             "total_impressions",
             "payment_amount",
-            decimal_ratio(utilisation * days, engagement).alias("red_flag_score"),
+            score.alias("red_flag_score"),
         )
         .orderBy(descending("red_flag_score"), *ascending(*names, "payment_amount"))
         .limit(limit)
@@ -69,12 +70,12 @@ def red_flag_tiers(kpi: DataFrame, limits: RiskLimits = FIXED_LIMITS) -> DataFra
 def red_flag_thresholds(kpi: DataFrame) -> DataFrame:
     """One row with the four `RiskLimits`, in their order, as the data's own distribution sets them."""
     utilisation, engagement = RISK_MEASURES
-    days = F.when(F.col("measure") == engagement, F.col("row_count"))
+    days = f"if(measure = '{engagement}', row_count, NULL)"
     return distributions(kpi, RISK_MEASURES).agg(
         percentile(utilisation, Decimal("0.90")).cast("decimal(20,4)").alias("utilisation_p90"),
         percentile(utilisation, Decimal("0.75")).cast("decimal(20,4)").alias("utilisation_p75"),
         percentile(engagement, Decimal("0.25")).cast("decimal(20,4)").alias("engagement_p25"),
-        decimal_ratio(F.sum(F.col("value") * days), F.sum(days)).alias("engagement_mean"),
+        decimal_ratio(f"sum(value * {days})", f"sum({days})").alias("engagement_mean"),
     )
 
 

@@ -53,12 +53,13 @@ def yearly_performance(kpi: DataFrame) -> DataFrame:
 def year_over_year_change(kpi: DataFrame) -> DataFrame:
     """Each platform's years against the year just before. A missing year is not bridged."""
     year_before = Window.partitionBy("platform_name").orderBy("year").rangeBetween(-1, -1)
-    impressions, engagement = F.col("total_impressions").cast("decimal(20,0)"), F.col("avg_engagement_rate")
-    earlier_impressions = F.max(impressions).over(year_before)
-    growth = decimal_ratio(100 * (impressions - earlier_impressions), positive(earlier_impressions), precision=22)
+    impressions, engagement = F.col("total_impressions"), F.col("avg_engagement_rate")
+    growth = decimal_ratio("total_impressions - earlier", positive("earlier"), times=100, precision=22)
     change = (engagement - F.max(engagement).over(year_before)).cast("decimal(18,2)")
     return (
         kpi.groupBy("platform_name", F.year("metric_date").alias("year"))
         .agg(total("impressions"), average("engagement_rate"))
+        .withColumn("earlier", F.max(impressions).over(year_before))
         .withColumns({"impressions_growth_pct": growth, "engagement_change": change})
+        .drop("earlier")
     )

@@ -10,8 +10,8 @@ class SharedPath:
     """A path on the file system that its scheme names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -35,7 +35,7 @@ class SharedPath:
         return found[len(found) - 1].getPath().getName() if found else None
 
     def _matching(self, pattern: str):
-        return self._fs.globStatus(self._hadoop.Path(self._path, pattern)) or []
+        return self._fs.globStatus(self._new_path(self._path, pattern)) or []
 
     def read_bytes(self, at_most: int = 2**31 - 1) -> bytes:
         with closing(self._fs.open(self._path)) as stream:

@@ -10,7 +10,7 @@ from sponsorlens.schema import INPUT_TABLES
 from sponsorlens.sources.files import SharedPath
 from sponsorlens.sources.warehouse import Warehouse
 
-# One folder, or several of which the first to hold a table supplies it.
+# One folder, or several in order of precedence.
 Source = str | Sequence[str]
 
 
@@ -25,7 +25,7 @@ class InputFolder(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             if name not in self:
-                raise KeyError(f"{self.root} holds no table {name}")
+                raise KeyError(name)
             reader = self.spark.read.schema(INPUT_TABLES[name].ddl)
             self._opened[name] = reader.parquet(*self.folders(name))
         return self._opened[name]
@@ -44,25 +44,28 @@ class InputFolder(Mapping[str, DataFrame]):
         return [f"{self.root}/{name}.parquet"]
 
 
-def open_tables(spark: SparkSession, source: Source) -> ChainMap[str, DataFrame]:
-    """The tables of input folders and of other jobs' output folders, opened on first use."""
-    roots = source if isinstance(source, (list, tuple)) else [source]
-    return ChainMap(*[Warehouse(spark, root) or InputFolder(spark, root) for root in roots])
+class SourceTables(ChainMap):
+    """The tables of several folders, of which the first to hold a table supplies it."""
 
+    def __missing__(self, name: str):
+        raise KeyError(f"There is no table {name} in {', '.join(folder.root for folder in self.maps)}")
 
-def locate(tables: ChainMap[str, DataFrame], name: str) -> list[str]:
-    """Where the files of one of the opened tables lie."""
-    for holder in tables.maps:
-        if name in holder:
-            return holder.folders(name)
-    raise KeyError(name)
+    def folders(self, name: str) -> list[str]:
+        """Where the table's files lie."""
+        holders = [folder for folder in self.maps if name in folder]
+        return holders[0].folders(name) if holders else self.__missing__(name)
 
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A digest of the tables' places, sizes and change times, which tells new input from old."""
+        digest = hashlib.sha256()
+        for name in names:
+            for folder in self.folders(name):
+                path = SharedPath(self.maps[0].spark, folder)
+                digest.update(f"{folder} {path.size()} {path.modified_at()}\n".encode())
+        return digest.hexdigest()
 
-def fingerprint(spark: SparkSession, tables: ChainMap[str, DataFrame], names: Iterable[str]) -> str:
-    """A digest of the tables' places, sizes and change times, which tells new input from old."""
-    digest = hashlib.sha256()
-    for name in names:
-        for folder in locate(tables, name):
-            path = SharedPath(spark, folder)
-            digest.update(f"{folder} {path.size()} {path.modified_at()}\n".encode())
-    return digest.hexdigest()
+
+def open_tables(spark: SparkSession, source: Source) -> SourceTables:
+    """The tables of input folders and of other jobs' output folders, opened on first use."""
+    roots = source if isinstance(source, (list, tuple)) else [source]
+    return SourceTables(*[Warehouse(spark, root) or InputFolder(spark, root) for root in roots])

@@ -37,6 +37,6 @@ def update_daily_totals(release: Release, changes: Changes, context: DataFrame)
             F.when(F.col(f"{name}_count") > 0, F.col(f"{name}_sum").cast("bigint")).alias(f"total_{name}")
             for name in ("impressions", "clicks")
         ],
-        decimal_ratio(F.col("engagement_rate_sum"), F.col("engagement_rate_count")).alias("avg_engagement_rate"),
+        decimal_ratio("engagement_rate_sum", "engagement_rate_count").alias("avg_engagement_rate"),
     )
     release.write(DAILY_TOTALS, totals)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sponsorlens.operators.frames import literal_table
 from sponsorlens.schema import ARRIVALS
-from sponsorlens.sources.tables import Source, locate, open_tables
+from sponsorlens.sources.tables import Source, open_tables
 from sponsorlens.sources.warehouse import Release, Warehouse
 
 _BEFORE_FIRST_BATCH = -1
@@ -37,7 +37,7 @@ def follow_feed(
             with warehouse.release({step: number}) as release:
                 handle(release, batch)
 
-    [path] = locate(open_tables(warehouse.spark, source), ARRIVALS.name)
+    [path] = open_tables(warehouse.spark, source).folders(ARRIVALS.name)
     parent, _, leaf = path.rpartition("/")
     feed = (
         warehouse.spark.readStream.schema(ARRIVALS.ddl)

@@ -1,5 +1,6 @@
 """Comparing results with each other and with the SQL definitions."""
 
+import csv
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from sponsorlens.definitions import definition
 from sponsorlens.schema import INPUT_TABLES
+from sponsorlens.sources.warehouse import Warehouse
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
@@ -49,3 +51,12 @@ def assert_matches_definition(result: DataFrame, name: str, source: str) -> None
     assert result.dtypes == columns, f"{result.dtypes} should be {columns}"
     actual = bag(result)
     assert actual == expected, f"extra: {list(actual - expected)[:3]}, missing: {list(expected - actual)[:3]}"
+
+
+def csv_records(warehouse: Warehouse, name: str) -> list[list[str]]:
+    """The records of an exported data set, as Python's own CSV reader sees them."""
+    records = []
+    for file in Path(*warehouse.folders(f"csv/{name}")).glob("part-*"):
+        with file.open(encoding="utf-8", newline="") as lines:
+            records += list(csv.reader(lines, strict=True))[1:]
+    return records

@@ -71,6 +71,10 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         lead_quality_score=among([0, 35, 100, None], [-1, 101], 0.05),
         received_at=among([datetime(2025, 7, 1) + timedelta(microseconds=step) for step in (-(10**14), -1, 0, 10**12)]),
     )
+    # Extreme counts would lift every mean, so some collaborations get next to no reactions.
+    for arrival in arrivals:
+        if arrival["collaboration_id"] in ids["deal"][1::3]:
+            arrival.update(likes=None, comments=0, shares=random.choice([0, 0, 0, 0, 1, 7, -1]))
     platform_names = ["ClipPer", "ClipPer", "clipper", "Ünï (x-y)", "p" * 51]
     return {
         "platforms": [{"platform_id": n, "platform_name": text} for n, text in zip(ids["platform"], platform_names)],
