@@ -10,12 +10,9 @@ from sponsorlens.sources.scratch import materialize
 
 def hires(tables: Tables) -> DataFrame:
     """The collaborations whose creator, campaign and brand exist, with those tables' columns."""
-    return (
-        tables["brands"]
-        .join(tables["campaigns"], "brand_id")
-        .join(tables["collaborations"], "campaign_id")
-        .join(tables["creators"], "creator_id")
-    )
+    campaigns = tables["campaigns"].join(tables["brands"], "brand_id")
+    # With creators joined last, a grouping by creator would keep a hot one in a single task.
+    return tables["collaborations"].join(tables["creators"], "creator_id").join(campaigns, "campaign_id")
 
 
 def creator_ranks(tables: Tables, damping: float = 0.85, relative_error: float = 0.009) -> DataFrame:

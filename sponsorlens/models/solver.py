@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from sponsorlens.sources.scratch import materialize, materialized
 
 # A node with more links than this has them spread over several tasks.
-LINKS_PER_SLICE = 10_000
-LINKS_PER_PARTITION = 100_000
+LINKS_PER_SLICE = 1_000
+LINKS_PER_PARTITION = 20_000
 
 MAX_STEPS = 500
 
@@ -77,20 +77,20 @@ def _sliced(links: DataFrame, state: DataFrame, link_count: int) -> DataFrame:
 
 
 def _iterate(state: DataFrame, matrix: DataFrame) -> DataFrame:
-    residual, scaled = F.col("residual"), _scaled_residual()
+    sums = [
+        F.expr("sum(residual * residual / diagonal) AS norm"),
+        F.expr("sum(image * residual / diagonal) AS curvature"),
+        F.expr("count_if(abs(residual) > tolerance) AS unsolved"),
+    ]
     last_norm, step = math.inf, 1.0
     with ExitStack() as current_table:
         for _ in range(MAX_STEPS):
-            products = Observation()
-            observed = _with_image(state, matrix).observe(
-                products,
-                F.sum(residual * scaled).alias("norm"),
-                F.sum(F.col("image") * scaled).alias("curvature"),
-                F.count_if(F.abs(residual) > F.col("tolerance")).alias("unsolved"),
-            )
+            observation = Observation()
+            observed = _with_image(state, matrix).observe(observation, *sums)
+            # The previous step's table is discarded as soon as this one is written.
             with current_table.pop_all():
                 state = current_table.enter_context(materialized(observed))
-            found = products.get
+            found = observation.get
             if not found.get("unsolved"):
                 return materialize(state.select("node", "solution"))
             momentum = found["norm"] / last_norm
@@ -99,28 +99,22 @@ def _iterate(state: DataFrame, matrix: DataFrame) -> DataFrame:
     raise ArithmeticError(f"No solution within the tolerance after {MAX_STEPS} steps")
 
 
-def _scaled_residual() -> Column:
-    return F.col("residual") / F.col("diagonal")
-
-
 def _with_image(state: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Add `image`, the matrix times the scaled residual."""
-    sent = state.select(
-        F.col("node").alias("source"),
-        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-        _scaled_residual().alias("value"),
+    """Add `image`, the matrix times `residual / diagonal`. Only the nodes are shuffled, not the links."""
+    sent = state.selectExpr(
+        "node AS source", "explode(sequence(0, slices - 1)) AS slice", "residual / diagonal AS value"
     )
     received = (
-        matrix.join(sent, ["source", "slice"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.sum(F.col("coupling") * F.col("value")).alias("received"))
+        matrix.join(sent.hint("merge"), ["source", "slice"])
+        .groupBy(F.expr("target AS node"))
+        .agg(F.expr("sum(coupling * value) AS received"))
     )
-    image = F.col("residual") + F.coalesce("received", F.lit(0.0))
-    return state.join(received, "node", "left").select(*state.columns, image.alias("image"))
+    joined = state.join(received.hint("merge"), "node", "left")
+    return joined.selectExpr("* EXCEPT (received)", "residual + coalesce(received, 0) AS image")
 
 
 def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
-    direction = _scaled_residual() + momentum * F.col("direction")
+    direction = F.expr("residual / diagonal") + momentum * F.col("direction")
     direction_image = F.col("image") + momentum * F.col("direction_image")
     moved = {
         "direction": direction,

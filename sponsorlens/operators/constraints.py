@@ -72,8 +72,32 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reasons").isNotNull())
 
 
-def enforce_keys(rows: DataFrame, table: Table) -> DataFrame:
-    """Keep one row per declared key: the first arrival of a metric, else the smallest id."""
+def loadable(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """The accepted rows, one per declared key: the first arrival of a metric, else the smallest id."""
+    possible = rows.where(obeys_row_rules(table))
+    if all(field.name in table.keys[0] for field in table.foreign_keys):
+        # Rows with one key have the same parents, so a hot key can be reduced before the lookups.
+        return with_known_parents(_one_per_key(possible, table), table, parents)
+    return _one_per_key(with_known_parents(possible, table, parents), table)
+
+
+def with_known_parents(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """The rows whose foreign keys all name an existing parent, or are null where that is allowed.
+
+    These joins are on unique ids, so they act as semi joins. Spark would move real ones ahead of
+    a reduction to one row per key, to where a constantly polled collaboration is still hot.
+    """
+    known = rows
+    for field in table.foreign_keys:
+        ids = parents[field.parent].select(field.name)
+        if field.required:
+            known = known.join(ids, field.name)
+        else:
+            known = flag_matches(known, ids, "_found").where(f"_found OR {field.name} IS NULL").drop("_found")
+    return known.select(rows.columns)
+
+
+def _one_per_key(rows: DataFrame, table: Table) -> DataFrame:
     if table.is_link:
         return rows.distinct()
     order = ARRIVAL_ORDER if table == ARRIVALS else table.columns

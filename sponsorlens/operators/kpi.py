@@ -4,6 +4,8 @@ The context is assembled first, per placement (a collaboration on one platform),
 larger metric table goes through a single join.
 """
 
+from collections import ChainMap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,20 +80,25 @@ def collaborations_with_parents(tables: Tables) -> DataFrame:
 
 def placements(cleaned: Tables) -> DataFrame:
     """The placements that count toward KPIs, each once and with its context."""
-    return (
-        collaborations_with_parents(cleaned)
-        .where(has_complete_creator())
-        .join(cleaned["collaboration_platforms"].distinct(), "collaboration_id")
-        .join(cleaned["platforms"], "platform_id")
-    )
+    return _linked(cleaned).where(has_complete_creator())
 
 
 def repaired_placements(tables: Tables) -> DataFrame:
     """`placements` for tables that were not cleaned, with the repairs made on the way."""
-    tiered = placements(with_title_case(tables)).withColumn("budget_tier", budget_tier(F.col("budget")))
+    # Title case keeps nulls, so filtering first changes nothing, and the filter reaches the scan.
+    eligible = ChainMap({"creators": tables["creators"].where(has_complete_creator())}, tables)
+    tiered = _linked(with_title_case(eligible)).withColumn("budget_tier", budget_tier(F.col("budget")))
     return fill_payments(tiered, tier_mean_payments(tables))
 
 
+def _linked(tables: Tables) -> DataFrame:
+    return (
+        collaborations_with_parents(tables)
+        .join(tables["collaboration_platforms"].distinct(), "collaboration_id")
+        .join(tables["platforms"], "platform_id")
+    )
+
+
 def kpi_rows(metrics: DataFrame, context: DataFrame) -> DataFrame:
     """The rows of the KPI table for stored metrics, given the placements."""
     return with_kpis(metrics, context).select(KPI_COLUMNS)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sponsorlens.operators.constraints import accepted, obeys_row_rules
+from sponsorlens.operators.constraints import obeys_row_rules, with_known_parents, with_reasons
 from sponsorlens.operators.frames import Tables, first_per_key, flag_matches
 from sponsorlens.schema import ARRIVAL_ORDER, METRIC_KEY, METRICS
 
@@ -23,36 +23,17 @@ def one_row_per_key(metrics: DataFrame) -> DataFrame:
     return first_possible_arrivals(metrics) if "arrival_id" in metrics.columns else metrics
 
 
-def with_known_parents(metrics: DataFrame, parents: Tables) -> DataFrame:
-    """The rows whose collaboration and platform exist.
-
-    These are inner joins on unique ids because Spark would move semi joins ahead of the
-    reduction to one row per key, where a constantly polled collaboration is still a hot key.
-    """
-    known = metrics
-    for field in METRICS.foreign_keys:
-        known = known.join(parents[field.parent].select(field.name), field.name)
-    return known.select(metrics.columns)
-
-
-def first_valid_arrivals(arrivals: DataFrame, parents: Tables) -> DataFrame:
-    """The arrivals that the stored metric table keeps.
-
-    All reports of a key have the same parents, so looking those up last gives the same rows.
-    """
-    return with_known_parents(first_possible_arrivals(arrivals), parents)
-
-
 def with_merge_outcome(
-    checked: DataFrame, stored: DataFrame, order: Sequence[str], refusal: str
+    batch: DataFrame, stored: DataFrame, parents: Tables, order: Sequence[str], refusal: str
 ) -> DataFrame:
-    """Add the `outcome` of merging each row of a checked batch into the stored metric table.
+    """Add the `reasons` against each row of a batch, and the `outcome` of merging it into the table.
 
-    `refusal` is the outcome of rows that have `reasons`. Of the others, a stored key wins
+    `refusal` is the outcome of rows that have reasons. Of the others, a stored key wins
     ('already_stored'), then the batch's first row in `order` ('inserted') over its later ones
     ('repeat_in_batch'). The last column of `order` must identify a row.
     """
-    firsts = first_per_key(accepted(checked), METRIC_KEY, order).select(order[-1])
+    checked = with_reasons(batch, METRICS, parents)
+    firsts = first_per_key(batch.where(obeys_row_rules(METRICS)), METRIC_KEY, order).select(order[-1])
     flagged = flag_matches(checked, firsts, "_is_first")
     flagged = flag_matches(flagged, stored.select(*METRIC_KEY), "_is_stored")
     outcome = (
@@ -83,7 +64,7 @@ def contradicted_metrics(arrivals: DataFrame, parents: Tables) -> DataFrame:
         )
         .where(F.col("stored.measures") != F.col("latest.measures"))
     )
-    return with_known_parents(contradicted, parents).select(
+    return with_known_parents(contradicted, METRICS, parents).select(
         *METRIC_KEY,
         "arrivals",
         F.col("stored.arrival_id").alias("stored_arrival_id"),

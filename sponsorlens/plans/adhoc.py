@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sponsorlens.operators import kpi, metrics, repairs
+from sponsorlens.operators import constraints, kpi, metrics, repairs
 from sponsorlens.operators.frames import Tables
 from sponsorlens.sources.kpi_store import KPI_TABLE, stored_kpi, write_kpi
 from sponsorlens.schema import METRICS, SCHEMA_TABLES
@@ -58,7 +58,7 @@ def register_views(tables: Tables) -> None:
 
 
 def _store_for_analysis(raw: Tables, warehouse: Warehouse) -> Warehouse:
-    loaded = metrics.with_known_parents(metrics.one_row_per_key(raw[METRICS.name]), raw)
+    loaded = constraints.with_known_parents(metrics.one_row_per_key(raw[METRICS.name]), METRICS, raw)
     with warehouse.release() as release:
         written = release.write_all(repairs.repaired_tables(raw) | {METRICS.name: loaded.select(METRICS.columns)})
         cleaned = {name: raw[name] for name in ("parent_companies", "collaboration_platforms")} | written

@@ -34,9 +34,9 @@ def preview_by_goal(kpi: DataFrame, limit: int = 2) -> DataFrame:
 
 
 def rows_by_goal(kpi: DataFrame) -> DataFrame:
-    """Row counts per goal, largest first, and then in total."""
+    """Row counts in total and per goal, largest first."""
     counts = by_goal_and_overall(rows_per_key(kpi, ["campaign_goal"]), total("row_count", "row_count"))
-    return counts.fillna(0, "row_count").orderBy("is_total", F.desc("row_count"))
+    return counts.fillna(0, "row_count").orderBy(F.desc("is_total"), F.desc("row_count"))
 
 
 def monthly_growth(before: DataFrame, added: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def child_session(spark: SparkSession, settings: Mapping[str, str] | None = None
     """A session with the caller's SQL settings, whose views and changes the caller never sees."""
     child = spark.newSession()
     changed = spark.conf.getAll.items() - child.conf.getAll.items()
-    for name, value in {**dict(changed), **(settings or {})}.items():
+    inherited = {name: value for name, value in changed if spark.conf.isModifiable(name)}
+    for name, value in {**inherited, **(settings or {})}.items():
         child.conf.set(name, value)
     return child
 

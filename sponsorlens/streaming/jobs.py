@@ -22,6 +22,8 @@ from sponsorlens.streaming.feed import follow_feed
 from sponsorlens.streaming.feed_quality import FEED_QUALITY, update_feed_quality
 from sponsorlens.streaming.first_arrivals import Changes, settle_first_arrivals
 
+_REPORT_ID = ["arrival_id"]
+
 # What the two KPI streams need to know of a placement.
 _CONTEXT_COLUMNS = [
     *kpi.PLACEMENT_KEY,
@@ -44,9 +46,9 @@ def stream_load_metrics(spark: SparkSession, source: Source, output: str | None
     tables, warehouse = open_tables(spark, source), Warehouse(spark, output)
 
     def load(release: Release, batch: DataFrame) -> None:
-        settle_first_arrivals(release, METRICS.name, metrics.first_valid_arrivals(batch, tables))
-        refused = constraints.rejected(constraints.with_reasons(batch, ARRIVALS, tables)).distinct()
-        refused = warehouse.without_stored(METRIC_QUARANTINE, refused, ["arrival_id"])
+        settle_first_arrivals(release, METRICS.name, constraints.loadable(batch, ARRIVALS, tables))
+        refused = constraints.rejected(constraints.with_reasons(batch, ARRIVALS, tables))
+        refused = warehouse.without_stored(METRIC_QUARANTINE, refused.dropDuplicates(_REPORT_ID), _REPORT_ID)
         release.write(METRIC_QUARANTINE, refused, append=True)
 
     follow_feed(source, warehouse, METRICS.name, load, **schedule)
