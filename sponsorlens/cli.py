@@ -1,4 +1,4 @@
-"""The command line: run a job by name, or look into an output folder."""
+"""The command line: run a job by name, or look after an output folder."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from sponsorlens.plans.compaction import compact_tables
 from sponsorlens.session import create_session
 from sponsorlens.sources.warehouse import Warehouse
 
@@ -69,6 +70,11 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("output")
     show.add_argument("--unused", action="store_true", help="list the folders no longer in use instead")
     show.set_defaults(command=_list_folders)
+
+    compact = commands.add_parser("compact", help="rewrite tables that many appends left in small files")
+    compact.add_argument("output")
+    compact.add_argument("table", nargs="+")
+    compact.set_defaults(command=_compact)
     return parser
 
 
@@ -103,3 +109,7 @@ def _list_folders(parsed: argparse.Namespace) -> None:
     current = (folder for name in warehouse.data_sets() for folder in warehouse.folders(name))
     for folder in warehouse.unused_folders() if parsed.unused else current:
         print(folder)
+
+
+def _compact(parsed: argparse.Namespace) -> None:
+    compact_tables(Warehouse(create_session(), parsed.output), parsed.table)

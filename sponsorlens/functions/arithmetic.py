@@ -31,7 +31,9 @@ def integer_ratio(numerator: str, divisor: str, times: int = 1, only_if: str = "
     return F.expr(f"if({only_if}, (({thousandths})::decimal(18,0) * 0.001)::decimal(18,2), NULL)")
 
 
-def decimal_ratio(numerator: str, divisor: str, times: int = 1, precision: int = 18, places: int = 2) -> Column:
+def decimal_ratio(
+    numerator: str, divisor: str, times: int = 1, precision: int = 18, places: int = 2
+) -> Column:
     """`times * numerator / divisor` for totals of any size with up to six decimal places.
 
     The result is null when the divisor is zero or the quotient doesn't fit the precision.

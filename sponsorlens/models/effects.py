@@ -37,7 +37,8 @@ def engagement_effects(kpi: DataFrame, penalty: float = 10.0, tolerance: float =
             (days * (mean - overall_mean)).alias("constant"),
         )
     )
-    links = cells.select(links_between(*members), "days").groupBy("source", "target").agg(days.alias("coupling"))
+    links = cells.select(links_between(*members), "days")
+    links = links.groupBy("source", "target").agg(days.alias("coupling"))
     factor, member = node_parts()
     return solve(nodes, links, tolerance * F.col("diagonal")).select(
         factor.alias("factor"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sponsorlens.functions.tiers import FIXED_LIMITS, RiskLimits
 from sponsorlens.models import backtests, effects, network, niches, payments, recommendations, segments
 from sponsorlens.models.outcomes import ENGAGEMENT, LEAD_QUALITY, Outcome
-from sponsorlens.operators.frames import Tables, row_counts
+from sponsorlens.operators.frames import Tables
 from sponsorlens.operators.repairs import tier_mean_payments
 from sponsorlens.sources.kpi_store import read_kpi
 from sponsorlens.sources.scratch import materialize
@@ -126,9 +126,8 @@ def recommend_creators(
     """
     hires = materialize(recommendations.dated_hires(open_tables(spark, source), cutoff))
     picks = recommendations.recommend(hires.where("is_past"), count)
-    later_hires = hires.where(~F.col("is_past"))
     with Warehouse(spark, output).release() as release:
         picks = picks._replace(learned=release.write("predictions/recommendations", picks.learned))
-        hits = {method: rows.join(later_hires, recommendations.PAIR) for method, rows in picks._asdict().items()}
-        release.write("quality/recommendations", row_counts(hits, "method").withColumnRenamed("row_count", "hits"))
+        quality = recommendations.hit_report(picks, hires.where(~F.col("is_past")))
+        release.write("quality/recommendations", quality)
     return picks.learned

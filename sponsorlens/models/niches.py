@@ -9,7 +9,7 @@ an honest estimate for the unknown ones.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sponsorlens.operators.frames import Tables, first_per_key, join_back, rows_per_key, union_all
+from sponsorlens.operators.frames import Tables, first_per_key, join_back, rows_per_key
 from sponsorlens.operators.repairs import title_cased
 from sponsorlens.sources.scratch import materialize
 
@@ -31,20 +31,29 @@ def predicted_niches(tables: Tables) -> DataFrame:
     clues = materialize(_clues(tables).join(creators, "creator_id"))
     totals = _votes(clues).groupBy("creator_id", "niche").agg(F.sum("vote").alias("votes"))
     winners = first_per_key(totals, ["creator_id"], [F.desc("votes"), "niche"])
+    predicted = F.coalesce("niche", _commonest(creators))
     return (
         creators.join(tables["collaborations"].select("creator_id").distinct(), "creator_id")
         .join(winners, "creator_id", "left")
-        .select("creator_id", "known_niche", F.coalesce("niche", _commonest(creators)).alias("predicted_niche"))
+        .select("creator_id", "known_niche", predicted.alias("predicted_niche"))
     )
 
 
 def _clues(tables: Tables) -> DataFrame:
-    hires = title_cased(tables, "brands").join(tables["campaigns"], "brand_id")
-    hires = hires.join(tables["collaborations"], "campaign_id").withColumn("brand", F.col("brand_id").cast("string"))
-    links = tables["creator_platforms"].distinct().withColumn("platform", F.col("platform_id").cast("string"))
-    sightings = union_all(
-        [hires.unpivot("creator_id", ["industry", "brand"], *_CLUE), links.unpivot("creator_id", "platform", *_CLUE)]
+    from_hires = (
+        title_cased(tables, "brands")
+        .join(tables["campaigns"], "brand_id")
+        .join(tables["collaborations"], "campaign_id")
+        .withColumn("brand", F.col("brand_id").cast("string"))
+        .unpivot("creator_id", ["industry", "brand"], *_CLUE)
     )
+    from_links = (
+        tables["creator_platforms"]
+        .distinct()
+        .withColumn("platform", F.col("platform_id").cast("string"))
+        .unpivot("creator_id", "platform", *_CLUE)
+    )
+    sightings = from_hires.unionByName(from_links)
     weight = F.coalesce(*[F.when(F.col("kind") == kind, weight) for kind, weight in CLUE_WEIGHTS.items()])
     return sightings.dropna().groupBy("creator_id", *_CLUE).agg(F.sum(weight).alias("weight"))
 
@@ -71,20 +80,20 @@ def _commonest(creators: DataFrame) -> Column:
     leaders = counts.orderBy(F.desc("row_count"), "known_niche").take(2)
     if not leaders:
         return F.lit(None).cast("string")
-    ranked = [
-        F.struct((F.col("known_niche").eqNullSafe(niche).cast("bigint") - count).alias("rank"), F.lit(niche).alias("niche"))
-        for niche, count in leaders
-    ]
-    best = F.array_min(F.array(*ranked))
-    return F.when(best["rank"] < 0, best["niche"])
+    # Without one of its own creators, the leader may fall behind the runner-up, or have none left.
+    (leader, size), *runner_up = leaders
+    remaining = [(-count, niche) for niche, count in [(leader, size - 1), *runner_up] if count]
+    among_the_rest = min(remaining)[1] if remaining else None
+    return F.when(F.col("known_niche") == leader, among_the_rest).otherwise(leader)
 
 
 def accuracy_report(predictions: DataFrame) -> DataFrame:
     """Over the known niches, the share predicted exactly and the share of the most common one."""
+    is_hit = F.col("known_niche") == F.col("predicted_niche")
     per_niche = (
         predictions.where(F.isnotnull("known_niche"))
         .groupBy("known_niche")
-        .agg(F.count("*").alias("creators"), F.count_if(F.col("known_niche") == F.col("predicted_niche")).alias("hits"))
+        .agg(F.count("*").alias("creators"), F.count_if(is_hit).alias("hits"))
     )
     return per_niche.agg(
         F.sum("creators").alias("creators"),

@@ -71,7 +71,9 @@ class Outcome:
 
 
 ENGAGEMENT = Outcome("engagement", "engagement_rate", typical=14.59, highest=1000.0, is_multiplicative=True)
-LEAD_QUALITY = Outcome("lead_quality", "lead_quality_score", typical=50.0, highest=100.0, goal=LEAD_GENERATION)
+LEAD_QUALITY = Outcome(
+    "lead_quality", "lead_quality_score", typical=50.0, highest=100.0, goal=LEAD_GENERATION
+)
 
 
 @dataclass(frozen=True)
@@ -110,8 +112,8 @@ class OutcomeModel:
     def load(cls, warehouse: Warehouse, outcome: Outcome) -> "OutcomeModel":
         """The model that a job published to the warehouse."""
         folder = f"models/{outcome.name}"
-        creators, brands = warehouse[f"{folder}/creators"], warehouse[f"{folder}/brands"]
-        return cls(outcome, LinearRegressionModel.load(*warehouse.folders(f"{folder}/setting")), creators, brands)
+        setting = LinearRegressionModel.load(*warehouse.folders(f"{folder}/setting"))
+        return cls(outcome, setting, warehouse[f"{folder}/creators"], warehouse[f"{folder}/brands"])
 
     def predict(self, placements: DataFrame) -> DataFrame:
         """The `predicted` outcome of each collaboration, from the placements booked for it."""

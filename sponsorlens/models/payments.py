@@ -81,7 +81,8 @@ def _fit(examples: DataFrame) -> DataFrame:
     size = len(FEATURES)
     sums = F.array(*[F.sum(F.col(a) * F.col(b)) for a, b in product(FEATURES, (*FEATURES, "label"))])
     moments = np.zeros((FOLDS, SIZE_BANDS, size, size + 1))
-    for fold, band, values in examples.dropna(subset="label").groupBy("fold", "size_band").agg(sums).collect():
+    labelled = examples.dropna(subset="label")
+    for fold, band, values in labelled.groupBy("fold", "size_band").agg(sums).collect():
         moments[fold, band] = np.reshape(values, (size, size + 1))
 
     models = []

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sponsorlens.models.network import hires
-from sponsorlens.operators.frames import Tables, first_per_key, join_back, rows_per_key, union_all
+from sponsorlens.operators.frames import Tables, first_per_key, join_back, row_counts, rows_per_key, union_all
 from sponsorlens.operators.ranking import with_running_total
 from sponsorlens.sources.scratch import materialize
 
@@ -54,8 +54,18 @@ def recommend(pairs: DataFrame, count: int = 10) -> Recommendations:
     )
 
 
+def hit_report(picks: Recommendations, later_hires: DataFrame) -> DataFrame:
+    """Per method, how many of its recommendations later became hires."""
+    hits = {method: rows.join(later_hires, PAIR) for method, rows in picks._asdict().items()}
+    return row_counts(hits, "method").withColumnRenamed("row_count", "hits")
+
+
 def _circles(pairs: DataFrame) -> DataFrame:
-    """Each brand starts in the circle of one shared creator; then creators, then brands join their majority."""
+    """Each brand's circle per start.
+
+    A brand begins in the circle of one creator whom it shares with others. Then each creator
+    joins the circle of most of their brands, and each brand that of most of its creators.
+    """
     shared = pairs.where(F.col("popularity") > 1)
     draws = [F.min(F.xxhash64("creator_id", F.lit(start))) for start in range(STARTS)]
     circles = shared.groupBy("brand_id").agg(F.array(*draws).alias("draws"))
@@ -72,7 +82,7 @@ def _rosters(members: DataFrame, pairs: DataFrame) -> DataFrame:
     hired = rows_per_key(pairs.join(members, "brand_id"), ["circle", "creator_id", "popularity"])
     sizes = members.groupBy("circle").agg(F.count("*").alias("brands"))
     score = F.col("row_count") / (F.col("brands") + CIRCLE_SHRINKAGE)
-    scored = join_back(hired, sizes, ["circle"]).select("circle", "creator_id", "popularity", score.alias("score"))
+    scored = join_back(hired, sizes, ["circle"]).withColumn("score", score).drop("row_count", "brands")
     ranked = with_running_total(scored, ["circle"], _best_first(), F.lit(1))
     return ranked.withColumn("rank", F.col("weight_before") + 1)
 

@@ -34,8 +34,8 @@ def creator_segments(kpi: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
     if not varying:
         return creators.withColumn("segment", F.lit(0))
     points = creators.withColumn("features", array_to_vector(F.array(*varying)))
-    model = KMeans(k=segments, seed=seed, maxIter=MAX_PASSES, tol=SETTLED, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=MAX_PASSES, tol=SETTLED, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def node_parts() -> tuple[Column, Column]:
 
 def links_between(*nodes: Column) -> Column:
     """Generator: a `source` and a `target` for each two of a row's nodes, in both directions."""
-    return F.inline(F.array(*[F.struct(a.alias("source"), b.alias("target")) for a, b in permutations(nodes, 2)]))
+    ends = [F.struct(one.alias("source"), other.alias("target")) for one, other in permutations(nodes, 2)]
+    return F.inline(F.array(*ends))
 
 
 def solve(nodes: DataFrame, links: DataFrame, tolerance: Column | float) -> DataFrame:
@@ -70,7 +71,7 @@ def _sliced(links: DataFrame, state: DataFrame, link_count: int) -> DataFrame:
     partitions = min(most_partitions, 1 + link_count // LINKS_PER_PARTITION)
     return (
         links.join(hubs, "source", "left")
-        .select("source", "target", "coupling", F.pmod(F.hash("target"), F.nvl("slices", F.lit(1))).alias("slice"))
+        .selectExpr("source", "target", "coupling", "pmod(hash(target), coalesce(slices, 1)) AS slice")
         .repartition(partitions, "source", "slice")
         .sortWithinPartitions("source", "slice")
     )

@@ -1,6 +1,6 @@
 """Declared constraints as transformations: what a database would refuse, set apart or counted."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +16,18 @@ from sponsorlens.operators.frames import (
 from sponsorlens.schema import ARRIVAL_ORDER, ARRIVALS, SCHEMA_TABLES, Table
 
 
-def conform(rows: DataFrame, table: Table) -> DataFrame:
+def conform(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
     """Give rows the table's columns and types, dropping retired columns where they are present.
 
     An omitted column takes its default, or null. A column that is present keeps its nulls.
+    Any other column is an error unless `keep` names it.
     """
     rows = rows.drop(*table.retired)
-    if unknown := sorted(set(rows.columns) - set(table.columns)):
+    if unknown := sorted(set(rows.columns) - {*table.columns, *keep}):
         raise ValueError(f"{table.name} has no columns {unknown}")
     omitted = {field.name: F.lit(field.default) for field in table.fields if field.name not in rows.columns}
     typed = [f"{field.name}::{field.type} AS {field.name}" for field in table.fields]
-    return rows.withColumns(omitted).selectExpr(*typed)
+    return rows.withColumns(omitted).selectExpr(*keep, *typed)
 
 
 def row_rules(table: Table) -> dict[str, str]:

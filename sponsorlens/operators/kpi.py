@@ -101,7 +101,9 @@ def _linked(tables: Tables) -> DataFrame:
 
 def kpi_rows(metrics: DataFrame, context: DataFrame) -> DataFrame:
     """The rows of the KPI table for stored metrics, given the placements."""
-    return with_kpis(metrics, context).select(KPI_COLUMNS)
+    # Both sides grow with the data. Left alone, Spark overestimates the joined placements and
+    # broadcasts the metrics instead whenever their compressed files look small.
+    return with_kpis(metrics, context.hint("merge")).select(KPI_COLUMNS)
 
 
 def with_kpis(metrics: DataFrame, context: DataFrame) -> DataFrame:
@@ -145,7 +147,4 @@ def _dollars_per(units: str, only_if: str, times: int = 1) -> Column:
 
 def derive_kpi(tables: Tables) -> DataFrame:
     """The KPI table straight from raw tables: load, repair and measure in one lazy plan."""
-    # Both sides grow with the data. Left alone, Spark overestimates the joined placements and
-    # broadcasts the metrics instead whenever their compressed files look small.
-    context = repaired_placements(tables).hint("merge")
-    return kpi_rows(one_row_per_key(tables["performance_metrics"]), context)
+    return kpi_rows(one_row_per_key(tables["performance_metrics"]), repaired_placements(tables))

@@ -13,7 +13,8 @@ from sponsorlens.operators.ranking import with_running_total
 def distributions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's distinct non-null values, with their counts and their places in sorted order."""
     values = rows.unpivot([], list(columns), "measure", "value").where(F.isnotnull("value"))
-    return with_running_total(rows_per_key(values, ["measure", "value"]), ["measure"], ["value"], F.col("row_count"))
+    counted = rows_per_key(values, ["measure", "value"])
+    return with_running_total(counted, ["measure"], ["value"], F.col("row_count"))
 
 
 def percentile(column: str, fraction: Decimal) -> Column:
@@ -21,9 +22,11 @@ def percentile(column: str, fraction: Decimal) -> Column:
     position = (F.col("group_weight") - 1) * fraction
     lower = F.floor(position)
     upper_share = (position - lower).cast("decimal(5,4)")
-    share = F.when(_covers(lower), 1 - upper_share).otherwise(0) + F.when(_covers(lower + 1), upper_share).otherwise(0)
+    share = _if_at(lower, 1 - upper_share) + _if_at(lower + 1, upper_share)
     return F.sum(F.when(F.col("measure") == column, F.col("value") * share))
 
 
-def _covers(position: Column) -> Column:
-    return (position - F.col("weight_before")).between(0, F.col("row_count") - 1)
+def _if_at(position: Column, share: Column) -> Column:
+    """The share if this distinct value is the one at the position, else zero."""
+    is_here = (position - F.col("weight_before")).between(0, F.col("row_count") - 1)
+    return F.when(is_here, share).otherwise(0)

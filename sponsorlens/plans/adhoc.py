@@ -1,14 +1,15 @@
 """Analysts' own SQL over the KPI table and the ten cleaned tables."""
 
+from collections import ChainMap
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlens.operators import constraints, kpi, metrics, repairs
 from sponsorlens.operators.frames import Tables
-from sponsorlens.sources.kpi_store import KPI_TABLE, stored_kpi, write_kpi
 from sponsorlens.schema import METRICS, SCHEMA_TABLES
 from sponsorlens.session import child_session
+from sponsorlens.sources.kpi_store import KPI_TABLE, stored_kpi, write_kpi
 from sponsorlens.sources.tables import Source, open_tables
 from sponsorlens.sources.warehouse import Warehouse
 
@@ -59,8 +60,8 @@ def register_views(tables: Tables) -> None:
 
 def _store_for_analysis(raw: Tables, warehouse: Warehouse) -> Warehouse:
     loaded = constraints.with_known_parents(metrics.one_row_per_key(raw[METRICS.name]), METRICS, raw)
+    changed = repairs.repaired_tables(raw) | {METRICS.name: loaded.select(METRICS.columns)}
     with warehouse.release() as release:
-        written = release.write_all(repairs.repaired_tables(raw) | {METRICS.name: loaded.select(METRICS.columns)})
-        cleaned = {name: raw[name] for name in ("parent_companies", "collaboration_platforms")} | written
+        cleaned = ChainMap(release.write_all(changed), raw)
         write_kpi(release, kpi.kpi_rows(cleaned[METRICS.name], kpi.placements(cleaned)))
     return warehouse

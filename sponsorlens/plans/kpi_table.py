@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlens.operators import kpi
 from sponsorlens.operators.lead_scores import lead_scores
-from sponsorlens.plans.loading import BATCH_START, is_in_batch, split_arrivals, unseen_arrivals
+from sponsorlens.plans.loading import BATCH_START, take_batch, unseen_arrivals
 from sponsorlens.reports import table_health
-from sponsorlens.schema import ARRIVALS, METRICS
-from sponsorlens.sources.kpi_store import KPI_TABLE, stored_kpi, write_kpi
+from sponsorlens.sources import kpi_store
 from sponsorlens.sources.tables import Source, open_tables
 from sponsorlens.sources.warehouse import Warehouse
 
@@ -18,7 +17,7 @@ def kpi_summary(spark: SparkSession, source: Source, output: str | None = None)
     Its row counts per goal and in total are published with it as `reports/kpi_rows_by_goal`.
     """
     with Warehouse(spark, output).release() as release:
-        stored = write_kpi(release, kpi.derive_kpi(open_tables(spark, source)))
+        stored = kpi_store.write_kpi(release, kpi.derive_kpi(open_tables(spark, source)))
         release.write("reports/kpi_rows_by_goal", table_health.rows_by_goal(stored))
     return stored
 
@@ -28,26 +27,21 @@ def refresh_kpi_for_new_metrics(
 ) -> DataFrame:
     """Add the reports received from `batch_start` on to the KPI table, and show the growth by month.
 
-    A stored metric never changes, so only the batch's new keys are measured and appended; a
-    repeated refresh finds none. If the output has no KPI table yet, one is first built from
-    the earlier reports. After a change to any other table, rebuild with `kpi_summary`.
+    A stored metric never changes, so only those stored since the last refresh, by this job or
+    another, are measured and appended; a repeated refresh finds none. On a first run the table
+    is built from the earlier reports. After a change to any other table, run `full_refresh`.
     """
     tables, warehouse = open_tables(spark, source), Warehouse(spark, output)
-    if KPI_TABLE in warehouse and METRICS.name not in warehouse:
-        raise ValueError(f"{warehouse.root} lacks the stored metrics that tell new keys from old ones")
-    arrivals, context = tables[ARRIVALS.name], kpi.repaired_placements(tables)
-
-    if METRICS.name not in warehouse:
-        warehouse.publish(split_arrivals(arrivals.where(~is_in_batch(batch_start)), tables))
-    if KPI_TABLE not in warehouse:
+    batch = take_batch(tables, warehouse, batch_start)
+    context = kpi.repaired_placements(tables)
+    if not kpi_store.follows_stored_metrics(warehouse):
         with warehouse.release() as release:
-            write_kpi(release, kpi.kpi_rows(warehouse[METRICS.name], context))
+            kpi_store.measure_all_metrics(release, context)
 
-    before = stored_kpi(warehouse)
-    unseen = unseen_arrivals(warehouse, arrivals.where(is_in_batch(batch_start)), tables)
+    before = kpi_store.stored_kpi(warehouse)
+    warehouse.publish(append=unseen_arrivals(warehouse, batch, tables))
     with warehouse.release() as release:
-        new_metrics = release.write_all(append=unseen)[METRICS.name]
-        added = write_kpi(release, kpi.kpi_rows(new_metrics, context), append=True)
+        added = kpi_store.measure_new_metrics(release, context)
     return table_health.monthly_growth(before, added)
 
 

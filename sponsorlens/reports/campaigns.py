@@ -72,16 +72,16 @@ def campaign_scorecard(kpi: DataFrame) -> DataFrame:
         total("impressions"),
         total("leads"),
         F.sum("revenue_generated").cast("decimal(22,2)").alias("total_revenue"),
-        total("interactions"),
+        total("interactions", "interactions"),
     )
     goal = F.col("campaign_goal")
     verdict = (
-        F.when(goal.isin(AWARENESS, REACH), _goal_kpi("cpm", "spend", "total_impressions", times=1000))
-        .when(goal == ENGAGEMENT, _goal_kpi("engagement_rate", "total_interactions", "total_impressions", 100))
+        F.when(goal.isin(AWARENESS, REACH), _goal_kpi("cpm", "spend", "total_impressions", 1000))
+        .when(goal == ENGAGEMENT, _goal_kpi("engagement_rate", "interactions", "total_impressions", 100))
         .when(goal == LEAD_GENERATION, _goal_kpi("cpl", "spend", "total_leads"))
         .when(goal == CONVERSION, _goal_kpi("roas", "total_revenue", "spend"))
     )
-    return totals.withColumn("verdict", verdict).select("*", "verdict.*").drop("verdict", "total_interactions")
+    return totals.withColumn("verdict", verdict).select("*", "verdict.*").drop("verdict", "interactions")
 
 
 def _goal_kpi(name: str, numerator: str, divisor: str, times: int = 1) -> Column:

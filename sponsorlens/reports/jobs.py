@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlens.operators.frames import row_counts
 from sponsorlens.plans.exports import write_exports
-from sponsorlens.sources.kpi_store import KPI_TABLE, read_kpi, write_kpi
 from sponsorlens.reports import (
     brands,
     campaigns,
@@ -21,6 +20,7 @@ from sponsorlens.reports import (
     table_health,
     trends,
 )
+from sponsorlens.sources.kpi_store import KPI_TABLE, read_kpi, write_kpi
 from sponsorlens.sources.tables import Source, open_tables
 from sponsorlens.sources.warehouse import Warehouse
 
@@ -59,7 +59,8 @@ def publish_reports(spark: SparkSession, source: Source, output: str | None = No
     with Warehouse(spark, output).release() as release:
         if KPI_TABLE not in open_tables(spark, source):
             kpi = write_kpi(release, kpi)
-        written = release.write_all({f"reports/{report.__name__}": report(kpi) for report in STANDARD_REPORTS})
+        results = {f"reports/{report.__name__}": report(kpi) for report in STANDARD_REPORTS}
+        written = release.write_all(results)
     return row_counts({name.removeprefix("reports/"): rows for name, rows in written.items()}, "report_name")
 
 

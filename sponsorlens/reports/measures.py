@@ -59,6 +59,7 @@ def descending(column: str) -> Column:
 
 def by_goal_and_overall(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregates per goal, and one `is_total` row over all goals, which is there even without input."""
-    summary = rows.rollup("campaign_goal").agg((F.grouping("campaign_goal") == 1).alias("is_total"), *aggregates)
+    is_total = (F.grouping("campaign_goal") == 1).alias("is_total")
+    summary = rows.rollup("campaign_goal").agg(is_total, *aggregates)
     overall = literal_table(rows.sparkSession, [{"is_total": True}], "is_total boolean, campaign_goal string")
     return with_expected_rows(summary, overall)

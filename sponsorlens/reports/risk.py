@@ -28,7 +28,9 @@ def red_flag_scores(
     score = decimal_ratio("budget_utilisation_pct * engagement_rate_count", "engagement_rate_sum")
     return (
         kpi.groupBy(*names, "payment_amount")
-        .agg(F.max(utilisation).alias("budget_utilisation_pct"), *performance(), *mean_parts("engagement_rate"))
+        .agg(
+            F.max(utilisation).alias("budget_utilisation_pct"), *performance(), *mean_parts("engagement_rate")
+        )
         .where((utilisation > min_utilisation) & (engagement < days * max_engagement))
         .select(
             *names,
@@ -83,6 +85,5 @@ def red_flag_recalibration(kpi: DataFrame) -> DataFrame:
     """How many rows and collaborations move between tiers if derived limits replace the fixed ones."""
     measured = materialize(kpi.select("collaboration_id", *RISK_MEASURES))
     derived = RiskLimits(*red_flag_thresholds(measured).first())
-    return measured.groupBy(risk_tier().alias("fixed_tier"), risk_tier(derived).alias("recalibrated_tier")).agg(
-        F.count("*").alias("row_count"), distinct("collaboration_id", "collaborations")
-    )
+    moves = measured.groupBy(risk_tier().alias("fixed_tier"), risk_tier(derived).alias("recalibrated_tier"))
+    return moves.agg(F.count("*").alias("row_count"), distinct("collaboration_id", "collaborations"))

@@ -1,12 +1,13 @@
-"""How the KPI table is laid out on disk, so that reads by goal, platform and niche stay cheap."""
+"""The stored KPI table: its layout on disk, and which of the stored metrics it covers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sponsorlens.operators import kpi
 from sponsorlens.operators.frames import Tables
+from sponsorlens.schema import METRICS
 from sponsorlens.sources.tables import Source, open_tables
-from sponsorlens.sources.warehouse import Release
+from sponsorlens.sources.warehouse import Release, Warehouse
 from sponsorlens.vocabulary import GOALS
 
 KPI_TABLE = "kpi_summary"
@@ -14,15 +15,44 @@ KPI_TABLE = "kpi_summary"
 # Goals are free text, which makes poor folder names. All but the usual five share one folder.
 _OTHER_GOALS = "other"
 
+# Names the last write of stored metrics that the table covers, if it was built from them.
+_MEASURED_THROUGH = f"{KPI_TABLE}/measured_through"
+
 
 def write_kpi(release: Release, rows: DataFrame, append: bool = False) -> DataFrame:
     """Store KPI rows in a folder per goal, sorted so that file statistics skip platforms and niches."""
     goal = F.col("campaign_goal")
     laid_out = rows.withColumn("goal_folder", F.when(goal.isin(*GOALS), goal).otherwise(_OTHER_GOALS))
     laid_out = laid_out.sortWithinPartitions("goal_folder", "platform_name", "niche")
+    release.mark(_MEASURED_THROUGH, None)
     return _from_layout(release.write(KPI_TABLE, laid_out, append, partition_by=["goal_folder"]))
 
 
+def follows_stored_metrics(warehouse: Warehouse) -> bool:
+    """Whether the KPI table was built from the stored metrics, which have at most grown since."""
+    return warehouse.progress(_MEASURED_THROUGH) in warehouse.writes(METRICS.name)
+
+
+def measure_all_metrics(release: Release, context: DataFrame) -> DataFrame:
+    """Replace the KPI table with the rows of the stored metrics, given the placements."""
+    return _write_measured(release, release.warehouse[METRICS.name], context, append=False)
+
+
+def measure_new_metrics(release: Release, context: DataFrame) -> DataFrame:
+    """Append the KPI rows of the metrics that were stored since, and return those rows."""
+    warehouse = release.warehouse
+    metrics = warehouse.appended_after(METRICS.name, warehouse.progress(_MEASURED_THROUGH))
+    # Spark moves this ahead of the context's own joins, which then see only the touched deals.
+    context = context.join(metrics.select("collaboration_id").distinct(), "collaboration_id", "left_semi")
+    return _write_measured(release, metrics, context, append=True)
+
+
+def _write_measured(release: Release, metrics: DataFrame, context: DataFrame, append: bool) -> DataFrame:
+    written = write_kpi(release, kpi.kpi_rows(metrics, context), append)
+    release.mark(_MEASURED_THROUGH, release.warehouse.writes(METRICS.name)[-1])
+    return written
+
+
 def _from_layout(stored: DataFrame) -> DataFrame:
     """The 44 columns. Taking the goal from the folder name lets a filter on it skip whole folders."""
     is_other = F.col("goal_folder") == _OTHER_GOALS

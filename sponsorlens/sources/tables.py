@@ -26,8 +26,10 @@ class InputFolder(Mapping[str, DataFrame]):
         if name not in self._opened:
             if name not in self:
                 raise KeyError(name)
-            reader = self.spark.read.schema(INPUT_TABLES[name].ddl)
-            self._opened[name] = reader.parquet(*self.folders(name))
+            table = INPUT_TABLES[name]
+            rows = self.spark.read.schema(table.ddl).parquet(*self.folders(name))
+            # Partition folders add or move columns.
+            self._opened[name] = rows if rows.columns == table.columns else rows.select(table.columns)
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:

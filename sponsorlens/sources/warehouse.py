@@ -53,18 +53,27 @@ class Warehouse(Mapping[str, DataFrame]):
         return name in self._manifest["schemas"]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._manifest["schemas"])
+        return (name for name in self._manifest["schemas"] if not name.startswith(_withdrawals("")))
 
     def __len__(self) -> int:
-        return len(self._manifest["schemas"])
+        return sum(1 for _ in self)
 
     def data_sets(self) -> list[str]:
         """The names of everything published: tables, exports and models."""
         return sorted(self._manifest["folders"])
 
+    def writes(self, name: str) -> list[str]:
+        """The ids of the writes that make up a data set, oldest first; empty if it is unknown."""
+        return list(self._manifest["folders"].get(name, []))
+
     def folders(self, name: str) -> list[str]:
-        """Where the current files of a data set lie; empty if it is unknown."""
-        return [f"{self.root}/{name}/{folder}" for folder in self._manifest["folders"].get(name, [])]
+        """Where the files of those writes lie."""
+        return [f"{self.root}/{name}/{write}" for write in self.writes(name)]
+
+    def appended_after(self, name: str, write: str) -> DataFrame:
+        """The rows that were added to a table after one of its writes."""
+        later = self.folders(name)[self.writes(name).index(write) + 1 :]
+        return _read(self, name, self._manifest["schemas"][name], later)
 
     def unused_folders(self) -> list[str]:
         """Folders of published data sets that were replaced, or that a stopped job left behind."""
@@ -84,11 +93,10 @@ class Warehouse(Mapping[str, DataFrame]):
         return rows.join(self[name], list(key), "left_anti") if name in self else rows
 
     @contextmanager
-    def release(self, progress: Mapping[str, str | int] | None = None) -> Iterator["Release"]:
-        """Collect writes, and publish them with the `progress` marks if the block succeeds."""
+    def release(self) -> Iterator["Release"]:
+        """Collect writes, and publish them together if the block succeeds."""
         manifest = copy.deepcopy(self._manifest)
         manifest["number"] += 1
-        manifest["progress"].update(progress or {})
         yield Release(self, manifest)
         draft = self._path(f"_manifests/{uuid.uuid4().hex}.draft")
         draft.write_text(json.dumps(manifest, indent=1, sort_keys=True))
@@ -120,6 +128,10 @@ class Release:
         self.number: int = manifest["number"]
         self._manifest = manifest
 
+    def mark(self, step: str, progress: str | int | None) -> None:
+        """Note how far a restartable step has come once this release is published."""
+        self._manifest["progress"][step] = progress
+
     def new_folder(self, name: str, append: bool = False) -> str:
         """An unused path whose files will replace, or be added to, the named data set."""
         folder = f"write={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
@@ -155,9 +167,7 @@ class Release:
         """Write several tables concurrently."""
         append = append or {}
         tables = {**(replace or {}), **append}
-        return run_together(
-            self.spark, lambda name: self.write(name, tables[name], name in append), tables
-        )
+        return run_together(self.spark, lambda name: self.write(name, tables[name], name in append), tables)
 
 
 def _withdrawals(name: str) -> str:

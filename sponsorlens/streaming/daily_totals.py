@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sponsorlens.functions.arithmetic import decimal_ratio
-from sponsorlens.operators.frames import union_all
 from sponsorlens.operators.kpi import with_kpis
 from sponsorlens.sources.warehouse import Release
 from sponsorlens.streaming.feed import add_to_counters
@@ -22,8 +21,8 @@ def update_daily_totals(release: Release, changes: Changes, context: DataFrame)
     Each sum is kept with its number of values, which tells a total of zero from no total.
     """
     sign = F.col("sign")
-    signed = union_all([changes.gained.withColumn("sign", F.lit(1)), changes.lost.withColumn("sign", F.lit(-1))])
-    steps = with_kpis(signed, context).select(
+    gained, lost = changes.gained.withColumn("sign", F.lit(1)), changes.lost.withColumn("sign", F.lit(-1))
+    steps = with_kpis(gained.unionByName(lost), context).select(
         *_KEY,
         sign.alias("metric_rows"),
         *[(sign * F.col(name).cast("decimal(18,2)")).alias(f"{name}_sum") for name in _MEASURES],

@@ -34,8 +34,9 @@ def follow_feed(
         if published is not None and number < published:
             raise RuntimeError(f"The checkpoint of {name} is older than the tables in {warehouse.root}")
         if number != published:
-            with warehouse.release({step: number}) as release:
-                handle(release, batch)
+            with warehouse.release() as release:
+                handle(release, batch.select(ARRIVALS.columns))
+                release.mark(step, number)
 
     [path] = open_tables(warehouse.spark, source).folders(ARRIVALS.name)
     parent, _, leaf = path.rpartition("/")
@@ -59,16 +60,6 @@ def follow_feed(
         publish(literal_table(warehouse.spark, [], ARRIVALS.ddl), _BEFORE_FIRST_BATCH)
 
 
-def stored_counterparts(stored: DataFrame, batch: DataFrame, key: Sequence[str], day: str) -> DataFrame:
-    """The stored rows that have a key of the batch, where equal keys lie on the same `day`.
-
-    The range of the batch's days reaches the scan, so files with only other days are skipped.
-    """
-    first, last = batch.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first()
-    in_range = F.col(day).between(*[F.date_from_unix_date(F.lit(bound).cast("int")) for bound in (first, last)])
-    return stored.where(in_range).join(batch, list(key), "left_semi").select(stored.columns)
-
-
 def add_to_counters(release: Release, table: str, steps: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the other columns of `steps` to a small table of sums per key, and return the new sums."""
     if table in release.warehouse:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from sponsorlens.operators.audits import FILLED_COLUMNS
 from sponsorlens.operators.constraints import obeys_row_rules
-from sponsorlens.operators.frames import Tables, flag_matches
+from sponsorlens.operators.frames import Tables, flag_matches, in_months_of
 from sponsorlens.schema import METRICS
 from sponsorlens.sources.scratch import materialized
 from sponsorlens.sources.warehouse import Release
-from sponsorlens.streaming.feed import add_to_counters, stored_counterparts
+from sponsorlens.streaming.feed import add_to_counters
 
 FEED_QUALITY = "feed_quality"
 
@@ -29,7 +29,9 @@ def update_feed_quality(release: Release, batch: DataFrame, parents: Tables) ->
     reports = _symptoms(batch).distinct()
     if _SEEN in release.warehouse:
         with materialized(reports) as delivered:
-            repeats = stored_counterparts(release.warehouse[_SEEN], delivered, ["arrival_id"], "received_date")
+            # Finding the repeats first lets Spark broadcast a small batch instead of shuffling history.
+            seen = in_months_of(release.warehouse[_SEEN], delivered, "received_date")
+            repeats = seen.join(delivered, "arrival_id", "left_semi")
             unseen = release.write(_SEEN, delivered.join(repeats, "arrival_id", "left_anti"), append=True)
     else:
         unseen = release.write(_SEEN, reports)

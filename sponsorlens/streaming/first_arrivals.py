@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sponsorlens.operators.frames import in_months_of
 from sponsorlens.schema import ARRIVAL_ORDER, METRIC_KEY
 from sponsorlens.sources.scratch import materialized
 from sponsorlens.sources.warehouse import Release
-from sponsorlens.streaming.feed import stored_counterparts
 
 
 class Changes(NamedTuple):
@@ -33,7 +33,7 @@ def settle_first_arrivals(release: Release, table: str, contenders: DataFrame) -
 
     key, order = list(METRIC_KEY), F.struct(*ARRIVAL_ORDER)
     with materialized(contenders) as batch:
-        holders = stored_counterparts(release.warehouse[table], batch, key, "metric_date")
+        holders = in_months_of(release.warehouse[table], batch, "metric_date")
         contested = holders.join(batch.select(*key, order.alias("rival")), key)
         with materialized(contested.withColumn("is_displaced", F.col("rival") < order)) as contests:
             defended = contests.where(~F.col("is_displaced"))

@@ -2,7 +2,7 @@
 
 Each reads `performance_metrics` as a stream and the other tables as they are at its start.
 Started again with the same `output`, it goes on where it stopped. When it ends, it returns
-the table that it keeps.
+the table that it keeps. `schedule` takes the `interval` and `max_files_per_batch` of `follow_feed`.
 """
 
 from collections.abc import Callable
@@ -38,7 +38,9 @@ _CONTEXT_COLUMNS = [
 ]
 
 
-def stream_load_metrics(spark: SparkSession, source: Source, output: str | None = None, **schedule) -> DataFrame:
+def stream_load_metrics(
+    spark: SparkSession, source: Source, output: str | None = None, **schedule
+) -> DataFrame:
     """Keep the stored metric table current: one row per key, from its first valid report.
 
     Rejected reports go to `quarantine/performance_metrics`, once each, with their reasons.
@@ -55,18 +57,24 @@ def stream_load_metrics(spark: SparkSession, source: Source, output: str | None
     return warehouse[METRICS.name].select(*METRICS.columns, "arrival_id")
 
 
-def stream_kpi_daily_totals(spark: SparkSession, source: Source, output: str | None = None, **schedule) -> DataFrame:
+def stream_kpi_daily_totals(
+    spark: SparkSession, source: Source, output: str | None = None, **schedule
+) -> DataFrame:
     """Keep the daily figures per platform and goal current. A late report updates its own day."""
     return _follow_kpi_changes(source, Warehouse(spark, output), DAILY_TOTALS, update_daily_totals, schedule)
 
 
-def stream_red_flag_alerts(spark: SparkSession, source: Source, output: str | None = None, **schedule) -> DataFrame:
+def stream_red_flag_alerts(
+    spark: SparkSession, source: Source, output: str | None = None, **schedule
+) -> DataFrame:
     """Keep one current alert for each collaboration that has high-risk days."""
     alerts = _follow_kpi_changes(source, Warehouse(spark, output), ALERTS, update_alerts, schedule)
     return alerts.drop("revision")
 
 
-def stream_feed_quality(spark: SparkSession, source: Source, output: str | None = None, **schedule) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, source: Source, output: str | None = None, **schedule
+) -> DataFrame:
     """Keep counts of rejected, unverified, incomplete and late reports per arrival day and platform."""
     tables, warehouse = open_tables(spark, source), Warehouse(spark, output)
     follow_feed(source, warehouse, FEED_QUALITY, partial(update_feed_quality, parents=tables), **schedule)

@@ -60,3 +60,8 @@ def csv_records(warehouse: Warehouse, name: str) -> list[list[str]]:
         with file.open(encoding="utf-8", newline="") as lines:
             records += list(csv.reader(lines, strict=True))[1:]
     return records
+
+
+def as_fields(rows: Iterable[tuple]) -> list[list[str]]:
+    """The rows as an export should spell them."""
+    return [["" if value is None else str(value) for value in row] for row in rows]

@@ -33,8 +33,8 @@ def stopped_after_publishing() -> Iterator[None]:
     release = Warehouse.release
 
     @contextmanager
-    def failing(warehouse, progress):
-        with release(warehouse, progress) as pending:
+    def failing(warehouse):
+        with release(warehouse) as pending:
             yield pending
         raise InterruptedError(_MESSAGE)
 

@@ -10,6 +10,7 @@ from sponsorlens.operators.uploads import TARGETS
 from sponsorlens.vocabulary import GOALS
 
 LARGEST_INT = 2**31 - 1
+COUNT_COLUMNS = ["unique_reach", "clicks", "likes", "shares", "comments", "leads", "conversions"]
 
 NAMES = ["Ash", "Ash", "ash", " Ash ", "Bo, Jr.", 'The "Cy"', "a\\b\\", "two\nlines", "cr\r\nlf", "lone\rcr"]
 NAMES += ["#1", "Zoë", "Zoë", "😀" * 100, "😀" * 101, "ﬁ", "x" * 3000, "", None]
@@ -17,6 +18,8 @@ ODD_LABELS = ["", " ", "3D art", "éco (home_office)", "игры/ИГРЫ", "a
 COUNTS = [0, 1, 2, 3, 7, 23, 160, -5, None]
 MONEY = ["0.00", "0.01", "-250.00", "333.33", "4100.00", "9999.99", "10000.00", "50000.00", "50000.01", None]
 DAYS = [date(2021, 12, 31), date(2024, 2, 29), date(2025, 6, 30), date(2025, 12, 31)]
+MOMENTS = [datetime(2025, 7, 1) + timedelta(microseconds=step) for step in (-(10**14), -1, 0, 10**12)]
+TYPED_PLATFORMS = [None, [], [None], ["CLIPPER", "clipper", "ÜNÏ (X-Y)"], [" clipper"], ["P" * 51]]
 UPLOADED = {
     "string": ["Ash", " Ash ", '"Bo, Jr."', '"a ""b"""', '"two\r\nlines"', '""', "", "y" * 90, "y" * 101],
     "int": ["7", "7", "7", "007", '"7"', "-0", "", ""],
@@ -25,17 +28,15 @@ UPLOADED = {
     "decimal": ["1", "-1.5", "9999999999.99", ""],
     "boolean": ["true", "FALSE", "tRuE", ""],
 }
-MISSPELLED = ["1e4", "+7", " 7", "7\n", "٧", "7.", "1.234", "2147483648", "10000000000", "2023-02-29", "2024-1-5"]
-MISSPELLED += ["0000-01-01", "yes", "101", 'a"b', '"a"b', '"open', "a,b"]
+MISSPELLED = ["1e4", "+7", " 7", "7\n", "٧", "7.", "1.234", "2147483648", "10000000000"]
+MISSPELLED += ["2023-02-29", "2024-1-5", "0000-01-01", "yes", "101", 'a"b', '"a"b', '"open', "a,b"]
 
 
 def hostile_tables(seed: int) -> dict[str, list[dict]]:
     """All twelve tables, small enough that every kind of value meets every other."""
     random = Random(seed)
-    ids = {
-        table: [*range(1, size), 2**40 + size]
-        for table, size in dict(platform=5, company=8, brand=14, product=8, creator=30, campaign=40, deal=90).items()
-    }
+    sizes = dict(platform=5, company=8, brand=14, product=8, creator=30, campaign=40, deal=90)
+    ids = {table: [*range(1, size), 2**40 + size] for table, size in sizes.items()}
 
     def rows(id_column, numbers, **choices):
         return [{id_column: number, **{name: draw() for name, draw in choices.items()}} for number in numbers]
@@ -65,24 +66,31 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         platform_id=parent("platform"),
         metric_date=day(0, 1),
         impressions=among([160, 200, 1000], [0, 1, -3, LARGEST_INT, None]),
-        **dict.fromkeys(["unique_reach", "clicks", "likes", "shares", "comments", "leads", "conversions"], count),
+        **dict.fromkeys(COUNT_COLUMNS, count),
         revenue_generated=among(MONEY, ["9999999999.99"], 0.05),
         is_verified=among([True], [False, None]),
         lead_quality_score=among([0, 35, 100, None], [-1, 101], 0.05),
-        received_at=among([datetime(2025, 7, 1) + timedelta(microseconds=step) for step in (-(10**14), -1, 0, 10**12)]),
+        received_at=among(MOMENTS),
     )
     # Extreme counts would lift every mean, so some collaborations get next to no reactions.
     for arrival in arrivals:
         if arrival["collaboration_id"] in ids["deal"][1::3]:
             arrival.update(likes=None, comments=0, shares=random.choice([0, 0, 0, 0, 1, 7, -1]))
     platform_names = ["ClipPer", "ClipPer", "clipper", "Ünï (x-y)", "p" * 51]
-    return {
-        "platforms": [{"platform_id": n, "platform_name": text} for n, text in zip(ids["platform"], platform_names)],
+    tables = {
+        "platforms": rows("platform_id", ids["platform"], platform_name=lambda: platform_names.pop(0)),
         "parent_companies": rows(
-            "company_id", ids["company"], company_name=name, founding_date=among([date(1472, 3, 4), DAYS[0], None])
+            "company_id",
+            ids["company"],
+            company_name=name,
+            founding_date=among([date(1472, 3, 4), DAYS[0], None]),
         ),
         "brands": rows(
-            "brand_id", ids["brand"], brand_name=name, company_id=parent("company"), industry=label("Tech", "Health")
+            "brand_id",
+            ids["brand"],
+            brand_name=name,
+            company_id=parent("company"),
+            industry=label("Tech", "Health"),
         ),
         "products": rows("product_id", ids["product"], product_name=name, brand_id=parent("brand")),
         "creators": rows(
@@ -124,10 +132,16 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             content_type=label("Reel"),
             weight=among(["0.01", "1.00", "3.33", "999.99"], ["0.00", "-1.00", None]),
             pool_fraction=among(["0.60", "0.85"], ["0.00", "-0.50", "9.99", None]),
-            platform_names=among([None, [], [None], ["CLIPPER", "clipper", "ÜNÏ (X-Y)"], [" clipper"], ["P" * 51]]),
+            platform_names=among(TYPED_PLATFORMS),
         ),
         "csv_uploads": [_upload(random, number) for number in random.sample(range(-50, 2**40), 600)],
     }
+    # Chance alone rarely enters the same creator or company twice.
+    for creator in tables["creators"][1:4]:
+        creator.update(creator_name="Ash", niche="Food", follower_count=10_000 + creator["creator_id"])
+    for company in tables["parent_companies"][1:3]:
+        company.update(company_name="Ash", founding_date=DAYS[0])
+    return tables
 
 
 def _upload(random: Random, number: int) -> dict:
@@ -150,5 +164,6 @@ def _upload(random: Random, number: int) -> dict:
         "record_line": ",".join(fields[name] for name in names),
     }
     if random.random() < 0.1:
-        upload[random.choice(["target_table", "header_line", "record_line"])] = random.choice([None, "", "Creators"])
+        spoiled = random.choice([None, "", "Creators"])
+        upload[random.choice(["target_table", "header_line", "record_line"])] = spoiled
     return upload

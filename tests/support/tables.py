@@ -78,7 +78,12 @@ USUAL_ROWS = {
         "pool_fraction": "0.70",
         "platform_names": ["Clipper"],
     },
-    "csv_uploads": {"upload_id": 1, "target_table": "creators", "header_line": "creator_name", "record_line": "Kit"},
+    "csv_uploads": {
+        "upload_id": 1,
+        "target_table": "creators",
+        "header_line": "creator_name",
+        "record_line": "Kit",
+    },
 }
 
 

@@ -3,6 +3,8 @@
 from pathlib import Path
 
 from sponsorlens import cli
+from sponsorlens.sources.kpi_store import read_kpi
+from tests.support.compare import assert_matches_definition
 from tests.support.tables import build_source
 
 
@@ -15,9 +17,19 @@ def test_every_job_is_listed_with_its_purpose_and_named_in_the_readme(capsys):
 
 
 def test_a_job_runs_with_options_and_its_result_is_stored(spark, tmp_path, output, capsys):
-    cli.main(["run", "namesake_creators", build_source(tmp_path), "--set", "creator_ids=[1]", "--output", output])
+    source = build_source(tmp_path)
+    cli.main(["run", "namesake_creators", source, "--set", "creator_ids=[1]", "--output", output])
     assert "Robin" in capsys.readouterr().out
 
     cli.main(["folders", output])
     [folder] = capsys.readouterr().out.splitlines()
     assert folder.startswith(f"{output}/reports/namesake_creators/") and list(Path(folder).glob("*.parquet"))
+
+
+def test_compacting_keeps_the_rows_and_frees_the_old_folder(spark, hostile, output, capsys):
+    cli.main(["run", "kpi_summary", hostile, "--output", output, "--rows", "0"])
+    cli.main(["compact", output, "kpi_summary"])
+    capsys.readouterr()
+    cli.main(["folders", output, "--unused"])
+    assert len(capsys.readouterr().out.splitlines()) == 1
+    assert_matches_definition(read_kpi(spark, output), "kpi_summary", hostile)

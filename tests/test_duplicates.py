@@ -43,7 +43,7 @@ def test_only_namesakes_whose_attributes_agree_are_merged(spark, tmp_path, outpu
         ],
         collaborations=[{}, {"creator_id": 2}, {"creator_id": 2}, {"creator_id": 3}, {"creator_id": None}],
         creator_platforms=[{}, {}, {"creator_id": 2, "platform_id": 5}],
-        parent_companies=[{}, {}, {"founding_date": "1999-01-01"}, {"founding_date": None}, {"founding_date": None}],
+        parent_companies=[{}, {}, *[{"founding_date": day} for day in ("1999-01-01", None, None)]],
         brands=[{}, {"company_id": 2, "brand_name": "Oak"}, {"company_id": 3}],
     )
     decisions = duplicates.merge_namesakes(spark, source, output)
@@ -73,7 +73,8 @@ def test_audiences_chain_like_a_comparison_of_all_pairs(spark, tmp_path):
             survivor = {number: kept if into == dropped else into for number, into in survivor.items()}
 
     source = build_source(tmp_path, creators=[{"follower_count": count} for count in followers.values()])
-    assert dict(duplicates.merge_namesakes(spark, source).select("row_id", "surviving_id").collect()) == survivor
+    decisions = duplicates.merge_namesakes(spark, source)
+    assert dict(decisions.select("row_id", "surviving_id").collect()) == survivor
 
 
 def test_merging_orphans_nothing_and_a_second_run_merges_nothing(spark, hostile, output):

@@ -68,7 +68,8 @@ def test_the_exports_can_be_read_back_and_give_the_same_kpi_table(spark, tmp_pat
 
 @pytest.mark.parametrize("folder", ["refreshed", "hostile"])
 def test_sql_sees_the_kpi_table_and_all_cleaned_tables(spark, request, hostile, folder):
-    counts = " UNION ALL ".join(f"SELECT '{name}', count(*) FROM {name}" for name in [*SCHEMA_TABLES, "kpi_summary"])
+    names = [*SCHEMA_TABLES, "kpi_summary"]
+    counts = " UNION ALL ".join(f"SELECT '{name}', count(*) FROM {name}" for name in names)
     found = adhoc_kpi_sql(spark, request.getfixturevalue(folder), statement=counts)
     assert bag(found) == bag(query(hostile, "SELECT dataset, row_count FROM full_refresh", "full_refresh"))
     assert not spark.catalog.tableExists("kpi_summary")

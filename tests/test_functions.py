@@ -97,10 +97,12 @@ def test_title_case_is_stable_for_every_cased_character(spark):
 @pytest.mark.parametrize(
     "tier, bands",
     [
-        (tiers.duration_tier, {"-1": "1", "30": "1", "31": "2", "180": "3", "365": "4", "366": "5", None: "5"}),
+        (tiers.duration_tier, {"-1": "1", "30": "1", "31": "2", "180": "3"}),
+        (tiers.duration_tier, {"365": "4", "366": "5", None: "5"}),
         (tiers.budget_tier, {"9999.99": "s", "10000": "m", "50000": "m", "50000.01": "l", None: "l"}),
         (tiers.roas_tier, {"-1": "1", "0.99": "1", "1": "2", "2": "3", "9.99": "4", "10": "5"}),
-        (tiers.creator_tier, {"-1": "Nano", "10000": "Micro", "100000": "Macro", "1000000": "Mega", None: "U"}),
+        (tiers.creator_tier, {"-1": "Nano", "10000": "Micro", "100000": "Macro"}),
+        (tiers.creator_tier, {"1000000": "Mega", None: "Unknown"}),
     ],
 )
 def test_tier_bounds(spark, tier, bands):

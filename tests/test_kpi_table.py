@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from sponsorlens.operators.kpi import KPI_NAMES
-from sponsorlens.plans import kpi_table
+from sponsorlens.plans import kpi_table, loading
 from sponsorlens.sources.kpi_store import KPI_TABLE, read_kpi
 from sponsorlens.sources.warehouse import Warehouse
 from tests.support.compare import assert_matches_definition, bag
@@ -14,7 +14,12 @@ from tests.support.tables import build_source
 
 DAY = {"impressions": 160, "unique_reach": 100, "clicks": 23, "likes": None, "comments": 5, "shares": 3}
 RESULTS = {"leads": 3, "conversions": 6, "revenue_generated": "999.00"}
-EVERY_GOAL = {"engagement_rate": "5", "ctr": "14.38", "impressions_per_day": "5.33", "budget_utilisation_pct": "70"}
+EVERY_GOAL = {
+    "engagement_rate": "5",
+    "ctr": "14.38",
+    "impressions_per_day": "5.33",
+    "budget_utilisation_pct": "70",
+}
 
 
 def kpis(spark, source):
@@ -60,7 +65,8 @@ def test_a_rebuild_replaces_the_table_whole_or_not_at_all(spark, tmp_path, hosti
 
     kpi_table.kpi_summary(spark, hostile, output)
     assert_matches_definition(read_kpi(spark, output), "kpi_summary", hostile)
-    assert_matches_definition(Warehouse(spark, output)["reports/kpi_rows_by_goal"], "kpi_rows_by_goal", hostile)
+    counts = Warehouse(spark, output)["reports/kpi_rows_by_goal"]
+    assert_matches_definition(counts, "kpi_rows_by_goal", hostile)
 
 
 def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, hostile, output):
@@ -72,6 +78,14 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, hostile, output):
     assert_matches_definition(read_kpi(spark, output), "kpi_summary", hostile)
 
 
+def test_a_refresh_also_measures_what_other_jobs_stored_in_the_meantime(spark, tmp_path, output):
+    kpi_table.refresh_kpi_for_new_metrics(spark, build_source(tmp_path / "monday"), output)
+    tuesday = build_source(tmp_path / "tuesday", performance_metrics=[{}, {"metric_date": "2024-01-09"}])
+    loading.load_metrics(spark, tuesday, output)
+    [growth] = kpi_table.refresh_kpi_for_new_metrics(spark, tuesday, output).collect()
+    assert (growth.rows_before, growth.rows_added, growth.rows_after) == (1, 1, 2)
+
+
 @pytest.mark.parametrize("adjustment, score", [(0, 55), (60, 100)])
 def test_lead_score_adds_fit_engagement_and_adjustment(spark, tmp_path, adjustment, score):
     source = build_source(

@@ -46,7 +46,8 @@ def test_a_batch_is_appended_once_through_a_stop_and_a_replay(spark, hostile, ou
         loading.append_metric_batch(spark, hostile, output)
     earlier_folders = Warehouse(spark, output).folders(METRICS.name)
 
-    assert_matches_definition(loading.append_metric_batch(spark, hostile, output), "append_metric_batch", hostile)
+    outcomes = loading.append_metric_batch(spark, hostile, output)
+    assert_matches_definition(outcomes, "append_metric_batch", hostile)
     quarantined = bag(Warehouse(spark, output)[loading.METRIC_QUARANTINE])
     replayed = loading.append_metric_batch(spark, hostile, output)
 

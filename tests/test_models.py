@@ -18,6 +18,7 @@ from tests.support.tables import build_source
 
 HIRES = """collaborations JOIN campaigns USING (campaign_id) JOIN brands USING (brand_id)
            JOIN creators USING (creator_id)"""
+LEAD_RATING = "if(campaign_goal = 'Lead Generation', lead_quality_score, NULL)"
 
 
 @pytest.fixture
@@ -29,7 +30,8 @@ def small_slices(monkeypatch):
 def with_changed(source, folder: Path, table, replacements):
     """The source, with some columns of one table replaced."""
     with connect(source) as connection:
-        connection.execute(f"COPY (SELECT * REPLACE ({replacements}) FROM {table}) TO '{folder}/{table}.parquet'")
+        changed = f"SELECT * REPLACE ({replacements}) FROM {table}"
+        connection.execute(f"COPY ({changed}) TO '{folder}/{table}.parquet'")
     return [str(folder), source]
 
 
@@ -53,7 +55,7 @@ def test_empty_tables_give_an_empty_result(spark, empty, job):
 @pytest.mark.parametrize("data_set", ["sample", "hostile"])
 def test_each_effect_is_the_best_fit_given_the_others(spark, request, small_slices, data_set):
     source = request.getfixturevalue(data_set)
-    found = {(row.factor, row.member): row for row in jobs.creator_adjusted_engagement(spark, source).collect()}
+    found = {row[:2]: row for row in jobs.creator_adjusted_engagement(spark, source).collect()}
     days = query(
         source,
         """SELECT engagement_rate::DOUBLE, creator_id::VARCHAR, brand_id::VARCHAR, platform_name
@@ -65,18 +67,21 @@ def test_each_effect_is_the_best_fit_given_the_others(spark, request, small_slic
         members = list(zip(("creator", "brand", "platform"), names))
         for member in members:
             rates[member].append(rate)
-            unexplained[member] += rate - overall - sum(found[each].effect for each in members if each != member)
+            others = sum(found[other].effect for other in members if other != member)
+            unexplained[member] += rate - overall - others
 
     assert found.keys() == rates.keys()
     for member, row in found.items():
-        assert (row.metric_rows, row.mean_engagement) == (len(rates[member]), pytest.approx(mean(rates[member])))
+        assert row.metric_rows == len(rates[member])
+        assert row.mean_engagement == pytest.approx(mean(rates[member]))
         assert row.effect == pytest.approx(unexplained[member] / (row.metric_rows + 10), abs=0.01)
 
 
 @pytest.mark.parametrize("data_set", ["sample", "hostile"])
 def test_network_scores_match_a_direct_solution(spark, request, small_slices, data_set):
     source = request.getfixturevalue(data_set)
-    pairs = query(source, f"SELECT ('creator', creator_id), ('brand', brand_id), count(*) FROM {HIRES} GROUP BY ALL")
+    statement = f"SELECT ('creator', creator_id), ('brand', brand_id), count(*) FROM {HIRES} GROUP BY ALL"
+    pairs = query(source, statement)
     index = {node: number for number, node in enumerate({node for pair in pairs for node in pair[:2]})}
     weights = np.zeros((len(index), len(index)))
     for creator, brand, count in pairs:
@@ -85,8 +90,8 @@ def test_network_scores_match_a_direct_solution(spark, request, small_slices, da
     scores = np.linalg.solve(system, np.full(len(index), 0.15 / len(index)))
 
     assert {row[0]: row[1:] for row in jobs.creator_network_rank(spark, source).collect()} == {
-        member: (np.count_nonzero(weights[number]), weights[number].sum(), pytest.approx(scores[number], rel=0.01))
-        for (kind, member), number in index.items()
+        member: (np.count_nonzero(weights[at]), weights[at].sum(), pytest.approx(scores[at], rel=0.01))
+        for (kind, member), at in index.items()
         if kind == "creator"
     }
 
@@ -95,14 +100,15 @@ def test_network_scores_match_a_direct_solution(spark, request, small_slices, da
     "job, name, value",
     [
         (jobs.predict_engagement, "engagement", "engagement_rate"),
-        (jobs.predict_lead_quality, "lead_quality", "if(campaign_goal = 'Lead Generation', lead_quality_score, NULL)"),
+        (jobs.predict_lead_quality, "lead_quality", LEAD_RATING),
     ],
 )
-def test_predictions_beat_the_past_mean_on_later_collaborations(spark, large_sample, output, job, name, value):
+def test_predictions_beat_the_past_mean_on_later_deals(spark, large_sample, output, job, name, value):
     rows = job(spark, large_sample, output).collect()
     later = f"FROM kpi_summary WHERE start_date >= '2025-01-01' AND {value} IS NOT NULL GROUP BY ALL"
     actuals = dict(query(large_sample, f"SELECT collaboration_id, avg({value}) {later}"))
-    [(past_mean,)] = query(large_sample, f"SELECT avg({value}) FROM kpi_summary WHERE metric_date < '2025-01-01'")
+    past = "FROM kpi_summary WHERE metric_date < '2025-01-01'"
+    [(past_mean,)] = query(large_sample, f"SELECT avg({value}) {past}")
 
     assert {deal: actual for deal, actual, _ in rows} == pytest.approx(actuals)
     error = mean(abs(actual - predicted) for _, actual, predicted in rows)
@@ -147,7 +153,8 @@ def test_risks_rank_the_flagged_deals_first_and_add_up_to_their_number(spark, la
 
 
 def test_predictions_stay_in_range_on_hostile_data(spark, hostile):
-    for job, highest in ((jobs.predict_lead_quality, 100), (jobs.predict_red_flag, 1), (jobs.estimate_payments, 1e13)):
+    limits = {jobs.predict_lead_quality: 100, jobs.predict_red_flag: 1, jobs.estimate_payments: 1e13}
+    for job, highest in limits.items():
         values = [row[-1] for row in job(spark, hostile).collect()]
         assert values and all(0 <= value <= highest for value in values)
 
@@ -209,13 +216,15 @@ def test_a_creators_own_niche_has_no_say(spark, tmp_path, niches, hired, predict
         creators=[{"niche": niche} for niche in niches],
         collaborations=[{"creator_id": creator} for creator in hired],
     )
-    assert [row.predicted_niche for row in sorted(jobs.infer_creator_niche(spark, source).collect())] == predicted
+    rows = sorted(jobs.infer_creator_niche(spark, source).collect())
+    assert [row.predicted_niche for row in rows] == predicted
 
 
 def test_segments_are_tight_and_stable(spark, sample, output):
     rows = np.array(sorted(jobs.segment_creators(spark, sample, output).collect()))
     statement = """SELECT creator_id, ln(follower_count), avg(engagement_rate), avg(ctr) FROM kpi_summary
-                   WHERE follower_count > 0 AND engagement_rate IS NOT NULL AND ctr IS NOT NULL GROUP BY ALL"""
+                   WHERE follower_count > 0 AND engagement_rate IS NOT NULL AND ctr IS NOT NULL
+                   GROUP BY ALL"""
     assert rows[:, :4] == pytest.approx(np.array(sorted(query(sample, statement))))
 
     features, segment = rows[:, 1:4], rows[:, 4].astype(int)
@@ -240,7 +249,9 @@ def test_fewer_creators_than_segments_are_all_kept(spark, tmp_path):
 
 
 @pytest.mark.parametrize("data_set, least_gain", [("large_sample", 2), ("hostile", 0)])
-def test_recommendations_are_new_complete_and_beat_the_most_hired(spark, request, output, data_set, least_gain):
+def test_recommendations_are_new_complete_and_beat_the_most_hired(
+    spark, request, output, data_set, least_gain
+):
     source = request.getfixturevalue(data_set)
     statement = f"SELECT (brand_id, creator_id), min(start_date) < '2025-01-01' FROM {HIRES} GROUP BY ALL"
     is_past = dict(query(source, statement))

@@ -11,7 +11,7 @@ from sponsorlens.models.recommendations import dated_hires
 from sponsorlens.operators import bookings, constraints, kpi, merging, namesakes, reconciliation, repairs
 from sponsorlens.plans.kpi_table import kpi_summary
 from sponsorlens.reports import jobs as reports
-from sponsorlens.schema import ARRIVALS
+from sponsorlens.schema import ARRIVALS, COLLABORATIONS
 from sponsorlens.session import child_session
 from sponsorlens.sources.kpi_store import read_kpi
 from sponsorlens.sources.scratch import materialize
@@ -57,7 +57,8 @@ def test_the_standard_reports_broadcast_only_the_tier_means_and_gather_nothing(l
     for report in reports.STANDARD_REPORTS:
         text = plan(report(rows))
         assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", text)
-        assert all("tier_mean" in columns for columns in re.findall(r"\) BroadcastExchange\nInput (.*)", text))
+        broadcasts = re.findall(r"\) BroadcastExchange\nInput (.*)", text)
+        assert all("tier_mean" in columns for columns in broadcasts)
 
 
 def test_filters_on_the_stored_table_skip_folders_and_reach_the_files(spark, sample, output):
@@ -71,7 +72,11 @@ def test_filters_on_the_stored_table_skip_folders_and_reach_the_files(spark, sam
 # A column in which one value holds a third of the rows, and a transformation that joins on it.
 HOT_JOINS = [
     ("performance_metrics.collaboration_id", reconciliation.connected_arrivals),
-    ("performance_metrics.collaboration_id", lambda t: constraints.with_reasons(t[ARRIVALS.name], ARRIVALS, t)),
+    ("collaborations.creator_id", lambda t: constraints.with_reasons(t["collaborations"], COLLABORATIONS, t)),
+    (
+        "performance_metrics.collaboration_id",
+        lambda t: constraints.with_reasons(t["performance_metrics"], ARRIVALS, t),
+    ),
     ("collaborations.campaign_id", repairs.imputed_collaborations),
     ("collaborations.campaign_id", kpi.derive_kpi),
     ("collaborations.creator_id", kpi.derive_kpi),

@@ -11,7 +11,7 @@ import pytest
 from sponsorlens.reports import jobs, table_health
 from sponsorlens.sources.warehouse import Warehouse
 from sponsorlens.vocabulary import GOALS
-from tests.support.compare import assert_matches_definition, bag, csv_records, query
+from tests.support.compare import as_fields, assert_matches_definition, bag, csv_records, query
 from tests.support.tables import build_source
 
 # The columns that each report is sorted by; a minus means descending.
@@ -67,13 +67,15 @@ def test_a_published_report_is_right_and_in_order(published, hostile, name):
 def test_reports_that_split_all_rows_agree_on_the_impressions(published):
     warehouse, _ = published
     names = ("duration_tier_performance", "industry_comparison", "platform_engagement", "yearly_performance")
-    assert len({warehouse[f"reports/{name}"].groupBy().sum("total_impressions").first() for name in names}) == 1
+    totals = {warehouse[f"reports/{name}"].groupBy().sum("total_impressions").first() for name in names}
+    assert len(totals) == 1
 
 
 def test_options_reach_the_report(spark, published):
     stored = published[0].root
     assert jobs.top_creators(spark, stored, limit=3).collect() == jobs.top_creators(spark, stored).take(3)
-    assert jobs.niche_effectiveness(spark, stored, min_creators=1).groupBy().min("creator_count").first() == (1,)
+    niches = jobs.niche_effectiveness(spark, stored, min_creators=1).collect()
+    assert min(row.creator_count for row in niches) == 1
 
 
 def test_red_flag_scores_use_the_mean_before_rounding(spark, tmp_path):
@@ -84,12 +86,13 @@ def test_red_flag_scores_use_the_mean_before_rounding(spark, tmp_path):
         collaborations=[{"creator_id": deal, "payment_amount": "250.00"} for deal in likes_by_deal],
         collaboration_platforms=[{}, {}, {}],
         performance_metrics=[
-            {"collaboration_id": deal, "metric_date": f"2024-01-0{day}", "impressions": 10_000, "likes": likes}
+            {"collaboration_id": deal, "metric_date": f"2024-01-0{n}", "impressions": 10_000, "likes": likes}
             for deal, days in likes_by_deal.items()
-            for day, likes in enumerate(days, 1)
+            for n, likes in enumerate(days, 1)
         ],
     )
-    scores = jobs.red_flag_scores(spark, source).select("creator_name", "avg_engagement_rate", "red_flag_score")
+    scores = jobs.red_flag_scores(spark, source)
+    scores = scores.select("creator_name", "avg_engagement_rate", "red_flag_score")
     assert scores.collect() == [("Silent", 0, None), ("Borderline", 10, Decimal("2.50"))]
 
 
@@ -102,8 +105,7 @@ def test_the_preview_shows_two_real_rows_per_goal(spark, hostile):
 
 def test_the_filter_totals_are_exported(spark, hostile, output):
     totals = jobs.dashboard_filter_totals(spark, hostile, output).collect()
-    expected = [["" if value is None else str(value) for value in row] for row in totals]
-    assert bag(csv_records(Warehouse(spark, output), "dashboard_filter_totals")) == bag(expected)
+    assert bag(csv_records(Warehouse(spark, output), "dashboard_filter_totals")) == bag(as_fields(totals))
 
 
 def assert_near_percentile(estimate, values, fraction):
@@ -123,7 +125,10 @@ def source(request):
 
 
 def test_estimated_thresholds_are_close(spark, source):
-    statement = "SELECT industry, list(budget_utilisation_pct), list(engagement_rate) FROM kpi_summary GROUP BY ALL"
+    statement = """
+        SELECT industry, list(budget_utilisation_pct), list(engagement_rate)
+        FROM kpi_summary
+        GROUP BY ALL"""
     exact = {industry: values for industry, *values in query(source, statement)}
     for row in jobs.approx_red_flag_thresholds(spark, source).collect():
         shares, rates = exact.pop(row.industry)
@@ -150,7 +155,8 @@ def test_estimated_cost_quartiles_are_close(spark, source):
 
 def test_estimated_activity_is_close(spark, source):
     statement = """
-        SELECT (platform_name, year, month), [count(*), count(DISTINCT creator_id), count(DISTINCT campaign_id)]
+        SELECT (platform_name, year, month),
+               [count(*), count(DISTINCT creator_id), count(DISTINCT campaign_id)]
         FROM (SELECT *, year(metric_date) AS year, month(metric_date) AS month FROM kpi_summary)
         GROUP BY platform_name, year, ROLLUP (month)"""
     exact = dict(query(source, statement))

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from sponsorlens.plans.compaction import compact_tables
 from sponsorlens.plans.loading import METRIC_QUARANTINE
 from sponsorlens.sources.warehouse import Warehouse
 from sponsorlens.streaming import jobs
@@ -39,6 +40,7 @@ def test_the_table_is_current_after_every_delivery_and_stop(spark, tmp_path, out
         job(spark, source, output)
     with stopped_after_publishing():
         job(spark, source, output)
+    compact_tables(Warehouse(spark, output), list(Warehouse(spark, output)))
     deliver(source, fourth)
     assert_matches_definition(job(spark, source, output), job.__name__, source)
 
