@@ -13,7 +13,7 @@ FEATURES = ("log_followers", "mean_engagement", "mean_ctr")
 MAX_PASSES = 100
 
 # Clustering stops once no centre moves by more than this many standard deviations.
-SETTLED = 0.005
+SETTLED = 0.01
 
 
 def creator_segments(kpi: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:

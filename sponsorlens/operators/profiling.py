@@ -1,46 +1,60 @@
 """Exact column profiles, for checking that a transfer lost nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sponsorlens.operators.frames import Tables, literal_table, rows_per_key, union_all
 
+# Types whose values map one-to-one to whole numbers, which group much faster than text.
+_AS_WHOLE_NUMBER = {
+    "int": "bigint({})",
+    "bigint": "{}",
+    "boolean": "bigint({})",
+    "date": "bigint(unix_date({}))",
+}
+
 
 def column_profiles(tables: Tables) -> DataFrame:
     """Per table and column: rows, nulls, distinct values and, for text, its code points.
 
-    All cells become (column number, value) pairs, so one grouping serves every column, and a
-    value that fills a column is already one row when it is shuffled.
+    All cells become rows of one shape, so one grouping serves every column, and a value that
+    fills a column is already one row when it is shuffled.
     """
     columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
-    numbers = {(table, name): number for number, (table, name, _) in enumerate(columns)}
     cells = union_all(
-        rows.select(F.posexplode(F.array(*[F.col(name).cast("string") for name in rows.columns]))).select(
-            (F.col("pos") + numbers[table, rows.columns[0]]).alias("number"), F.col("col").alias("value")
-        )
+        rows.select(F.inline(F.array(*[_cell(columns.index((table, *each)), *each) for each in rows.dtypes])))
         for table, rows in tables.items()
     )
+    is_null = F.isnull("whole") & F.isnull("text")
     counts = (
-        rows_per_key(cells, ["number", "value"])
-        .groupBy("number")
+        rows_per_key(cells, ["place", "whole", "text"])
+        .groupBy("place")
         .agg(
             F.sum("row_count").alias("row_count"),
-            F.sum(F.when(F.isnull("value"), F.col("row_count"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.sum(F.length("value") * F.col("row_count")).alias("total_chars"),
+            F.sum(F.when(is_null, F.col("row_count"))).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.sum(F.length("text") * F.col("row_count")).alias("total_chars"),
         )
     )
     labels = literal_table(
         cells.sparkSession,
         [
-            {"number": number, "table_name": table, "column_name": name, "is_text": data_type == "string"}
-            for number, (table, name, data_type) in enumerate(columns)
+            {"place": place, "table_name": table, "column_name": name, "is_text": data_type == "string"}
+            for place, (table, name, data_type) in enumerate(columns)
         ],
-        "number int, table_name string, column_name string, is_text boolean",
+        "place int, table_name string, column_name string, is_text boolean",
     )
     return (
-        labels.join(F.broadcast(counts), "number", "left")
+        labels.join(counts, "place", "left")
         .fillna(0)
         .withColumn("total_chars", F.when(F.col("is_text"), F.col("total_chars")))
-        .drop("number", "is_text")
+        .drop("place", "is_text")
     )
+
+
+def _cell(place: int, column: str, data_type: str) -> Column:
+    if data_type in _AS_WHOLE_NUMBER:
+        whole, text = _AS_WHOLE_NUMBER[data_type].format(f"`{column}`"), "string(NULL)"
+    else:
+        whole, text = "bigint(NULL)", f"string(`{column}`)"
+    return F.expr(f"struct({place} AS place, {whole} AS whole, {text} AS text)")
