@@ -81,15 +81,17 @@ def creator_tier(followers: Column, bounds: Sequence[int] = FOLLOWER_BOUNDS) ->
 
 def is_high_risk(limits: RiskLimits = FIXED_LIMITS) -> Column:
     """Whether a KPI row is both very costly and very weak."""
-    return _exceeds(limits.very_costly, limits.very_weak)
+    very_costly, _, very_weak, _ = limits
+    return _exceeds(very_costly, very_weak)
 
 
 def risk_tier(limits: RiskLimits = FIXED_LIMITS) -> Column:
     """A KPI row's red-flag tier. A null value or limit raises no flag."""
+    _, costly, very_weak, weak = limits
     return (
         F.when(is_high_risk(limits), "High Risk")
-        .when(_exceeds(limits.costly, limits.very_weak), "Medium Risk")
-        .when(_exceeds(limits.costly, limits.weak), "Low Risk")
+        .when(_exceeds(costly, very_weak), "Medium Risk")
+        .when(_exceeds(costly, weak), "Low Risk")
         .otherwise("No Flag")
     )
 

@@ -62,13 +62,13 @@ def predict_red_flag(
     limits: RiskLimits = FIXED_LIMITS,
 ) -> DataFrame:
     """Estimate the risk that a costly collaboration ends with very weak engagement, and store the model."""
-    weak = float(limits.very_weak)
+    _, costly, very_weak, _ = map(float, limits)
     with Warehouse(spark, output).release() as release:
         result = backtests.backtest(release, open_tables(spark, source), ENGAGEMENT, cutoff)
-        risks = result.predictions.where(F.col("budget_utilisation_pct") > limits.costly).select(
+        risks = result.predictions.where(F.col("budget_utilisation_pct") > costly).select(
             "collaboration_id",
-            (F.col("actual") < weak).alias("is_red_flag"),
-            result.model.chance_below(weak).alias("risk"),
+            (F.col("actual") < very_weak).alias("is_red_flag"),
+            result.model.chance_below(very_weak).alias("risk"),
         )
         risks = release.write("predictions/red_flag", risks)
         release.write("quality/red_flag", backtests.ranking_report(risks))

@@ -21,8 +21,6 @@ LABEL_COLUMNS = {
     "campaigns": ("campaign_goal", "campaign_type"),
 }
 
-REPAIRED_TABLES = (*LABEL_COLUMNS, "collaborations")
-
 
 def title_cased(tables: Tables, name: str) -> DataFrame:
     """The named table with its category columns in title case."""

@@ -3,5 +3,5 @@
 Each topic module maps KPI rows to a result, so a report runs equally on a filtered table;
 `jobs` runs them on a folder. Means are over KPI rows, so a campaign weighs as much as it has
 rows, and rates are means of daily rates rather than ratios of totals. In sorting, null counts
-as the largest value.
+as the largest value, and long reports break ties so that equal figures don't meet in one task.
 """

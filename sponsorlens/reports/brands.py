@@ -45,7 +45,7 @@ def company_portfolio(kpi: DataFrame) -> DataFrame:
             *performance(),
             F.sum("budget").cast("decimal(22,2)").alias("total_budget_spent"),
         )
-        .orderBy(*ascending("company_name"), descending("avg_engagement_rate"))
+        .orderBy(*ascending("company_name"), descending("avg_engagement_rate"), "brand_name")
     )
 
 

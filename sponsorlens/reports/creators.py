@@ -51,7 +51,7 @@ def creator_versatility(kpi: DataFrame, min_platforms: int = 2) -> DataFrame:
             F.array_join(F.sort_array(F.collect_list("platform_name")), ", ").alias("platforms"),
         )
         .where(F.col("platforms_active_on") >= min_platforms)
-        .orderBy(*ascending("engagement_variance"), descending("avg_engagement_rate"))
+        .orderBy(*ascending("engagement_variance"), descending("avg_engagement_rate"), "creator_name")
     )
 
 

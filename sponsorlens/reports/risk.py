@@ -52,7 +52,7 @@ def red_flag_creators(kpi: DataFrame, limits: RiskLimits = FIXED_LIMITS) -> Data
         kpi.where(is_high_risk(limits))
         .groupBy("creator_name", "campaign_name")
         .agg(average("budget_utilisation_pct", "avg_budget_utilisation"), average("engagement_rate"))
-        .orderBy(descending("avg_budget_utilisation"))
+        .orderBy(descending("avg_budget_utilisation"), "creator_name", "campaign_name")
     )
 
 

@@ -49,13 +49,16 @@ def follow_feed(
         .parquet(f"{parent}/{{{leaf}}}")
     )
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    (
+    query = (
         feed.writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()
-        .awaitTermination()
     )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     if warehouse.progress(step) is None:
         publish(literal_table(warehouse.spark, [], ARRIVALS.ddl), _BEFORE_FIRST_BATCH)
 

@@ -2,7 +2,6 @@
 
 from decimal import Decimal
 
-from sponsorlens.operators.repairs import REPAIRED_TABLES
 from sponsorlens.plans import checks, cleaning
 from sponsorlens.schema import COLLABORATIONS
 from sponsorlens.sources.tables import open_tables
@@ -23,7 +22,7 @@ def test_cleaning_keeps_every_row_and_a_second_run_changes_nothing(spark, hostil
     assert cleaning.clean_and_validate(spark, [first, hostile], second).first().text_fixes == 0
 
     given, once, twice = open_tables(spark, hostile), Warehouse(spark, first), Warehouse(spark, second)
-    for name in REPAIRED_TABLES:
+    for name in ("creators", "brands", "platforms", "campaigns", "collaborations"):
         assert (once[name].dtypes, once[name].count()) == (given[name].dtypes, given[name].count())
         assert bag(twice[name]) == bag(once[name]) != bag(given[name])
     assert once["reports/cleaning_findings"].drop("violations").distinct().count() == 66

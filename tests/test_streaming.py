@@ -1,5 +1,7 @@
 """The streams give the batch results whatever the delivery order, the batch cuts and the stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -23,8 +25,10 @@ STREAMS = [
 
 
 def deliver(source, reports):
+    """Add a file to the feed in one step, since a running stream may look at any moment."""
     feed = Path(source) / "performance_metrics.parquet"
-    write_table(feed / f"part-{len(list(feed.iterdir()))}.parquet", "performance_metrics", reports)
+    write_table(feed / "_incoming", "performance_metrics", reports)
+    (feed / "_incoming").rename(feed / f"part-{len(list(feed.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("job, last_table", STREAMS)
@@ -66,3 +70,25 @@ def test_a_feed_may_start_without_files(spark, tmp_path, output):
     assert jobs.stream_feed_quality(spark, source, output).collect() == []
     deliver(feed, [USUAL_ROWS["performance_metrics"]])
     assert jobs.stream_feed_quality(spark, source, output).first().arrivals == 1
+
+
+def test_with_an_interval_the_stream_runs_on_and_picks_up_new_files(spark, tmp_path, output):
+    source = build_source(tmp_path)
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while Warehouse(spark, output).progress("stream/feed_quality") != number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_feed_quality, spark, source, output, interval="1 second")
+        try:
+            wait_for_batch(0)
+            deliver(source, [USUAL_ROWS["performance_metrics"] | {"arrival_id": 2}])
+            wait_for_batch(1)
+        finally:
+            for stream in spark.streams.active:
+                stream.processAllAvailable()
+                stream.stop()
+    assert running.result().first().arrivals == 2
