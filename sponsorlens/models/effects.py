@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sponsorlens.models.solver import links_between, node_name, node_parts, solve
+from sponsorlens.models.solver import CREATOR, links_between, node_name, node_parts, solve
 from sponsorlens.sources.scratch import materialize
 
 # Each factor, and the KPI column that names its members.
-FACTORS = {"creator": "creator_id", "brand": "brand_id", "platform": "platform_name"}
+FACTORS = {CREATOR: "creator_id", "brand": "brand_id", "platform": "platform_name"}
 
 
 def engagement_effects(kpi: DataFrame, penalty: float = 10.0, tolerance: float = 0.008) -> DataFrame:
@@ -26,7 +26,7 @@ def engagement_effects(kpi: DataFrame, penalty: float = 10.0, tolerance: float =
     days, mean = F.sum("days"), F.sum("rate_sum") / F.sum("days")
     overall_mean = cells.agg(mean).first()[0]
     members = [node_name(factor, column) for factor, column in FACTORS.items()]
-    nodes = materialize(
+    nodes = (
         cells.withColumn("node", F.explode(F.array(*members)))
         .groupBy("node")
         .agg(
@@ -35,12 +35,13 @@ def engagement_effects(kpi: DataFrame, penalty: float = 10.0, tolerance: float =
             F.count("*").alias("links"),
             (days + penalty).alias("diagonal"),
             (days * (mean - overall_mean)).alias("constant"),
+            ((days + penalty) * tolerance).alias("tolerance"),
         )
     )
     links = cells.select(links_between(*members), "days")
     links = links.groupBy("source", "target").agg(days.alias("coupling"))
     factor, member = node_parts()
-    return solve(nodes, links, tolerance * F.col("diagonal")).select(
+    return solve(nodes, links).select(
         factor.alias("factor"),
         member.alias("member"),
         "metric_rows",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sponsorlens.models.solver import links_between, node_name, node_parts, solve
+from sponsorlens.models.solver import CREATOR, links_between, node_name, node_parts, solve
 from sponsorlens.operators.frames import Tables, rows_per_key
 from sponsorlens.sources.scratch import materialize
 
@@ -23,19 +23,19 @@ def creator_ranks(tables: Tables, damping: float = 0.85, relative_error: float =
     equation holds within `relative_error` of its constant, so does every score.
     """
     pairs = materialize(rows_per_key(hires(tables), ["creator_id", "brand_id"]))
-    ends = links_between(node_name("creator", "creator_id"), node_name("brand", "brand_id"))
+    ends = links_between(node_name(CREATOR, "creator_id"), node_name("brand", "brand_id"))
     links = pairs.select(ends, "row_count", (-damping * F.col("row_count")).alias("coupling"))
-    nodes = materialize(
-        links.groupBy(F.col("source").alias("node")).agg(
-            F.count("*").alias("links"), F.sum("row_count").alias("diagonal")
-        )
+    nodes = links.groupBy(F.col("source").alias("node")).agg(
+        F.count("*").alias("links"),
+        F.sum("row_count").alias("diagonal"),
+        F.lit(1 - damping).alias("constant"),
+        F.lit((1 - damping) * relative_error).alias("tolerance"),
     )
-    base_score = (1 - damping) / max(nodes.count(), 1)
-    solved = solve(nodes.withColumn("constant", F.lit(base_score)), links, relative_error * base_score)
+    solved = solve(nodes, links)
     kind, member = node_parts()
-    return solved.where(kind == "creator").select(
+    return solved.where(kind == CREATOR).select(
         member.cast("bigint").alias("creator_id"),
         F.col("links").alias("brand_count"),
         F.col("diagonal").alias("collab_count"),
-        (F.col("diagonal") * F.col("solution")).alias("score"),
+        (F.col("diagonal") * F.col("solution") / solved.count()).alias("score"),
     )

@@ -1,11 +1,13 @@
-"""Conjugate gradients for large sparse symmetric systems, with one unknown per node of a graph.
+"""Large sparse symmetric systems over a graph of creators and whom they work with.
 
-This is the Chronopoulos-Gear arrangement with diagonal preconditioning. It needs its inner
-products at only one point of a step, so a step is one join, one aggregate and one write.
+Creators are most of the nodes, and no link joins two of them. So their unknowns are expressed
+through the others', and conjugate gradients runs on the rest in half as many steps. It uses
+the Chronopoulos-Gear arrangement, which takes all its inner products in one pass per step.
 """
 
 import math
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 
 from sponsorlens.sources.scratch import materialize, materialized
 
+CREATOR = "creator"
+
 # A node with more links than this has them spread over several tasks.
 LINKS_PER_SLICE = 1_000
 LINKS_PER_PARTITION = 20_000
@@ -37,90 +41,108 @@ def links_between(*nodes: Column) -> Column:
     return F.inline(F.array(*ends))
 
 
-def solve(nodes: DataFrame, links: DataFrame, tolerance: Column | float) -> DataFrame:
+def solve(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to the nodes the `solution` x of
 
         diagonal[node] * x[node] + sum(coupling * x[source] for links to node) = constant[node]
 
-    `nodes` has `node`, `diagonal`, `constant` and its number of `links`, which need not be exact.
-    `links` has `source`, `target` and `coupling`, in both directions. The system must be
-    positive definite. It is solved once no equation is off by more than its node's `tolerance`.
+    `nodes` has `node`, `diagonal`, `constant`, the `tolerance` by which its equation may be off,
+    and its approximate number of `links`. `links` has `source`, `target` and `coupling`, in both
+    directions. The system must be positive definite.
     """
-    zero = F.lit(0.0)
-    state = nodes.select(
-        "node",
-        F.col("diagonal").cast("double"),
-        F.lit(tolerance).cast("double").alias("tolerance"),
-        F.ceil(F.col("links") / LINKS_PER_SLICE).alias("slices"),
-        zero.alias("solution"),
-        F.col("constant").cast("double").alias("residual"),
-        zero.alias("direction"),
-        zero.alias("direction_image"),
+    bookkeeping = {
+        "id": F.monotonically_increasing_id(),
+        "slices": F.ceil(F.col("links") / LINKS_PER_SLICE),
+        "is_creator": node_parts()[0] == CREATOR,
+    }
+    numbered = materialize(nodes.withColumns(bookkeeping))
+    creators, others = numbered.where("is_creator"), numbered.where("NOT is_creator")
+    with (
+        _matrix(links, others, creators, "-coupling / diagonal") as to_creators,
+        _matrix(links, numbered, others, "double(coupling)") as to_others,
+    ):
+
+        def coupled(vector: DataFrame) -> DataFrame:
+            return _times(to_others, vector.unionByName(_times(to_creators, vector)))
+
+        from_creators = _times(to_others, _vector(creators, "constant / diagonal"))
+        reduced = _with_value(others, from_creators).selectExpr(
+            "id", "slices", "diagonal", "tolerance", "constant - value AS residual"
+        )
+        solved = _conjugate_gradients(reduced, coupled)
+        responses = _with_value(creators, _times(to_creators, solved))
+        solution = solved.unionByName(_vector(responses, "constant / diagonal + value"))
+        return materialize(_with_value(numbered, solution).selectExpr(*nodes.columns, "value AS solution"))
+
+
+@contextmanager
+def _matrix(links: DataFrame, sources: DataFrame, targets: DataFrame, entry: str) -> Iterator[DataFrame]:
+    """The links between the given nodes, partitioned once for all steps, with hubs cut into slices."""
+    most_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    link_count = targets.agg(F.sum("links")).first()[0] or 0
+    senders = sources.selectExpr("node AS source", "id AS sender", "slices AS sender_slices")
+    matrix = (
+        links.join(senders, "source")
+        .join(targets.withColumnRenamed("node", "target"), "target")
+        .selectExpr("sender", "pmod(hash(id), sender_slices) AS slice", "id", "slices", f"{entry} AS entry")
+        .repartition(min(most_partitions, 2 + link_count // LINKS_PER_PARTITION), "sender", "slice")
+        .sortWithinPartitions("sender", "slice")
+        .persist()
     )
-    matrix = _sliced(links, state, nodes.agg(F.sum("links")).first()[0] or 0).persist()
     try:
-        return nodes.join(_iterate(state, matrix), "node")
+        yield matrix
     finally:
         matrix.unpersist()
 
 
-def _sliced(links: DataFrame, state: DataFrame, link_count: int) -> DataFrame:
-    """The links, partitioned once for the join of every step, with those of a hub cut into slices."""
-    hubs = state.where(F.col("slices") > 1).select(F.col("node").alias("source"), "slices")
-    most_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most_partitions, 1 + link_count // LINKS_PER_PARTITION)
-    return (
-        links.join(hubs, "source", "left")
-        .selectExpr("source", "target", "coupling", "pmod(hash(target), coalesce(slices, 1)) AS slice")
-        .repartition(partitions, "source", "slice")
-        .sortWithinPartitions("source", "slice")
-    )
+def _vector(nodes: DataFrame, value: str) -> DataFrame:
+    return nodes.selectExpr("id", "slices", f"{value} AS value")
+
+
+def _times(matrix: DataFrame, vector: DataFrame) -> DataFrame:
+    """The matrix times the vector. Only the vector and the partial sums are shuffled."""
+    sent = vector.selectExpr("id AS sender", "explode(sequence(0, slices - 1)) AS slice", "value")
+    products = matrix.join(sent.hint("merge"), ["sender", "slice"])
+    return products.groupBy("id").agg(F.expr("max(slices) AS slices"), F.expr("sum(entry * value) AS value"))
 
 
-def _iterate(state: DataFrame, matrix: DataFrame) -> DataFrame:
+def _with_value(nodes: DataFrame, vector: DataFrame) -> DataFrame:
+    """Every node has a link, so every node has a value in the product of a matrix and a vector."""
+    return nodes.join(vector.drop("slices").hint("merge"), "id")
+
+
+def _conjugate_gradients(system: DataFrame, coupled: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The vector x with `diagonal * x + coupled(x) = residual`, using the diagonal as preconditioner."""
     sums = [
         F.expr("sum(residual * residual / diagonal) AS norm"),
-        F.expr("sum(image * residual / diagonal) AS curvature"),
+        F.expr("sum((residual + value) * residual / diagonal) AS curvature"),
         F.expr("count_if(abs(residual) > tolerance) AS unsolved"),
     ]
+    state = system.withColumns(dict.fromkeys(("solution", "direction", "direction_image"), F.lit(0.0)))
     last_norm, step = math.inf, 1.0
     with ExitStack() as current_table:
         for _ in range(MAX_STEPS):
             observation = Observation()
-            observed = _with_image(state, matrix).observe(observation, *sums)
+            state = _with_value(state, coupled(_vector(state, "residual / diagonal")))
             # The previous step's table is discarded as soon as this one is written.
             with current_table.pop_all():
-                state = current_table.enter_context(materialized(observed))
+                state = current_table.enter_context(materialized(state.observe(observation, *sums)))
             found = observation.get
             if not found.get("unsolved"):
-                return materialize(state.select("node", "solution"))
+                return materialize(_vector(state, "solution"))
             momentum = found["norm"] / last_norm
             step = found["norm"] / (found["curvature"] - momentum * found["norm"] / step)
             state, last_norm = _advance(state, step, momentum), found["norm"]
     raise ArithmeticError(f"No solution within the tolerance after {MAX_STEPS} steps")
 
 
-def _with_image(state: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Add `image`, the matrix times `residual / diagonal`. Only the nodes are shuffled, not the links."""
-    sent = state.selectExpr(
-        "node AS source", "explode(sequence(0, slices - 1)) AS slice", "residual / diagonal AS value"
-    )
-    received = (
-        matrix.join(sent.hint("merge"), ["source", "slice"])
-        .groupBy(F.expr("target AS node"))
-        .agg(F.expr("sum(coupling * value) AS received"))
-    )
-    joined = state.join(received.hint("merge"), "node", "left")
-    return joined.selectExpr("* EXCEPT (received)", "residual + coalesce(received, 0) AS image")
-
-
 def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
     direction = F.expr("residual / diagonal") + momentum * F.col("direction")
-    direction_image = F.col("image") + momentum * F.col("direction_image")
+    direction_image = F.expr("residual + value") + momentum * F.col("direction_image")
     moved = {
         "direction": direction,
         "direction_image": direction_image,
         "solution": F.col("solution") + step * direction,
         "residual": F.col("residual") - step * direction_image,
     }
-    return state.withColumns(moved).drop("image")
+    return state.withColumns(moved).drop("value")
