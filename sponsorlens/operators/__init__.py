@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of folders."""
+"""Transformations from DataFrames to DataFrames. Apart from scratch tables, they write nothing."""

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs a following aggregate one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so Spark's fallback is faster than running one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Reports share most of their generated code; the default cache of 100 classes evicts it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression doubles the time to build a plan.
