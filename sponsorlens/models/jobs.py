@@ -9,7 +9,7 @@ from sponsorlens.functions.tiers import FIXED_LIMITS, RiskLimits
 from sponsorlens.models import backtests, effects, network, niches, payments, recommendations, segments
 from sponsorlens.models.outcomes import ENGAGEMENT, LEAD_QUALITY, Outcome
 from sponsorlens.operators.frames import Tables
-from sponsorlens.operators.repairs import tier_mean_payments
+from sponsorlens.operators.repairs import fill_nulls, tier_mean_payments
 from sponsorlens.sources.kpi_store import read_kpi
 from sponsorlens.sources.scratch import materialize
 from sponsorlens.sources.tables import Source, open_tables
@@ -76,30 +76,45 @@ def predict_red_flag(
 
 
 def estimate_payments(
-    spark: SparkSession, source: Source, output: str | None = None, overpayment_factor: float = 2.0
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    overpayment_factor: float = 2.0,
+    fill_gaps: bool = False,
 ) -> DataFrame:
     """Estimate the going payment of every collaboration, to fill gaps and to spot overpayment.
 
     Payments above `overpayment_factor` times their estimate are listed in `reports/overpayments`.
+    With `fill_gaps`, `collaborations` is published with estimates in place of missing payments.
     """
     tables = open_tables(spark, source)
     estimates = payments.payment_estimates(tables)
     is_overpaid = F.col("payment_amount") > overpayment_factor * F.col("estimated_payment")
-    written = Warehouse(spark, output).publish(
-        {
-            "predictions/payments": estimates.drop("budget_tier"),
-            "quality/payments": payments.error_report(estimates, tier_mean_payments(tables)),
-            "reports/overpayments": estimates.where(is_overpaid),
-        }
-    )
-    return written["predictions/payments"]
-
-
-def infer_creator_niche(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Infer each hired creator's niche from who hires them and where they publish."""
+    results = {
+        "predictions/payments": estimates.drop("budget_tier"),
+        "quality/payments": payments.error_report(estimates, tier_mean_payments(tables)),
+        "reports/overpayments": estimates.where(is_overpaid),
+    }
+    if fill_gaps:
+        guesses = estimates.select("collaboration_id", "estimated_payment")
+        results["collaborations"] = fill_nulls(tables["collaborations"], "payment_amount", guesses)
+    return Warehouse(spark, output).publish(results)["predictions/payments"]
+
+
+def infer_creator_niche(
+    spark: SparkSession, source: Source, output: str | None = None, fill_gaps: bool = False
+) -> DataFrame:
+    """Infer each hired creator's niche from who hires them and where they publish.
+
+    With `fill_gaps`, `creators` is published with inferred niches in place of missing ones.
+    """
+    tables = open_tables(spark, source)
     with Warehouse(spark, output).release() as release:
-        predictions = release.write("predictions/niches", niches.predicted_niches(open_tables(spark, source)))
+        predictions = release.write("predictions/niches", niches.predicted_niches(tables))
         release.write("quality/niches", niches.accuracy_report(predictions))
+        if fill_gaps:
+            guesses = predictions.select("creator_id", "predicted_niche")
+            release.write("creators", fill_nulls(tables["creators"], "niche", guesses))
     return predictions
 
 

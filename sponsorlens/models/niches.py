@@ -9,7 +9,8 @@ an honest estimate for the unknown ones.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sponsorlens.operators.frames import Tables, first_per_key, join_back, rows_per_key
+from sponsorlens.operators.frames import Tables, first_per_key, rows_per_key
+from sponsorlens.operators.hot_keys import join_back
 from sponsorlens.operators.repairs import title_cased
 from sponsorlens.sources.scratch import materialize
 

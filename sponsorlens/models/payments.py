@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from sponsorlens.functions.arithmetic import clamp, positive
 from sponsorlens.functions.tiers import budget_tier
 from sponsorlens.operators.business_rules import PAYMENT_SHARE
-from sponsorlens.operators.frames import Tables, join_back, literal_table
+from sponsorlens.operators.frames import Tables, literal_table
+from sponsorlens.operators.hot_keys import join_back
 from sponsorlens.sources.scratch import materialize
 
 USUAL_POOL_SHARE = sum(PAYMENT_SHARE) / 200

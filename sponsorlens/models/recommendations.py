@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sponsorlens.models.network import hires
-from sponsorlens.operators.frames import Tables, first_per_key, join_back, row_counts, rows_per_key, union_all
+from sponsorlens.operators.frames import Tables, first_per_key, row_counts, rows_per_key, union_all
+from sponsorlens.operators.hot_keys import join_back
 from sponsorlens.operators.ranking import with_running_total
 from sponsorlens.sources.scratch import materialize
 

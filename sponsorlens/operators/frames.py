@@ -66,16 +66,6 @@ def flag_matches(rows: DataFrame, known: DataFrame, flag: str) -> DataFrame:
     return matched.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def join_back(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Attach figures that were aggregated per key to the rows, where a key may be hot.
-
-    A window would pass the hot key through one task. Adaptive execution splits it in a join,
-    but only when both sides come straight from a shuffle, and an aggregate needs none since it
-    is already partitioned by its key. Rebalancing the aggregate brings that shuffle back.
-    """
-    return rows.join(per_key.hint("rebalance"), list(key), how)
-
-
 def in_months_of(stored: DataFrame, batch: DataFrame, day: str) -> DataFrame:
     """The stored rows whose `day` lies in a month that the batch touches.
 

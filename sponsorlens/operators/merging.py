@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sponsorlens.functions.text import title_case
-from sponsorlens.operators.frames import Tables, join_back
+from sponsorlens.operators.frames import Tables
+from sponsorlens.operators.hot_keys import join_back
 from sponsorlens.operators.namesakes import brand_counts, collaboration_counts, sharing_a_name
 
 # How far two snapshots of one audience may lie apart, as a share of the smaller.

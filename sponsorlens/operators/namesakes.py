@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sponsorlens.operators.frames import Tables, join_back, repeated_keys, union_all
+from sponsorlens.operators.frames import Tables, repeated_keys, union_all
+from sponsorlens.operators.hot_keys import join_back
 
 # Each table's name column, and the parent within which its names should be unique.
 NAME_SCOPES = {

@@ -88,6 +88,13 @@ def imputed_collaborations(tables: Tables) -> DataFrame:
     )
 
 
+def fill_nulls(rows: DataFrame, column: str, guesses: DataFrame) -> DataFrame:
+    """Fill a column's nulls from a table of (id, guess). A guess that doesn't fit the type fills nothing."""
+    id_column, guess = guesses.columns
+    filled = F.coalesce(column, F.col(guess).try_cast(rows.schema[column].dataType))
+    return rows.join(guesses, id_column, "left").withColumn(column, filled).select(rows.columns)
+
+
 def repaired_tables(tables: Tables) -> dict[str, DataFrame]:
     """The five tables that cleaning changes, each in its own columns."""
     repaired = {name: title_cased(tables, name) for name in LABEL_COLUMNS}

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sponsorlens.functions.tiers import BUDGET_TIER_LABELS, budget_tier
-from sponsorlens.operators.frames import join_back, rows_per_key
+from sponsorlens.operators.frames import rows_per_key
+from sponsorlens.operators.hot_keys import join_back
 from sponsorlens.operators.ranking import with_running_total
 from sponsorlens.reports.measures import (
     ascending,

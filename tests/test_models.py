@@ -220,6 +220,19 @@ def test_a_creators_own_niche_has_no_say(spark, tmp_path, niches, hired, predict
     assert [row.predicted_niche for row in rows] == predicted
 
 
+def test_gaps_are_filled_on_request_and_known_values_stay(spark, tmp_path, output):
+    source = build_source(
+        tmp_path,
+        creators=[{"niche": "gaming"}, {"niche": None}, {"niche": None}],
+        collaborations=[{"payment_amount": "300.00"}, {"creator_id": 2, "payment_amount": None}],
+    )
+    jobs.infer_creator_niche(spark, source, output, fill_gaps=True)
+    jobs.estimate_payments(spark, source, output, fill_gaps=True)
+    filled = Warehouse(spark, output)
+    assert [row.niche for row in sorted(filled["creators"].collect())] == ["gaming", "Gaming", None]
+    assert [row.payment_amount for row in sorted(filled["collaborations"].collect())] == [300, 362.5]
+
+
 def test_segments_are_tight_and_stable(spark, sample, output):
     rows = np.array(sorted(jobs.segment_creators(spark, sample, output).collect()))
     statement = """SELECT creator_id, ln(follower_count), avg(engagement_rate), avg(ctr) FROM kpi_summary

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sponsorlens.models.recommendations import dated_hires
-from sponsorlens.operators import bookings, constraints, kpi, merging, namesakes, reconciliation, repairs
+from sponsorlens.operators import bookings, constraints, kpi, merging, namesakes, repairs
+from sponsorlens.operators.hot_keys import salted_join
 from sponsorlens.plans.kpi_table import kpi_summary
 from sponsorlens.reports import jobs as reports
 from sponsorlens.schema import ARRIVALS, COLLABORATIONS
@@ -71,7 +72,6 @@ def test_filters_on_the_stored_table_skip_folders_and_reach_the_files(spark, sam
 
 # A column in which one value holds a third of the rows, and a transformation that joins on it.
 HOT_JOINS = [
-    ("performance_metrics.collaboration_id", reconciliation.connected_arrivals),
     ("collaborations.creator_id", lambda t: constraints.with_reasons(t["collaborations"], COLLABORATIONS, t)),
     (
         "performance_metrics.collaboration_id",
@@ -102,3 +102,13 @@ def test_a_hot_join_key_is_split_across_tasks(large, large_sample, hot_column, t
     digest = result.agg(F.max(F.hash(*result.columns)))
     digest.collect()
     assert re.search(rf"Join\(skew=true\).*\nLeft keys \[1\]: \[{column}#", plan(digest))
+
+
+def test_a_salted_join_balances_a_hot_key_even_without_adaptive_execution(spark):
+    plain = child_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    rows = plain.range(30_000).selectExpr("id", "if(id % 3 = 0, 7, nullif(id % 5000, 1)) AS deal")
+    lookup = plain.range(4000).selectExpr("id AS deal", "string(id) AS name")
+    joined = salted_join(rows, lookup, "deal", spread_by="id")
+    assert sorted(joined.collect()) == sorted(rows.join(lookup, "deal").collect())
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.25 * sum(sizes)
