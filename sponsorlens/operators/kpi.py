@@ -83,10 +83,17 @@ def placements(cleaned: Tables) -> DataFrame:
     return _linked(cleaned).where(has_complete_creator())
 
 
-def repaired_placements(tables: Tables) -> DataFrame:
-    """`placements` for tables that were not cleaned, with the repairs made on the way."""
+def repaired_placements(tables: Tables, only_for: DataFrame | None = None) -> DataFrame:
+    """`placements` for tables that were not cleaned, with the repairs made on the way.
+
+    Given a batch of metrics as `only_for`, only its collaborations go through the joins.
+    """
     # Title case keeps nulls, so filtering first changes nothing, and the filter reaches the scan.
     eligible = ChainMap({"creators": tables["creators"].where(has_complete_creator())}, tables)
+    if only_for is not None:
+        touched = only_for.select("collaboration_id")
+        for name in ("collaborations", "collaboration_platforms"):
+            eligible[name] = tables[name].join(touched, "collaboration_id", "left_semi")
     tiered = _linked(with_title_case(eligible)).withColumn("budget_tier", budget_tier(F.col("budget")))
     return fill_payments(tiered, tier_mean_payments(tables))
 

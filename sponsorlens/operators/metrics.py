@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sponsorlens.operators.constraints import obeys_row_rules, with_known_parents, with_reasons
 from sponsorlens.operators.frames import Tables, first_per_key, flag_matches
-from sponsorlens.schema import ARRIVAL_ORDER, METRIC_KEY, METRICS
+from sponsorlens.schema import ARRIVAL_ORDER, ARRIVALS, METRIC_KEY, METRICS
 
 MEASURES = [name for name in METRICS.columns if name not in METRIC_KEY]
 
@@ -23,6 +23,16 @@ def one_row_per_key(metrics: DataFrame) -> DataFrame:
     return first_possible_arrivals(metrics) if "arrival_id" in metrics.columns else metrics
 
 
+def as_arrivals(stored: DataFrame) -> DataFrame:
+    """Metrics from a system that kept no arrival data, as if each had arrived on its own day.
+
+    The ids follow the rows' order in their files, so store the result before relying on them.
+    """
+    received_at = F.expr("coalesce(metric_date, DATE '1970-01-01')::timestamp_ntz")
+    arrival = {"arrival_id": F.monotonically_increasing_id(), "received_at": received_at}
+    return stored.withColumns(arrival).select(ARRIVALS.columns)
+
+
 def with_merge_outcome(
     batch: DataFrame, stored: DataFrame, parents: Tables, order: Sequence[str], refusal: str
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from sponsorlens.operators import kpi
 from sponsorlens.operators.lead_scores import lead_scores
 from sponsorlens.plans.loading import BATCH_START, take_batch, unseen_arrivals
 from sponsorlens.reports import table_health
+from sponsorlens.schema import METRICS
 from sponsorlens.sources import kpi_store
 from sponsorlens.sources.tables import Source, open_tables
 from sponsorlens.sources.warehouse import Warehouse
@@ -33,16 +34,21 @@ def refresh_kpi_for_new_metrics(
     """
     tables, warehouse = open_tables(spark, source), Warehouse(spark, output)
     batch = take_batch(tables, warehouse, batch_start)
-    context = kpi.repaired_placements(tables)
     if not kpi_store.follows_stored_metrics(warehouse):
-        with warehouse.release() as release:
-            kpi_store.measure_all_metrics(release, context)
+        _publish(warehouse, kpi.kpi_rows(warehouse[METRICS.name], kpi.repaired_placements(tables)))
 
     before = kpi_store.stored_kpi(warehouse)
     warehouse.publish(append=unseen_arrivals(warehouse, batch, tables))
+    new_metrics = kpi_store.unmeasured_metrics(warehouse)
+    new_rows = kpi.kpi_rows(new_metrics, kpi.repaired_placements(tables, only_for=new_metrics))
+    return table_health.monthly_growth(before, _publish(warehouse, new_rows, append=True))
+
+
+def _publish(warehouse: Warehouse, rows: DataFrame, append: bool = False) -> DataFrame:
     with warehouse.release() as release:
-        added = kpi_store.measure_new_metrics(release, context)
-    return table_health.monthly_growth(before, added)
+        written = kpi_store.write_kpi(release, rows, append)
+        kpi_store.mark_up_to_date(release)
+    return written
 
 
 def score_lead_quality(spark: SparkSession, source: Source, adjustment: int = 0) -> DataFrame:

@@ -28,29 +28,19 @@ def write_kpi(release: Release, rows: DataFrame, append: bool = False) -> DataFr
     return _from_layout(release.write(KPI_TABLE, laid_out, append, partition_by=["goal_folder"]))
 
 
+def mark_up_to_date(release: Release) -> None:
+    """Note that the KPI table, as this release leaves it, covers exactly the published metrics."""
+    release.mark(_MEASURED_THROUGH, release.warehouse.writes(METRICS.name)[-1])
+
+
 def follows_stored_metrics(warehouse: Warehouse) -> bool:
     """Whether the KPI table was built from the stored metrics, which have at most grown since."""
     return warehouse.progress(_MEASURED_THROUGH) in warehouse.writes(METRICS.name)
 
 
-def measure_all_metrics(release: Release, context: DataFrame) -> DataFrame:
-    """Replace the KPI table with the rows of the stored metrics, given the placements."""
-    return _write_measured(release, release.warehouse[METRICS.name], context, append=False)
-
-
-def measure_new_metrics(release: Release, context: DataFrame) -> DataFrame:
-    """Append the KPI rows of the metrics that were stored since, and return those rows."""
-    warehouse = release.warehouse
-    metrics = warehouse.appended_after(METRICS.name, warehouse.progress(_MEASURED_THROUGH))
-    # Spark moves this ahead of the context's own joins, which then see only the touched deals.
-    context = context.join(metrics.select("collaboration_id").distinct(), "collaboration_id", "left_semi")
-    return _write_measured(release, metrics, context, append=True)
-
-
-def _write_measured(release: Release, metrics: DataFrame, context: DataFrame, append: bool) -> DataFrame:
-    written = write_kpi(release, kpi.kpi_rows(metrics, context), append)
-    release.mark(_MEASURED_THROUGH, release.warehouse.writes(METRICS.name)[-1])
-    return written
+def unmeasured_metrics(warehouse: Warehouse) -> DataFrame:
+    """The rows by which they have grown."""
+    return warehouse.appended_after(METRICS.name, warehouse.progress(_MEASURED_THROUGH))
 
 
 def _from_layout(stored: DataFrame) -> DataFrame:

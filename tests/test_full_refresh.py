@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from sponsorlens.plans import exports
+from sponsorlens.plans import exports, loading
 from sponsorlens.plans.adhoc import PRODUCT_FOCUS_SQL, adhoc_kpi_sql
 from sponsorlens.plans.refresh import full_refresh
 from sponsorlens.schema import SCHEMA_TABLES
@@ -59,11 +59,12 @@ def test_changed_input_starts_a_new_run(spark, tmp_path, output):
     assert full_refresh(spark, source, output).where("dataset = 'kpi_summary'").first().row_count == 2
 
 
-def test_the_exports_can_be_read_back_and_give_the_same_kpi_table(spark, tmp_path, output):
+def test_the_exports_can_be_read_back_and_serve_as_a_source(spark, tmp_path, output):
     source, restored = build_source(tmp_path), str(tmp_path / "restored")
     full_refresh(spark, source, output)
     exports.read_csv_snapshot(spark, output, restored)
     assert_matches_definition(read_kpi(spark, restored), "kpi_summary", source)
+    assert_matches_definition(loading.load_metrics(spark, restored), "load_metrics", source)
 
 
 @pytest.mark.parametrize("folder", ["refreshed", "hostile"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sponsorlens.models.recommendations import dated_hires
 from sponsorlens.operators import bookings, constraints, kpi, merging, namesakes, repairs
+from sponsorlens.operators.frames import in_months_of
 from sponsorlens.operators.hot_keys import salted_join
 from sponsorlens.plans.kpi_table import kpi_summary
 from sponsorlens.reports import jobs as reports
@@ -112,3 +113,12 @@ def test_a_salted_join_balances_a_hot_key_even_without_adaptive_execution(spark)
     assert sorted(joined.collect()) == sorted(rows.join(lookup, "deal").collect())
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.25 * sum(sizes)
+
+
+def test_a_batch_is_compared_only_with_the_months_that_it_touches(spark, sample):
+    stored = open_tables(spark, sample)["performance_metrics"]
+    batch = spark.sql("SELECT explode(array(DATE '2024-01-31', DATE '2024-03-01', NULL)) AS metric_date")
+    nearby = in_months_of(stored, batch, "metric_date")
+    assert {f"{row.metric_date:%Y-%m}" for row in nearby.collect()} == {"2024-01", "2024-03"}
+    assert "GreaterThanOrEqual(metric_date,2024-01-01)" in plan(nearby)
+    assert "LessThanOrEqual(metric_date,2024-03-31)" in plan(nearby)
