@@ -90,18 +90,19 @@ def repaired_placements(tables: Tables, only_for: DataFrame | None = None) -> Da
     """
     # Title case keeps nulls, so filtering first changes nothing, and the filter reaches the scan.
     eligible = ChainMap({"creators": tables["creators"].where(has_complete_creator())}, tables)
-    if only_for is not None:
-        touched = only_for.select("collaboration_id")
-        for name in ("collaborations", "collaboration_platforms"):
-            eligible[name] = tables[name].join(touched, "collaboration_id", "left_semi")
-    tiered = _linked(with_title_case(eligible)).withColumn("budget_tier", budget_tier(F.col("budget")))
+    linked = _linked(with_title_case(eligible), only_for)
+    tiered = linked.withColumn("budget_tier", budget_tier(F.col("budget")))
     return fill_payments(tiered, tier_mean_payments(tables))
 
 
-def _linked(tables: Tables) -> DataFrame:
+def _linked(tables: Tables, only_for: DataFrame | None = None) -> DataFrame:
+    collaborations, links = tables["collaborations"], tables["collaboration_platforms"].distinct()
+    if only_for is not None:
+        collaborations = collaborations.join(only_for, "collaboration_id", "left_semi")
+        links = links.join(only_for, PLACEMENT_KEY, "left_semi")
     return (
-        collaborations_with_parents(tables)
-        .join(tables["collaboration_platforms"].distinct(), "collaboration_id")
+        collaborations_with_parents(ChainMap({"collaborations": collaborations}, tables))
+        .join(links, "collaboration_id")
         .join(tables["platforms"], "platform_id")
     )
 
