@@ -14,6 +14,10 @@ class SharedPath:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -41,9 +45,21 @@ class SharedPath:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readNBytes(at_most))
 
+    def write_bytes(self, content: bytes) -> None:
+        self._write(self._path, content)
+
     def write_text(self, text: str) -> None:
-        with closing(self._fs.create(self._path)) as stream:
-            stream.write(text.encode())
+        self.write_bytes(text.encode())
+
+    def create_whole(self, text: str) -> bool:
+        """Make the file appear with all its text at once, unless it exists."""
+        draft = self._new_path(self._path.getParent(), f"{uuid.uuid4().hex}.draft")
+        self._write(draft, text.encode())
+        return not self.exists() and self._fs.rename(draft, self._path)
+
+    def _write(self, path, content: bytes) -> None:
+        with closing(self._fs.create(path)) as stream:
+            stream.write(content)
 
     def rename_to(self, target: "SharedPath") -> bool:
         """Give the file a new name, unless that name is taken."""

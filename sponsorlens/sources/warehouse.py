@@ -98,9 +98,8 @@ class Warehouse(Mapping[str, DataFrame]):
         manifest = copy.deepcopy(self._manifest)
         manifest["number"] += 1
         yield Release(self, manifest)
-        draft = self._path(f"_manifests/{uuid.uuid4().hex}.draft")
-        draft.write_text(json.dumps(manifest, indent=1, sort_keys=True))
-        if not draft.rename_to(self._path(f"_manifests/{manifest['number']:010}.json")):
+        target = self._path(f"_manifests/{manifest['number']:010}.json")
+        if not target.create_whole(json.dumps(manifest, indent=1, sort_keys=True)):
             raise ConcurrentWriteError(f"{self.root} changed during the job; run it again")
         earlier, self._manifest = self._manifest["folders"], manifest
         changed = [name for name, folders in manifest["folders"].items() if folders != earlier.get(name)]
