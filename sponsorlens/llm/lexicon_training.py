@@ -6,6 +6,7 @@ for what the earlier ones leave unexplained, so words that merely accompany abus
 """
 
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sponsorlens.llm import arrays
 from sponsorlens.llm.folding import fold
-from sponsorlens.llm.toxicity import Lexicon, TermMatcher, length_factors, logistic
+from sponsorlens.llm.toxicity import THRESHOLD, Lexicon, TermMatcher, length_factors, logistic
 from sponsorlens.llm.workers import with_text_results
 from sponsorlens.operators.frames import union_all
 from sponsorlens.sources.scratch import materialized
@@ -24,8 +25,10 @@ CANDIDATES = 3000
 MOST_LEARNED_TERMS = 500
 
 _STEM_LENGTHS = range(3, 9)
+_LEAST_SIGHTINGS = 4
 _LEAST_LIFT = 3
 _TRIED_WEIGHTS = (2.0, 4.0, 8.0, 16.0)
+_LENGTH_POWERS = (0.25, 0.5, 0.75, 1.0)
 _WEIGHT_SPREAD = 12.0
 _BIAS_SPREAD = 3.0
 
@@ -41,6 +44,7 @@ def learn_lexicon(
     At most `sample_rows` labels of each kind are used, chosen by a hash of their id and weighted
     back to their true shares. Equal texts count once. Null ids, texts and labels are ignored, a
     document with both labels is toxic, and without examples of both kinds the base is returned.
+    Scores are scaled so that a text reaches the usual threshold when it is likelier toxic than not.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     totals = dict(known.groupBy("toxic").count().collect())
@@ -57,10 +61,20 @@ def learn_lexicon(
     if len(np.unique(toxic)) < 2:
         return base
     importance = np.array([max(totals[kind] / sample_rows, 1) for kind in (0, 1)])
-    regression = _Regression(examples, (importance / importance.min())[toxic], base)
-    bias, weights = regression.select_terms()
+    importance = (importance / importance.min())[toxic]
+    regression = _Regression(examples, importance, base)
+    selected = regression.select_terms()
+
+    # No weight can explain a toxic text without any term; it would only blunt the others.
+    importance = importance * (regression.has_term(selected.weights) | (toxic == 0))
+    fits = {
+        power: _Regression(examples, importance, replace(base, length_power=power)).fit(*selected[:2])
+        for power in _LENGTH_POWERS
+    }
+    power = min(fits, key=lambda each: fits[each].cost)
+    bias, weights, _ = fits[power]
     learned = {terms[number]: float(weight) for number, weight in weights.items() if weight > 0}
-    return replace(base, weights=learned, bias=float(bias))
+    return Lexicon(learned, base.exceptions, float(bias + np.log(THRESHOLD / (1 - THRESHOLD))), power)
 
 
 def _candidates(sample: DataFrame) -> list[str]:
@@ -84,7 +98,7 @@ def _candidates(sample: DataFrame) -> list[str]:
         .where(F.col("term") != "")
         .groupBy("term")
         .agg(seen.alias("seen"), (seen / expected).alias("lift"))
-        .where((F.col("seen") > 1) & (F.col("lift") >= _LEAST_LIFT))
+        .where((F.col("seen") >= _LEAST_SIGHTINGS) & (F.col("lift") >= _LEAST_LIFT))
         .orderBy(F.desc(F.col("seen") * F.log("lift")), F.desc(F.length("term")), "term")
     )
     return [row.term for row in ranked.limit(CANDIDATES).collect()]
@@ -104,6 +118,14 @@ def _match(sample: DataFrame, matcher: TermMatcher) -> pa.Table:
     return with_text_results(sample, "text", count_terms, results).drop("text").toArrow()
 
 
+class _Fit(NamedTuple):
+    """A bias, the weights of terms by their number, and the negative log posterior that they reach."""
+
+    bias: float
+    weights: dict[int, float]
+    cost: float
+
+
 class _Regression:
     """A logistic regression on normalised term counts, drawn towards the base lexicon's weights."""
 
@@ -115,21 +137,45 @@ class _Regression:
         self._toxic, self._importance = examples["toxic"].to_numpy(), importance
         self._base_bias, self._base_weights = base.bias, dict(enumerate(base.weights.values()))
 
-    def select_terms(self) -> tuple[float, dict[int, float]]:
-        """The bias, and the weights of the base terms and of the candidates that were worth adding."""
-        bias, weights = self._fit(self._base_bias, self._base_weights)
+    def select_terms(self) -> _Fit:
+        """The fit of the base terms and of the candidates that were worth adding."""
+        best = self.fit(self._base_bias, self._base_weights)
         for _ in range(MOST_LEARNED_TERMS):
-            gains = self._gains(bias, weights)
+            gains = self._gains(best.bias, best.weights)
             if not gains.size or gains.max() < _LEAST_GAIN:
                 break
             term, tried = np.unravel_index(gains.argmax(), gains.shape)
-            bias, weights = self._fit(bias, weights | {int(term): _TRIED_WEIGHTS[tried]})
+            best = self.fit(best.bias, best.weights | {int(term): _TRIED_WEIGHTS[tried]})
         # A term may have become needless through later ones.
-        for term in [term for term in weights if term not in self._base_weights]:
-            without = self._fit(bias, {other: weight for other, weight in weights.items() if other != term})
-            if self._cost(*without) - self._cost(bias, weights) < _LEAST_GAIN:
-                bias, weights = without
-        return bias, weights
+        for term in [term for term in best.weights if term not in self._base_weights]:
+            without = self.fit(best.bias, {other: weight for other, weight in best.weights.items() if other != term})
+            if without.cost - best.cost < _LEAST_GAIN:
+                best = without
+        return best
+
+    def has_term(self, weights: dict[int, float]) -> np.ndarray:
+        """Whether each text holds one of the terms."""
+        return self._design(weights)[:, 1:].any(axis=1)
+
+    def fit(self, bias: float, weights: dict[int, float]) -> _Fit:
+        """Newton's method from the given start, halving any step that doesn't help."""
+        design, point = self._design(weights), np.array([bias, *weights.values()])
+        means = np.array([self._base_bias, *(self._base_weights.get(term, 0) for term in weights)])
+        precisions = np.array([_BIAS_SPREAD, *[_WEIGHT_SPREAD] * len(weights)]) ** -2
+
+        def cost(at: np.ndarray) -> float:
+            return self._losses(design @ at).sum() + precisions @ (at - means) ** 2 / 2
+
+        while True:
+            chances = logistic(design @ point)
+            gradient = design.T @ (self._importance * (chances - self._toxic)) + precisions * (point - means)
+            curvature = (design.T * (self._importance * chances * (1 - chances))) @ design + np.diag(precisions)
+            step, before = np.linalg.solve(curvature, gradient), cost(point)
+            if step @ gradient < 1e-4:
+                return _Fit(point[0], dict(zip(weights, point[1:])), before)
+            while cost(point - step) > before:
+                step /= 2
+            point = point - step
 
     def _losses(self, margins: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         return self._importance[rows] * (np.logaddexp(0, margins) - self._toxic[rows] * margins)
@@ -154,32 +200,3 @@ class _Regression:
         design = np.zeros((len(self._toxic), len(weights) + 1))
         design[:, 0], design[self._rows[chosen], column_of[self._terms[chosen]]] = 1, self._values[chosen]
         return design
-
-    def _prior(self, weights: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
-        """The means and precisions of the bias and the weights."""
-        means = [self._base_bias, *(self._base_weights.get(term, 0) for term in weights)]
-        return np.array(means), np.array([_BIAS_SPREAD, *[_WEIGHT_SPREAD] * len(weights)]) ** -2
-
-    def _cost(self, bias: float, weights: dict[int, float], design: np.ndarray | None = None) -> float:
-        point, (means, precisions) = np.array([bias, *weights.values()]), self._prior(weights)
-        design = self._design(weights) if design is None else design
-        return self._losses(design @ point).sum() + precisions @ (point - means) ** 2 / 2
-
-    def _fit(self, bias: float, weights: dict[int, float]) -> tuple[float, dict[int, float]]:
-        """Newton's method from the given start, halving any step that doesn't help."""
-        design, (means, precisions) = self._design(weights), self._prior(weights)
-        point = np.array([bias, *weights.values()])
-
-        def cost(at: np.ndarray) -> float:
-            return self._cost(at[0], dict(zip(weights, at[1:])), design)
-
-        while True:
-            chances = logistic(design @ point)
-            gradient = design.T @ (self._importance * (chances - self._toxic)) + precisions * (point - means)
-            curvature = (design.T * (self._importance * chances * (1 - chances))) @ design + np.diag(precisions)
-            step, before = np.linalg.solve(curvature, gradient), cost(point)
-            if step @ gradient < 1e-4:
-                return point[0], dict(zip(weights, point[1:]))
-            while cost(point - step) > before:
-                step /= 2
-            point = point - step
