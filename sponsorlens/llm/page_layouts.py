@@ -27,13 +27,15 @@ class _Composer:
         after = self.some(self.comments, self.sidebar, self.advert, self.form)
         columns = [self.wrapped(self.some(self.menu, self.advert, chance=0.2) + self.article() + after)]
         columns.insert(self.dice.randrange(2), self.some(self.sidebar, self.advert))
+        top = self.some(self.notice, self.advert) + self.some(self.header, self.menu, chance=0.7)
+        bottom = self.some(self.footer, self.notice, chance=0.6)
+        if self.style != "semantic" and self.dice.random() < 0.2:
+            rows = [[top or self.words(1, 6)], columns, [self.dice.choice([bottom, self.words(2, 20)])]]
+            return "<table>" + "".join("<tr><td>" + "<td>".join(cells) for cells in rows) + "</table>"
         middle = "".join(columns)
-        if self.style != "semantic" and self.dice.random() < 0.15:
-            middle = "<table><tr>" + "".join(f"<td>{column}</td>" for column in columns) + "</tr></table>"
-        elif self.style == "semantic" and self.dice.random() < 0.5:
+        if self.style == "semantic" and self.dice.random() < 0.5:
             middle = f"<main>{middle}</main>"
-        top = self.some(self.notice, self.advert) + self.some(self.header, self.menu, chance=0.7)
-        return self.wrapped(top + self.wrapped(middle) + self.some(self.footer, self.notice, chance=0.6))
+        return self.wrapped(top + self.wrapped(middle) + bottom)
 
     def article(self) -> str:
         title = f"<h1>{self.kept(1, 12)}</h1>" if self.dice.random() < 0.9 else ""
