@@ -7,54 +7,50 @@ from sponsorlens.functions.tiers import BUDGET_TIER_LABELS, budget_tier
 from sponsorlens.operators.frames import rows_per_key
 from sponsorlens.operators.hot_keys import join_back
 from sponsorlens.operators.ranking import with_running_total
-from sponsorlens.reports.measures import (
-    ascending,
-    average,
-    descending,
-    distinct,
-    mean_parts,
-    merged_average,
-    performance,
-)
+from sponsorlens.reports.measures import ascending, average, descending, distinct, mean_parts, merged_average
+from sponsorlens.reports.totals import from_totals, performance
 from sponsorlens.sources.scratch import materialize
 
 
-def industry_comparison(kpi: DataFrame) -> DataFrame:
+@from_totals
+def industry_comparison(totals: DataFrame) -> DataFrame:
     """Industries by engagement."""
     return (
-        kpi.groupBy("industry")
+        totals.groupBy("industry")
         .agg(
             distinct("brand_id", "brand_count"),
             distinct("campaign_id", "campaign_count"),
             *performance(),
-            average("budget", "avg_campaign_budget"),
+            merged_average("budget", "avg_campaign_budget"),
         )
         .orderBy(descending("avg_engagement_rate"))
     )
 
 
-def company_portfolio(kpi: DataFrame) -> DataFrame:
+@from_totals
+def company_portfolio(totals: DataFrame) -> DataFrame:
     """Each company's brands by engagement.
 
     `total_budget_spent` adds a campaign's budget once per KPI row and so far overstates what
     was spent; `campaign_scorecard` has the true spend.
     """
     return (
-        kpi.groupBy("company_name", "brand_name", "industry")
+        totals.groupBy("company_name", "brand_name", "industry")
         .agg(
             distinct("campaign_id", "campaign_count"),
             *performance(),
-            F.sum("budget").cast("decimal(22,2)").alias("total_budget_spent"),
+            F.sum("budget_sum").cast("decimal(22,2)").alias("total_budget_spent"),
         )
         .orderBy(*ascending("company_name"), descending("avg_engagement_rate"), "brand_name")
     )
 
 
-def budget_tier_patterns(kpi: DataFrame) -> DataFrame:
+@from_totals
+def budget_tier_patterns(totals: DataFrame) -> DataFrame:
     """Performance by industry and size of budget."""
     return (
-        kpi.groupBy("industry", budget_tier(F.col("budget"), BUDGET_TIER_LABELS).alias("budget_tier"))
-        .agg(distinct("campaign_id", "campaign_count"), average("budget"), *performance())
+        totals.groupBy("industry", budget_tier(F.col("budget"), BUDGET_TIER_LABELS).alias("budget_tier"))
+        .agg(distinct("campaign_id", "campaign_count"), merged_average("budget"), *performance())
         .orderBy(*ascending("industry", "budget_tier"))
     )
 

@@ -6,51 +6,55 @@ from pyspark.sql import functions as F
 from sponsorlens.functions.arithmetic import correlation, decimal_ratio, positive, unrounded_mean
 from sponsorlens.functions.tiers import duration_tier
 from sponsorlens.operators.kpi import INTERACTIONS
-from sponsorlens.reports.measures import ascending, average, descending, distinct, performance, rates, total
+from sponsorlens.reports.measures import ascending, descending, distinct, merged_average, total
+from sponsorlens.reports.totals import from_totals, performance, rates
 from sponsorlens.vocabulary import AWARENESS, CONVERSION, ENGAGEMENT, LEAD_GENERATION, REACH
 
 
-def campaign_type_goal_alignment(kpi: DataFrame) -> DataFrame:
+@from_totals
+def campaign_type_goal_alignment(totals: DataFrame) -> DataFrame:
     """Campaign types by engagement within each goal."""
     return (
-        kpi.groupBy("campaign_goal", "campaign_type")
+        totals.groupBy("campaign_goal", "campaign_type")
         .agg(
             distinct("campaign_id", "campaign_count"),
             *performance(),
-            average("budget_utilisation_pct", "avg_budget_utilisation"),
+            merged_average("budget_utilisation_pct", "avg_budget_utilisation"),
         )
         .orderBy(*ascending("campaign_goal"), descending("avg_engagement_rate"))
     )
 
 
-def duration_tier_performance(kpi: DataFrame) -> DataFrame:
+@from_totals
+def duration_tier_performance(totals: DataFrame) -> DataFrame:
     """Performance by campaign length."""
     return (
-        kpi.groupBy(duration_tier(F.col("campaign_duration_days")).alias("duration_tier"))
+        totals.groupBy(duration_tier(F.col("campaign_duration_days")).alias("duration_tier"))
         .agg(
             distinct("campaign_id", "campaign_count"),
             *rates(),
-            average("impressions_per_day"),
+            merged_average("impressions_per_day"),
             total("impressions"),
         )
         .orderBy("duration_tier")
     )
 
 
-def budget_efficiency(kpi: DataFrame, limit: int = 20) -> DataFrame:
+@from_totals
+def budget_efficiency(totals: DataFrame, limit: int = 20) -> DataFrame:
     """The campaigns with the most impressions per budget dollar.
 
     A missing or zero budget gives null, which sorts first, so such campaigns head the list.
     """
     campaign = ("campaign_name", "campaign_goal", "brand_name", "budget")
     engagement_per_1000_dollars = decimal_ratio(
-        "sum(engagement_rate)", "count(engagement_rate) * budget", times=1000, precision=22, places=4
+        "sum(engagement_rate_sum)", "sum(engagement_rate_count) * budget", times=1000, precision=22, places=4
     )
     return (
-        kpi.groupBy(*campaign)
+        totals.groupBy(*campaign)
         .agg(
             total("impressions"),
-            average("engagement_rate"),
+            merged_average("engagement_rate"),
             decimal_ratio("sum(impressions)", "budget").alias("impressions_per_dollar"),
             engagement_per_1000_dollars.alias("engagement_per_1000_dollars"),
         )

@@ -7,39 +7,32 @@ from pyspark.sql import functions as F
 
 from sponsorlens.functions.tiers import FIXED_LIMITS, FOLLOWER_BOUNDS, RiskLimits, creator_tier, is_high_risk
 from sponsorlens.operators.frames import first_per_key
-from sponsorlens.reports.measures import (
-    ascending,
-    average,
-    descending,
-    distinct,
-    mean_parts,
-    merged_average,
-    performance,
-    rates,
-)
+from sponsorlens.reports.measures import ascending, average, descending, distinct, merged_average, total
+from sponsorlens.reports.totals import from_totals, performance, rates
 
 
-def niche_effectiveness(kpi: DataFrame, min_creators: int = 3) -> DataFrame:
+@from_totals
+def niche_effectiveness(totals: DataFrame, min_creators: int = 3) -> DataFrame:
     """Niches by engagement within each industry and goal, where enough creators back the figure."""
     return (
-        kpi.groupBy("industry", "campaign_goal", "niche")
+        totals.groupBy("industry", "campaign_goal", "niche")
         .agg(distinct("creator_id", "creator_count"), *performance())
         .where(F.col("creator_count") >= min_creators)
         .orderBy(*ascending("industry", "campaign_goal"), descending("avg_engagement_rate"))
     )
 
 
-def creator_versatility(kpi: DataFrame, min_platforms: int = 2) -> DataFrame:
+@from_totals
+def creator_versatility(totals: DataFrame, min_platforms: int = 2) -> DataFrame:
     """Creators on several platforms, steadiest first.
 
     Despite its name, `engagement_variance` is the distance between the best and the worst day.
     """
     # Reducing to platforms first keeps the list-building aggregate away from the daily rows.
-    per_platform = kpi.groupBy("creator_name", "niche", "platform_name").agg(
-        *mean_parts("engagement_rate"),
-        *mean_parts("ctr"),
-        F.max("engagement_rate").alias("best"),
-        F.min("engagement_rate").alias("worst"),
+    per_platform = totals.groupBy("creator_name", "niche", "platform_name").agg(
+        *[total(name, name) for name in ("engagement_rate_sum", "engagement_rate_count", "ctr_sum", "ctr_count")],
+        F.max("engagement_rate_max").alias("best"),
+        F.min("engagement_rate_min").alias("worst"),
     )
     return (
         per_platform.groupBy("creator_name", "niche")
@@ -55,17 +48,19 @@ def creator_versatility(kpi: DataFrame, min_platforms: int = 2) -> DataFrame:
     )
 
 
-def top_creators(kpi: DataFrame, limit: int = 10) -> DataFrame:
+@from_totals
+def top_creators(totals: DataFrame, limit: int = 10) -> DataFrame:
     """The most engaging pairs of creator and platform, however few days they rest on."""
     pair = ("creator_name", "niche", "platform_name")
-    ranked = kpi.groupBy(*pair).agg(*rates()).orderBy(descending("avg_engagement_rate"), *ascending(*pair))
+    ranked = totals.groupBy(*pair).agg(*rates()).orderBy(descending("avg_engagement_rate"), *ascending(*pair))
     return ranked.limit(limit)
 
 
-def creator_tier_performance(kpi: DataFrame, bounds: Sequence[int] = FOLLOWER_BOUNDS) -> DataFrame:
+@from_totals
+def creator_tier_performance(totals: DataFrame, bounds: Sequence[int] = FOLLOWER_BOUNDS) -> DataFrame:
     """Performance by audience size."""
     tier = creator_tier(F.col("follower_count"), bounds).alias("creator_tier")
-    return kpi.groupBy(tier).agg(distinct("creator_id", "creator_count"), *performance())
+    return totals.groupBy(tier).agg(distinct("creator_id", "creator_count"), *performance())
 
 
 def creator_shortlist(kpi: DataFrame, limit: int = 10, limits: RiskLimits = FIXED_LIMITS) -> DataFrame:

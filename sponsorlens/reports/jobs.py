@@ -4,9 +4,11 @@ Given a folder with a stored KPI table, a job reads only the columns and goals t
 Given raw tables, it derives those columns on the fly. `options` go to the report function.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sponsorlens.operators.frames import row_counts
+from sponsorlens.operators.frames import literal_table
 from sponsorlens.plans.exports import write_exports
 from sponsorlens.reports import (
     brands,
@@ -20,7 +22,10 @@ from sponsorlens.reports import (
     table_health,
     trends,
 )
+from sponsorlens.reports.totals import rollup
+from sponsorlens.session import run_together
 from sponsorlens.sources.kpi_store import KPI_TABLE, read_kpi, write_kpi
+from sponsorlens.sources.scratch import materialized
 from sponsorlens.sources.tables import Source, open_tables
 from sponsorlens.sources.warehouse import Warehouse
 
@@ -54,14 +59,28 @@ def publish_reports(spark: SparkSession, source: Source, output: str | None = No
     """Publish the 22 standard reports together as `reports/<name>`, and count the rows of each.
 
     All read one stored KPI table: the source's, or else one that is built and published with them.
+    Those that need no single day share one rollup of it, and the others run while that is made.
     """
     kpi = read_kpi(spark, source)
     with Warehouse(spark, output).release() as release:
         if KPI_TABLE not in open_tables(spark, source):
             kpi = write_kpi(release, kpi)
-        results = {f"reports/{report.__name__}": report(kpi) for report in STANDARD_REPORTS}
-        written = release.write_all(results)
-    return row_counts({name.removeprefix("reports/"): rows for name, rows in written.items()}, "report_name")
+
+        def publish(reports: list[Callable], rows: DataFrame) -> dict[Callable, int]:
+            return run_together(
+                spark, lambda report: release.write(f"reports/{report.__name__}", report(rows)).count(), reports
+            )
+
+        def from_days() -> dict[Callable, int]:
+            return publish([report for report in STANDARD_REPORTS if not hasattr(report, "of_totals")], kpi)
+
+        def from_rollup() -> dict[Callable, int]:
+            with materialized(rollup(kpi)) as totals:
+                return publish([each.of_totals for each in STANDARD_REPORTS if hasattr(each, "of_totals")], totals)
+
+        parts = run_together(spark, lambda part: part(), [from_days, from_rollup]).values()
+    counts = [{"report_name": report.__name__, "row_count": count} for part in parts for report, count in part.items()]
+    return literal_table(spark, counts, "report_name string, row_count bigint")
 
 
 def dashboard_filter_totals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -27,16 +27,6 @@ def spread(column: str) -> list[Column]:
     return [average(column), F.min(column).alias(f"min_{column}"), F.max(column).alias(f"max_{column}")]
 
 
-def rates() -> list[Column]:
-    """Mean engagement and click-through."""
-    return [average("engagement_rate"), average("ctr")]
-
-
-def performance() -> list[Column]:
-    """The figures that most reports compare: both rates and the total impressions."""
-    return [*rates(), total("impressions")]
-
-
 def mean_parts(column: str) -> list[Column]:
     """The sum and count behind a mean, for `merged_average` to combine at a coarser grain."""
     return [F.sum(column).alias(f"{column}_sum"), F.count(column).alias(f"{column}_count")]

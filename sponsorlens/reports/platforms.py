@@ -3,38 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sponsorlens.reports.measures import ascending, average, descending, distinct, performance, spread, total
+from sponsorlens.reports.measures import ascending, descending, distinct, merged_average, spread, total
+from sponsorlens.reports.totals import from_totals, performance
 
 
-def platform_engagement(kpi: DataFrame) -> DataFrame:
+@from_totals
+def platform_engagement(totals: DataFrame) -> DataFrame:
     """Platforms by engagement, with their reach."""
     return (
-        kpi.groupBy("platform_name")
+        totals.groupBy("platform_name")
         .agg(
             distinct("collaboration_id", "total_collaborations"),
             *performance(),
             total("unique_reach"),
-            average("impressions_per_day"),
+            merged_average("impressions_per_day"),
         )
         .orderBy(descending("avg_engagement_rate"))
     )
 
 
-def platform_niche_fit(kpi: DataFrame) -> DataFrame:
+@from_totals
+def platform_niche_fit(totals: DataFrame) -> DataFrame:
     """Niches by engagement on each platform."""
     return (
-        kpi.groupBy("platform_name", "niche")
+        totals.groupBy("platform_name", "niche")
         .agg(distinct("creator_id", "creator_count"), *performance())
         .orderBy(*ascending("platform_name"), descending("avg_engagement_rate"))
     )
 
 
-def platform_ctr(kpi: DataFrame) -> DataFrame:
+@from_totals
+def platform_ctr(totals: DataFrame) -> DataFrame:
     """Platforms by click-through rate."""
     return (
-        kpi.groupBy("platform_name")
+        totals.groupBy("platform_name")
         .agg(
-            *spread("ctr"),
+            merged_average("ctr"),
+            F.min("ctr_min").alias("min_ctr"),
+            F.max("ctr_max").alias("max_ctr"),
             distinct("collaboration_id", "total_collaborations"),
             total("clicks"),
             total("impressions"),

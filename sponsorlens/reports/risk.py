@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from sponsorlens.functions.arithmetic import decimal_ratio
 from sponsorlens.functions.tiers import FIXED_LIMITS, RiskLimits, is_high_risk, risk_tier
 from sponsorlens.operators.percentiles import distributions, percentile
-from sponsorlens.reports.measures import ascending, average, descending, distinct, mean_parts, performance
+from sponsorlens.reports.measures import ascending, average, descending, distinct, total
+from sponsorlens.reports.totals import from_totals, performance
 from sponsorlens.sources.scratch import materialize
 
 RISK_MEASURES = ["budget_utilisation_pct", "engagement_rate"]
 
 
+@from_totals
 def red_flag_scores(
-    kpi: DataFrame, min_utilisation: int = 20, max_engagement: int = 10, limit: int = 20
+    totals: DataFrame, min_utilisation: int = 20, max_engagement: int = 10, limit: int = 20
 ) -> DataFrame:
     """The worst deals, scored as budget share over mean engagement.
 
@@ -27,9 +29,11 @@ def red_flag_scores(
     engagement, days = F.col("engagement_rate_sum"), F.col("engagement_rate_count")
     score = decimal_ratio("budget_utilisation_pct * engagement_rate_count", "engagement_rate_sum")
     return (
-        kpi.groupBy(*names, "payment_amount")
+        totals.groupBy(*names, "payment_amount")
         .agg(
-            F.max(utilisation).alias("budget_utilisation_pct"), *performance(), *mean_parts("engagement_rate")
+            F.max(utilisation).alias("budget_utilisation_pct"),
+            *performance(),
+            *[total(name, name) for name in ("engagement_rate_sum", "engagement_rate_count")],
         )
         .where((utilisation > min_utilisation) & (engagement < days * max_engagement))
         .select(

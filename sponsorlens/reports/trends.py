@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from sponsorlens.functions.arithmetic import decimal_ratio, positive
 from sponsorlens.functions.tiers import campaign_phase
-from sponsorlens.reports.measures import ascending, average, distinct, performance, rates, total
+from sponsorlens.reports.measures import ascending, average, distinct, merged_average, total
+from sponsorlens.reports.totals import from_totals, performance
 
 # English day names from Sunday, which is day 0. The report pads them to the longest.
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
 def _typical_day() -> list[Column]:
-    return [F.count("*").alias("metric_rows"), *rates(), average("impressions")]
+    return [F.count("*").alias("metric_rows"), *map(average, ("engagement_rate", "ctr", "impressions"))]
 
 
 def campaign_phase_trend(kpi: DataFrame) -> DataFrame:
@@ -36,15 +37,16 @@ def weekday_performance(kpi: DataFrame) -> DataFrame:
     )
 
 
-def yearly_performance(kpi: DataFrame) -> DataFrame:
+@from_totals
+def yearly_performance(totals: DataFrame) -> DataFrame:
     """Activity and performance per calendar year."""
     return (
-        kpi.groupBy(F.year("metric_date").alias("year"))
+        totals.groupBy("year")
         .agg(
             distinct("campaign_id", "campaigns_active"),
             distinct("creator_id", "creators_active"),
             *performance(),
-            average("budget", "avg_campaign_budget"),
+            merged_average("budget", "avg_campaign_budget"),
         )
         .orderBy("year")
     )
