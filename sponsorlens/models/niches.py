@@ -20,9 +20,6 @@ CLUE_WEIGHTS = {"industry": 10_000, "brand": 5_000, "platform": 3_000}
 # The number of creators at which a clue gets half its weight.
 CLUE_SHRINKAGE = 5
 
-# A clue supports only niches that hold more than this share of it; smaller shares are noise.
-MIN_SUPPORT = 0.02
-
 _CLUE = ["kind", "clue"]
 
 
@@ -62,15 +59,17 @@ def _clues(tables: Tables) -> DataFrame:
 def _votes(clues: DataFrame) -> DataFrame:
     labelled = clues.withColumnRenamed("known_niche", "niche").where(F.isnotnull("niche"))
     holders = labelled.groupBy(*_CLUE).agg(F.count("*").alias("holders"))
-    # Only what can still have support once a creator is left out is joined back to the creators.
-    tallies = join_back(rows_per_key(labelled, [*_CLUE, "niche"]), holders, _CLUE).where(
-        F.col("row_count") > MIN_SUPPORT * (F.col("holders") - 1)
-    )
+    tallies = materialize(join_back(rows_per_key(labelled, [*_CLUE, "niche"]), holders, _CLUE))
+    # Most clues are one of a few industries and platforms. Stored apart, their tallies are small
+    # enough for Spark to broadcast, so those clues fan out where they lie instead of meeting on a key.
+    is_brand = F.col("kind") == "brand"
+    by_brand = join_back(clues.where(is_brand), tallies.where(is_brand), _CLUE)
+    by_others = join_back(clues.where(~is_brand), materialize(tallies.where(~is_brand)), _CLUE)
     peers_in_niche = F.col("row_count") - F.col("known_niche").eqNullSafe(F.col("niche")).cast("int")
     peers = F.col("holders") - F.isnotnull("known_niche").cast("int")
     return (
-        join_back(clues, tallies, _CLUE)
-        .where(peers_in_niche > MIN_SUPPORT * peers)
+        by_brand.unionByName(by_others)
+        .where(peers_in_niche > 0)
         .withColumn("vote", F.ceil(peers_in_niche / (peers + CLUE_SHRINKAGE) * F.col("weight")))
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sponsorlens.models.network import hires
 from sponsorlens.operators.frames import Tables, first_per_key, row_counts, rows_per_key, union_all
-from sponsorlens.operators.hot_keys import join_back
+from sponsorlens.operators.hot_keys import join_back, salted_join
 from sponsorlens.operators.ranking import with_running_total
 from sponsorlens.sources.scratch import materialize
 
@@ -80,10 +80,11 @@ def _circles(pairs: DataFrame) -> DataFrame:
 
 def _rosters(members: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each circle's creators with their `score` and their `rank`, from 1, in the final order."""
-    hired = rows_per_key(pairs.join(members, "brand_id"), ["circle", "creator_id", "popularity"])
     sizes = members.groupBy("circle").agg(F.count("*").alias("brands"))
+    sized = salted_join(members, sizes, "circle", spread_by="brand_id")
+    hired = rows_per_key(pairs.join(sized, "brand_id"), ["circle", "brands", "creator_id", "popularity"])
     score = F.col("row_count") / (F.col("brands") + CIRCLE_SHRINKAGE)
-    scored = join_back(hired, sizes, ["circle"]).withColumn("score", score).drop("row_count", "brands")
+    scored = hired.withColumn("score", score).drop("row_count", "brands")
     ranked = with_running_total(scored, ["circle"], _best_first(), F.lit(1))
     return ranked.withColumn("rank", F.col("weight_before") + 1)
 
@@ -93,11 +94,15 @@ def _offers(members: DataFrame, rosters: DataFrame, count: int) -> DataFrame:
 
     Ranks are joined in stretches that double in length, so a brand meets at most about twice the
     entries that it needs, and a brand with very many hires needs only a few dozen stretches.
+    Every brand wants the first stretches of the circle of all brands, so such keys are salted.
     """
     depth = F.col("hires") + count
     wanted = members.withColumn("stretch", F.explode(F.sequence(F.lit(0), _stretch(depth, count))))
     offered = rosters.withColumn("stretch", _stretch(F.col("rank"), count))
-    return wanted.join(offered, ["circle", "stretch"]).where(F.col("rank") <= depth)
+    part = F.concat_ws(":", "circle", "stretch")
+    offered = offered.withColumn("part", part).drop("circle", "stretch")
+    offers = salted_join(wanted.withColumn("part", part), offered, "part", spread_by="brand_id")
+    return offers.where(F.col("rank") <= depth)
 
 
 def _stretch(rank: Column, count: int) -> Column:

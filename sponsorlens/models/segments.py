@@ -10,7 +10,7 @@ from sponsorlens.sources.scratch import materialize
 
 FEATURES = ("log_followers", "mean_engagement", "mean_ctr")
 
-MAX_PASSES = 100
+MAX_PASSES = 500
 
 # Clustering stops once no centre moves by more than this many standard deviations.
 SETTLED = 0.01
@@ -35,7 +35,10 @@ def creator_segments(kpi: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
         return creators.withColumn("segment", F.lit(0))
     points = creators.withColumn("features", array_to_vector(F.array(*varying)))
     k_means = KMeans(k=segments, seed=seed, maxIter=MAX_PASSES, tol=SETTLED, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    model = k_means.fit(points)
+    if model.summary.numIter >= MAX_PASSES:
+        raise ArithmeticError(f"The segments had not settled after {MAX_PASSES} passes")
+    return model.transform(points).drop("features")
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from sponsorlens.operators.hot_keys import HOT_SHARE, salted_join
 from sponsorlens.sources.scratch import materialize, materialized
 
 CREATOR = "creator"
@@ -57,9 +58,10 @@ def solve(nodes: DataFrame, links: DataFrame) -> DataFrame:
     }
     numbered = materialize(nodes.withColumns(bookkeeping))
     creators, others = numbered.where("is_creator"), numbered.where("NOT is_creator")
+    hubs = [row.node for row in numbered.where("slices > 1").orderBy(F.desc("links")).take(round(1 / HOT_SHARE))]
     with (
-        _matrix(links, others, creators, "-coupling / diagonal") as to_creators,
-        _matrix(links, numbered, others, "double(coupling)") as to_others,
+        _matrix(links, others, creators, "-coupling / diagonal", hubs) as to_creators,
+        _matrix(links, numbered, others, "double(coupling)", hubs) as to_others,
     ):
 
         def coupled(vector: DataFrame) -> DataFrame:
@@ -76,14 +78,14 @@ def solve(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _matrix(links: DataFrame, sources: DataFrame, targets: DataFrame, entry: str) -> Iterator[DataFrame]:
+def _matrix(
+    links: DataFrame, sources: DataFrame, targets: DataFrame, entry: str, hubs: list[str]
+) -> Iterator[DataFrame]:
     """The links between the given nodes, partitioned once for all steps, with hubs cut into slices."""
     most_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     link_count = targets.agg(F.sum("links")).first()[0] or 0
-    senders = sources.selectExpr("node AS source", "id AS sender", "slices AS sender_slices")
     matrix = (
-        links.join(senders, "source")
-        .join(targets.withColumnRenamed("node", "target"), "target")
+        _with_ends(links, sources, targets, hubs)
         .selectExpr("sender", "pmod(hash(id), sender_slices) AS slice", "id", "slices", f"{entry} AS entry")
         .repartition(min(most_partitions, 2 + link_count // LINKS_PER_PARTITION), "sender", "slice")
         .sortWithinPartitions("sender", "slice")
@@ -95,6 +97,13 @@ def _matrix(links: DataFrame, sources: DataFrame, targets: DataFrame, entry: str
         matrix.unpersist()
 
 
+def _with_ends(links: DataFrame, sources: DataFrame, targets: DataFrame, hubs: list[str]) -> DataFrame:
+    """The links with the numbers of both their nodes. The largest hubs, such as platforms, are salted."""
+    senders = sources.selectExpr("node AS source", "id AS sender", "slices AS sender_slices")
+    sent = salted_join(links, senders, "source", spread_by="target", hot_keys=hubs)
+    return salted_join(sent, targets.withColumnRenamed("node", "target"), "target", spread_by="source", hot_keys=hubs)
+
+
 def _vector(nodes: DataFrame, value: str) -> DataFrame:
     return nodes.selectExpr("id", "slices", f"{value} AS value")
 

@@ -19,13 +19,17 @@ def join_back(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str
     return rows.join(per_key.hint("rebalance"), list(key), how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, hot_keys: list | None = None
+) -> DataFrame:
     """An inner join of two large tables that spreads each hot key of `rows` over all partitions.
 
-    One pass over the key column finds the hot keys. Only their lookup rows are copied, once per salt.
+    Unless the hot keys are given, one pass over the key column finds them. Only their lookup rows
+    are copied, once per salt.
     """
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    [hot_keys] = rows.select(key).dropna().freqItems([key], HOT_SHARE).first()
+    if hot_keys is None:
+        [hot_keys] = rows.select(key).dropna().freqItems([key], HOT_SHARE).first()
     copies = F.when(F.col(key).isin(hot_keys), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), copies))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sponsorlens.models import jobs, recommendations, solver
+from sponsorlens.models import jobs, recommendations, segments, solver
 from sponsorlens.models.outcomes import ENGAGEMENT, OutcomeModel
 from sponsorlens.operators.kpi import repaired_placements
 from sponsorlens.sources.tables import open_tables
@@ -250,6 +250,22 @@ def test_segments_are_tight_and_stable(spark, sample, output):
     assert dict(stored.select("segment", "creators").collect()) == Counter(segment.tolist())
 
 
+def test_segments_that_have_not_settled_are_refused(spark, sample, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        jobs.segment_creators(spark, sample)
+
+
+def test_a_clue_votes_even_among_sixty_equally_common_niches(spark, tmp_path):
+    hired = [{"niche": f"Niche {number % 60}"} for number in range(120)]
+    source = build_source(
+        tmp_path,
+        creators=hired + [{"niche": "Unhired"}] * 5,
+        collaborations=[{"creator_id": number + 1} for number in range(120)],
+    )
+    assert all(row.predicted_niche.startswith("Niche") for row in jobs.infer_creator_niche(spark, source).collect())
+
+
 def test_fewer_creators_than_segments_are_all_kept(spark, tmp_path):
     source = build_source(
         tmp_path,
