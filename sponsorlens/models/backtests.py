@@ -36,7 +36,7 @@ def backtest(release: Release, tables: Tables, outcome: Outcome, cutoff: date |
     )
     is_later = (F.col("start_date") >= cutoff).eqNullSafe(True)
     measured = materialize(
-        kpi.with_kpis(one_row_per_key(tables["performance_metrics"]), context)
+        kpi.with_kpis(one_row_per_key(tables), context)
         .where(outcome.is_measured())
         .groupBy(
             *BOOKING_COLUMNS,

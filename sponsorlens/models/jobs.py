@@ -10,6 +10,7 @@ from sponsorlens.models import backtests, effects, network, niches, payments, re
 from sponsorlens.models.outcomes import ENGAGEMENT, LEAD_QUALITY, Outcome
 from sponsorlens.operators.frames import Tables
 from sponsorlens.operators.repairs import fill_nulls, tier_mean_payments
+from sponsorlens.sources.insertions import open_with_output
 from sponsorlens.sources.kpi_store import read_kpi
 from sponsorlens.sources.scratch import materialize
 from sponsorlens.sources.tables import Source, open_tables
@@ -87,7 +88,7 @@ def estimate_payments(
     Payments above `overpayment_factor` times their estimate are listed in `reports/overpayments`.
     With `fill_gaps`, `collaborations` is published with estimates in place of missing payments.
     """
-    tables = open_tables(spark, source)
+    tables, warehouse = open_with_output(spark, source, output)
     estimates = payments.payment_estimates(tables)
     is_overpaid = F.col("payment_amount") > overpayment_factor * F.col("estimated_payment")
     results = {
@@ -98,7 +99,7 @@ def estimate_payments(
     if fill_gaps:
         guesses = estimates.select("collaboration_id", "estimated_payment")
         results["collaborations"] = fill_nulls(tables["collaborations"], "payment_amount", guesses)
-    return Warehouse(spark, output).publish(results)["predictions/payments"]
+    return warehouse.publish(results)["predictions/payments"]
 
 
 def infer_creator_niche(
@@ -108,8 +109,8 @@ def infer_creator_niche(
 
     With `fill_gaps`, `creators` is published with inferred niches in place of missing ones.
     """
-    tables = open_tables(spark, source)
-    with Warehouse(spark, output).release() as release:
+    tables, warehouse = open_with_output(spark, source, output)
+    with warehouse.release() as release:
         predictions = release.write("predictions/niches", niches.predicted_niches(tables))
         release.write("quality/niches", niches.accuracy_report(predictions))
         if fill_gaps:

@@ -1,6 +1,6 @@
 """Declared constraints as transformations: what a database would refuse, set apart or counted."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from sponsorlens.operators.frames import (
     union_all,
 )
 from sponsorlens.schema import ARRIVAL_ORDER, ARRIVALS, SCHEMA_TABLES, Table
+from sponsorlens.sources.scratch import materialize
 
 
 def conform(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
@@ -46,23 +47,41 @@ def obeys_row_rules(table: Table) -> Column:
     return F.expr(" AND ".join(row_rules(table).values()))
 
 
-def with_reasons(rows: DataFrame, table: Table, parents: Tables | None = None) -> DataFrame:
+def with_reasons(
+    rows: DataFrame,
+    table: Table,
+    parents: Tables | None = None,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Add `reasons`: every rule that the row breaks, or null if it breaks none.
 
-    Foreign keys are checked only if `parents` is given. A null foreign key passes.
+    Foreign keys are checked only if `parents` is given. A null foreign key passes. The broken
+    references are found among the distinct ones and go through `store`, which tells Spark their
+    size. While they are few it broadcasts them, and the rows themselves are never shuffled.
     """
     rules = row_rules(table)
     checked = rows
-    for field in table.foreign_keys if parents is not None else ():
-        found = f"_found_{field.name}"
-        checked = flag_matches(checked, parents[field.parent].select(field.name), found)
-        rules[f"foreign_key:{field.name}"] = f"({found} OR {field.name} IS NULL)"
+    if parents is not None and table.foreign_keys:
+        references = F.struct(*[field.name for field in table.foreign_keys])
+        orphans = store(_broken_references(rows, table, parents))
+        checked = rows.join(orphans, references == orphans["_references"], "left")
+        rules |= {f"foreign_key:{field.name}": f"_lacks_{field.name} IS NOT TRUE" for field in table.foreign_keys}
     # `concat_ws` skips nulls within generated code, which `array_compact` would fall out of.
     broken = F.concat_ws(",", *[F.expr(f"if({obeyed}, NULL, '{name}')") for name, obeyed in rules.items()])
     reasons = F.when(~F.expr(" AND ".join(rules.values())), F.split(broken, ","))
     return checked.select(*rows.columns, reasons.alias("reasons"))
 
 
+def _broken_references(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """Each combination of foreign keys in which one names no parent, with a flag per key."""
+    names = [field.name for field in table.foreign_keys]
+    used = rows.select(names).distinct()
+    for field in table.foreign_keys:
+        used = flag_matches(used, parents[field.parent].select(field.name), f"_has_{field.name}")
+    lacks = {f"_lacks_{name}": F.isnotnull(name) & ~F.col(f"_has_{name}") for name in names}
+    return used.withColumns(lacks).where(" OR ".join(lacks)).select(F.struct(*names).alias("_references"), *lacks)
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows of `with_reasons` that break no rule, as they were."""
     return checked.where(F.col("reasons").isNull()).drop("reasons")

@@ -64,16 +64,3 @@ def flag_matches(rows: DataFrame, known: DataFrame, flag: str) -> DataFrame:
     """Add a boolean that says whether `known`, which has no repeats, holds the row's values."""
     matched = rows.join(known.withColumn(flag, F.lit(True)), known.columns, "left")
     return matched.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
-
-
-def in_months_of(stored: DataFrame, batch: DataFrame, day: str) -> DataFrame:
-    """The stored rows whose `day` lies in a month that the batch touches.
-
-    A batch then needn't be compared with the whole history, and the scan skips files outside its range.
-    """
-    month = F.unix_date(F.trunc(day, "month"))
-    months = [row.month for row in batch.select(month.alias("month")).dropna().distinct().collect()]
-    if not months:
-        return stored.limit(0)
-    first, last = (F.date_from_unix_date(F.lit(bound)) for bound in (min(months), max(months)))
-    return stored.where(F.col(day).between(first, F.last_day(last)) & month.isin(months))

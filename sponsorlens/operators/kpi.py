@@ -155,4 +155,4 @@ def _dollars_per(units: str, only_if: str, times: int = 1) -> Column:
 
 def derive_kpi(tables: Tables) -> DataFrame:
     """The KPI table straight from raw tables: load, repair and measure in one lazy plan."""
-    return kpi_rows(one_row_per_key(tables["performance_metrics"]), repaired_placements(tables))
+    return kpi_rows(one_row_per_key(tables), repaired_placements(tables))

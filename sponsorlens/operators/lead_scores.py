@@ -33,7 +33,7 @@ def lead_scores(tables: Tables, adjustment: Column | int = 0) -> DataFrame:
     engagement_points = F.least(F.zeroifnull(earned), F.lit(MAX_ENGAGEMENT_POINTS))
     score = F.least(F.col("match_points") + engagement_points + adjustment, F.lit(MAX_SCORE))
     return (
-        one_row_per_key(tables["performance_metrics"])
+        one_row_per_key(tables)
         .join(matches, "collaboration_id")
         .join(tables["platforms"], "platform_id")
         .select(

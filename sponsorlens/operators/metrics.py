@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sponsorlens.operators.constraints import obeys_row_rules, with_known_parents, with_reasons
 from sponsorlens.operators.frames import Tables, first_per_key, flag_matches
-from sponsorlens.schema import ARRIVAL_ORDER, ARRIVALS, METRIC_KEY, METRICS
+from sponsorlens.schema import ARRIVAL_ORDER, ARRIVALS, LOADED_METRICS, METRIC_KEY, METRICS
+from sponsorlens.sources.scratch import materialize
 
 MEASURES = [name for name in METRICS.columns if name not in METRIC_KEY]
 
@@ -18,9 +19,16 @@ def first_possible_arrivals(arrivals: DataFrame) -> DataFrame:
     return first_per_key(possible, METRIC_KEY, ARRIVAL_ORDER).drop("place")
 
 
-def one_row_per_key(metrics: DataFrame) -> DataFrame:
-    """Reduce arrivals to their first possible ones; a stored metric table passes unchanged."""
-    return first_possible_arrivals(metrics) if "arrival_id" in metrics.columns else metrics
+def one_row_per_key(tables: Tables) -> DataFrame:
+    """The loaded metrics if the tables have them, else the first possible arrivals."""
+    return tables[LOADED_METRICS] if LOADED_METRICS in tables else first_possible_arrivals(tables[ARRIVALS.name])
+
+
+def as_entered_now(entered: DataFrame, entry_id: str) -> DataFrame:
+    """Metrics that a user entered, in the stored columns. Their arrival ids are negative, unlike the feed's."""
+    received_at = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    arrival = {"arrival_id": F.bitwise_not(F.col(entry_id).cast("bigint")), "received_at": received_at}
+    return entered.withColumns(arrival).select(ARRIVALS.columns)
 
 
 def as_arrivals(stored: DataFrame) -> DataFrame:
@@ -56,25 +64,19 @@ def with_merge_outcome(
 
 
 def inserted_metrics(merged: DataFrame) -> DataFrame:
-    """The rows of `with_merge_outcome` to append, in the stored table's columns."""
-    return merged.where(F.col("outcome") == "inserted").select(METRICS.columns)
+    """The rows of `with_merge_outcome` to append."""
+    return merged.where(F.col("outcome") == "inserted")
 
 
 def contradicted_metrics(arrivals: DataFrame, parents: Tables) -> DataFrame:
     """The keys whose latest valid report differs from the stored, first one in any measure."""
     report = F.struct(*ARRIVAL_ORDER, F.struct(*MEASURES).alias("measures"))
-    contradicted = (
-        arrivals.where(obeys_row_rules(METRICS))
-        .distinct()
-        .groupBy(*METRIC_KEY)
-        .agg(
-            F.count("*").alias("arrivals"),
-            F.min(report).alias("stored"),
-            F.max(report).alias("latest"),
-        )
-        .where(F.col("stored.measures") != F.col("latest.measures"))
-    )
-    return with_known_parents(contradicted, METRICS, parents).select(
+    possible, key = arrivals.where(obeys_row_rules(METRICS)), list(METRIC_KEY)
+    ends = possible.groupBy(key).agg(F.min(report).alias("stored"), F.max(report).alias("latest"))
+    contradicted = materialize(with_known_parents(ends.where("stored.measures != latest.measures"), METRICS, parents))
+    # Copies of a report change neither end, so they are dropped only for counting, and only for these keys.
+    reports = possible.join(contradicted, key, "left_semi").groupBy(key)
+    return contradicted.join(reports.agg(F.count_distinct("arrival_id").alias("arrivals")), key).select(
         *METRIC_KEY,
         "arrivals",
         F.col("stored.arrival_id").alias("stored_arrival_id"),

@@ -1,17 +1,17 @@
 """Analysts' own SQL over the KPI table and the ten cleaned tables."""
 
-from collections import ChainMap
 from collections.abc import Mapping
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
-from sponsorlens.operators import constraints, kpi, metrics, repairs
 from sponsorlens.operators.frames import Tables
-from sponsorlens.schema import METRICS, SCHEMA_TABLES
+from sponsorlens.plans.refresh import STAGES, is_refreshed
+from sponsorlens.schema import SCHEMA_TABLES
 from sponsorlens.session import child_session
-from sponsorlens.sources.kpi_store import KPI_TABLE, stored_kpi, write_kpi
-from sponsorlens.sources.tables import Source, open_tables
-from sponsorlens.sources.warehouse import Warehouse
+from sponsorlens.sources.insertions import open_with_output
+from sponsorlens.sources.kpi_store import KPI_TABLE, stored_kpi
+from sponsorlens.sources.tables import Source
 
 # A question that no built-in report answers: do campaigns for one product beat those for a brand?
 PRODUCT_FOCUS_SQL = """
@@ -36,17 +36,23 @@ def adhoc_kpi_sql(
     statement: str = PRODUCT_FOCUS_SQL,
     parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Run a SQL statement in which `kpi_summary` and the ten cleaned tables are known by name.
+    """Run a SQL query in which `kpi_summary` and the ten cleaned tables are known by name.
 
-    Point it at the output of `full_refresh`. Given raw tables, it first stores their cleaned
-    form and the KPI table in `output`. `:name` in the statement takes its value from
-    `parameters`. The names live in a session of their own and hide none of the caller's views.
+    Point it at the output of `full_refresh`. Any other source, and such an output that has
+    changed since, is first loaded, cleaned and measured into `output`. Statements that write or
+    define anything are refused. `:name` in the query takes its value from `parameters`. The
+    names live in a session of their own and hide none of the caller's views.
     """
     session = child_session(spark)
-    tables = open_tables(session, source)
-    if KPI_TABLE not in tables:
-        tables = tables.new_child(_store_for_analysis(tables, Warehouse(session, output)))
-    register_views(tables)
+    _require_query(session, statement)
+    tables, warehouse = open_with_output(session, source, output)
+    if is_refreshed(tables):
+        register_views(tables)
+    else:
+        for name in ("load", "clean", "measure"):
+            with warehouse.release() as release:
+                STAGES[name](release, tables)
+        register_views(warehouse)
     return session.sql(statement, args=dict(parameters or {}))
 
 
@@ -54,14 +60,12 @@ def register_views(tables: Tables) -> None:
     """Make stored tables known by name in their session, for use in a notebook."""
     stored_kpi(tables).createOrReplaceTempView(KPI_TABLE)
     for name in SCHEMA_TABLES:
-        if name in tables:
-            tables[name].createOrReplaceTempView(name)
+        tables[name].createOrReplaceTempView(name)
 
 
-def _store_for_analysis(raw: Tables, warehouse: Warehouse) -> Warehouse:
-    loaded = constraints.with_known_parents(metrics.one_row_per_key(raw[METRICS.name]), METRICS, raw)
-    changed = repairs.repaired_tables(raw) | {METRICS.name: loaded.select(METRICS.columns)}
-    with warehouse.release() as release:
-        cleaned = ChainMap(release.write_all(changed), raw)
-        write_kpi(release, kpi.kpi_rows(cleaned[METRICS.name], kpi.placements(cleaned)))
-    return warehouse
+def _require_query(spark: SparkSession, statement: str) -> None:
+    """`spark.sql` runs a command as soon as it sees one, so Spark's parser is asked beforehand."""
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(statement.rstrip("; \t\r\n"))
+    except ParseException as error:
+        raise ValueError(f"Only a single query can be run: {error}") from None

@@ -85,3 +85,8 @@ def ignored_restatements(spark: SparkSession, source: Source) -> DataFrame:
     """List stored metrics that a later report contradicts, since loading keeps only the first."""
     tables = open_tables(spark, source)
     return metrics.contradicted_metrics(tables["performance_metrics"], tables)
+
+
+def audit_delivery(spark: SparkSession, source: Source) -> DataFrame:
+    """Show on how many of its agreed platforms each paid collaboration delivered verified results."""
+    return reconciliation.deliveries(open_tables(spark, source))

@@ -2,9 +2,13 @@
 
 from collections.abc import Iterable
 
+from sponsorlens.sources.files import SharedPath
 from sponsorlens.sources.kpi_store import KPI_TABLE, stored_kpi, write_kpi
 from sponsorlens.sources.warehouse import Warehouse
 
+# A stream folds a table's newest writes together whenever it has more than this many.
+MOST_WRITES = 8
+
 
 def compact_tables(warehouse: Warehouse, names: Iterable[str]) -> None:
     """Rewrite each table as one folder of evenly sized files, leaving out withdrawn rows.
@@ -17,4 +21,22 @@ def compact_tables(warehouse: Warehouse, names: Iterable[str]) -> None:
             if name == KPI_TABLE:
                 write_kpi(release, stored_kpi(warehouse).hint("rebalance", "campaign_goal"))
             else:
-                release.write(name, warehouse[name].hint("rebalance"))
+                release.fold(name, warehouse.writes(name))
+
+
+def fold_small_writes(warehouse: Warehouse) -> None:
+    """Keep every table at `MOST_WRITES` folders or fewer.
+
+    An older write is folded in only once the newer ones add up to half its size, so a large
+    history is left alone and a row is rewritten only a few times in its life.
+    """
+    for name in warehouse.data_sets():
+        writes = warehouse.writes(name)
+        if len(writes) <= MOST_WRITES or name == KPI_TABLE:
+            continue
+        sizes = [SharedPath(warehouse.spark, folder).size() for folder in warehouse.folders(name)]
+        first = len(writes) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        with warehouse.release() as release:
+            release.fold(name, writes[first:])

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlens.operators import kpi
 from sponsorlens.operators.lead_scores import lead_scores
-from sponsorlens.plans.loading import BATCH_START, take_batch, unseen_arrivals
+from sponsorlens.plans.loading import BATCH_START, store_arrivals, take_batch
 from sponsorlens.reports import table_health
 from sponsorlens.schema import METRICS
 from sponsorlens.sources import kpi_store
+from sponsorlens.sources.insertions import open_with_output
 from sponsorlens.sources.tables import Source, open_tables
 from sponsorlens.sources.warehouse import Warehouse
 
@@ -17,8 +18,9 @@ def kpi_summary(spark: SparkSession, source: Source, output: str | None = None)
 
     Its row counts per goal and in total are published with it as `reports/kpi_rows_by_goal`.
     """
-    with Warehouse(spark, output).release() as release:
-        stored = kpi_store.write_kpi(release, kpi.derive_kpi(open_tables(spark, source)))
+    tables, warehouse = open_with_output(spark, source, output)
+    with warehouse.release() as release:
+        stored = kpi_store.write_kpi(release, kpi.derive_kpi(tables))
         release.write("reports/kpi_rows_by_goal", table_health.rows_by_goal(stored))
     return stored
 
@@ -32,13 +34,14 @@ def refresh_kpi_for_new_metrics(
     another, are measured and appended; a repeated refresh finds none. On a first run the table
     is built from the earlier reports. After a change to any other table, run `full_refresh`.
     """
-    tables, warehouse = open_tables(spark, source), Warehouse(spark, output)
+    tables, warehouse = open_with_output(spark, source, output)
     batch = take_batch(tables, warehouse, batch_start)
     if not kpi_store.follows_stored_metrics(warehouse):
         _publish(warehouse, kpi.kpi_rows(warehouse[METRICS.name], kpi.repaired_placements(tables)))
 
     before = kpi_store.stored_kpi(warehouse)
-    warehouse.publish(append=unseen_arrivals(warehouse, batch, tables))
+    with warehouse.release() as release:
+        store_arrivals(release, batch, tables)
     new_metrics = kpi_store.unmeasured_metrics(warehouse)
     new_rows = kpi.kpi_rows(new_metrics, kpi.repaired_placements(tables, only_for=new_metrics))
     return table_health.monthly_growth(before, _publish(warehouse, new_rows, append=True))

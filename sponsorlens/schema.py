@@ -197,9 +197,12 @@ ARRIVALS = Table(
     },
 )
 
-# Daily metrics as they are stored: one row per metric key.
+# Daily metrics as users enter and see them: one row per metric key, without the arrival columns.
 METRICS = ARRIVALS.without_generated()
 
+# A second name for the metrics of a source, present only if they have been loaded.
+LOADED_METRICS = "loaded_metrics"
+
 CREATOR_BOOKINGS = Table(
     "creator_bookings",
     (
@@ -243,5 +246,20 @@ SCHEMA_TABLES = {
     )
 }
 
+
+def _twin(table: Table, *more_fields: Field) -> Table:
+    return Table(f"extra_{table.name}", table.fields + more_fields, table.keys)
+
+
+# Another team's records, by the schema table whose id space they share. Its creators list their own platforms.
+SECOND_REGISTER = {
+    PARENT_COMPANIES.name: _twin(PARENT_COMPANIES),
+    BRANDS.name: _twin(BRANDS),
+    CREATORS.name: _twin(CREATORS, Field("platform_ids", "array<bigint>")),
+    COLLABORATIONS.name: _twin(COLLABORATIONS),
+}
+
 # Everything a source folder may hold: the schema tables and the rows that wait to be inserted.
-INPUT_TABLES = SCHEMA_TABLES | {table.name: table for table in (CREATOR_BOOKINGS, CSV_UPLOADS)}
+INPUT_TABLES = SCHEMA_TABLES | {
+    table.name: table for table in (CREATOR_BOOKINGS, CSV_UPLOADS, *SECOND_REGISTER.values())
+}

@@ -25,9 +25,8 @@ class SharedPath:
         """The bytes in the file, or in all files under the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def modified_at(self) -> int:
-        """The time of the last change, in milliseconds since the epoch."""
-        return self._fs.getFileStatus(self._path).getModificationTime()
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
 
     def children(self, pattern: str) -> list[str]:
         """The names in the folder that match a glob pattern, in ascending order."""
@@ -62,7 +61,8 @@ class SharedPath:
             stream.write(content)
 
     def rename_to(self, target: "SharedPath") -> bool:
-        """Give the file a new name, unless that name is taken."""
+        """Give the file or folder a new name, unless that name is taken."""
+        self._fs.mkdirs(target._path.getParent())
         return not target.exists() and self._fs.rename(self._path, target._path)
 
 

@@ -7,7 +7,7 @@ from sponsorlens.operators import kpi
 from sponsorlens.operators.frames import Tables
 from sponsorlens.schema import METRICS
 from sponsorlens.sources.tables import Source, open_tables
-from sponsorlens.sources.warehouse import Release, Warehouse
+from sponsorlens.sources.warehouse import Release, Warehouse, withdrawals
 from sponsorlens.vocabulary import GOALS
 
 KPI_TABLE = "kpi_summary"
@@ -15,32 +15,40 @@ KPI_TABLE = "kpi_summary"
 # Goals are free text, which makes poor folder names. All but the usual five share one folder.
 _OTHER_GOALS = "other"
 
-# Names the last write of stored metrics that the table covers, if it was built from them.
+# Names the writes of stored metrics and of their withdrawals that the table covers, if it was built from them.
 _MEASURED_THROUGH = f"{KPI_TABLE}/measured_through"
 
 
 def write_kpi(release: Release, rows: DataFrame, append: bool = False) -> DataFrame:
-    """Store KPI rows in a folder per goal, sorted so that file statistics skip platforms and niches."""
+    """Store KPI rows in a folder per goal.
+
+    Every file spans all platforms and niches, but is sorted by them, so filters on them skip its pages.
+    """
     goal = F.col("campaign_goal")
     laid_out = rows.withColumn("goal_folder", F.when(goal.isin(*GOALS), goal).otherwise(_OTHER_GOALS))
     laid_out = laid_out.sortWithinPartitions("goal_folder", "platform_name", "niche")
-    release.mark(_MEASURED_THROUGH, None)
     return _from_layout(release.write(KPI_TABLE, laid_out, append, partition_by=["goal_folder"]))
 
 
 def mark_up_to_date(release: Release) -> None:
     """Note that the KPI table, as this release leaves it, covers exactly the published metrics."""
-    release.mark(_MEASURED_THROUGH, release.warehouse.writes(METRICS.name)[-1])
+    release.mark(_MEASURED_THROUGH, _metric_writes(release.warehouse))
 
 
 def follows_stored_metrics(warehouse: Warehouse) -> bool:
     """Whether the KPI table was built from the stored metrics, which have at most grown since."""
-    return warehouse.progress(_MEASURED_THROUGH) in warehouse.writes(METRICS.name)
+    then, now = warehouse.progress(_MEASURED_THROUGH), _metric_writes(warehouse)
+    return bool(then) and set(then["rows"]) <= set(now["rows"]) and then["withdrawn"] == now["withdrawn"]
 
 
 def unmeasured_metrics(warehouse: Warehouse) -> DataFrame:
     """The rows by which they have grown."""
-    return warehouse.appended_after(METRICS.name, warehouse.progress(_MEASURED_THROUGH))
+    measured = warehouse.progress(_MEASURED_THROUGH)["rows"]
+    return warehouse.rows_of(METRICS.name, [write for write in warehouse.writes(METRICS.name) if write not in measured])
+
+
+def _metric_writes(warehouse: Warehouse) -> dict[str, list[str]]:
+    return {"rows": warehouse.writes(METRICS.name), "withdrawn": warehouse.writes(withdrawals(METRICS.name))}
 
 
 def _from_layout(stored: DataFrame) -> DataFrame:

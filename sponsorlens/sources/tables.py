@@ -1,13 +1,14 @@
 """Opening the tables that a job reads."""
 
-import hashlib
 from collections import ChainMap
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sponsorlens.schema import INPUT_TABLES
+from sponsorlens.schema import INPUT_TABLES, LOADED_METRICS, METRICS
 from sponsorlens.sources.files import SharedPath
+from sponsorlens.sources.metric_store import holds_loaded_metrics
 from sponsorlens.sources.warehouse import Warehouse
 
 # One folder, or several in order of precedence.
@@ -47,24 +48,50 @@ class InputFolder(Mapping[str, DataFrame]):
 
 
 class SourceTables(ChainMap):
-    """The tables of several folders, of which the first to hold a table supplies it."""
+    """The tables of several folders, of which the first to hold a table supplies it.
 
-    def __missing__(self, name: str):
-        raise KeyError(f"There is no table {name} in {', '.join(folder.root for folder in self.maps)}")
+    If the metrics come from an output that has loaded them, they are also known as `LOADED_METRICS`.
+    """
+
+    def __contains__(self, name: object) -> bool:
+        return self.has_loaded_metrics() if name == LOADED_METRICS else super().__contains__(name)
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name == LOADED_METRICS and self.has_loaded_metrics():
+            return self[METRICS.name]
+        raise KeyError(f"There is no table {name} in {', '.join(folder.root for folder in self._folders())}")
+
+    def holder(self, name: str) -> Mapping[str, DataFrame] | None:
+        """What supplies the table."""
+        return next((tables for tables in self.maps if name in tables), None)
+
+    def comes_from(self, warehouse: Warehouse, name: str) -> bool:
+        """Whether the table is the one that the warehouse stores."""
+        holder = self.holder(name)
+        return isinstance(holder, Warehouse) and _uri(holder) == _uri(warehouse)
+
+    def has_loaded_metrics(self) -> bool:
+        """Whether the metrics are known to be valid and to have one row per key."""
+        holder = self.holder(METRICS.name)
+        return isinstance(holder, Warehouse) and holds_loaded_metrics(holder)
 
     def folders(self, name: str) -> list[str]:
         """Where the table's files lie."""
-        holders = [folder for folder in self.maps if name in folder]
+        holders = [folder for folder in self._folders() if name in folder]
         return holders[0].folders(name) if holders else self.__missing__(name)
 
-    def fingerprint(self, names: Iterable[str]) -> str:
-        """A digest of the tables' places, sizes and change times, which tells new input from old."""
-        digest = hashlib.sha256()
-        for name in names:
-            for folder in self.folders(name):
-                path = SharedPath(self.maps[0].spark, folder)
-                digest.update(f"{folder} {path.size()} {path.modified_at()}\n".encode())
-        return digest.hexdigest()
+    def fingerprint(self, names: Iterable[str], apart_from: Warehouse) -> str:
+        """A digest of the path, length and change time of each file of the tables that lie outside a warehouse."""
+        folders = [folder for name in names if not self.comes_from(apart_from, name) for folder in self.folders(name)]
+        files = apart_from.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+    def _folders(self) -> list[InputFolder | Warehouse]:
+        return [tables for tables in self.maps if isinstance(tables, (InputFolder, Warehouse))]
+
+
+def _uri(warehouse: Warehouse) -> str:
+    return SharedPath(warehouse.spark, warehouse.root).uri()
 
 
 def open_tables(spark: SparkSession, source: Source) -> SourceTables:

@@ -6,7 +6,8 @@ numbered manifest, renamed into place last, says which folders make up each data
     <root>/<name>/write=<id>/part-*
     <root>/_manifests/0000000007.json
 
-Readers follow the newest manifest and never see a stopped job's work. Nothing is overwritten
+Readers follow the newest manifest and never see a stopped job's work. Exports are for tools
+that can't, so a finished one is moved to the fixed folder `<root>/<name>`. Nothing is overwritten
 or deleted; `unused_folders` lists what a retention policy may clear. One job at a time may
 write to a warehouse.
 """
@@ -19,7 +20,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sponsorlens.session import run_together
 from sponsorlens.sources.files import SharedPath
@@ -27,6 +29,12 @@ from sponsorlens.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
+# The tables that have a folder per month, also as a stream's `state/.../<table>`, and the date that decides it.
+MONTHLY_TABLES = {"performance_metrics": "metric_date", "seen_reports": "received_date"}
+
+# Where exports are written, and where they go once a newer one replaces them.
+_BACKSTAGE = "_exports"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published to the warehouse after this one opened it."""
@@ -38,59 +46,74 @@ class Warehouse(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or f"{shared_folder(spark)}/sponsorlens-output-{uuid.uuid4().hex}").rstrip("/")
-        self._manifest = {"number": 0, "folders": {}, "schemas": {}, "progress": {}}
+        self._manifest = {"number": 0, "folders": {}, "exports": {}, "schemas": {}, "progress": {}}
+        self._opened: dict[str, tuple[list[str], DataFrame]] = {}
         if newest := self._path("_manifests").last_child("*.json"):
-            self._manifest = json.loads(self._path(f"_manifests/{newest}").read_bytes())
+            self._manifest |= json.loads(self._path(f"_manifests/{newest}").read_bytes())
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = _read(self, name, self._manifest["schemas"][name], self.folders(name))
-        if _withdrawals(name) not in self:
-            return rows
-        withdrawn = self[_withdrawals(name)]
-        return rows.join(withdrawn, withdrawn.columns, "left_anti").select(rows.columns)
+        return self.rows_of(name, self.writes(name))
 
     def __contains__(self, name: object) -> bool:
         return name in self._manifest["schemas"]
 
     def __iter__(self) -> Iterator[str]:
-        return (name for name in self._manifest["schemas"] if not name.startswith(_withdrawals("")))
+        return (name for name in self._manifest["schemas"] if not name.startswith(withdrawals("")))
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    @property
+    def release_number(self) -> int:
+        """How many releases have been published."""
+        return self._manifest["number"]
+
     def data_sets(self) -> list[str]:
         """The names of everything published: tables, exports and models."""
-        return sorted(self._manifest["folders"])
+        return sorted(self._manifest["folders"] | self._manifest["exports"])
 
     def writes(self, name: str) -> list[str]:
         """The ids of the writes that make up a data set, oldest first; empty if it is unknown."""
         return list(self._manifest["folders"].get(name, []))
 
     def folders(self, name: str) -> list[str]:
-        """Where the files of those writes lie."""
+        """Where a data set's files lie."""
+        if name in self._manifest["exports"]:
+            return [f"{self.root}/{name}"]
         return [f"{self.root}/{name}/{write}" for write in self.writes(name)]
 
-    def appended_after(self, name: str, write: str) -> DataFrame:
-        """The rows that were added to a table after one of its writes."""
-        later = self.folders(name)[self.writes(name).index(write) + 1 :]
-        return _read(self, name, self._manifest["schemas"][name], later)
+    def rows_of(self, name: str, writes: Sequence[str]) -> DataFrame:
+        """The rows that some of a table's writes, or subfolders of them, hold."""
+        rows = self._read(name, self._manifest["schemas"][name], writes)
+        if not self.writes(withdrawals(name)):
+            return rows
+        withdrawn = self[withdrawals(name)]
+        return rows.join(withdrawn, withdrawn.columns, "left_anti").select(rows.columns)
+
+    def in_months_of(self, name: str, batch: DataFrame) -> DataFrame:
+        """The rows of a monthly table in the months that a batch touches. No other month's files are listed."""
+        months = [str(row[0]) for row in batch.select(_month(name)).dropna().distinct().collect()]
+        pattern = f"month={{{','.join(months)}}}"
+        found = {write: self._path(f"{name}/{write}").children(pattern) for write in self.writes(name)}
+        return self.rows_of(name, [f"{write}/{month}" for write in found for month in found[write]])
 
     def unused_folders(self) -> list[str]:
         """Folders of published data sets that were replaced, or that a stopped job left behind."""
+        in_use = self._manifest["folders"] | {f"{_BACKSTAGE}/{name}": [] for name in self._manifest["exports"]}
         return [
             f"{self.root}/{name}/{folder}"
-            for name, current in self._manifest["folders"].items()
+            for name, current in in_use.items()
             for folder in self._path(name).children("write=*")
             if folder not in current
         ]
 
-    def progress(self, step: str) -> str | int | None:
+    def progress(self, step: str) -> object:
         """The mark that the last release of a restartable step left."""
         return self._manifest["progress"].get(step)
 
     def without_stored(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key the named table doesn't hold yet, so that a replay adds nothing."""
-        return rows.join(self[name], list(key), "left_anti") if name in self else rows
+        return rows.join(self[name], list(key), "left_anti").select(rows.columns) if name in self else rows
 
     @contextmanager
     def release(self) -> Iterator["Release"]:
@@ -99,11 +122,15 @@ class Warehouse(Mapping[str, DataFrame]):
         manifest["number"] += 1
         yield Release(self, manifest)
         target = self._path(f"_manifests/{manifest['number']:010}.json")
+        exports = dict(manifest["exports"].items() - self._manifest["exports"].items())
+        if not target.exists():
+            for name, write in exports.items():
+                self._show_export(name, write)
         if not target.create_whole(json.dumps(manifest, indent=1, sort_keys=True)):
             raise ConcurrentWriteError(f"{self.root} changed during the job; run it again")
         earlier, self._manifest = self._manifest["folders"], manifest
         changed = [name for name, folders in manifest["folders"].items() if folders != earlier.get(name)]
-        log.info("Published %s in %s", ", ".join(sorted(changed)), self.root)
+        log.info("Published %s in %s", ", ".join(sorted([*changed, *exports])), self.root)
 
     def publish(
         self,
@@ -114,6 +141,21 @@ class Warehouse(Mapping[str, DataFrame]):
         with self.release() as release:
             return release.write_all(replace, append)
 
+    def _show_export(self, name: str, write: str) -> None:
+        """Swap a finished export for the one on show, in two folder moves."""
+        shown, aside = self._path(name), self._path(f"{_BACKSTAGE}/{name}/{_new_write_id()}")
+        is_free = not shown.exists() or shown.rename_to(aside)
+        if not is_free or not self._path(f"{_BACKSTAGE}/{name}/{write}").rename_to(shown):
+            raise OSError(f"Could not replace {self.root}/{name}")
+
+    def _read(self, name: str, schema: str, writes: Sequence[str]) -> DataFrame:
+        """Written folders never change, so each table's last listing is kept for the next read."""
+        if self._opened.get(name, [None])[0] != [schema, *writes]:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+            rows = reader.parquet(*[f"{self.root}/{name}/{write}" for write in writes]).drop("write")
+            self._opened[name] = [schema, *writes], rows if _month(name) is None else rows.drop("month")
+        return self._opened[name][1]
+
     def _path(self, relative: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/{relative}")
 
@@ -127,36 +169,56 @@ class Release:
         self.number: int = manifest["number"]
         self._manifest = manifest
 
-    def mark(self, step: str, progress: str | int | None) -> None:
-        """Note how far a restartable step has come once this release is published."""
+    def mark(self, step: str, progress: object) -> None:
+        """Note, as JSON, how far a step has come. A mark named `<table>/...` goes when that table is replaced."""
         self._manifest["progress"][step] = progress
 
-    def new_folder(self, name: str, append: bool = False) -> str:
+    def writes(self, name: str) -> list[str]:
+        """The writes that will make up a data set once this release is published."""
+        return list(self._manifest["folders"].get(name, []))
+
+    def new_folder(self, name: str, append: bool = False, is_export: bool = False) -> str:
         """An unused path whose files will replace, or be added to, the named data set."""
-        folder = f"write={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        kept = self._manifest["folders"].get(name, []) if append else []
-        self._manifest["folders"][name] = [*kept, folder]
-        return f"{self.warehouse.root}/{name}/{folder}"
-
-    def write(
-        self, name: str, rows: DataFrame, append: bool = False, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Replace the named table with the rows, or add them to it."""
+        write = _new_write_id()
+        if is_export:
+            self._manifest["exports"][name] = write
+            return f"{self.warehouse.root}/{_BACKSTAGE}/{name}/{write}"
+        self._manifest["folders"][name] = [*self.writes(name), write] if append else [write]
+        return f"{self.warehouse.root}/{name}/{write}"
+
+    def write(self, name: str, rows: DataFrame, append: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the named table with the rows, or add them to it. Adding no rows adds no folder to read."""
         schema = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
-        stored_schema = self._manifest["schemas"].get(name, schema)
-        if append and schema != stored_schema:
+        stored_schema = self._manifest["schemas"].get(name)
+        if append and stored_schema not in (None, schema):
             raise ValueError(f"Cannot append ({schema}) to {name} ({stored_schema})")
-        folder = self.new_folder(name, append)
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        if _month(name) is not None:
+            rows, partition_by = rows.withColumn("month", _month(name)).hint("rebalance", "month"), ["month"]
+        rows.write.partitionBy(*partition_by).parquet(self.new_folder(name, append))
         self._manifest["schemas"][name] = schema
+        written = self.warehouse._read(name, schema, self.writes(name)[-1:])
         if not append:
-            self._manifest["schemas"].pop(_withdrawals(name), None)
-            self._manifest["folders"].get(_withdrawals(name), []).clear()
-        return _read(self.warehouse, name, schema, [folder])
+            self._forget(name)
+        elif stored_schema and written.isEmpty():
+            self._manifest["folders"][name].pop()
+        return written
 
     def withdraw(self, name: str, keys: DataFrame) -> None:
-        """Hide the rows with these keys from readers, for good, without rewriting the table."""
-        self.write(_withdrawals(name), keys, append=True)
+        """Hide the rows with these keys from readers, without rewriting the table."""
+        if not keys.isEmpty():
+            self.write(withdrawals(name), keys, append=True)
+
+    def fold(self, name: str, writes: Sequence[str]) -> None:
+        """Rewrite some published writes of a table as one, without their withdrawn rows."""
+        published = self.warehouse
+        if published.writes(withdrawals(name)):
+            withdrawn = published[withdrawals(name)]
+            folded = published._read(name, self._manifest["schemas"][name], writes)
+            self._manifest["folders"][withdrawals(name)] = []
+            self.withdraw(name, withdrawn.join(folded, withdrawn.columns, "left_anti"))
+        self._manifest["folders"][name] = [write for write in self.writes(name) if write not in writes]
+        rows = published.rows_of(name, writes)
+        self.write(name, rows.hint("rebalance") if _month(name) is None else rows, append=True)
 
     def write_all(
         self,
@@ -168,11 +230,27 @@ class Release:
         tables = {**(replace or {}), **append}
         return run_together(self.spark, lambda name: self.write(name, tables[name], name in append), tables)
 
+    def _forget(self, name: str) -> None:
+        """Drop the withdrawals and marks of a table that was replaced."""
+        self._manifest["schemas"].pop(withdrawals(name), None)
+        self._manifest["folders"].get(withdrawals(name), []).clear()
+        for step in list(self._manifest["progress"]):
+            if step.startswith(f"{name}/"):
+                del self._manifest["progress"][step]
 
-def _withdrawals(name: str) -> str:
+
+def withdrawals(name: str) -> str:
+    """The name of the table that lists another's withdrawn rows."""
     return f"withdrawn/{name}"
 
 
-def _read(warehouse: Warehouse, name: str, schema: str, folders: Sequence[str]) -> DataFrame:
-    reader = warehouse.spark.read.schema(schema).option("basePath", f"{warehouse.root}/{name}")
-    return reader.parquet(*folders).drop("write")
+def _month(name: str) -> Column | None:
+    """A row's month, such as 202407, if the table is monthly."""
+    day = MONTHLY_TABLES.get(name.rpartition("/")[2])
+    if day is None or "/" in name and not name.startswith("state/"):
+        return None
+    return F.year(day) * 100 + F.month(day)
+
+
+def _new_write_id() -> str:
+    return f"write={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sponsorlens.operators.frames import literal_table
+from sponsorlens.plans.compaction import fold_small_writes
 from sponsorlens.schema import ARRIVALS
+from sponsorlens.sources.files import SharedPath
 from sponsorlens.sources.tables import Source, open_tables
 from sponsorlens.sources.warehouse import Release, Warehouse
 
@@ -26,6 +28,7 @@ def follow_feed(
     With an `interval` such as '5 minutes' this runs until it is stopped; without one it works
     off the waiting files and returns. After a stop Spark may deliver the last batch again.
     Each release records its batch number, so a batch that was already published is skipped.
+    Small writes are folded together along the way, so batches don't slow down with age.
     """
     step = f"stream/{name}"
 
@@ -37,16 +40,19 @@ def follow_feed(
             with warehouse.release() as release:
                 handle(release, batch.select(ARRIVALS.columns))
                 release.mark(step, number)
+        fold_small_writes(warehouse)
 
     [path] = open_tables(warehouse.spark, source).folders(ARRIVALS.name)
-    parent, _, leaf = path.rpartition("/")
+    if not SharedPath(warehouse.spark, path).is_folder():
+        # A stream takes a single file only in the form of a glob.
+        parent, _, leaf = path.rpartition("/")
+        path = f"{parent}/{{{leaf}}}"
     feed = (
         warehouse.spark.readStream.schema(ARRIVALS.ddl)
         .option("maxFilesPerTrigger", max_files_per_batch)
         # By default Spark ignores a file that is a week older than the newest one.
         .option("maxFileAge", "36500d")
-        # As a glob, the path may name a single file as well as a folder.
-        .parquet(f"{parent}/{{{leaf}}}")
+        .parquet(path)
     )
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (

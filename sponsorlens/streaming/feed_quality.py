@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sponsorlens.operators.audits import FILLED_COLUMNS
 from sponsorlens.operators.constraints import obeys_row_rules
-from sponsorlens.operators.frames import Tables, flag_matches, in_months_of
+from sponsorlens.operators.frames import Tables, flag_matches
 from sponsorlens.schema import METRICS
 from sponsorlens.sources.scratch import materialized
 from sponsorlens.sources.warehouse import Release
@@ -30,7 +30,7 @@ def update_feed_quality(release: Release, batch: DataFrame, parents: Tables) ->
     if _SEEN in release.warehouse:
         with materialized(reports) as delivered:
             # Finding the repeats first lets Spark broadcast a small batch instead of shuffling history.
-            seen = in_months_of(release.warehouse[_SEEN], delivered, "received_date")
+            seen = release.warehouse.in_months_of(_SEEN, delivered)
             repeats = seen.join(delivered, "arrival_id", "left_semi")
             unseen = release.write(_SEEN, delivered.join(repeats, "arrival_id", "left_anti"), append=True)
     else:

@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sponsorlens.operators.frames import in_months_of
 from sponsorlens.schema import ARRIVAL_ORDER, METRIC_KEY
 from sponsorlens.sources.scratch import materialized
 from sponsorlens.sources.warehouse import Release
@@ -33,7 +32,7 @@ def settle_first_arrivals(release: Release, table: str, contenders: DataFrame) -
 
     key, order = list(METRIC_KEY), F.struct(*ARRIVAL_ORDER)
     with materialized(contenders) as batch:
-        holders = in_months_of(release.warehouse[table], batch, "metric_date")
+        holders = release.warehouse.in_months_of(table, batch)
         contested = holders.join(batch.select(*key, order.alias("rival")), key)
         with materialized(contested.withColumn("is_displaced", F.col("rival") < order)) as contests:
             defended = contests.where(~F.col("is_displaced"))
@@ -44,5 +43,5 @@ def settle_first_arrivals(release: Release, table: str, contenders: DataFrame) -
                 }
             )
     changes = Changes(written[table], written[f"displaced/{table}"])
-    release.withdraw(table, changes.lost.select("arrival_id"))
+    release.withdraw(table, changes.lost.select("arrival_id", *key))
     return changes

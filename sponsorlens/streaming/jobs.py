@@ -6,16 +6,19 @@ the table that it keeps. `schedule` takes the `interval` and `max_files_per_batc
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlens.operators import constraints, kpi, metrics
-from sponsorlens.plans.loading import METRIC_QUARANTINE
+from sponsorlens.plans.loading import METRIC_QUARANTINE, load_raw_stored_metrics
 from sponsorlens.schema import ARRIVALS, METRICS
+from sponsorlens.sources.insertions import open_with_output
+from sponsorlens.sources.metric_store import mark_loaded
 from sponsorlens.sources.scratch import materialized
-from sponsorlens.sources.tables import Source, open_tables
-from sponsorlens.sources.warehouse import Release, Warehouse
+from sponsorlens.sources.tables import Source
+from sponsorlens.sources.warehouse import Release
 from sponsorlens.streaming.alerts import ALERTS, update_alerts
 from sponsorlens.streaming.daily_totals import DAILY_TOTALS, update_daily_totals
 from sponsorlens.streaming.feed import follow_feed
@@ -45,13 +48,19 @@ def stream_load_metrics(
 
     Rejected reports go to `quarantine/performance_metrics`, once each, with their reasons.
     """
-    tables, warehouse = open_tables(spark, source), Warehouse(spark, output)
+    tables, warehouse = open_with_output(spark, source, output)
+    load_raw_stored_metrics(warehouse, tables)
 
     def load(release: Release, batch: DataFrame) -> None:
         settle_first_arrivals(release, METRICS.name, constraints.loadable(batch, ARRIVALS, tables))
-        refused = constraints.rejected(constraints.with_reasons(batch, ARRIVALS, tables))
-        refused = warehouse.without_stored(METRIC_QUARANTINE, refused.dropDuplicates(_REPORT_ID), _REPORT_ID)
-        release.write(METRIC_QUARANTINE, refused, append=True)
+        mark_loaded(release)
+        with ExitStack() as scratch:
+            checked = constraints.with_reasons(
+                batch, ARRIVALS, tables, store=lambda rows: scratch.enter_context(materialized(rows))
+            )
+            refused = constraints.rejected(checked).dropDuplicates(_REPORT_ID)
+            refused = warehouse.without_stored(METRIC_QUARANTINE, refused, _REPORT_ID)
+            release.write(METRIC_QUARANTINE, refused, append=True)
 
     follow_feed(source, warehouse, METRICS.name, load, **schedule)
     return warehouse[METRICS.name].select(*METRICS.columns, "arrival_id")
@@ -61,14 +70,14 @@ def stream_kpi_daily_totals(
     spark: SparkSession, source: Source, output: str | None = None, **schedule
 ) -> DataFrame:
     """Keep the daily figures per platform and goal current. A late report updates its own day."""
-    return _follow_kpi_changes(source, Warehouse(spark, output), DAILY_TOTALS, update_daily_totals, schedule)
+    return _follow_kpi_changes(spark, source, output, DAILY_TOTALS, update_daily_totals, schedule)
 
 
 def stream_red_flag_alerts(
     spark: SparkSession, source: Source, output: str | None = None, **schedule
 ) -> DataFrame:
     """Keep one current alert for each collaboration that has high-risk days."""
-    alerts = _follow_kpi_changes(source, Warehouse(spark, output), ALERTS, update_alerts, schedule)
+    alerts = _follow_kpi_changes(spark, source, output, ALERTS, update_alerts, schedule)
     return alerts.drop("revision")
 
 
@@ -76,25 +85,27 @@ def stream_feed_quality(
     spark: SparkSession, source: Source, output: str | None = None, **schedule
 ) -> DataFrame:
     """Keep counts of rejected, unverified, incomplete and late reports per arrival day and platform."""
-    tables, warehouse = open_tables(spark, source), Warehouse(spark, output)
+    tables, warehouse = open_with_output(spark, source, output)
     follow_feed(source, warehouse, FEED_QUALITY, partial(update_feed_quality, parents=tables), **schedule)
     return warehouse[FEED_QUALITY]
 
 
 def _follow_kpi_changes(
+    spark: SparkSession,
     source: Source,
-    warehouse: Warehouse,
+    output: str | None,
     table: str,
     update: Callable[[Release, Changes, DataFrame], None],
     schedule: dict,
 ) -> DataFrame:
     """Pass `update` the metrics that each batch gains and loses, with placements that are joined once."""
-    placements = kpi.repaired_placements(open_tables(warehouse.spark, source)).select(_CONTEXT_COLUMNS)
+    tables, warehouse = open_with_output(spark, source, output)
+    placements = kpi.repaired_placements(tables).select(_CONTEXT_COLUMNS)
     with materialized(placements) as context:
 
         def apply(release: Release, batch: DataFrame) -> None:
             contenders = metrics.first_possible_arrivals(batch)
-            update(release, settle_first_arrivals(release, f"state/{table}/metrics", contenders), context)
+            update(release, settle_first_arrivals(release, f"state/{table}/{METRICS.name}", contenders), context)
 
         follow_feed(source, warehouse, table, apply, **schedule)
     return warehouse[table]

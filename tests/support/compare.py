@@ -56,7 +56,7 @@ def assert_matches_definition(result: DataFrame, name: str, source: str) -> None
 def csv_records(warehouse: Warehouse, name: str) -> list[list[str]]:
     """The records of an exported data set, as Python's own CSV reader sees them."""
     records = []
-    for file in Path(*warehouse.folders(f"csv/{name}")).glob("*.csv"):
+    for file in Path(warehouse.root, "csv", name).rglob("part-*"):
         with file.open(encoding="utf-8", newline="") as lines:
             records += list(csv.reader(lines, strict=True))[1:]
     return records

@@ -17,6 +17,7 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<bigint>": pa.list_(pa.int64()),
     "array<string>": pa.list_(pa.string()),
     **{f"decimal({digits},2)": pa.decimal128(digits, 2) for digits in (3, 5, 10, 12)},
 }

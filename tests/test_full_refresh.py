@@ -4,10 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from sponsorlens.plans import exports, loading
+from sponsorlens.plans import exports, kpi_table, loading
 from sponsorlens.plans.adhoc import PRODUCT_FOCUS_SQL, adhoc_kpi_sql
 from sponsorlens.plans.refresh import full_refresh
-from sponsorlens.schema import SCHEMA_TABLES
+from sponsorlens.schema import METRICS, SCHEMA_TABLES
 from sponsorlens.sources.kpi_store import read_kpi
 from sponsorlens.sources.warehouse import Warehouse
 from tests.support.compare import assert_matches_definition, bag, csv_records, query
@@ -29,7 +29,7 @@ def refreshed(spark, hostile, tmp_path_factory):
 
 def test_the_run_stores_the_metrics_the_kpi_table_and_the_summary(spark, hostile, refreshed):
     warehouse = Warehouse(spark, refreshed)
-    assert_matches_definition(warehouse["performance_metrics"], "load_metrics", hostile)
+    assert_matches_definition(warehouse[METRICS.name].select(METRICS.columns), "load_metrics", hostile)
     assert_matches_definition(read_kpi(spark, refreshed), "kpi_summary", hostile)
     unverified = warehouse["performance_metrics"].where("NOT is_verified").count()
     assert warehouse["reports/cleaning_summary"].first().unverified_rows == unverified
@@ -84,3 +84,29 @@ def test_sql_takes_parameters(spark, refreshed):
     statement = "SELECT count(*) FROM platforms WHERE platform_name = :name"
     found = adhoc_kpi_sql(spark, refreshed, statement=statement, parameters={"name": "Clipper"})
     assert found.collect() == [(3,)]
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT INTO products VALUES (5, 'Extra', 1)",
+        "WITH one AS (SELECT 5, 'Extra', 1) INSERT INTO products SELECT * FROM one",
+        "EXECUTE IMMEDIATE 'DROP VIEW products'",
+        "CREATE TABLE copied AS SELECT * FROM products",
+        "SELECT 1; DROP VIEW products",
+    ],
+)
+def test_sql_that_is_no_query_is_refused(spark, refreshed, statement):
+    before = file_contents(refreshed)
+    with pytest.raises(ValueError, match="single query"):
+        adhoc_kpi_sql(spark, refreshed, statement=statement)
+    assert file_contents(refreshed) == before
+
+
+def test_sql_sees_cleaned_tables_beside_a_lone_kpi_table_and_on_its_own_output(spark, tmp_path, output):
+    raw, measured = build_source(tmp_path, creators=[{"niche": "gaming"}]), str(tmp_path / "measured")
+    kpi_table.kpi_summary(spark, raw, measured)
+    statement = "SELECT c.niche, k.niche FROM creators AS c JOIN kpi_summary AS k USING (creator_id), products;"
+    assert adhoc_kpi_sql(spark, [measured, raw], output, statement).collect() == [("Gaming", "Gaming")]
+    assert adhoc_kpi_sql(spark, output, measured, statement).collect() == [("Gaming", "Gaming")]
+    assert "creators" not in Warehouse(spark, measured)

@@ -54,7 +54,7 @@ def test_a_batch_is_appended_once_through_a_stop_and_a_replay(spark, hostile, ou
     warehouse = Warehouse(spark, output)
     assert {row.outcome for row in replayed.collect()} == {"rejected", "already_stored"}
     assert warehouse.folders(METRICS.name)[:1] == earlier_folders
-    assert_matches_definition(warehouse[METRICS.name], "load_metrics", hostile)
+    assert_matches_definition(warehouse[METRICS.name].select(METRICS.columns), "load_metrics", hostile)
     assert bag(warehouse[loading.METRIC_QUARANTINE]) == quarantined
 
 

@@ -7,9 +7,9 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
+from sponsorlens.models import niches, recommendations, solver
 from sponsorlens.models.recommendations import dated_hires
 from sponsorlens.operators import bookings, constraints, kpi, merging, namesakes, repairs
-from sponsorlens.operators.frames import in_months_of
 from sponsorlens.operators.hot_keys import salted_join
 from sponsorlens.plans.kpi_table import kpi_summary
 from sponsorlens.reports import jobs as reports
@@ -73,11 +73,7 @@ def test_filters_on_the_stored_table_skip_folders_and_reach_the_files(spark, sam
 
 # A column in which one value holds a third of the rows, and a transformation that joins on it.
 HOT_JOINS = [
-    ("collaborations.creator_id", lambda t: constraints.with_reasons(t["collaborations"], COLLABORATIONS, t)),
-    (
-        "performance_metrics.collaboration_id",
-        lambda t: constraints.with_reasons(t["performance_metrics"], ARRIVALS, t),
-    ),
+    ("collaborations.creator_id", lambda t: constraints._broken_references(t["collaborations"], COLLABORATIONS, t)),
     ("collaborations.campaign_id", repairs.imputed_collaborations),
     ("collaborations.campaign_id", kpi.derive_kpi),
     ("collaborations.creator_id", kpi.derive_kpi),
@@ -115,10 +111,36 @@ def test_a_salted_join_balances_a_hot_key_even_without_adaptive_execution(spark)
     assert max(sizes) < 0.25 * sum(sizes)
 
 
-def test_a_batch_is_compared_only_with_the_months_that_it_touches(spark, sample):
-    stored = open_tables(spark, sample)["performance_metrics"]
-    batch = spark.sql("SELECT explode(array(DATE '2024-01-31', DATE '2024-03-01', NULL)) AS metric_date")
-    nearby = in_months_of(stored, batch, "metric_date")
-    assert {f"{row.metric_date:%Y-%m}" for row in nearby.collect()} == {"2024-01", "2024-03"}
-    assert "GreaterThanOrEqual(metric_date,2024-01-01)" in plan(nearby)
-    assert "LessThanOrEqual(metric_date,2024-03-31)" in plan(nearby)
+def test_finding_the_orphans_shuffles_no_raw_arrival(spark, large_sample):
+    tables = open_tables(child_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}), large_sample)
+    rejected = constraints.rejected(constraints.with_reasons(tables["performance_metrics"], ARRIVALS, tables))
+    assert "BroadcastHashJoin" in plan(rejected) and "hashpartitioning" not in plan(rejected)
+
+
+def largest_share(rows) -> float:
+    """How much of the rows the busiest task holds."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.fixture(scope="module")
+def unaided(spark):
+    """A session in which nothing but the code itself splits a hot key."""
+    return child_session(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "30k"})
+
+
+def test_the_circle_of_all_brands_is_spread_over_tasks(unaided):
+    members = unaided.range(4000).selectExpr("id AS brand_id", "0L AS circle", "id % 9 AS hires")
+    rosters = unaided.range(500).selectExpr("0L AS circle", "id AS creator_id", "id + 1 AS rank")
+    assert largest_share(recommendations._offers(members, rosters, count=10)) < 0.25
+
+
+def test_common_clues_fan_out_where_they_lie(unaided):
+    columns = ("id AS creator_id", "'platform' AS kind", "'1' AS clue", "1 AS weight", "string(id % 7) AS known_niche")
+    assert largest_share(niches._votes(materialize(unaided.range(0, 40_000, 1, 8).selectExpr(*columns)))) < 0.3
+
+
+def test_the_links_of_a_hub_are_spread_over_tasks(unaided):
+    nodes = unaided.range(20_000).selectExpr("string(id) AS node", "id", "1 AS slices")
+    links = unaided.range(1, 20_000).select(solver.links_between(F.col("id").cast("string"), F.lit("0")))
+    assert largest_share(solver._with_ends(links, nodes, nodes, hubs=["0"])) < 0.25

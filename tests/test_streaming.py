@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from sponsorlens.plans.compaction import compact_tables
+from sponsorlens.plans.compaction import MOST_WRITES, compact_tables, fold_small_writes
 from sponsorlens.plans.loading import METRIC_QUARANTINE
 from sponsorlens.sources.warehouse import Warehouse
 from sponsorlens.streaming import jobs
@@ -63,6 +63,37 @@ def test_an_earlier_unverified_report_takes_back_what_a_later_one_caused(spark,
     assert job(spark, source, output).collect() == []
 
 
+@pytest.mark.parametrize("job, folder", [(job, "platform_id") for job, _ in STREAMS] + [(STREAMS[0][0], "year")])
+def test_a_feed_may_be_partitioned(spark, hostile, tmp_path, job, folder):
+    arrivals = spark.read.parquet(f"{hostile}/performance_metrics.parquet").selectExpr("*", "year(received_at) AS year")
+    arrivals.write.partitionBy(folder).parquet(str(tmp_path / "performance_metrics.parquet"))
+    assert_matches_definition(job(spark, [str(tmp_path), hostile]), job.__name__, hostile)
+
+
+def test_a_stream_folds_its_small_writes_as_it_goes(spark, tmp_path, output):
+    source = build_source(tmp_path)
+    for number in range(2, MOST_WRITES + 3):
+        deliver(source, [USUAL_ROWS["performance_metrics"] | {"arrival_id": number}])
+    assert jobs.stream_feed_quality(spark, source, output, max_files_per_batch=1).first().arrivals == MOST_WRITES + 2
+    warehouse = Warehouse(spark, output)
+    assert max(len(warehouse.writes(name)) for name in warehouse.data_sets()) <= MOST_WRITES
+
+
+def test_folders_stay_few_over_thirty_batches_and_the_history_is_left_alone(spark, output):
+    warehouse = Warehouse(spark, output)
+    warehouse.publish({"numbers": spark.range(-100_000, 0)})
+    [history] = warehouse.writes("numbers")
+    for batch in range(30):
+        with warehouse.release() as release:
+            release.write("numbers", spark.range(batch, batch + 1, numPartitions=1), append=True)
+            if batch % 3 == 0:
+                release.withdraw("numbers", spark.range(batch - 1, batch, numPartitions=1))
+        fold_small_writes(warehouse)
+        assert max(len(warehouse.writes(name)) for name in warehouse.data_sets()) <= MOST_WRITES
+    assert warehouse.writes("numbers")[0] == history
+    assert bag(warehouse["numbers"].where("id >= -2")) == bag((n,) for n in range(-2, 30) if n % 3 != 2 or n == 29)
+
+
 def test_a_feed_may_start_without_files(spark, tmp_path, output):
     feed = tmp_path / "feed"
     (feed / "performance_metrics.parquet").mkdir(parents=True)
