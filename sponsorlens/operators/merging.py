@@ -7,7 +7,7 @@ in pairs, so a very common name costs no more than its rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sponsorlens.functions.text import title_case
@@ -15,7 +15,7 @@ from sponsorlens.operators.frames import Tables
 from sponsorlens.operators.hot_keys import join_back
 from sponsorlens.operators.namesakes import brand_counts, collaboration_counts, sharing_a_name
 
-# How far two snapshots of one audience may lie apart, as a share of the smaller.
+# How far two snapshots of one creator's counts may lie apart, as a share of the smaller.
 FOLLOWER_TOLERANCE = 0.1
 
 
@@ -31,8 +31,10 @@ def decide_creators(
 ) -> DataFrame:
     """A decision for each namesake creator.
 
-    They are the same if they work in one niche and their follower counts lie within the
-    tolerance, directly or through other such namesakes.
+    Namesakes of one niche whose follower counts follow each other within the tolerance form an
+    audience. If even its ends are that close, the members whose post counts are also within the
+    tolerance of its first record's are merged into that record. A wider audience is a chain of
+    different people, and in it only records with equal counts of both kinds are merged.
     """
     if follower_tolerance <= 0:
         raise ValueError("follower_tolerance must be positive")
@@ -50,26 +52,36 @@ def decide_creators(
     audiences = (
         namesakes.dropna(subset=["niche", "band"])
         .groupBy(*alike, "band")
-        .agg(
-            F.min("follower_count").alias("fewest"),
-            F.max("follower_count").alias("most"),
-            F.min("creator_id").alias("first_id"),
-            F.count("*").alias("records"),
-        )
+        .agg(F.min("follower_count").alias("fewest"), F.max("follower_count").alias("most"))
         .withColumn("follows_gap", follows_gap)
         .withColumn("audience", F.count_if("follows_gap").over(by_band))
     )
-    same_audience = Window.partitionBy(*alike, "audience")
-    survivors = audiences.select(
-        *alike,
-        "band",
-        F.min("first_id").over(same_audience).alias("surviving_id"),
-        F.sum("records").over(same_audience).alias("records"),
-    )
-    grouped = join_back(namesakes, survivors, [*alike, "band"], "left")
+    ends = Window.partitionBy(*alike, "audience")
+    is_narrow = _are_close(F.min("fewest").over(ends), F.max("most").over(ends), follower_tolerance)
+    audiences = audiences.select(*alike, "band", "audience", is_narrow.alias("is_narrow"))
+    counts = F.when(~F.col("is_narrow"), F.struct("follower_count", "post_count"))
+    # A record that lacks a count or a niche is a group of its own.
+    apart = F.when(F.isnull("audience") | F.isnull("post_count"), F.col("creator_id"))
+    group = F.struct(*alike, "audience", counts.alias("counts"), apart.alias("apart"))
+    members = join_back(namesakes, audiences, [*alike, "band"], "left").withColumn("group", group)
+    firsts = members.groupBy("group").agg(F.min(F.struct("creator_id", "post_count")).alias("first"))
+    is_same = _are_close(F.col("post_count"), F.col("first.post_count"), follower_tolerance)
+    person = F.when(is_same, F.col("first.creator_id")).otherwise(F.col("creator_id"))
+    people = join_back(members, firsts, ["group"]).select("creator_id", "creator_name", person.alias("person"))
+    grouped = _with_survivor(people, "creator_id", ["person"])
     return _decisions(grouped, "creators", "creator_name", collaboration_counts(collaborations))
 
 
+def _are_close(one: Column, other: Column, tolerance: float) -> Column:
+    return F.greatest(one, other) <= F.least(one, other) * (1 + tolerance)
+
+
+def with_plain_name(rows: DataFrame, name_column: str) -> DataFrame:
+    """The rows with their name in lower case and single spaces, for names that were typed anew. Blank is null."""
+    plain = F.lower(F.trim(F.regexp_replace(name_column, r"\s+", " ")))
+    return rows.withColumn(name_column, F.nullif(plain, F.lit("")))
+
+
 def _with_survivor(rows: DataFrame, id_column: str, same: Sequence[str]) -> DataFrame:
     survivors = rows.groupBy(*same).agg(F.min(id_column).alias("surviving_id"), F.count("*").alias("records"))
     return join_back(rows, survivors, same, "left")
@@ -108,6 +120,14 @@ def apply_merges(tables: Tables, decisions: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def brand_clashes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The brands that share a name and a company only since their companies were merged."""
+    key = ["brand_name", "company_id"]
+    moved = after.join(before.select("brand_id", F.col("company_id").alias("former_company_id")), "brand_id")
+    origins = moved.groupBy(key).agg((F.min("former_company_id") < F.max("former_company_id")).alias("clashes"))
+    return join_back(moved, origins.where("clashes"), key).select(*key, "brand_id", "former_company_id")
+
+
 def _repoint(rows: DataFrame, moves: DataFrame) -> DataFrame:
     id_column = moves.columns[0]
     moved = rows.join(moves, id_column, "left").withColumn(id_column, F.coalesce("surviving_id", id_column))

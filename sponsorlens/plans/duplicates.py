@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sponsorlens.operators import merging, namesakes
+from sponsorlens.operators.frames import Tables
+from sponsorlens.schema import SECOND_REGISTER
+from sponsorlens.sources.insertions import open_with_output
 from sponsorlens.sources.tables import Source, open_tables
 from sponsorlens.sources.warehouse import Warehouse
 
@@ -71,15 +74,45 @@ def merge_namesakes(
 ) -> DataFrame:
     """Merge namesake creators and companies that are the same, and repoint what refers to them.
 
-    Creators must agree in niche and, within the tolerance, in followers; companies in their
-    founding date. Returns each namesake's `decision` (merged, survivor or distinct), its
+    Creators must agree in niche and, within the tolerance, in followers and posts; companies in
+    their founding date. Returns each namesake's `decision` (merged, survivor or distinct), its
     `surviving_id`, and how many collaborations or brands were repointed away from it. The
-    decisions are published with the five updated tables, so every merge can be traced.
+    decisions are published with the five updated tables, so every merge can be traced, and
+    `reports/brand_clashes` lists the brands that now share a name within a company.
     """
-    tables = open_tables(spark, source)
-    creators = merging.decide_creators(tables["creators"], tables["collaborations"], follower_tolerance)
-    companies = merging.decide_companies(tables["parent_companies"], tables["brands"])
-    with Warehouse(spark, output).release() as release:
+    tables, warehouse = open_with_output(spark, source, output)
+    return _merge(tables, tables, warehouse, follower_tolerance)
+
+
+def merge_second_register(
+    spark: SparkSession, source: Source, output: str | None = None, follower_tolerance: float = 0.3
+) -> DataFrame:
+    """Add another team's records, the `extra_` tables, and merge those that were entered in both.
+
+    The rules and the result are those of `merge_namesakes`, but names are compared without regard
+    to case and spacing, and counts may have drifted further. An extra row whose id the schema
+    table already uses is that row, and adds nothing.
+    """
+    tables, warehouse = open_with_output(spark, source, output)
+    added = {
+        name: tables[twin.name].join(tables[name], twin.id_column, "left_anti")
+        for name, twin in SECOND_REGISTER.items()
+    }
+    platform_id = F.explode(F.array_distinct(F.array_compact("platform_ids"))).alias("platform_id")
+    added["creator_platforms"] = added["creators"].select("creator_id", platform_id)
+    united = {name: tables[name].unionByName(rows.select(tables[name].columns)) for name, rows in added.items()}
+    compared = {
+        "creators": merging.with_plain_name(united["creators"], "creator_name"),
+        "parent_companies": merging.with_plain_name(united["parent_companies"], "company_name"),
+    }
+    return _merge(united, compared, warehouse, follower_tolerance)
+
+
+def _merge(tables: Tables, compared: Tables, warehouse: Warehouse, follower_tolerance: float) -> DataFrame:
+    creators = merging.decide_creators(compared["creators"], tables["collaborations"], follower_tolerance)
+    companies = merging.decide_companies(compared["parent_companies"], tables["brands"])
+    with warehouse.release() as release:
         decisions = release.write("reports/namesake_decisions", creators.unionByName(companies))
-        release.write_all(merging.apply_merges(tables, decisions))
+        merged = release.write_all(merging.apply_merges(tables, decisions))
+        release.write("reports/brand_clashes", merging.brand_clashes(tables["brands"], merged["brands"]))
     return decisions

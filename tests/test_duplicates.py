@@ -1,12 +1,9 @@
 """Looking up and merging namesakes."""
 
-from itertools import combinations
-from random import Random
-
 from sponsorlens.plans import checks, duplicates
 from sponsorlens.sources.warehouse import Warehouse
 from tests.support.compare import bag
-from tests.support.tables import build_source
+from tests.support.tables import USUAL_ROWS, build_source, write_tables
 
 
 def test_profiles_can_be_asked_for_by_id_and_keep_zero_counts(spark, tmp_path):
@@ -62,19 +59,40 @@ def test_only_namesakes_whose_attributes_agree_are_merged(spark, tmp_path, outpu
     assert [row.company_id for row in sorted(merged["brands"].collect())] == [1, 1, 3]
 
 
-def test_audiences_chain_like_a_comparison_of_all_pairs(spark, tmp_path):
-    random = Random(0)
-    followers = {number: int(10 ** random.uniform(0, 6)) for number in range(1, 200)}
-    survivor = {number: number for number in followers}
-    for one, other in combinations(followers, 2):
-        fewer, more = sorted([followers[one], followers[other]])
-        if more <= fewer * 1.1:
-            kept, dropped = sorted([survivor[one], survivor[other]])
-            survivor = {number: kept if into == dropped else into for number, into in survivor.items()}
+def test_a_chain_of_namesakes_stays_apart_but_for_exact_repeats(spark, tmp_path):
+    chain = [{"follower_count": round(10_000 * 1.09**step)} for step in range(55)]
+    decisions = duplicates.merge_namesakes(spark, build_source(tmp_path, creators=[*chain, chain[7]]))
+    assert decisions.where("decision = 'merged'").select("row_id", "surviving_id").collect() == [(56, 8)]
+
+
+def test_posts_must_agree_too_and_new_brand_clashes_are_reported(spark, tmp_path, output):
+    source = build_source(
+        tmp_path,
+        creators=[{"post_count": count} for count in (None, 100, 105, 500)],
+        parent_companies=[{}, {}],
+        brands=[{}, {"company_id": 2}, {"brand_name": "Oak"}, {"brand_name": "Oak"}],
+    )
+    merged = duplicates.merge_namesakes(spark, source, output).where("decision = 'merged' AND table_name = 'creators'")
+    assert merged.select("row_id", "surviving_id").collect() == [(3, 2)]
+    clashes = Warehouse(spark, output)["reports/brand_clashes"]
+    assert sorted(clashes.collect()) == [("Acorn", 1, 1, 1), ("Acorn", 1, 2, 2)]
+
+
+def test_the_second_register_is_added_and_merged_under_retyped_names(spark, tmp_path, output):
+    tables = {name: [row] for name, row in USUAL_ROWS.items()}
+    retyped = {"creator_name": " ROBIN\t", "follower_count": 25_000, "platform_ids": [1, 2, None]}
+    robin = USUAL_ROWS["creators"] | retyped
+    tables["extra_creators"] = [robin | {"creator_id": 50}, robin | {"creator_id": 51, "creator_name": "Kit "}]
+    tables["extra_collaborations"] = [USUAL_ROWS["collaborations"] | {"collaboration_id": 60, "creator_id": 50}]
+    tables["extra_parent_companies"] = [USUAL_ROWS["parent_companies"] | {"company_id": number} for number in (1, 70)]
+    tables["extra_brands"] = [{"brand_id": 80, "brand_name": "Oak", "company_id": 70}]
+    duplicates.merge_second_register(spark, write_tables(tmp_path / "source", tables), output)
 
-    source = build_source(tmp_path, creators=[{"follower_count": count} for count in followers.values()])
-    decisions = duplicates.merge_namesakes(spark, source)
-    assert dict(decisions.select("row_id", "surviving_id").collect()) == survivor
+    merged = {name: sorted(rows.collect()) for name, rows in Warehouse(spark, output).items()}
+    assert [row[:2] for row in merged["creators"]] == [(1, "Robin"), (51, "Kit ")]
+    assert merged["creator_platforms"] == [(1, 1), (1, 2), (51, 1), (51, 2)]
+    assert [row.creator_id for row in merged["collaborations"]] == [1, 1]
+    assert [row.company_id for row in merged["parent_companies"] + merged["brands"]] == [1, 1, 1]
 
 
 def test_merging_orphans_nothing_and_a_second_run_merges_nothing(spark, hostile, output):
