@@ -18,6 +18,7 @@ Hashes only decide where text goes. What repeats is decided on the text, so resu
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from sponsorlens.llm import arrays, parcels
@@ -116,7 +117,8 @@ def remove_repeats(docs: DataFrame, method: RepeatMethod, shard_bytes: int = SHA
     excerpts = at_shards(routes, search.cut_excerpts)
     spans = at_recipients(excerpts, search.find_spans)
     schema = from_arrow_schema(method.results).add("others", docs.select(others).schema)
-    return at_shards(spans, search.remove_spans, schema).select("others.*", *method.results.names)
+    remove = partial(search.remove_spans, others=to_arrow_type(schema["others"].dataType))
+    return at_shards(spans, remove, schema).select("others.*", *method.results.names)
 
 
 def span_lists(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -237,10 +239,11 @@ class _Search:
         recipients = shards[np.concatenate([np.repeat(firsts, span_counts), whole])]
         return parcels.pack(received["recipient"][0].as_py(), recipients, spans)
 
-    def remove_spans(self, shard: pa.Table, received: pa.Table) -> pa.Table:
+    def remove_spans(self, shard: pa.Table, received: pa.Table, others: pa.DataType) -> pa.Table:
         _, spans = parcels.unpack(received, _SPAN)
         columns = self.method.remove(*arrays.flat_bytes(shard["text"]), spans["start"], spans["end"])
-        return pa.table(list(columns), schema=self.method.results).append_column("others", shard["others"])
+        # Timestamps arrive in the session's time zone, and must go back in UTC.
+        return pa.table(list(columns), schema=self.method.results).append_column("others", shard["others"].cast(others))
 
     def _anchor_runs(self, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first window, the number of windows and the anchor of each occurrence of an anchor.

@@ -74,6 +74,12 @@ def test_spacing_and_other_columns_stay_and_clashing_ones_are_replaced(spark):
     assert [row.text for row in sorted(result.collect())] == [" one\ttwo\n", "", "left\n\nalone "]
 
 
+def test_other_columns_of_any_type_pass_through(spark):
+    extras = ["TIMESTAMP '2024-03-04 05:06:07' AS seen", "map('k', array(1.5)) AS tags", "NULL AS nothing"]
+    docs = frame(spark, [(1, "a")]).selectExpr("int(doc_id)", *extras, "text")
+    assert remove_repeated_passages(docs).select(docs.columns).collect() == docs.collect()
+
+
 def test_the_texts_are_shuffled_once(spark, sample):
     result = jobs.deduplicate_passages(spark, sample)
     assert_matches_sql(result, "deduplicate_passages", sample)
