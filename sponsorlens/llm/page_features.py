@@ -8,7 +8,7 @@ from sponsorlens.llm.dom import TEXT, Node
 # Words in class names, ids and roles, by the part of a page that they usually name.
 PART_WORDS = {
     "menu": "nav navbar navigation menu breadcrumb crumb pagination pager toolbar topbar tag toc",
-    "header": "masthead banner branding logo",
+    "header": "masthead banner branding logo byline",
     "footer": "footer foot contentinfo colophon copyright legal",
     "sidebar": "sidebar side aside complementary widget rail related recommended popular trending teaser",
     "notice": "cookie consent gdpr notice alert modal popup dialog paywall disclaimer share sharing social",
@@ -17,11 +17,21 @@ PART_WORDS = {
     "comments": "comment reply replie respond response discussion feedback disqus",
     "article": "article content main post entry story text prose body",
 }
+# Phrases that short blocks of furniture often hold.
+FURNITURE_PHRASES = (
+    "advertisement, sponsored, cookies, subscribe, newsletter, sign up, log in, share this, related, read more, "
+    "comments, replies, reply, posted by, wrote:, says:, all rights reserved, privacy policy, ©"
+).split(", ")
 FURNITURE_TAGS = frozenset("nav footer aside form menu dialog".split())
 
 _PART_OF = {word: part for part, words in PART_WORDS.items() for word in words.split()}
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd figure figcaption".split())
+_PHRASE = re.compile("|".join(map(re.escape, FURNITURE_PHRASES)))
+_SHORT_BLOCK = 160
+_PROSE_TAGS = "p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd figure figcaption".split()
+_FAMILIES = dict.fromkeys(_PROSE_TAGS, "prose") | {TEXT: TEXT}
+_TRUST = {"furniture": 0.001, "plain": 1, "article": 8}
+_TITLE_LEAD = 100
 
 
 @lru_cache(maxsize=2**14)
@@ -35,71 +45,92 @@ def named_role(tag: str, names: str) -> str:
 
 
 def node_features(nodes: list[Node]) -> list[tuple[str, ...]]:
-    """The same number of named features for each node.
+    """The same number of named features for each node."""
+    page = _Page(nodes)
+    return [page.features(number) for number in range(len(nodes))]
 
-    Two landmarks place a node on its page: the title, and the *core*, the container that holds
-    the most prose directly, with a lead for one that is near the title or named as the article.
+
+class _Page:
+    """Totals over each node's subtree, and the two landmarks that place a node on its page.
+
+    They are the title and the *core*: the container that holds the most prose directly, with a
+    lead for one that is near the title or named as the article.
     """
-    size = len(nodes)
-    chars, links = [len(node.text) for node in nodes], [node.link_chars for node in nodes]
-    controls, last, prose = [node.controls for node in nodes], list(range(size)), [0] * size
-    for number in range(size - 1, 0, -1):
-        node = nodes[number]
-        chars[node.parent] += chars[number]
-        links[node.parent] += links[number]
-        controls[node.parent] += controls[number]
-        last[node.parent] = max(last[node.parent], last[number])
-        if node.tag == TEXT or node.tag in _PROSE_TAGS:
-            prose[node.parent] += chars[number] - links[number]
-
-    roles = [named_role(node.tag, node.names) for node in nodes]
-    within = ["plain"] * size
-    for number, node in enumerate(nodes[1:], 1):
-        inherited, own = within[node.parent], roles[node.parent]
-        is_decisive = own == "furniture" or nodes[node.parent].tag == "main" or inherited == "plain"
-        within[number] = own if is_decisive else inherited
-
-    titles = [number for number, node in enumerate(nodes) if node.tag == "h1" and chars[number]]
-    title = max(titles, key=lambda number: (within[number] == "article", chars[number] - links[number]), default=0)
-
-    def claim_to_core(number: int) -> float:
-        if nodes[number].tag in _PROSE_TAGS or not prose[number]:
-            return 0
-        trust = {"furniture": 0.001, "plain": 1, "article": 8}
-        is_by_title = title and (number <= title <= last[number] or 0 < number - last[title] <= 6)
-        return prose[number] * trust[roles[number]] * trust[within[number]] ** 0.5 * (30 if is_by_title else 1)
 
-    core = max(range(size), key=claim_to_core)
+    def __init__(self, nodes: list[Node]):
+        self.nodes, size = nodes, len(nodes)
+        self.families = [_FAMILIES.get(node.tag, "container") for node in nodes]
+        self.chars, self.links = [len(node.text) for node in nodes], [node.link_chars for node in nodes]
+        self.controls, self.last, self.prose = [node.controls for node in nodes], list(range(size)), [0] * size
+        self.phrased = [len(node.text) < _SHORT_BLOCK and bool(_PHRASE.search(node.text.lower())) for node in nodes]
+        self.children: list[list[str]] = [[] for _ in nodes]
+        self.precedes_prose = [False] * size
+        for number in range(size - 1, 0, -1):
+            self._add_to_parent(number, nodes[number].parent)
 
-    def place(number: int, landmark: int) -> str:
-        if number <= landmark:
-            return "around" if landmark <= last[number] else "before"
-        return "inside" if number <= last[landmark] else "after"
-
-    features = []
-    for number, node in enumerate(nodes):
-        parent = max(node.parent, 0)
-        kind = f"{nodes[parent].tag} text" if node.tag == TEXT else node.tag
-        family = TEXT if node.tag == TEXT else "prose" if node.tag in _PROSE_TAGS else "container"
-        by_core, by_title = place(number, core), place(number, title) if title else "untitled"
-        length = min(chars[number].bit_length() // 2, 6)
-        linked = -(-4 * links[number] // max(chars[number], 1))
-        features.append(
-            (
-                f"kind {kind}",
-                f"{family} {by_core} core",
-                f"{kind} {by_core} core",
-                f"{family} {by_core} core, {by_title} title",
-                f"{family} {by_core} core, parent {place(parent, core)}, {roles[parent]}",
-                f"named {roles[number]}",
-                f"named {roles[number]}, {by_core} core",
-                f"named {roles[number]}, {by_title} title",
-                f"{family} within {within[number]}",
-                f"{family} within {within[number]}, {by_core} core",
-                f"{family} of length {length}, {by_core} core",
-                f"{family} linked {linked}",
-                f"{family} linked {linked}, {by_core} core",
-                f"{family} with controls {controls[number] > 0}, {by_core} core",
-            )
+        self.roles, self.within = [named_role(node.tag, node.names) for node in nodes], ["plain"] * size
+        for number, node in enumerate(nodes[1:], 1):
+            inherited, own = self.within[node.parent], self.roles[node.parent]
+            is_decisive = own == "furniture" or nodes[node.parent].tag == "main" or inherited == "plain"
+            self.within[number] = own if is_decisive else inherited
+
+        headings = [number for number, node in enumerate(nodes) if node.tag == "h1"]
+        claims = {number: (self.within[number] == "article", self._unlinked(number)) for number in headings}
+        self.title = max((number for number in headings if any(claims[number])), key=claims.get, default=0)
+        self.core = max(range(size), key=self._claim_to_core)
+
+    def features(self, number: int) -> tuple[str, ...]:
+        node, family, role = self.nodes[number], self.families[number], self.roles[number]
+        parent, children = max(node.parent, 0), self.children[number]
+        kind = f"{self.nodes[parent].tag} text" if node.tag == TEXT else node.tag
+        by_core = self._place(number, self.core)
+        by_title = self._place(number, self.title) if self.title else "untitled"
+        placed = f"{family} {by_core} core"
+        linked = -(-4 * self.links[number] // max(self.chars[number], 1))
+        return (
+            f"kind {kind}",
+            f"{kind} {by_core} core",
+            f"named {role}",
+            f"named {role}, {by_core} core",
+            f"named {role}, {by_title} title",
+            f"{family} within {self.within[number]}",
+            f"{family} linked {linked}",
+            placed,
+            f"{placed}, {by_title} title, which is {self._place(self.title, self.core)} core",
+            f"{placed}, parent {self._place(parent, self.core)} and {self.roles[parent]}",
+            f"{placed}, within {self.within[number]}",
+            f"{placed}, of length {min(self.chars[number].bit_length() // 2, 6)}",
+            f"{placed}, linked {linked}",
+            f"{placed}, controls {self.controls[number] > 0}",
+            f"{placed}, phrase {self.phrased[number]}",
+            f"{placed}, before prose {self.precedes_prose[number]}, nested {'container' in children}",
+            f"{placed}, holds {[min(children.count(each), 3) for each in (TEXT, 'prose', 'container')]}",
         )
-    return features
+
+    def _add_to_parent(self, number: int, parent: int) -> None:
+        self.chars[parent] += self.chars[number]
+        self.links[parent] += self.links[number]
+        self.controls[parent] += self.controls[number]
+        self.phrased[parent] |= self.phrased[number]
+        self.last[parent] = max(self.last[parent], self.last[number])
+        self.children[parent].append(self.families[number])
+        self.precedes_prose[number] = self.prose[parent] > 0
+        if self.families[number] != "container":
+            self.prose[parent] += self._unlinked(number)
+
+    def _unlinked(self, number: int) -> int:
+        return self.chars[number] - self.links[number]
+
+    def _claim_to_core(self, number: int) -> float:
+        if self.families[number] != "container":
+            return 0
+        is_by_title = self.title and (
+            number <= self.title <= self.last[number] or 0 < number - self.last[self.title] <= 3
+        )
+        trust = _TRUST[self.roles[number]] * _TRUST[self.within[number]] ** 0.5
+        return self.prose[number] * trust * (_TITLE_LEAD if is_by_title else 1)
+
+    def _place(self, number: int, landmark: int) -> str:
+        if number <= landmark:
+            return "around" if landmark <= self.last[number] else "before"
+        return "inside" if number <= self.last[landmark] else "after"

@@ -6,7 +6,7 @@ to tell them by their shape and place. All words are filler.
 
 import random
 
-from sponsorlens.llm.page_features import PART_WORDS
+from sponsorlens.llm.page_features import FURNITURE_PHRASES, PART_WORDS
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "article": "article"}
 
@@ -38,13 +38,14 @@ class _Composer:
         return self.wrapped(top + self.wrapped(middle) + bottom)
 
     def article(self) -> str:
-        title = f"<h1>{self.kept(1, 12)}</h1>" if self.dice.random() < 0.9 else ""
+        heading = self.dice.choices(["h1", "h2", None], [8, 1, 1])[0]
+        title = f"<{heading}>{self.kept(1, 12)}</{heading}>" if heading else ""
         if title and self.dice.random() < 0.2:
             title = f"<header>{title}</header>" if self.style == "semantic" else f"<div>{title}</div>"
         paragraph = self.dice.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>"], [8, 1, 1])[0]
         blocks = [paragraph.format(self.kept(1, 120))]
         for _ in range(self.dice.choice([0, 1, 2, 4, 6, 10, 20])):
-            blocks.append(self.some(self.advert, self.sidebar, self.form, self.notice, chance=0.02))
+            blocks.append(self.some(self.advert, self.sidebar, self.form, self.notice, self.remark, chance=0.02))
             blocks.append(self.special_block() if self.dice.random() < 0.25 else paragraph.format(self.kept(1, 120)))
         if len(blocks) > 8 and self.dice.random() < 0.25:
             tag = "section" if self.style == "semantic" else "div"
@@ -52,7 +53,10 @@ class _Composer:
         body = "".join(blocks)
         if self.dice.random() < 0.3:
             body = self.part("article", body, tag="div")
-        ending = self.some(self.comments, self.footer, self.menu, chance=0.1) if self.style != "anonymous" else ""
+        ending = self.some(self.comments, self.menu, chance=0.1)
+        ending += self.some(self.footer, chance=0.1) if self.style != "anonymous" else ""
+        if self.dice.random() < 0.1:
+            return title + self.part("article", body + ending)
         return self.part("article", title + body + ending)
 
     def special_block(self) -> str:
@@ -99,6 +103,11 @@ class _Composer:
         action = self.dice.choice(["<button>{}</button>", "<a href=/>{}</a>"]).format(self.words(1, 3))
         return self.part("notice", self.dice.choice(["{} {}", "<p>{}</p>{}"]).format(self.words(8, 50), action))
 
+    def remark(self) -> str:
+        """A paragraph that only its name tells from the article's own."""
+        name = self.dice.choice(["advert", "notice", "header"])
+        return self.part(name, self.words(1, 30), tag="p") if self.style != "anonymous" else ""
+
     def advert(self) -> str:
         forms = ["<a href=/>{}</a>", "<p><a href=/>{}</a></p>"] + ["{}", "<p>{}</p>"] * (self.style != "anonymous")
         return self.part("advert", self.dice.choice(forms).format(self.words(1, 40)))
@@ -140,11 +149,17 @@ class _Composer:
         return "".join(part() for part in self.dice.sample(parts, len(parts)) if self.dice.random() < chance)
 
     def words(self, fewest: int, most: int) -> str:
-        return " ".join(["lorem"] * round(fewest + (most - fewest) * self.dice.random() ** 2))
+        """Filler for furniture, now and then with a telling phrase."""
+        phrases = [self.dice.choice(FURNITURE_PHRASES)] if self.dice.random() < 0.15 else []
+        return " ".join(phrases + ["lorem"] * self.length(fewest, most))
+
+    def length(self, fewest: int, most: int) -> int:
+        return round(fewest + (most - fewest) * self.dice.random() ** 2)
 
     def kept(self, fewest: int, most: int) -> str:
         """A block of the main text, now and then with a link in it."""
-        words = self.words(fewest, most).replace("lorem", "ipsum").split()
+        phrases = [self.dice.choice(FURNITURE_PHRASES)] if self.dice.random() < 0.03 else []
+        words = ["ipsum"] * self.length(fewest, most) + phrases
         self.main_text.append(" ".join(words))
         linked = self.dice.randint(1, 4) if self.dice.random() < 0.2 else 0
         return f"<a href=/>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}"
