@@ -150,11 +150,13 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def _read(self, name: str, schema: str, writes: Sequence[str]) -> DataFrame:
         """Written folders never change, so each table's last listing is kept for the next read."""
-        if self._opened.get(name, [None])[0] != [schema, *writes]:
+        listed, rows = self._opened.get(name, (None, None))
+        if listed != [schema, *writes]:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
             rows = reader.parquet(*[f"{self.root}/{name}/{write}" for write in writes]).drop("write")
-            self._opened[name] = [schema, *writes], rows if _month(name) is None else rows.drop("month")
-        return self._opened[name][1]
+            rows = rows if _month(name) is None else rows.drop("month")
+            self._opened[name] = [schema, *writes], rows
+        return rows
 
     def _path(self, relative: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/{relative}")
