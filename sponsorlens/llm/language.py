@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sponsorlens.llm import arrays, ppm
-from sponsorlens.llm.workers import as_bytes, ship_package, slices, with_text_results
+from sponsorlens.llm.workers import SLICE_BYTES, as_bytes, ship_package, slices, with_text_results
 from sponsorlens.operators.frames import literal_table
 
 UNDETERMINED = "und"
@@ -46,11 +46,17 @@ class LanguageModel:
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each text (columns) in each language (rows). Equal grams are coded once."""
         data, bounds = arrays.flat_bytes(texts)
-        encoded = pa.array(ppm.grams(data, bounds, self.order)).dictionary_encode()
-        distinct, kinds = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        return np.array(
-            [arrays.part_sums(tree.code_lengths(distinct)[kinds], bounds) for tree in self.trees.values()]
-        )
+        bits = np.zeros((len(self.trees), len(texts)))
+        # Even one huge text is read in slices, each with the bytes before it as its context.
+        for start in range(0, len(data), SLICE_BYTES):
+            lead = min(start, self.order)
+            part = data[start - lead : start + SLICE_BYTES]
+            part_bounds = np.clip(bounds - start + lead, 0, len(part))
+            encoded = pa.array(ppm.grams(part, part_bounds, self.order)[lead:]).dictionary_encode()
+            distinct, kinds = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+            for row, tree in zip(bits, self.trees.values()):
+                row += arrays.part_sums(tree.code_lengths(distinct)[kinds], np.maximum(part_bounds - lead, 0))
+        return bits
 
     def classify(self, texts: pa.Array) -> tuple:
         """The three result columns for a batch of texts."""

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sponsorlens.llm import arrays, bit_codes
@@ -86,7 +86,8 @@ def _each(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
 
-def _in_blocks(vectors: DataFrame, block_rows: int):
+def _in_blocks(vectors: DataFrame, block_rows: int) -> tuple[GroupedData, int]:
+    """The usable vectors, grouped by their length and a hash of their id, and the number of such hashes."""
     ship_package(vectors.sparkSession)
     count = max(math.ceil(vectors.count() / block_rows), 1)
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sponsorlens.llm import arrays, jobs, ppm
+from sponsorlens.llm import arrays, jobs, language, ppm
 from sponsorlens.llm.language import train_language_model
 from tests.llm.support import frame
 
@@ -53,6 +53,14 @@ def test_the_probabilities_of_all_bytes_sum_to_one():
         assert np.exp2(-bits).sum() == pytest.approx(1)
 
 
+def test_slices_change_no_code_length(monkeypatch):
+    texts = ["abracadabra", "", "cab", "barbara cadabra"]
+    tree = ppm.ContextTree(*np.unique(grams_of(texts[:1], 3), return_counts=True), 3)
+    monkeypatch.setattr(language, "SLICE_BYTES", 4)
+    [bits] = language.LanguageModel(3, {"x": tree}, {"x": 0}).code_lengths(pa.array(texts))
+    assert bits == pytest.approx([textbook_bits(texts[:1], text, 3) for text in texts])
+
+
 def test_odd_rows_ties_and_whole_texts(spark):
     labelled = [("b", "ba ba ba"), ("a", "ba ba ba"), ("c", "語 ko ko"), (None, "zu"), ("d", None), ("e", "")]
     model = train_language_model(frame(spark, labelled, LABELLED))
