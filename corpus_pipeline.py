@@ -4,8 +4,11 @@ Each stage takes the session, the documents that the stage before it kept, and t
 holds `documents`, `labels` and `benchmark`. All but the last return the columns that they were
 given. Rows without a `doc_id`, and all but one of the rows that share one, leave in the second
 stage. Null and empty texts pass every stage, and no documents give no sequences.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///tmp/corpus corpus_pipeline.py SOURCE OUTPUT
 """
 
+import argparse
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,7 @@ from sponsorlens.llm.jobs import read_table, toxicity_lexicon
 from sponsorlens.llm.substring_dedup import remove_repeated_passages
 from sponsorlens.llm.tokens import Encoding
 from sponsorlens.llm.workers import other_columns, quoted
+from sponsorlens.session import create_session
 from sponsorlens.sources.scratch import materialize, materialized
 
 
@@ -86,3 +90,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous = current
     with previous:
         return materialize(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    arguments = parser.parse_args()
+    packing.assemble_sequences(run(create_session(), arguments.source)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
