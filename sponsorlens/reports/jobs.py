@@ -6,7 +6,8 @@ Given raw tables, it derives those columns on the fly. `options` go to the repor
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from sponsorlens.operators.frames import literal_table
 from sponsorlens.plans.exports import write_exports
@@ -27,7 +28,7 @@ from sponsorlens.session import run_together
 from sponsorlens.sources.kpi_store import KPI_TABLE, read_kpi, write_kpi
 from sponsorlens.sources.scratch import materialized
 from sponsorlens.sources.tables import Source, open_tables
-from sponsorlens.sources.warehouse import Warehouse
+from sponsorlens.sources.warehouse import Release, Warehouse
 
 STANDARD_REPORTS = (
     creators.niche_effectiveness,
@@ -67,9 +68,7 @@ def publish_reports(spark: SparkSession, source: Source, output: str | None = No
             kpi = write_kpi(release, kpi)
 
         def publish(reports: list[Callable], rows: DataFrame) -> dict[Callable, int]:
-            return run_together(
-                spark, lambda report: release.write(f"reports/{report.__name__}", report(rows)).count(), reports
-            )
+            return run_together(spark, lambda report: _write_counted(release, report.__name__, report(rows)), reports)
 
         def from_days() -> dict[Callable, int]:
             return publish([report for report in STANDARD_REPORTS if not hasattr(report, "of_totals")], kpi)
@@ -83,6 +82,12 @@ def publish_reports(spark: SparkSession, source: Source, output: str | None = No
     return literal_table(spark, counts, "report_name string, row_count bigint")
 
 
+def _write_counted(release: Release, name: str, report: DataFrame) -> int:
+    written = Observation()
+    release.write(f"reports/{name}", report.observe(written, F.count("*").alias("rows")))
+    return written.get["rows"]
+
+
 def dashboard_filter_totals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Precompute the dashboard's figures for every choice of its filters, and export them as CSV."""
     name = "dashboard_filter_totals"
