@@ -20,6 +20,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# One JVM does all the work of a local session, and batch jobs need throughput, not short pauses.
+LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 Item = TypeVar("Item")
@@ -30,7 +33,8 @@ def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings. Under spark-submit, leave `master` unset."""
-    builder = SparkSession.builder.appName("sponsorlens").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("sponsorlens").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
