@@ -4,15 +4,20 @@
 2. Representatives that agree on a band of their MinHash signatures are candidates. Each such
    bucket is named after its smallest document, its *leader*, and buckets with one leader form
    a neighbourhood. So a text travels once per leader, not once per band.
-3. A large neighbourhood is cut into blocks, and each pair of blocks is a *tile* for one task.
-4. A tile compares its candidates' signatures step by step, drops the hopeless pairs, and
-   verifies the rest on their words. A pair belongs to the first band that it agrees on, so
-   it is judged once. Classes need only counts and a spanning forest from each tile, never its pairs.
+3. In a large neighbourhood, each text is first compared with the leader alone. Jaccard distance
+   obeys the triangle inequality, so those within half the allowed distance form a *circle* in
+   which all are linked, and need not be compared with each other.
+4. What remains is cut into blocks, and each pair of blocks is a *tile* for one task. A pair
+   belongs to the first band that it agrees on, so it is judged once. Classes need only counts and
+   a spanning forest from each tile, never its pairs.
+
+Every comparison goes through the signatures step by step, drops the pair once it is hopeless, and
+otherwise verifies it on the words.
 """
 
 from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -24,12 +29,13 @@ from pyspark.sql import functions as F
 from sponsorlens.llm import arrays, minhash
 from sponsorlens.llm.components import component_roots, smallest_connected
 from sponsorlens.llm.workers import as_bytes, other_columns, with_text_results
-from sponsorlens.operators.frames import first_per_key
+from sponsorlens.operators.frames import first_per_key, literal_table
 from sponsorlens.operators.hot_keys import join_back
 from sponsorlens.sources.scratch import materialize, materialized
 
 _SIGNED = pa.schema({"n_shingles": pa.int64(), "signature": pa.binary()})
 _CACHED_TEXT_BYTES = 2**19
+_ROUNDING_SLACK = 1e-12
 
 
 @dataclass(frozen=True)
@@ -75,19 +81,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     are left out, and of rows that share one, the one whose text has the smallest SHA-256 stands for
     all. Texts of any length are compared whole, and other columns are ignored.
     """
-    with ExitStack() as scratch:
-        members, in_tiles = _prepare(docs, similarity, scratch)
-        summaries = scratch.enter_context(materialized(in_tiles(_summarise, "node long, root long, links long")))
-        roots = component_roots(summaries.where("node != root").select("node", "root"), scratch)
-        linked = summaries.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
-        classes = join_back(members, linked.withColumnRenamed("node", "original"), ["original"], "left")
-        return materialize(
-            classes.select(
-                "doc_id",
-                F.coalesce("root", "original").alias("class_id"),
-                (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-            )
-        )
+    return _classes(docs, similarity, circle_threshold=(1 + similarity.threshold) / 2 + _ROUNDING_SLACK)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -98,14 +92,17 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     which `similarity_classes` avoids. Odd rows are treated as they are there.
     """
     with ExitStack() as scratch:
-        members, in_tiles = _prepare(docs, similarity, scratch)
-        pairs = in_tiles(_list_pairs, "doc_a long, doc_b long, jaccard double")
-        return materialize(pairs), materialize(members.select("doc_id", "original"))
+        join = _Join(docs, similarity, scratch)
+        no_circles = literal_table(docs.sparkSession, [], "doc_id long, circle long")
+        pairs = join.in_tiles(no_circles, _list_pairs, "doc_a long, doc_b long, jaccard double")
+        return materialize(pairs), materialize(join.members.select("doc_id", "original"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class of `similarity_classes`, the one with the smallest id, with all its columns."""
-    firsts = similarity_classes(docs, similarity).where("doc_id = class_id").select("doc_id")
+    # Without link counts, a circle may hold everyone who is linked to its leader.
+    classes = _classes(docs, similarity, circle_threshold=similarity.threshold)
+    firsts = classes.where("doc_id = class_id").select("doc_id")
     rows = docs.select("doc_id", F.struct(*other_columns(docs)).alias("row")).join(firsts, "doc_id")
     return first_per_key(rows, ["doc_id"], [_digest("row.text")]).select("row.*")
 
@@ -114,43 +111,124 @@ def _digest(text: str) -> Column:
     return F.unhex(F.sha2(F.coalesce(as_bytes(text), F.lit(b"")), 256))
 
 
-def _prepare(
-    docs: DataFrame, similarity: Similarity, scratch: ExitStack
-) -> tuple[DataFrame, Callable[[Callable[[_Links], pa.Table], str], DataFrame]]:
-    """Each document with its `original` and their `copies`, and a way to report on every tile's links."""
+def _classes(docs: DataFrame, similarity: Similarity, circle_threshold: float) -> DataFrame:
+    """Classes and link counts, taking all members of a circle to be linked."""
+    with ExitStack() as scratch:
+        join = _Join(docs, similarity, scratch)
+        circles = join.circles(circle_threshold)
+        totals = circles.groupBy("circle").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("docs"))
+        within = join_back(circles, totals, ["circle"]).selectExpr("doc_id AS node", "root", "docs - copies AS links")
+        between = join.in_tiles(circles, _summarise, "node long, root long, links long")
+        summaries = join.stored(between.unionByName(within))
 
-    def stored(rows: DataFrame) -> DataFrame:
-        return scratch.enter_context(materialized(rows))
+        roots = component_roots(summaries.where("node != root").select("node", "root"), scratch)
+        linked = summaries.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
+        classes = join_back(join.members, linked.withColumnRenamed("node", "original"), ["original"], "left")
+        return materialize(
+            classes.select(
+                "doc_id",
+                F.coalesce("root", "original").alias("class_id"),
+                (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
+            )
+        )
 
-    def signed(rows: DataFrame) -> DataFrame:
-        sign = partial(minhash.signatures, width=similarity.shingle_words)
-        return with_text_results(rows, "text", sign, _SIGNED, _CACHED_TEXT_BYTES)
 
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), _digest("text").alias("digest"), F.make_valid_utf8("text").alias("text")
-    )
-    bands, rows = similarity.banding()
-    band_bytes = rows * minhash.HASH_BYTES
-    buckets = F.array(
-        *[F.xxhash64(F.lit(band), F.substring("signature", 1 + band * band_bytes, band_bytes)) for band in range(bands)]
-    )
-    sketches = signed(texts).select("doc_id", "digest", "n_shingles", buckets.alias("buckets"))
-    sketches = stored(first_per_key(sketches, ["doc_id"], ["digest"]))
-    members = stored(_with_originals(sketches))
-    originals = members.where("doc_id = original").join(sketches.where("n_shingles > 0"), "doc_id")
-    candidates = stored(_leaders(originals, bands).join(originals.drop("buckets"), "doc_id"))
-
-    with_tiles = candidates.join(_tiles(candidates, similarity), "doc_id")
-    # Signing the few candidates again is cheaper than storing and shuffling every signature.
-    dealt = signed(texts.join(with_tiles, ["doc_id", "digest"])).select(
-        F.inline("tiles"), "doc_id", "copies", "leaders", "signature", as_bytes("text").alias("text")
-    )
+class _Join:
+    """The stored tables of one join.
+
+    `members` gives each document's `original` and their number of `copies`. `candidates` holds the
+    originals that share a bucket, with their `leaders`, `signature` and `text`.
+    """
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, scratch: ExitStack):
+        self.similarity, self._scratch = similarity, scratch
+        texts = docs.where(F.col("doc_id").isNotNull()).select(
+            F.col("doc_id").cast("long"), _digest("text").alias("digest"), F.make_valid_utf8("text").alias("text")
+        )
+        bands, rows = similarity.banding()
+        size = rows * minhash.HASH_BYTES
+        buckets = [F.xxhash64(F.lit(band), F.substring("signature", 1 + band * size, size)) for band in range(bands)]
+        sketches = self._signed(texts).select("doc_id", "digest", "n_shingles", F.array(*buckets).alias("buckets"))
+        sketches = self.stored(first_per_key(sketches, ["doc_id"], ["digest"]))
+        self.members = self.stored(_with_originals(sketches))
+
+        originals = self.members.where("doc_id = original").join(sketches.where("n_shingles > 0"), "doc_id")
+        chosen = _leaders(originals, bands).join(originals.select("doc_id", "copies"), "doc_id")
+        # Signing the few candidates again is cheaper than storing and shuffling every signature.
+        signed = self._signed(first_per_key(texts.join(chosen, "doc_id"), ["doc_id"], ["digest"]))
+        self.candidates = self.stored(signed.drop("digest", "place"))
+
+        weight = F.greatest("n_shingles", F.lit(similarity.block_shingles // similarity.block_docs))
+        leader = F.explode(F.array_distinct("leaders"))
+        self._neighbours = self.candidates.select("doc_id", weight.alias("weight"), leader.alias("leader"))
+
+    def stored(self, rows: DataFrame) -> DataFrame:
+        return self._scratch.enter_context(materialized(rows))
+
+    def circles(self, threshold: float) -> DataFrame:
+        """The candidates that are this similar to the leader of a large neighbourhood, the first such as `circle`."""
+        sizes = self._neighbours.groupBy("leader").agg(self._blocks(F.sum("weight")).alias("blocks"))
+        block = "explode(if(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks))))"
+        compare = partial(_close_to_leader, similarity=replace(self.similarity, threshold=threshold))
+        close = (
+            join_back(self._neighbours, sizes.where("blocks > 1"), ["leader"])
+            .join(self.candidates.select("doc_id", "copies", "signature", "text"), "doc_id")
+            .withColumn("block", F.expr(block))
+            .groupBy("leader", "block")
+            .applyInArrow(lambda rows: compare(rows), "doc_id long, copies long, leader long")
+        )
+        return self.stored(close.groupBy("doc_id", "copies").agg(F.min("leader").alias("circle")))
+
+    def in_tiles(self, circles: DataFrame, report: Callable[[_Links], pa.Table], schema: str) -> DataFrame:
+        """What `report` makes of each tile's links, which leave out those within a circle."""
+        similarity = self.similarity
+        return (
+            self.candidates.join(self.tiles(circles), "doc_id")
+            .select(F.inline("tiles"), "doc_id", "circle", "copies", "leaders", "signature", "text")
+            .groupBy("leader", "low", "high")
+            .applyInArrow(lambda tile: report(_link(tile, similarity)), schema)
+        )
+
+    def tiles(self, circles: DataFrame) -> DataFrame:
+        """For each candidate, the tiles that it goes to: a `leader`, a `low` and a `high` block, and its `own`.
+
+        A neighbourhood's largest circle has blocks of its own, the inner ones, which meet only the outer ones.
+        """
+        circled = self._neighbours.join(circles.select("doc_id", "circle"), "doc_id", "left")
+        largest = F.max(F.when(F.isnotnull("circle"), F.struct("weight", "circle")))
+        inner_weight = F.zeroifnull(largest["weight"])
+        sizes = (
+            circled.groupBy("leader", "circle")
+            .agg(F.count("*").alias("docs"), F.sum("weight").alias("weight"))
+            .groupBy("leader")
+            .agg(
+                F.sum("docs").alias("docs"),
+                largest["circle"].alias("inner_circle"),
+                self._blocks(inner_weight).alias("inner_blocks"),
+                self._blocks(F.sum("weight") - inner_weight).alias("outer_blocks"),
+            )
+        )
+        is_inner, inner, outer = F.col("circle") == F.col("inner_circle"), F.col("inner_blocks"), F.col("outer_blocks")
+        draw = F.xxhash64("doc_id")
+        own = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+        tiles = """transform(sequence(0, blocks_met - 1), other ->
+            named_struct('leader', leader, 'low', least(own, other), 'high', greatest(own, other), 'own', own))"""
+        return (
+            join_back(circled, sizes.where("docs > 1 AND outer_blocks > 0"), ["leader"])
+            .withColumns({"own": own, "blocks_met": F.when(is_inner, outer).otherwise(outer + inner)})
+            .groupBy("doc_id")
+            .agg(
+                F.coalesce(F.max("circle"), "doc_id").alias("circle"),
+                F.flatten(F.collect_list(F.expr(tiles))).alias("tiles"),
+            )
+        )
 
-    def in_tiles(report: Callable[[_Links], pa.Table], schema: str) -> DataFrame:
-        tiles = dealt.groupBy("leader", "low", "high")
-        return tiles.applyInArrow(lambda tile: report(_link(tile, similarity)), schema)
+    def _blocks(self, weight: Column) -> Column:
+        return F.ceil(weight / self.similarity.block_shingles)
 
-    return members, in_tiles
+    def _signed(self, rows: DataFrame) -> DataFrame:
+        sign = partial(minhash.signatures, width=self.similarity.shingle_words)
+        return with_text_results(rows, "text", sign, _SIGNED, _CACHED_TEXT_BYTES)
 
 
 def _with_originals(sketches: DataFrame) -> DataFrame:
@@ -172,39 +250,37 @@ def _leaders(originals: DataFrame, bands: int) -> DataFrame:
     )
 
 
-def _tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each candidate, the tiles that it goes to: a `leader`, a `low` and a `high` block, and its `own`."""
-    share = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / similarity.block_docs))
-    leader = F.explode(F.array_distinct("leaders"))
-    neighbours = candidates.select("doc_id", share.alias("share"), leader.alias("leader"))
-    sizes = neighbours.groupBy("leader").agg(F.count("*").alias("docs"), F.ceil(F.sum("share")).alias("blocks"))
-    tiles = """transform(sequence(0, blocks - 1), other ->
-        named_struct('leader', leader, 'low', least(own, other), 'high', greatest(own, other), 'own', own))"""
-    return (
-        join_back(neighbours, sizes.where("docs > 1"), ["leader"])
-        .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list(F.expr(tiles))).alias("tiles"))
-    )
+def _verify(
+    rows: pa.Table, left: np.ndarray, right: np.ndarray, similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of rows that survive pruning and then prove similar, with their similarity."""
+    signed = arrays.flat_bytes(rows["signature"])[0].view("<u2").reshape(len(rows), -1)
+    left, right = minhash.prune(signed, left, right, similarity.threshold, similarity.tolerance)
+    jaccard = minhash.exact_jaccard(rows["text"], left, right, similarity.shingle_words)
+    is_link = jaccard >= similarity.threshold
+    return left[is_link], right[is_link], jaccard[is_link]
+
+
+def _close_to_leader(block: pa.Table, similarity: Similarity) -> pa.Table:
+    is_leader = block["doc_id"].to_numpy() == block["leader"].to_numpy()
+    others = np.flatnonzero(~is_leader)
+    _, close, _ = _verify(block, np.full(len(others), is_leader.argmax()), others, similarity)
+    return block.select(["doc_id", "copies", "leader"]).take(np.append(close, is_leader.argmax()))
 
 
 def _link(tile: pa.Table, similarity: Similarity) -> _Links:
-    doc_ids, once = np.unique(tile["doc_id"].to_numpy(), return_index=True)
-    tile = tile.take(once).combine_chunks()
+    tile = tile.sort_by("doc_id")
     leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
-    leaders = tile["leaders"].chunk(0).flatten().to_numpy().reshape(len(tile), -1)
+    leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     lows, highs = (np.flatnonzero(tile["own"].to_numpy() == block) for block in (low, high))
+    circles = tile["circle"].to_numpy()
 
     first_band = (leaders[lows, None] == leaders[None, highs]).argmax(axis=2)
     is_candidate = (leaders[lows[:, None], first_band] == leader) & (leaders[highs, first_band] == leader)
-    low_places, high_places = np.nonzero(np.triu(is_candidate, 1) if low == high else is_candidate)
-
-    signed = arrays.flat_bytes(tile["signature"])[0].view("<u2").reshape(len(tile), -1)
-    candidates = lows[low_places], highs[high_places]
-    left, right = minhash.prune(signed, *candidates, similarity.threshold, similarity.tolerance)
-    jaccard = minhash.exact_jaccard(tile["text"], left, right, similarity.shingle_words)
-    is_link = jaccard >= similarity.threshold
-    return _Links(doc_ids, tile["copies"].to_numpy(), left[is_link], right[is_link], jaccard[is_link])
+    is_candidate &= circles[lows, None] != circles[highs]
+    low_places, high_places = np.nonzero(np.triu(is_candidate) if low == high else is_candidate)
+    links = _verify(tile, lows[low_places], highs[high_places], similarity)
+    return _Links(tile["doc_id"].to_numpy(), tile["copies"].to_numpy(), *links)
 
 
 def _summarise(links: _Links) -> pa.Table:

@@ -24,10 +24,10 @@ def repetitive_corpus(seed: int, size: int = 120) -> list[tuple]:
     """Documents that share passages of many lengths, with copies, loops, odd spacing and odd ids."""
     dice = random.Random(seed)
     passages = [words(dice, length) for length in (3, 9, 12, 34, 35, 36, 60, 400)]
-    texts = []
+    texts, gaps = [], [" "] * 40 + ["\n", "\t ", "\u00a0"]
     for _ in range(size):
         parts = [dice.choice(passages) if dice.random() < 0.4 else words(dice, dice.randrange(50)) for _ in range(4)]
-        texts.append("".join(word + dice.choice([" "] * 40 + ["\n", "\t ", "\u00a0"]) for part in parts for word in part))
+        texts.append("".join(word + dice.choice(gaps) for part in parts for word in part))
     twice = " ".join(words(dice, 40))
     texts += [texts[0], texts[1], None, "", " \n", "la " * 36, "ha ho " * 400, "a" * 300, "a" * 51]
     texts += [f"{twice} - {twice}", " ".join(words(dice, 30_000) + passages[-1])]

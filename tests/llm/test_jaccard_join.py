@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sponsorlens.llm import arrays, jobs, minhash
+from sponsorlens.llm import arrays, jaccard_join, jobs, minhash
 from sponsorlens.llm.components import component_roots, smallest_connected
 from sponsorlens.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_classes
 from tests.llm.support import assert_matches_sql, frame, words
@@ -51,6 +51,21 @@ def test_classes_and_link_counts_equal_brute_force(spark, corpus, block_docs):
     assert sorted(similarity_classes(docs, Similarity(block_docs=block_docs)).collect()) == sorted(expected)
 
 
+def test_wide_circles_keep_the_same_documents(spark, corpus):
+    kept = drop_near_duplicates(frame(spark, corpus), Similarity(block_docs=6))
+    expected = set(brute_force_roots(dict(corpus), brute_force_links(corpus)).values())
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(expected)
+
+
+def test_a_large_group_of_close_copies_needs_no_tile(spark):
+    page = " ".join(words(random.Random(0), 100))
+    docs, similarity = frame(spark, [(number, f"{page} visit{number}") for number in range(3000)]), Similarity()
+    with ExitStack() as scratch:
+        join = jaccard_join._Join(docs, similarity, scratch)
+        assert join.tiles(join.circles(0.9)).isEmpty()
+    assert similarity_classes(docs, similarity).groupBy("class_id", "n_links").count().collect() == [(0, 2999, 3000)]
+
+
 def test_pairs_lose_no_link_between_different_texts(spark, corpus):
     pairs, membership = similar_pairs(frame(spark, corpus))
     originals = {row.original for row in membership.collect()}
