@@ -24,7 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
@@ -42,6 +42,7 @@ _MOST_WINDOWS = 2 * _STRETCH
 _CACHED_UNITS = 2**15
 _MOST_COUNTED = 2**16 - 1
 _ROW_BYTES = 64
+_LEAST_TASK_BYTES = 2**16
 
 _UNIQUE, _COMMON, _FIRST_ROUTE = 0, 1, 2
 
@@ -92,24 +93,30 @@ def remove_repeats(docs: DataFrame, method: RepeatMethod, shard_bytes: int = SHA
     ship_package(docs.sparkSession)
     docs = docs.where(F.col("doc_id").isNotNull())
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
-    count = max(math.ceil(size / shard_bytes), shuffle_partitions(docs.sparkSession))
+    tasks = min(shuffle_partitions(docs.sparkSession), 2 + size // _LEAST_TASK_BYTES)
+    count = tasks * max(math.ceil(size / shard_bytes / tasks), 1)
     fair_share = size // count // (method.usual_unit_bytes * (_STRETCH + method.window))
     search = _Search(method, count, common=int(np.clip(fair_share, 64, _MOST_COUNTED)))
 
+    def grouped(rows: DataFrame, number: str) -> GroupedData:
+        """Dealt out by number, every task gets as many groups; by their hashes, some would get several times that."""
+        return rows.repartitionById(tasks, number).groupBy(number)
+
     # All three uses read the same columns, so Spark shuffles the texts once.
     others = other_columns(docs, "text", *method.results.names)
-    shards = docs.select(
+    numbered = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("shard"),
         F.col("doc_id").cast("long"),
         as_bytes("text").alias("text"),
         F.struct(*others).alias("others"),
-    ).groupBy("shard")
+    )
+    shards = grouped(numbered, "shard")
 
     def at_recipients(sent: DataFrame, step: Callable) -> DataFrame:
-        return sent.groupBy("recipient").applyInArrow(lambda received: step(received), parcels.SCHEMA)
+        return grouped(sent, "recipient").applyInArrow(lambda received: step(received), parcels.SCHEMA)
 
     def at_shards(sent: DataFrame, step: Callable, schema: StructType = parcels.SCHEMA) -> DataFrame:
-        together = shards.cogroup(sent.groupBy("recipient"))
+        together = shards.cogroup(grouped(sent, "recipient"))
         return together.applyInArrow(lambda shard, received: step(_in_order(shard), received), schema)
 
     sightings = shards.applyInArrow(lambda shard: search.report_anchors(_in_order(shard)), parcels.SCHEMA)
