@@ -5,6 +5,7 @@ import os
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from sponsorlens.llm import arrays
-from sponsorlens.llm.words import split_words
+from sponsorlens.llm.words import WHITE_SPACE, Words, is_among, split_words
 from sponsorlens.llm.workers import ship_package
 from sponsorlens.sources.files import SharedPath
 
@@ -24,7 +25,8 @@ END_ID = 1
 REMEMBERED_WORDS = 690_000
 _WORDS_PER_CALL = 4096
 
-# Under these settings no token holds or depends on white space.
+# Under these settings no token depends on white space or case, or runs from a letter into punctuation.
+_PUNCTUATION = b".,;:!?"
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDWISE_NORMALISERS = [
     {"type": "NFC"},
@@ -33,7 +35,6 @@ _WORDWISE_NORMALISERS = [
 ]
 _WORDWISE_SPLITTERS = [
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
 ]
 
@@ -69,16 +70,22 @@ def _encoder(definition: bytes) -> "_Encoder":
 def encodes_word_by_word(settings: dict) -> bool:
     """Whether a tokenizer is known to give a text the ids of its white-space separated words."""
     normaliser, splitter = settings["normalizer"] or {"normalizers": []}, settings["pre_tokenizer"] or {}
+    normalisers = normaliser.get("normalizers", [normaliser])
     first_splitter, *later_splitters = splitter.get("pretokenizers") or [splitter]
     return (
-        all(step in _WORDWISE_NORMALISERS for step in normaliser.get("normalizers", [normaliser]))
+        all(step in _WORDWISE_NORMALISERS for step in normalisers)
+        and {"type": "Lowercase"} in normalisers
         and first_splitter in _WORDWISE_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in later_splitters)
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+        and set(WHITE_SPACE + _PUNCTUATION).isdisjoint(b"".join(_added_tokens(settings)))
         and not settings["model"].get("dropout")
     )
 
 
+def _added_tokens(settings: dict) -> list[bytes]:
+    return [token["content"].encode().lower() for token in settings["added_tokens"]]
+
+
 class _Encoder:
     """A tokenizer that, where this gives the same ids, encodes each distinct word only once."""
 
@@ -88,12 +95,13 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_by_word = encodes_word_by_word(json.loads(definition))
+        settings = json.loads(definition)
+        self._word_by_word, self._added_tokens = encodes_word_by_word(settings), _added_tokens(settings)
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._word_by_word:
-            words = split_words(*arrays.flat_bytes(texts))
+            words = self._plain_words(*arrays.flat_bytes(texts))
             encoded = words.values.dictionary_encode()
             data, bounds = arrays.flat_bytes(self._word_ids(encoded.dictionary).take(encoded.indices))
             bounds = bounds[words.bounds]
@@ -102,6 +110,19 @@ class _Encoder:
             data, bounds = arrays.flat_bytes(pa.array(whole, pa.large_binary()))
         return data.view(np.uint32), bounds // 4
 
+    def _plain_words(self, data: np.ndarray, bounds: np.ndarray) -> Words:
+        """The words without capitals and apart from their punctuation, which leaves far fewer distinct ones.
+
+        A capital stays before a possible accent, and wherever an added token, which minds case, may be meant.
+        """
+        lowered = data.tobytes().lower()
+        letters = np.frombuffer(lowered, np.uint8)
+        if not any(token in lowered for token in self._added_tokens):
+            data = np.where(np.roll(data, -1) < 128, letters, data)
+        marks = np.flatnonzero(is_among(data, _PUNCTUATION))
+        cuts = marks[is_among(letters[marks - 1], ascii_lowercase.encode())]
+        return split_words(data, bounds, cuts=cuts)
+
     def _word_ids(self, distinct: pa.Array) -> pa.Array:
         words = distinct.to_numpy(False)
         ids = np.fromiter(map(self._remembered.get, words), object, len(words))

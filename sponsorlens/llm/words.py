@@ -37,12 +37,14 @@ def is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), bool)
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray, separators: bytes = WHITE_SPACE) -> Words:
-    """The longest runs of bytes that hold no separator and cross no bound."""
+def split_words(
+    data: np.ndarray, bounds: np.ndarray, separators: bytes = WHITE_SPACE, cuts: np.ndarray | None = None
+) -> Words:
+    """The longest runs of bytes that hold no separator, and cross no bound and no further cut."""
     in_word = ~is_among(data, separators)
     joined = np.zeros(len(data) + 1, bool)
     np.logical_and(in_word[:-1], in_word[1:], out=joined[1:-1])
-    joined[bounds] = False
+    joined[bounds if cuts is None else np.concatenate([bounds, cuts])] = False
     starts = np.flatnonzero(in_word & ~joined[:-1])
     ends = np.flatnonzero(in_word & ~joined[1:]) + 1
     letters = np.frombuffer(data.tobytes().translate(None, separators), np.uint8)

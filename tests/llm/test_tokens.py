@@ -16,7 +16,8 @@ from sponsorlens.llm import bins, jobs, packing, token_files
 from sponsorlens.llm.tokens import TOKENIZER_FILE, Encoding
 from tests.llm.support import frame, words
 
-AWKWARD = [*"aZΣς'sİé1.!<| \t\n\x0b\x1c\x85\u00a0\u2003\u0301\u200d\x00語😀", "'ll", "<|endoftext|>"]
+AWKWARD = [*"aZΣς'sİé1.!<| \t\n\x0b\x1c\x85\u00a0\u2003\u0301\u200d\x00語😀", "'ll", "'LL", "J\u030c"]
+AWKWARD += ["<|endoftext|>", "<|EndOfText|>"]
 
 
 def tokenizer_path(name=TOKENIZER_FILE):
