@@ -38,15 +38,15 @@ def adhoc_kpi_sql(
 ) -> DataFrame:
     """Run a SQL query in which `kpi_summary` and the ten cleaned tables are known by name.
 
-    Point it at the output of `full_refresh`. Any other source, and such an output that has
-    changed since, is first loaded, cleaned and measured into `output`. Statements that write or
-    define anything are refused. `:name` in the query takes its value from `parameters`. The
-    names live in a session of their own and hide none of the caller's views.
+    Point it at the output of `full_refresh`, or at a lone KPI table. Any other source, and such an
+    output that has changed since, is first loaded, cleaned and measured into `output`. Statements
+    that write or define anything are refused. `:name` in the query takes its value from
+    `parameters`. The names live in a session of their own and hide none of the caller's views.
     """
     session = child_session(spark)
     _require_query(session, statement)
     tables, warehouse = open_with_output(session, source, output)
-    if is_refreshed(tables):
+    if is_refreshed(tables) or not any(name in tables for name in SCHEMA_TABLES):
         register_views(tables)
     else:
         for name in ("load", "clean", "measure"):
@@ -60,7 +60,8 @@ def register_views(tables: Tables) -> None:
     """Make stored tables known by name in their session, for use in a notebook."""
     stored_kpi(tables).createOrReplaceTempView(KPI_TABLE)
     for name in SCHEMA_TABLES:
-        tables[name].createOrReplaceTempView(name)
+        if name in tables:
+            tables[name].createOrReplaceTempView(name)
 
 
 def _require_query(spark: SparkSession, statement: str) -> None:

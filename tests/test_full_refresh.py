@@ -106,6 +106,7 @@ def test_sql_that_is_no_query_is_refused(spark, refreshed, statement):
 def test_sql_sees_cleaned_tables_beside_a_lone_kpi_table_and_on_its_own_output(spark, tmp_path, output):
     raw, measured = build_source(tmp_path, creators=[{"niche": "gaming"}]), str(tmp_path / "measured")
     kpi_table.kpi_summary(spark, raw, measured)
+    assert adhoc_kpi_sql(spark, measured, statement="SELECT niche FROM kpi_summary").collect() == [("Gaming",)]
     statement = "SELECT c.niche, k.niche FROM creators AS c JOIN kpi_summary AS k USING (creator_id), products;"
     assert adhoc_kpi_sql(spark, [measured, raw], output, statement).collect() == [("Gaming", "Gaming")]
     assert adhoc_kpi_sql(spark, output, measured, statement).collect() == [("Gaming", "Gaming")]
