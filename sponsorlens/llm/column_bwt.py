@@ -21,7 +21,8 @@ from sponsorlens.llm.arrays import bounds_of
 BLOCK_ROWS = 2**17
 
 _SYMBOLS = 256
-_ROW_BITS = 24
+_SYMBOL_SHIFT = 24
+_FIRST_KEYS = np.arange(_SYMBOLS, dtype=np.uint32) << _SYMBOL_SHIFT
 _LCP_BITS = 20
 
 
@@ -60,7 +61,7 @@ def build_suffix_array(
         symbols = np.zeros(0, np.uint8)
         for column in range(lengths[0], -1, -1):
             joining = np.arange(len(strings), np.searchsorted(-lengths, -column, side="right"))
-            insertions = transform.locate(rows, symbols, empty_suffixes=len(strings) + len(joining))
+            insertions = transform.locate(rows, empty_suffixes=len(strings) + len(joining))
             strings = np.concatenate([joining, strings[np.argsort(symbols, kind="stable")]])
             rows = np.concatenate([joining, insertions.rows])
             symbols = data[starts[strings] + column - 1]
@@ -90,6 +91,7 @@ class _Transform:
         self._files, self._folder, self._dtype, self._block_rows = files, folder, dtype, block_rows
         self._round = self._size = 0
         self._symbol_counts = np.zeros(_SYMBOLS, np.int64)
+        self._places = np.arange(block_rows, dtype=np.uint32) << 1
         files.open_output_stream(self._path(0)).close()
 
     def blocks(self) -> Iterator[np.ndarray]:
@@ -97,7 +99,7 @@ class _Transform:
             for first in range(0, self._size, self._block_rows):
                 yield self._read(stream, min(self._block_rows, self._size - first))
 
-    def locate(self, rows: np.ndarray, symbols: np.ndarray, empty_suffixes: int) -> _Insertions:
+    def locate(self, rows: np.ndarray, empty_suffixes: int) -> _Insertions:
         """Scan the file for where the suffixes in `rows` go once their symbols are put before them.
 
         The n-th row with a symbol makes the n-th suffix that starts with it. Two such suffixes in a
@@ -107,36 +109,32 @@ class _Transform:
         least_since = np.full(_SYMBOLS, -1)
         new_rows, changes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for number, block in enumerate(self.blocks()):
-            lcp = np.append(block >> 8, block.dtype.type(2**16 - 1))
-            keys = block.astype(np.uint32) << _ROW_BITS
-            keys |= np.arange(len(block), dtype=np.uint32)
-            keys.sort()
-            firsts = np.searchsorted(keys, np.arange(_SYMBOLS, dtype=np.uint32) << _ROW_BITS)
-            counts = np.diff(firsts, append=len(block))
+            own = slice(*np.searchsorted(rows, [number * self._block_rows, (number + 1) * self._block_rows]))
+            keys = self._by_symbol(block, rows[own] - number * self._block_rows)
+            edges = np.append(np.searchsorted(keys, _FIRST_KEYS), len(block))
+            firsts, counts = edges[:-1], edges[1:] - edges[:-1]
             present = np.flatnonzero(counts)
 
-            own = slice(*np.searchsorted(rows, np.array([number, number + 1]) * self._block_rows))
-            own_keys = (rows[own] - number * self._block_rows).astype(np.uint32)
-            own_keys |= symbols[own].astype(np.uint32) << _ROW_BITS
-            own_keys.sort()
-            marked = np.searchsorted(keys, own_keys)
-            new_rows.append((next_row - firsts)[own_keys >> _ROW_BITS] + marked)
-
             # A new suffix sets its own LCP and its successor's, which may come from a later block.
-            is_changed = np.zeros(len(block) + 1, bool)
-            is_changed[marked] = is_changed[marked + 1] = is_changed[firsts] = True
-            changed = np.flatnonzero(is_changed[:-1])
-            opening = np.searchsorted(changed, firsts[present])
-            after_previous = _row_of(keys[changed - 1]) + 1
+            is_new = (keys.astype(np.uint8) & 1).view(bool)
+            is_changed = is_new.copy()
+            is_changed[1:] |= is_new[:-1]
+            is_changed[firsts[present]] = True
+            changed = np.flatnonzero(is_changed)
+            changed_keys, opening = keys.take(changed), np.searchsorted(changed, firsts[present])
+            after_previous = _row_of(keys.take(changed - 1)) + 1
             after_previous[opening] = 0
-            changed_keys = keys[changed]
-            least = _range_minima(lcp, after_previous, _row_of(changed_keys) + 1)
+            least = _least_lcp(block, after_previous, _row_of(changed_keys))
             least[opening] = np.minimum(least[opening], least_since[present])
-            changes.append(((next_row - firsts)[changed_keys >> _ROW_BITS] + changed) << _LCP_BITS | least + 1)
-
-            after_last = _row_of(keys[(firsts + counts - 1)[present]]) + 1
-            least_since = np.minimum(least_since, lcp.min())
-            least_since[present] = _range_minima(lcp, after_last, np.full(len(present), len(block)))
+            targets = (next_row - firsts).take(changed_keys >> _SYMBOL_SHIFT) + changed
+            new_rows.append(targets.compress(is_new.take(changed)))
+            changes.append(targets << _LCP_BITS | least + 1)
+
+            after_last = _row_of(keys[edges[present + 1] - 1]) + 1
+            has_tail = after_last < len(block)
+            least_since = np.minimum(least_since, block.min() >> 8)
+            least_since[present] = 2**_LCP_BITS
+            least_since[present[has_tail]] = _least_lcp(block, after_last[has_tail], len(block) - 1)
             next_row += counts
         # Each block's part is in order, and a stable sort merges such runs.
         new_rows, changes = (np.sort(np.concatenate(parts), kind="stable") for parts in (new_rows, changes))
@@ -165,6 +163,15 @@ class _Transform:
         self._round, self._size = self._round + 1, size
         self._symbol_counts += np.bincount(symbols, minlength=_SYMBOLS)
 
+    def _by_symbol(self, block: np.ndarray, marked: np.ndarray) -> np.ndarray:
+        """A sorted key per row of a block: its symbol, its place, and in the lowest bit whether it is marked."""
+        keys = block.astype(np.uint32)
+        keys <<= _SYMBOL_SHIFT
+        keys |= self._places[: len(block)]
+        keys[marked] |= 1
+        keys.sort()
+        return keys
+
     def _path(self, round_number: int) -> str:
         return f"{self._folder}/round-{round_number}"
 
@@ -173,11 +180,15 @@ class _Transform:
 
 
 def _row_of(keys: np.ndarray) -> np.ndarray:
-    return (keys & (2**_ROW_BITS - 1)).astype(np.int64)
-
-
-def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The least value of each range. Taken in descending order, the gaps between them cost nothing."""
-    edges = np.empty(2 * len(starts), np.int64)
-    edges[0::2], edges[1::2] = starts[::-1], ends[::-1]
-    return np.minimum.reduceat(values, edges)[-2::-2].astype(np.int64)
+    return ((keys & (2**_SYMBOL_SHIFT - 1)) >> 1).astype(np.int64)
+
+
+def _least_lcp(block: np.ndarray, firsts: np.ndarray, lasts: np.ndarray | int) -> np.ndarray:
+    """The least LCP of each range of rows. Equal symbols cluster, so most ranges have one or two rows."""
+    lasts = np.broadcast_to(lasts, firsts.shape)
+    least = np.minimum(block.take(firsts), block.take(lasts))
+    # Taken in descending order, the gaps between the longer ranges cost nothing.
+    longer = np.flatnonzero(lasts - firsts > 1)[::-1]
+    edges = np.column_stack([firsts.take(longer), lasts.take(longer)]).ravel()
+    least[longer] = np.minimum(least.take(longer), np.minimum.reduceat(block, edges)[::2])
+    return (least >> 8).astype(np.int64)

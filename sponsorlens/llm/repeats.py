@@ -56,7 +56,7 @@ class Units(NamedTuple):
     """A shard's texts as a sequence of the units that windows count, such as bytes or words."""
 
     bounds: np.ndarray
-    hashes: Callable[[slice], np.ndarray]
+    hashes: Callable[[slice | np.ndarray], np.ndarray]
     byte_spans: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -203,7 +203,7 @@ class _Search:
         # A copy of an excerpt that an earlier document of this shard holds is settled here.
         text, known = data.tobytes(), {}
         first_bytes, end_bytes = units.byte_spans(starts, ends)
-        numbered = (known.setdefault(text[a:b], len(known)) for a, b in zip(first_bytes, end_bytes))
+        numbered = (known.setdefault(text[a:b], len(known)) for a, b in zip(first_bytes.data, end_bytes.data))
         kinds = np.fromiter(numbered, np.int64, len(starts))
         sent = doc_ids == _least(doc_ids, kinds, len(known))[kinds]
         sizes, copies = end_bytes - first_bytes, np.minimum(np.bincount(kinds), 2)[kinds]
@@ -282,8 +282,11 @@ class _Search:
         routes = np.full(units.bounds[-1], _UNIQUE, np.uint32)
         chosen = answers["route"][places.drop_null().to_numpy()]
         routes[arrays.ranges(starts[is_shared], sizes[is_shared])] = np.repeat(chosen, sizes[is_shared])
-        if len(common := np.flatnonzero(routes == _COMMON)):
-            routes[common] = _as_routes(arrays.window_hashes(units.hashes(slice(None)), self.method.window)[common])
+        common, window = np.flatnonzero(routes == _COMMON), self.method.window
+        firsts, ends = arrays.merge_spans(common, common + window, units.bounds)
+        covered = arrays.ranges(firsts, ends - firsts)
+        hashes = arrays.window_hashes(units.hashes(covered), window)
+        routes[common] = _as_routes(hashes[np.searchsorted(covered, common)])
         return routes
 
     def _excerpts(self, routes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
