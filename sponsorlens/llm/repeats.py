@@ -48,8 +48,10 @@ _UNIQUE, _COMMON, _FIRST_ROUTE = 0, 1, 2
 
 _SIGHTING = np.dtype([("anchor", "<u4"), ("stretch", "<u2"), ("count", "<u2")])
 _ROUTE = np.dtype([("anchor", "<u4"), ("route", "<u4")])
-_EXCERPT = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("end", "<u4"), ("size", "<u4"), ("copies", "u1")])
-_SPAN = np.dtype([("start", "<u4"), ("end", "<u4")])
+# `origin` is the start of the excerpt that a span was found in. An empty span is an *echo*: it marks
+# a copy of that excerpt in the same document. An excerpt without text is a span on its way home.
+_SPAN = np.dtype([("start", "<u4"), ("end", "<u4"), ("origin", "<u4")])
+_EXCERPT = np.dtype([*_SPAN.descr, ("doc_id", "<i8"), ("size", "<u4"), ("copies", "u1")])
 
 
 class Units(NamedTuple):
@@ -157,6 +159,17 @@ def _least(values: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarr
     return least
 
 
+def _with_echoes(received: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of a shard's spans, with each echo replaced by the spans of its origin."""
+    is_echo = received["start"] == received["end"]
+    echoes, spans = received[is_echo], received[~is_echo]
+    spans = spans[np.argsort(spans["origin"])]
+    firsts, ends = np.searchsorted(spans["origin"], [echoes["origin"], echoes["origin"] + 1])
+    copied = spans[arrays.ranges(firsts, ends - firsts)]
+    shift = np.repeat(echoes["start"] - echoes["origin"], ends - firsts)
+    return np.append(spans["start"], copied["start"] + shift), np.append(spans["end"], copied["end"] + shift)
+
+
 @dataclass(frozen=True)
 class _Search:
     """The five steps. There are `count` shards, as many tallies of anchors, and as many collections.
@@ -200,21 +213,32 @@ class _Search:
         starts, ends, routes = self._excerpts(self._window_routes(units, received), units.bounds)
         doc_ids = shard["doc_id"].to_numpy()[arrays.part_of(units.bounds, starts)]
 
-        # A copy of an excerpt that an earlier document of this shard holds is settled here.
         text, known = data.tobytes(), {}
         first_bytes, end_bytes = units.byte_spans(starts, ends)
         numbered = (known.setdefault(text[a:b], len(known)) for a, b in zip(first_bytes.data, end_bytes.data))
         kinds = np.fromiter(numbered, np.int64, len(starts))
-        sent = doc_ids == _least(doc_ids, kinds, len(known))[kinds]
-        sizes, copies = end_bytes - first_bytes, np.minimum(np.bincount(kinds), 2)[kinds]
-        excerpts = parcels.records(_EXCERPT, doc_id=doc_ids, start=starts, end=ends, size=sizes, copies=copies)
-        texts = pa.array(list(known), pa.large_binary()).take(kinds[sent])
-        settled_starts, settled_ends = arrays.merge_spans(starts[~sent], ends[~sent], units.bounds)
-        settled = parcels.records(_EXCERPT, start=settled_starts, end=settled_ends)
+        firsts = _least(np.arange(len(kinds)), kinds, len(known))
+        distinct = parcels.records(
+            _EXCERPT,
+            start=starts[firsts],
+            end=ends[firsts],
+            origin=starts[firsts],
+            doc_id=doc_ids[firsts],
+            size=(end_bytes - first_bytes)[firsts],
+            copies=np.minimum(np.bincount(kinds), 2),
+        )
+
+        # Further copies stay behind: those in a later document are settled, and the others echo the first.
+        is_later, origins = doc_ids > doc_ids[firsts][kinds], starts[firsts][kinds]
+        settled_starts, settled_ends = arrays.merge_spans(starts[is_later], ends[is_later], units.bounds)
+        settled = parcels.records(_EXCERPT, start=settled_starts, end=settled_ends, origin=settled_starts)
+        is_echo = ~is_later & (starts > origins)
+        echoes = parcels.records(_EXCERPT, start=starts[is_echo], end=starts[is_echo], origin=origins[is_echo])
+        staying = np.concatenate([settled, echoes])
         return pa.concat_tables(
             [
-                parcels.pack(number, routes[sent] % self.count, excerpts[sent], texts),
-                parcels.pack(number, np.full(len(settled), number), settled),
+                parcels.pack(number, routes[firsts] % self.count, distinct, pa.array(list(known), pa.large_binary())),
+                parcels.pack(number, np.full(len(staying), number), staying),
             ]
         )
 
@@ -238,17 +262,18 @@ class _Search:
         taken = arrays.ranges(span_bounds[kinds], span_counts)
         shift = np.repeat(arrived["start"][firsts] - bounds[kinds], span_counts)
         whole = np.delete(np.arange(len(arrived)), firsts)
+        sources = np.concatenate([np.repeat(firsts, span_counts), whole])
         spans = parcels.records(
             _SPAN,
             start=np.concatenate([starts[taken] + shift, arrived["start"][whole]]),
             end=np.concatenate([ends[taken] + shift, arrived["end"][whole]]),
+            origin=arrived["origin"][sources],
         )
-        recipients = shards[np.concatenate([np.repeat(firsts, span_counts), whole])]
-        return parcels.pack(received["recipient"][0].as_py(), recipients, spans)
+        return parcels.pack(received["recipient"][0].as_py(), shards[sources], spans)
 
     def remove_spans(self, shard: pa.Table, received: pa.Table, others: pa.DataType) -> pa.Table:
         _, spans = parcels.unpack(received, _SPAN)
-        columns = self.method.remove(*arrays.flat_bytes(shard["text"]), spans["start"], spans["end"])
+        columns = self.method.remove(*arrays.flat_bytes(shard["text"]), *_with_echoes(spans))
         # Timestamps arrive in the session's time zone, and must go back in UTC.
         return pa.table(list(columns), schema=self.method.results).append_column("others", shard["others"].cast(others))
 

@@ -68,12 +68,23 @@ def test_a_line_in_every_document_stays_only_in_the_first(spark):
     assert Counter(described(remove_copied_bytes(frame(spark, rows)))) == Counter(brute_force(rows, 50))
 
 
+def test_a_long_loop_stays_in_its_first_document_only(spark):
+    rows = [(number, "ab cd " * 20_000) for number in (3, 1, 2)]
+    assert Counter(described(remove_copied_bytes(frame(spark, rows)))) == Counter(brute_force(rows, 50))
+
+
 def test_other_columns_stay_and_clashing_ones_are_replaced(spark):
     docs = frame(spark, [(2, "xabcy"), (1, "abc")]).withColumns({"kept": F.lit(0), "sender": F.lit(None).cast("int")})
     result = remove_copied_bytes(docs, window=3).select("doc_id", "sender", "kept")
     assert sorted(map(tuple, result.collect())) == [(1, None, b"abc"), (2, None, b"xy")]
 
 
+def test_a_given_work_folder_is_left_as_it_was(spark, tmp_path):
+    (tmp_path / "other").touch()
+    result = remove_copied_bytes(frame(spark, [(1, "abc"), (2, "abc")]), window=3, work_folder=tmp_path.as_uri())
+    assert sorted(row.n_removed for row in result.collect()) == [0, 3] and os.listdir(tmp_path) == ["other"]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_copied_bytes(frame(spark, [])).collect() == []
 
