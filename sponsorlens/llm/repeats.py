@@ -51,7 +51,7 @@ _ROUTE = np.dtype([("anchor", "<u4"), ("route", "<u4")])
 # `origin` is the start of the excerpt that a span was found in. An empty span is an *echo*: it marks
 # a copy of that excerpt in the same document. An excerpt without text is a span on its way home.
 _SPAN = np.dtype([("start", "<u4"), ("end", "<u4"), ("origin", "<u4")])
-_EXCERPT = np.dtype([*_SPAN.descr, ("doc_id", "<i8"), ("size", "<u4"), ("copies", "u1")])
+_EXCERPT = np.dtype([*_SPAN.descr, ("route", "<u4"), ("doc_id", "<i8"), ("size", "<u4"), ("copies", "u1")])
 
 
 class Units(NamedTuple):
@@ -63,9 +63,10 @@ class Units(NamedTuple):
 
 
 class Collection(NamedTuple):
-    """Distinct excerpts, each with the smallest id of a document that holds it, and whether it has copies."""
+    """Distinct excerpts, each with its route, the smallest id of a document with it, and whether it has copies."""
 
     texts: pa.Array
+    routes: np.ndarray
     first_doc_ids: np.ndarray
     has_copies: np.ndarray
 
@@ -223,6 +224,7 @@ class _Search:
             start=starts[firsts],
             end=ends[firsts],
             origin=starts[firsts],
+            route=routes[firsts],
             doc_id=doc_ids[firsts],
             size=(end_bytes - first_bytes)[firsts],
             copies=np.minimum(np.bincount(kinds), 2),
@@ -251,7 +253,8 @@ class _Search:
         sizes = _least((arrived["end"] - arrived["start"])[is_open].astype(np.int64), kinds, len(first_doc_ids))
         bounds = arrays.bounds_of(sizes)
         has_copies = np.bincount(kinds, arrived["copies"][is_open]) > 1
-        found = self.method.find(Collection(encoded.dictionary, first_doc_ids, has_copies))
+        routes = _least(arrived["route"][is_open].astype(np.int64), kinds, len(first_doc_ids))
+        found = self.method.find(Collection(encoded.dictionary, routes, first_doc_ids, has_copies))
         starts, ends = arrays.merge_spans(*found, bounds)
 
         # Copies in an excerpt's first document take the spans found. All others go whole.

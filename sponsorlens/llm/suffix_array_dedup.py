@@ -49,16 +49,24 @@ def _units(data: np.ndarray, bounds: np.ndarray) -> repeats.Units:
 
 
 def _find(collection: repeats.Collection, window: int, folder: str) -> tuple[np.ndarray, np.ndarray]:
-    """Equal windows are neighbours in the suffix array; all but those of their first document go."""
+    """Equal windows are neighbours in the suffix array; all but those of their first document go.
+
+    An excerpt that is alone on its route shares no window with another, and is left out of the array.
+    """
+    _, kinds, counts = np.unique(collection.routes, return_inverse=True, return_counts=True)
+    indexed = counts[kinds] > 1
     data, bounds = arrays.flat_bytes(collection.texts)
-    suffixes = build_suffix_array(data, bounds, *open_folder(folder))
+    sizes = np.diff(bounds)[indexed]
+    positions = arrays.ranges(bounds[:-1][indexed], sizes)
+    suffixes = build_suffix_array(data[positions], arrays.bounds_of(sizes), *open_folder(folder))
+
     continues = suffixes.lcp >= window
     repeated = continues | np.roll(continues, -1)
     starts = suffixes.starts[repeated]
-    doc_ids = np.repeat(collection.first_doc_ids, np.diff(bounds))[starts]
+    doc_ids = np.repeat(collection.first_doc_ids[indexed], sizes)[starts]
     openings = np.flatnonzero(~continues[repeated])
     earliest = np.repeat(np.minimum.reduceat(doc_ids, openings), np.diff(openings, append=len(starts)))
-    starts = np.sort(starts[doc_ids > earliest])
+    starts = positions[np.sort(starts[doc_ids > earliest])]
     return starts, starts + window
 
 
