@@ -1,143 +1,166 @@
 """Nearest neighbours by Euclidean distance: scan one-bit codes, and measure only what may be near.
 
-The index is a DataFrame with a row per block of vectors. Queries are packed in blocks too, and
-each block of queries meets each block of the index in a task of its own.
+Vectors are dealt to shards by their ids, so no crowded region can overload a task, and each shard
+is split into cells. The index is a DataFrame with a row per cell. Queries are packed in blocks,
+and each block meets each shard in a *tile* of bounded size that returns just its nearest.
 """
 
+import io
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sponsorlens.llm import arrays, bit_codes
-from sponsorlens.llm.workers import ship_package
+from sponsorlens.llm.cells import Cell, Search, make_cells
+from sponsorlens.llm.workers import ship_package, shuffle_partitions
 from sponsorlens.operators.frames import first_per_key
 
-BLOCK_ROWS = 4096
-QUERY_BLOCK_ROWS = 8192
+# A shard is sent to every block of queries and a block to every shard, so both are as large as a task can bear.
+SHARD_BYTES = 2**25
+QUERY_BLOCK_BYTES = 2**25
+CELL_ROWS = 1024
 MIN_CODE_BITS = 256
 
 # A vector is measured unless its estimate is this many standard errors too far. At 3.5, a true
 # neighbour is missed less than once in 4,000 times.
 CONFIDENCE = 3.5
 
-_QUERIES_AT_ONCE = 16
-_VECTOR_BLOCK = "dimension int, block long, ids binary, vectors binary"
+_ROW_BYTES = 64
+_LEAST_SHARD_BYTES = 2**20
+_PACKED = pa.schema({"part": pa.int32(), "dimension": pa.int32(), "content": pa.binary()})
+_NEAREST = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Blocks of vectors with their codes, and what is needed to code a query in the same way."""
+    """The cells of all shards, and what is needed to code a query in the same way."""
 
-    blocks: DataFrame
-    block_count: int
+    cells: DataFrame
+    shard_count: int
     min_bits: int
     seed: int
 
     def search(
-        self, queries: DataFrame, k: int = 10, confidence: float = CONFIDENCE, block_rows: int = QUERY_BLOCK_ROWS
+        self, queries: DataFrame, k: int = 10, confidence: float = CONFIDENCE, block_bytes: int = QUERY_BLOCK_BYTES
     ) -> DataFrame:
         """Each query's `k` nearest vectors with another id: `query_id`, `rank`, `vec_id` and `score`.
 
         The score is the exact distance in double precision, and ties go to the smaller id. Queries
         have the columns and rules of indexed vectors, and meet only vectors of their own length.
         """
-        grouped, query_blocks = _in_blocks(queries, block_rows)
-        packed = grouped.applyInArrow(lambda block: pa.table(_pack(block)), _VECTOR_BLOCK)
-        asked = packed.withColumnRenamed("block", "query_block").withColumn("block", _each(self.block_count))
-        offered = self.blocks.withColumn("query_block", _each(query_blocks))
-        tile, min_bits, seed = ["dimension", "block", "query_block"], self.min_bits, self.seed
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        queries, size = _usable(queries)
+        block_count = max(math.ceil(size / block_bytes), 1)
+        blocks = _in_parts(queries, block_count).applyInArrow(_pack_queries, from_arrow_schema(_PACKED))
+        asked = blocks.withColumns({"block": F.col("part"), "shard": _each(self.shard_count)})
+        offered = self.cells.withColumns({"shard": F.col("part"), "block": _each(block_count)})
+
+        tile, tile_count = F.col("block") * self.shard_count + F.col("shard"), block_count * self.shard_count
+        search = partial(_search_tile, k=k, confidence=confidence, min_bits=self.min_bits, seed=self.seed)
         nearest = (
-            offered.groupBy(tile)
-            .cogroup(asked.groupBy(tile))
-            .applyInArrow(
-                lambda block, questions: _search_block(block, questions, k, confidence, min_bits, seed),
-                "query_id long, vec_id long, score double",
-            )
+            _grouped(offered, tile, tile_count)
+            .cogroup(_grouped(asked, tile, tile_count))
+            .applyInArrow(lambda cells, block: search(cells, block), from_arrow_schema(_NEAREST))
         )
         ranked = first_per_key(nearest, ["query_id"], ["score", "vec_id"], k)
         return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 def build_index(
-    vectors: DataFrame, block_rows: int = BLOCK_ROWS, min_bits: int = MIN_CODE_BITS, seed: int = 0
+    vectors: DataFrame,
+    shard_bytes: int = SHARD_BYTES,
+    cell_rows: int = CELL_ROWS,
+    min_bits: int = MIN_CODE_BITS,
+    seed: int = 0,
 ) -> VectorIndex:
     """Index every `embedding` under its `vec_id`; other columns are ignored.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold a
-    null or non-finite component. Of rows that share an id, the smallest vector stands for all.
+    null or non-finite component. Of vectors that share an id and a length, the smallest stands
+    for all. No vectors give an index that finds nothing.
     """
 
-    def index_block(block: pa.Table) -> pa.Table:
-        packed = _pack(block)
-        points = np.frombuffer(packed["vectors"][0]).reshape(-1, packed["dimension"][0].as_py())
-        codes = bit_codes.encode(points - points.mean(axis=0), bit_codes.rotation(points.shape[1], min_bits, seed))
-        return pa.table(packed | {name: [part.tobytes()] for name, part in codes._asdict().items()})
+    def index_shard(shard: pa.Table) -> pa.Table:
+        rows = [
+            _packed(shard, **cell._asdict())
+            for ids, points in _by_dimension(shard)
+            for cell in make_cells(ids, points, cell_rows, bit_codes.rotation(points.shape[1], min_bits, seed))
+        ]
+        return pa.Table.from_pylist(rows, _PACKED)
 
-    grouped, count = _in_blocks(vectors, block_rows)
-    blocks = grouped.applyInArrow(index_block, f"{_VECTOR_BLOCK}, bits binary, radii binary, alignments binary")
-    return VectorIndex(blocks, count, min_bits, seed)
+    ship_package(vectors.sparkSession)
+    vectors, size = _usable(vectors)
+    busy_tasks = min(shuffle_partitions(vectors.sparkSession), 1 + size // _LEAST_SHARD_BYTES)
+    count = max(math.ceil(size / shard_bytes), busy_tasks)
+    cells = _in_parts(vectors, count).applyInArrow(index_shard, from_arrow_schema(_PACKED))
+    return VectorIndex(cells, count, min_bits, seed)
+
+
+def _usable(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """The vectors that take part, in single precision if they came so, and about how many bytes they have."""
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    kind, width = ("array<float>", 4) if is_single else ("array<double>", 8)
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind)).dropna()
+    size = vectors.agg(F.sum(F.size("embedding").cast("long") * width + _ROW_BYTES)).first()[0] or 0
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    return vectors.where(is_finite & F.exists("embedding", lambda value: value != 0)), size
 
 
 def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _in_blocks(vectors: DataFrame, block_rows: int) -> tuple[GroupedData, int]:
-    """The usable vectors, grouped by their length and a hash of their id, and the number of such hashes."""
-    ship_package(vectors.sparkSession)
-    count = max(math.ceil(vectors.count() / block_rows), 1)
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
-    dealt = usable.select(
-        F.size("embedding").alias("dimension"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias("block"),
-        F.col("vec_id").cast("long"),
-        "embedding",
-    )
-    return dealt.groupBy("dimension", "block"), count
-
-
-def _pack(block: pa.Table) -> dict:
-    """A block as one row, with its vectors in the order of their ids."""
-    ids = block["vec_id"].to_numpy()
-    points = block["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
-    order = np.argsort(ids) if len(np.unique(ids)) == len(ids) else np.lexsort([*points.T[::-1], ids])
-    kept = order[arrays.runs(ids[order])[0]]
-    address = {name: block[name][:1] for name in ("dimension", "block")}
-    return address | {"ids": [ids[kept].tobytes()], "vectors": [points[kept].tobytes()]}
-
-
-def _field(row: pa.Table, name: str, dtype: type = np.float64) -> np.ndarray:
-    return np.frombuffer(row[name][0].as_py(), dtype)
-
-
-def _search_block(
-    block: pa.Table, questions: pa.Table, k: int, confidence: float, min_bits: int, seed: int
-) -> pa.Table:
-    if not len(block) or not len(questions):
-        return pa.table({})
-    ids, query_ids = _field(block, "ids", np.int64), _field(questions, "ids", np.int64)
-    points = _field(block, "vectors").reshape(len(ids), -1)
-    queries = _field(questions, "vectors").reshape(len(query_ids), -1)
-    bits = _field(block, "bits", np.uint64).reshape(len(ids), -1)
-    codes = bit_codes.Codes(bits, _field(block, "radii"), _field(block, "alignments"))
-    centre, rotate = points.mean(axis=0), bit_codes.rotation(points.shape[1], min_bits, seed)
+def _in_parts(vectors: DataFrame, count: int) -> GroupedData:
+    return _grouped(vectors, F.pmod(F.xxhash64("vec_id"), F.lit(count)), count)
+
+
+def _grouped(rows: DataFrame, number: Column, count: int) -> GroupedData:
+    """Deal `count` parts to tasks by number. Left to judge by bytes, Spark would give one task many of them."""
+    tasks = min(count, shuffle_partitions(rows.sparkSession))
+    return rows.withColumn("part", number.cast("int")).repartitionById(tasks, "part").groupBy("part")
+
+
+def _by_dimension(part: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct ids in ascending order and their vectors, for each length of vector."""
+    lengths = pc.list_value_length(part["embedding"])
+    for dimension in pc.unique(lengths):
+        rows = part.filter(pc.equal(lengths, dimension))
+        ids = rows["vec_id"].to_numpy()
+        points = pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(ids), -1)
+        order = np.argsort(ids) if len(np.unique(ids)) == len(ids) else np.lexsort([*points.T[::-1], ids])
+        kept = order[arrays.runs(ids[order])[0]]
+        yield ids[kept], points[kept]
+
+
+def _packed(part: pa.Table, **fields: np.ndarray) -> dict:
+    content = io.BytesIO()
+    np.savez(content, **fields)
+    return {"part": part["part"][0].as_py(), "dimension": fields["points"].shape[1], "content": content.getvalue()}
+
+
+def _unpacked(rows: pa.Table) -> Iterator[dict[str, np.ndarray]]:
+    return (dict(np.load(io.BytesIO(content.as_py()))) for content in rows["content"])
+
+
+def _pack_queries(block: pa.Table) -> pa.Table:
+    rows = [_packed(block, ids=ids, points=points) for ids, points in _by_dimension(block)]
+    return pa.Table.from_pylist(rows, _PACKED)
+
 
+def _search_tile(cells: pa.Table, block: pa.Table, k: int, confidence: float, min_bits: int, seed: int) -> pa.Table:
     found = []
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        part = slice(start, start + _QUERIES_AT_ONCE)
-        estimates, errors = bit_codes.estimate(codes, queries[part] - centre, rotate)
-        for query_id, query, estimated, error in zip(query_ids[part], queries[part], estimates, errors):
-            # The k best estimates are measured first. The farthest of them is the distance to beat.
-            others = np.flatnonzero(ids != query_id)
-            likeliest = others[np.argpartition(estimated[others], k)[:k]] if len(others) > k else others
-            to_beat = np.square(points[likeliest] - query).sum(axis=1).max(initial=0)
-            candidates = np.union1d(likeliest, others[(estimated - confidence * error)[others] <= to_beat])
-            distances = np.sqrt(np.square(points[candidates] - query).sum(axis=1))
-            best = np.argsort(distances, kind="stable")[:k]
-            found.append((np.full(len(best), query_id), ids[candidates[best]], distances[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
+    for queries in _unpacked(block):
+        dimension = queries["points"].shape[1]
+        search = Search(queries["ids"], queries["points"], k, confidence, bit_codes.rotation(dimension, min_bits, seed))
+        search.visit([Cell(**fields) for fields in _unpacked(cells.filter(pc.field("dimension") == dimension))])
+        found.append(pa.record_batch(list(search.found()), schema=_NEAREST))
+    return pa.Table.from_batches(found, _NEAREST)

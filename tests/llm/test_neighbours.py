@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sponsorlens.llm import bit_codes, jobs
-from sponsorlens.llm.neighbours import build_index
+from sponsorlens.llm.cells import Search, make_cells
+from sponsorlens.llm.neighbours import CONFIDENCE, build_index
 from tests.llm.support import frame
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
@@ -42,7 +43,39 @@ def test_recall_across_blocks_on_clusters_with_a_common_vector(spark):
     points[::3] = points[0]
     rows = list(enumerate(points.astype(np.float32).tolist()))
     vectors = frame(spark, rows, VECTORS)
-    assert_high_recall(build_index(vectors, 200).search(vectors.where("vec_id % 20 = 0"), block_rows=16), rows, 20)
+    index = build_index(vectors, shard_bytes=30_000, cell_rows=25)
+    assert index.shard_count == 5
+    assert_high_recall(index.search(vectors.where("vec_id % 20 = 0"), block_bytes=2500), rows, 20)
+
+
+def searched(points, every):
+    """Search one shard, and compare with brute force."""
+    ids, rotate = np.arange(len(points)), bit_codes.rotation(points.shape[1], 256, 0)
+    cells = list(make_cells(ids, points, 128, rotate))
+    assert sorted(np.concatenate([cell.ids for cell in cells])) == ids.tolist()
+    search = Search(ids[::every], points[::every], 10, CONFIDENCE, rotate)
+    search.visit(cells)
+    query_ids, vec_ids, _ = search.found()
+    assert list(zip(query_ids, vec_ids)) == [pair for pair, _ in brute_force(list(enumerate(points.tolist())), every)]
+    return search
+
+
+def test_far_cells_are_not_scanned_and_few_vectors_are_measured():
+    dice = np.random.default_rng(2)
+    search = searched(10 * dice.normal(size=(16, 32))[dice.integers(16, size=8000)] + dice.normal(size=(8000, 32)), 200)
+    assert search.estimated_pairs < 0.3 * 40 * 8000 and search.measured_pairs < 0.02 * 40 * 8000
+
+
+def test_a_common_vector_costs_no_more_than_its_first_copies():
+    search = searched(np.tile([[1.0, 2.0], [3.0, 4.0]], (3000, 1)), 301)
+    assert search.estimated_pairs <= 20 * 22
+
+
+def test_double_precision_is_kept(spark):
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
+    vectors = frame(spark, [(0, [1.0]), (1, [1 + 2**-39]), (2, [1 + 2**-40])], schema)
+    found = build_index(vectors).search(vectors.where("vec_id = 0"))
+    assert sorted(found.collect()) == [(0, 1, 2, 2**-40), (0, 2, 1, 2**-39)]
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
