@@ -3,7 +3,6 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,8 @@ SEQUENCE_TOKENS = 4096
 # A group is packed by one task, and leaves about one sequence partly empty.
 GROUP_PIECES = 2**14
 
+_FULL_ENOUGH = 0.99
+_PLACES = pa.schema(dict.fromkeys(("key", "doc_id", "piece", "length", "sequence_id", "offset", "fill"), pa.int64()))
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -52,42 +53,56 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
     """Add each piece's `sequence_id` and its `offset` there, in place of any columns with these names.
 
     Pieces are dealt at random to groups of about `group_pieces`, so each group has the same mix
-    of lengths and packs nearly as well as the whole. Sequences have no gaps. Pieces of one
-    length take their places in the order of `doc_id` and `piece`, so a result can be repeated.
+    of lengths. The sequences that the groups leave with room to spare then meet in new groups,
+    where the local search goes on. Sequences have no gaps. Pieces of one length take their places
+    in the order of `doc_id` and `piece`, so a result can be repeated.
     """
     ship_package(pieces.sparkSession)
+
+    def in_groups(rows: DataFrame, dealt_by: list[str], numbers: range) -> DataFrame:
+        group = numbers.start + F.pmod(F.xxhash64(*dealt_by), F.lit(len(numbers)))
+        grouped = rows.withColumn("group", group).groupBy("group")
+        return grouped.applyInArrow(lambda members: _place(members, capacity), from_arrow_schema(_PLACES))
+
+    def group_count(rows: DataFrame) -> int:
+        return max(math.ceil(rows.count() / group_pieces), 1)
+
     row = F.struct(*other_columns(pieces, "sequence_id", "offset"))
     # Storing the pieces pins their keys, and spares the texts a second encoding.
     stored = materialize(pieces.select(F.monotonically_increasing_id().alias("key"), row.alias("row")))
-    groups = max(math.ceil(stored.count() / group_pieces), 1)
-    place = partial(_place, capacity=capacity)
-    places = (
-        stored.select("key", "row.doc_id", "row.piece", "row.length")
-        .withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-        .groupBy("group")
-        .applyInArrow(lambda group: place(group), "key long, sequence_id long, offset long")
-    )
+    groups = group_count(stored)
+    lengths = stored.select("key", "row.doc_id", "row.piece", "row.length")
+    places = in_groups(lengths, ["doc_id", "piece"], range(groups))
+    if groups > 1:
+        places, has_room = materialize(places), F.col("fill") < _FULL_ENOUGH * capacity
+        roomy = places.where(has_room)
+        again = in_groups(roomy, ["sequence_id"], range(groups, groups + group_count(roomy)))
+        places = places.where(~has_room).unionByName(again)
     return stored.join(places.hint("shuffle_hash"), "key").select("row.*", "sequence_id", "offset")
 
 
 def _place(group: pa.Table, capacity: int) -> pa.Table:
     group = group.sort_by([("doc_id", "descending"), ("piece", "descending"), ("key", "descending")])
-    lengths = group["length"].to_pylist()
-    if not all(length and 0 < length <= capacity for length in lengths):
-        raise ValueError(f"Every piece must hold between 1 and {capacity} tokens")
     waiting = defaultdict(list)
-    for key, length in zip(group["key"].to_pylist(), lengths):
-        waiting[length].append(key)
-    packing = bins.improve(bins.best_fit_decreasing(lengths, capacity), capacity)
+    for number, length in enumerate(group["length"].to_pylist()):
+        waiting[length].append(number)
+    if not all(length and 0 < length <= capacity for length in waiting):
+        raise ValueError(f"Every piece must hold between 1 and {capacity} tokens")
+    packing = bins.improve(_starting_bins(group, capacity), capacity)
     counts, in_order = [len(sizes) for sizes in packing], [size for sizes in packing for size in sizes]
-    before = arrays.bounds_of(in_order)[:-1]
-    return pa.table(
-        {
-            "key": [waiting[size].pop() for size in in_order],
-            "sequence_id": np.repeat((group["group"][0].as_py() << 32) + np.arange(len(packing)), counts),
-            "offset": before - np.repeat(before[arrays.bounds_of(counts)[:-1]], counts),
-        }
-    )
+    fills = [sum(sizes) for sizes in packing]
+    placed = group.select(["key", "doc_id", "piece", "length"]).take([waiting[size].pop() for size in in_order])
+    sequence_ids = np.repeat((group["group"][0].as_py() << 32) + np.arange(len(packing)), counts)
+    offsets = arrays.bounds_of(in_order)[:-1] - np.repeat(arrays.bounds_of(fills)[:-1], counts)
+    return pa.table([*placed.columns, sequence_ids, offsets, np.repeat(fills, counts)], schema=_PLACES)
+
+
+def _starting_bins(group: pa.Table, capacity: int) -> list[list[int]]:
+    """The sequences that the pieces are in already, or else their best fit."""
+    if "sequence_id" not in group.column_names:
+        return bins.best_fit_decreasing(group["length"].to_pylist(), capacity)
+    sequences = group.group_by("sequence_id", use_threads=False).aggregate([("length", "list")])
+    return sorted(map(sorted, sequences["length_list"].to_pylist()))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

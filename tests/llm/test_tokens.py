@@ -148,6 +148,13 @@ def test_packed_sequences_hold_every_token_once(spark, encoding, plain_ids, rows
     assert all(sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.ids) for piece in placed)
 
 
+def test_the_sequences_that_groups_leave_partly_empty_are_merged(spark):
+    pieces = spark.range(2000).selectExpr("id AS doc_id", "0 AS piece", "1 + id * id % 61 AS length")
+    placed = packing.pack_pieces(pieces, 1000, group_pieces=200).collect()
+    assert sorted(piece.doc_id for piece in placed) == list(range(2000))
+    assert assert_gapless(placed, 1000) <= -(-sum(piece.length for piece in placed) // 1000) + 1
+
+
 def test_the_packing_job_needs_no_spare_sequence(spark, sample):
     pieces = jobs.pack_documents(spark, sample).collect()
     assert assert_gapless(pieces, 4096) == -(-sum(piece.length for piece in pieces) // 4096)
