@@ -7,6 +7,7 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 TEXT = "#text"
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Element names from the HTML standard, by how they are laid out.
 _INLINE = frozenset(
@@ -19,7 +20,6 @@ _NEVER_PROSE = frozenset(
 )
 _CONTROLS = frozenset("button input select textarea".split())
 _PAGE = frozenset("html head body".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements whose start ends the open ones named first, unless one named second lies between.
 _IMPLIED_ENDS = {
@@ -31,16 +31,25 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
 }
 
+# Attributes that say what an element is for, besides its id.
+_NAMING = ("class", "role", "itemprop", "data-testid", "data-component")
+_LONGEST_LABEL_WORDS = 2
+
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True)
 class Node:
-    """A block element or a block of text. `names` holds an element's class, id and role."""
+    """A block element or a block of text.
+
+    `names` holds an element's class, role and the like. A text has the classes of the outermost
+    inline element that has any, if that holds all of it.
+    """
 
     tag: str
     parent: int
     names: str = ""
+    id: str = ""
     text: str = ""
     link_chars: int = 0
     controls: int = 0
@@ -60,18 +69,30 @@ def parse(html: str) -> list[Node]:
 
 
 class _Open(NamedTuple):
-    """An open element, and the block, link and visibility that apply to the text in it."""
+    """An open element, and the block, link, visibility and inline classes that apply to the text in it."""
 
     tag: str
     node: int
     in_link: bool
     is_hidden: bool
+    classes: str = ""
 
 
 @dataclass
 class _PendingText:
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
+    classes: set[str] = field(default_factory=set)
+
+
+def _names(tag: str, given: dict[str, str]) -> str:
+    """A custom element's tag is a name too, and so is a label that is too short to be a title."""
+    names = [given[name] for name in _NAMING if name in given]
+    if "-" in tag:
+        names.append(tag)
+    if 0 < len(label := given.get("aria-label", "").split()) <= _LONGEST_LABEL_WORDS:
+        names += label
+    return " ".join(names)
 
 
 class _TreeBuilder(HTMLParser):
@@ -93,18 +114,20 @@ class _TreeBuilder(HTMLParser):
         if is_block and not (self._open[-1].is_hidden and self._level(*_NEVER_PROSE)):
             self.end_text()
             self._close_implied(tag)
-        _, node, in_link, is_hidden = self._open[-1]
+        _, node, in_link, is_hidden, classes = self._open[-1]
         given = {name: value or "" for name, value in attrs}
         is_hidden |= tag in _NEVER_PROSE or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
         if is_block and not is_hidden:
-            names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
-            self.nodes.append(Node(tag, node, names))
-            node = len(self.nodes) - 1
+            self.nodes.append(Node(tag, node, _names(tag, given), given.get("id", "")))
+            node, classes = len(self.nodes) - 1, ""
+        elif "class" in given and not self._level("pre", "code"):
+            # Within code, classes such as `comment` only colour the syntax.
+            classes = classes or given["class"]
         self._levels[tag].append(len(self._open))
-        self._open.append(_Open(tag, node, in_link or tag == "a" and "href" in given, is_hidden))
+        self._open.append(_Open(tag, node, in_link or tag == "a" and "href" in given, is_hidden, classes))
 
     def handle_endtag(self, tag: str) -> None:
-        level = self._level(*_HEADINGS) if tag in _HEADINGS else self._level(tag)
+        level = self._level(*HEADINGS) if tag in HEADINGS else self._level(tag)
         if not level:
             if tag == "p" and not self._open[-1].is_hidden:
                 self.end_text()
@@ -115,6 +138,8 @@ class _TreeBuilder(HTMLParser):
         if not self._open[-1].is_hidden:
             self._text.parts.append(data)
             self._text.link_chars += len(data.strip()) if self._open[-1].in_link else 0
+            if not data.isspace():
+                self._text.classes.add(self._open[-1].classes)
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers take `<![...>` for a comment, where the base class may raise an error."""
@@ -124,7 +149,8 @@ class _TreeBuilder(HTMLParser):
         if self._text.parts:
             if text := " ".join("".join(self._text.parts).split()):
                 links = min(self._text.link_chars, len(text))
-                self.nodes.append(Node(TEXT, self._open[-1].node, text=text, link_chars=links))
+                names = self._text.classes.pop() if len(self._text.classes) == 1 else ""
+                self.nodes.append(Node(TEXT, self._open[-1].node, names, text=text, link_chars=links))
             self._text = _PendingText()
 
     def _level(self, *tags: str) -> int:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sponsorlens.llm import arrays, dom, tree_model
-from sponsorlens.llm.page_features import named_role, node_features
+from sponsorlens.llm.page_features import named_roles, node_features
 from sponsorlens.llm.page_layouts import compose_page
 from sponsorlens.llm.workers import ship_package, with_text_results
 
@@ -108,7 +108,7 @@ def label_by_markup(pages: DataFrame, sample_pages: int = 200) -> DataFrame:
     return with_text_results(sample, "html", label, pa.schema({"main_text": pa.string()})).dropna()
 
 
-def composed_pages(spark: SparkSession, count: int = 600) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 800) -> DataFrame:
     """`html` and `main_text` of pages in the many layouts of `page_layouts`."""
     ship_package(spark)
     compose = F.udf(compose_page, "struct<html: string, main_text: string>", useArrow=True)
@@ -127,10 +127,9 @@ def _forest(parents: np.ndarray, bounds: np.ndarray, features: np.ndarray) -> tr
 def _marked_text(nodes: list[dom.Node]) -> str | None:
     if sum(node.tag == "article" for node in nodes) != 1:
         return None
-    inside = [False] * len(nodes)
+    inside, roles = [False] * len(nodes), named_roles(nodes)
     for number, node in enumerate(nodes[1:], 1):
-        is_furniture = named_role(node.tag, node.names) == "furniture"
-        inside[number] = (inside[node.parent] or node.tag == "article") and not is_furniture
+        inside[number] = (inside[node.parent] or node.tag == "article") and roles[number] != "furniture"
     return "\n".join(node.text for node, is_inside in zip(nodes, inside) if is_inside and node.text) or None
 
 

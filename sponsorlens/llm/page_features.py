@@ -3,7 +3,7 @@
 import re
 from functools import lru_cache
 
-from sponsorlens.llm.dom import TEXT, Node
+from sponsorlens.llm.dom import HEADINGS, TEXT, Node
 
 # Words in class names, ids and roles, by the part of a page that they usually name.
 PART_WORDS = {
@@ -23,8 +23,17 @@ FURNITURE_PHRASES = (
     "comments, replies, reply, posted by, wrote:, says:, all rights reserved, privacy policy, ©"
 ).split(", ")
 FURNITURE_TAGS = frozenset("nav footer aside form menu dialog".split())
+# Words that are run together with those of a part, as in `commentlist`.
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box container header left links list page right section site slot sub top unit user wrap"
+    " wrapper".split()
+)
+# Classes with these prefixes give an element's state or topic, not its purpose.
+STATE_PREFIXES = ("has-", "no-", "with-", "category-", "tag-", "comments-open", "comments-closed")
 
 _PART_OF = {word: part for part, words in PART_WORDS.items() for word in words.split()}
+_ARTICLE_TAGS = ("article", "main")
+_LONGEST_WORD = max(map(len, _PART_OF))
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PHRASE = re.compile("|".join(map(re.escape, FURNITURE_PHRASES)))
 _SHORT_BLOCK = 160
@@ -34,14 +43,63 @@ _TRUST = {"furniture": 0.001, "plain": 1, "article": 8}
 _TITLE_LEAD = 100
 
 
+def named_roles(nodes: list[Node]) -> list[str]:
+    """Whether each node's tag and names call it `furniture`, the `article`, a `header` of either, or are `plain`.
+
+    Those `<article>` and `<main>` elements that hold the first title are believed, whatever their names.
+    """
+    roles = [
+        _named_role(node.tag, f"{node.names} {node.id}" if node.id and not _is_anchor(nodes, number) else node.names)
+        for number, node in enumerate(nodes)
+    ]
+    holder = next((node.parent for node in nodes if node.tag == "h1"), 0)
+    while holder:
+        if nodes[holder].tag in _ARTICLE_TAGS:
+            roles[holder] = "article"
+        holder = nodes[holder].parent
+    return roles
+
+
+def _is_anchor(nodes: list[Node], number: int) -> bool:
+    """Whether an id is a heading's, or only spells its section's heading. Comments and adverts do that too."""
+    if nodes[number].tag in HEADINGS:
+        return True
+    words = _words(nodes[number].id)
+    heading = next((node for node in nodes[number + 1 : number + 3] if node.text), None)
+    return (
+        heading is not None
+        and nodes[heading.parent].tag in HEADINGS
+        and words == _words(heading.text)
+        and {"comments", "advert"}.isdisjoint(map(_part, words))
+        and not all(map(_part, words))
+    )
+
+
 @lru_cache(maxsize=2**14)
-def named_role(tag: str, names: str) -> str:
-    """Whether an element's tag and names call it `furniture`, the `article`, or `plain` neither."""
-    words = [word.lower() for word in _WORD.findall(names)]
-    parts = {_PART_OF.get(word) or _PART_OF.get(word.removesuffix("s")) for word in words} - {None}
+def _named_role(tag: str, names: str) -> str:
+    words = _words(" ".join(name for name in names.split() if not name.startswith(STATE_PREFIXES)))
+    parts = set(map(_part, words)) - {None}
     if tag in FURNITURE_TAGS or parts - {"article"}:
         return "furniture"
-    return "article" if parts or tag in ("article", "main") else "plain"
+    if parts or tag in _ARTICLE_TAGS:
+        return "article"
+    return "header" if tag == "header" or "header" in words else "plain"
+
+
+def _part(word: str) -> str | None:
+    return _PART_OF.get(word) or _PART_OF.get(word.removesuffix("s"))
+
+
+def _words(names: str) -> list[str]:
+    return [half for word in _WORD.findall(names) for half in _halves(word.lower())]
+
+
+def _halves(word: str) -> tuple[str, ...]:
+    """The two known words that an unknown one is made of, or else the word itself."""
+    for cut in range(2, 0 if _part(word) else min(len(word), _LONGEST_WORD + 2)):
+        if all(half in LAYOUT_WORDS or _part(half) for half in (word[:cut], word[cut:])):
+            return word[:cut], word[cut:]
+    return (word,)
 
 
 def node_features(nodes: list[Node]) -> list[tuple[str, ...]]:
@@ -68,11 +126,14 @@ class _Page:
         for number in range(size - 1, 0, -1):
             self._add_to_parent(number, nodes[number].parent)
 
-        self.roles, self.within = [named_role(node.tag, node.names) for node in nodes], ["plain"] * size
+        self.roles, self.within = named_roles(nodes), ["plain"] * size
         for number, node in enumerate(nodes[1:], 1):
             inherited, own = self.within[node.parent], self.roles[node.parent]
             is_decisive = own == "furniture" or nodes[node.parent].tag == "main" or inherited == "plain"
             self.within[number] = own if is_decisive else inherited
+            if self.roles[number] == "header":
+                heads_article = self.within[number] == "article" or node.parent and self.precedes_prose[number]
+                self.roles[number] = "plain" if heads_article else "furniture"
 
         headings = [number for number, node in enumerate(nodes) if node.tag == "h1"]
         claims = {number: (self.within[number] == "article", self._unlinked(number)) for number in headings}

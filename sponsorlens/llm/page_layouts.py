@@ -57,7 +57,9 @@ class _Composer:
         ending += self.some(self.footer, chance=0.1) if self.style != "anonymous" else ""
         if self.dice.random() < 0.1:
             return title + self.part("article", body + ending)
-        return self.part("article", title + body + ending)
+        whole = self.part("article", title + body + ending)
+        # A class that gives the article's topic may read like the name of furniture.
+        return whole.replace('class="', 'class="legal ', 1) if heading == "h1" and self.dice.random() < 0.06 else whole
 
     def special_block(self) -> str:
         kind = self.dice.choice(["h2", "h2", "h3", "h4", "pre", "blockquote", "ul", "ol", "dl", "table", "figure"])
@@ -78,7 +80,8 @@ class _Composer:
         return f"<{kind}>{inner}</{kind}>"
 
     def header(self) -> str:
-        name = self.dice.choice(["<h1><a href=/>{}</a></h1>", "<div>{}</div>", "<a href=/>{}</a>"])
+        forms = ["<h1><a href=/>{}</a></h1>", "<div>{}</div>", "<a href=/>{}</a>"]
+        name = self.dice.choice(forms + ["<h1>{}</h1>"] * (self.style != "anonymous"))
         slogan = self.some(lambda: f"<p>{self.words(3, 14)}</p>", self.menu, self.form)
         return self.part("header", name.format(self.words(1, 3)) + slogan)
 
@@ -106,7 +109,8 @@ class _Composer:
     def remark(self) -> str:
         """A paragraph that only its name tells from the article's own."""
         name = self.dice.choice(["advert", "notice", "header"])
-        return self.part(name, self.words(1, 30), tag="p") if self.style != "anonymous" else ""
+        tag, setting = self.dice.choice([("p", "{}"), ("p", "{}"), ("span", "<p>{}</p>"), ("span", "{}<br>")])
+        return setting.format(self.part(name, self.words(1, 30), tag)) if self.style != "anonymous" else ""
 
     def advert(self) -> str:
         forms = ["<a href=/>{}</a>", "<p><a href=/>{}</a></p>"] + ["{}", "<p>{}</p>"] * (self.style != "anonymous")
@@ -137,7 +141,7 @@ class _Composer:
     def wrapped(self, inner: str) -> str:
         """Layout wrappers, a few with misleading names."""
         for _ in range(self.dice.randrange(3)):
-            name = self.dice.choices(["x", "content", "has-sidebar"], [16, 4 * (self.style != "anonymous"), 1])[0]
+            name = self.dice.choices(["x", "content", "sidebar-left"], [16, 4 * (self.style != "anonymous"), 1])[0]
             inner = f'<div class="{name}">{inner}</div>'
         return inner
 
