@@ -46,7 +46,7 @@ _TITLE_LEAD = 100
 def named_roles(nodes: list[Node]) -> list[str]:
     """Whether each node's tag and names call it `furniture`, the `article`, a `header` of either, or are `plain`.
 
-    Those `<article>` and `<main>` elements that hold the first title are believed, whatever their names.
+    An element that is called both article and furniture is the article if it holds the first title.
     """
     roles = [
         _named_role(node.tag, f"{node.names} {node.id}" if node.id and not _is_anchor(nodes, number) else node.names)
@@ -54,7 +54,7 @@ def named_roles(nodes: list[Node]) -> list[str]:
     ]
     holder = next((node.parent for node in nodes if node.tag == "h1"), 0)
     while holder:
-        if nodes[holder].tag in _ARTICLE_TAGS:
+        if nodes[holder].tag in _ARTICLE_TAGS or "article" in map(_part, _words(nodes[holder].names)):
             roles[holder] = "article"
         holder = nodes[holder].parent
     return roles

@@ -53,13 +53,11 @@ class _Composer:
         body = "".join(blocks)
         if self.dice.random() < 0.3:
             body = self.part("article", body, tag="div")
-        ending = self.some(self.comments, self.menu, chance=0.1)
+        ending = self.some(self.comments, self.menu, chance=0.1 if self.style == "anonymous" else 0.25)
         ending += self.some(self.footer, chance=0.1) if self.style != "anonymous" else ""
         if self.dice.random() < 0.1:
             return title + self.part("article", body + ending)
-        whole = self.part("article", title + body + ending)
-        # A class that gives the article's topic may read like the name of furniture.
-        return whole.replace('class="', 'class="legal ', 1) if heading == "h1" and self.dice.random() < 0.06 else whole
+        return self.part("article", title + body + ending)
 
     def special_block(self) -> str:
         kind = self.dice.choice(["h2", "h2", "h3", "h4", "pre", "blockquote", "ul", "ol", "dl", "table", "figure"])
@@ -130,6 +128,9 @@ class _Composer:
         )
         heading = self.some(lambda: f"<h{self.dice.choice('23')}>{self.words(1, 3)}</h2>", chance=0.7)
         listed = f"<ol>{entries}</ol>" if tag == "li" else entries
+        if self.style != "anonymous" and self.dice.random() < 0.25:
+            # Bare paragraphs have the shape of an article, so only their container's name tells.
+            listed = "".join(f"<p>{self.words(3, 80)}</p>" for _ in range(self.dice.choice([2, 4, 8, 30])))
         return self.part("comments", heading + listed + self.some(self.form), self.dice.choice(["div", "section"]))
 
     def part(self, name: str, inner: str, tag: str | None = None) -> str:
