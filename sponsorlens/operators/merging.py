@@ -1,8 +1,8 @@
 """Merging namesakes that are the same creator or company into the record with the smallest id.
 
 A shared name alone proves nothing, and a wrong merge is hard to undo, so the other attributes
-must agree and an unknown attribute agrees with nothing. Records are grouped, never compared
-in pairs, so a very common name costs no more than its rows.
+must agree and an unknown attribute agrees with nothing. Records are grouped and compared
+with a few anchors, never in all pairs, so a very common name costs no more than its rows.
 """
 
 from collections.abc import Sequence
@@ -11,13 +11,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sponsorlens.functions.text import title_case
-from sponsorlens.operators.frames import Tables
+from sponsorlens.operators.frames import Tables, union_all
 from sponsorlens.operators.hot_keys import join_back
 from sponsorlens.operators.namesakes import brand_counts, collaboration_counts, sharing_a_name
+from sponsorlens.sources.scratch import materialize
 
 # How far two snapshots of one creator's counts may lie apart, as a share of the smaller.
 FOLLOWER_TOLERANCE = 0.1
 
+_ALIKE = ["creator_name", "niche"]
+_COUNTS = ["follower_count", "post_count"]
+
+# Each count falls in a band as wide as the tolerance. A cell is a band of each, and its number
+# rises by these steps from one band to the next.
+_FOLLOWER_STEP, _POST_STEP = 2**32, 1
+_CELL = [*_ALIKE, "cell"]
+_ADJACENT = (-1, 0, 1)
+_NEAR = [followers * _FOLLOWER_STEP + posts * _POST_STEP for followers in _ADJACENT for posts in _ADJACENT]
+
+# A chain goes on at each of these distances, in bands, so no single stray record makes one.
+_CHAIN_DISTANCES = (2, 3, 4)
+# At an even chain's end, three bands are near for each one at a distance. Only a denser spot stands out.
+_STANDS_OUT = 4
+
 
 def decide_companies(companies: DataFrame, brands: DataFrame) -> DataFrame:
     """A decision for each namesake company. They are the same if founded on the same day."""
@@ -31,47 +47,91 @@ def decide_creators(
 ) -> DataFrame:
     """A decision for each namesake creator.
 
-    Namesakes of one niche whose follower counts follow each other within the tolerance form an
-    audience. If even its ends are that close, the members whose post counts are also within the
-    tolerance of its first record's are merged into that record. A wider audience is a chain of
-    different people, and in it only records with equal counts of both kinds are merged.
+    Among the namesakes of one niche, the record with the smallest id is an anchor: those within the
+    tolerance of it in both followers and posts are merged into it. The others get anchors in the
+    same way, until none is left. Records with equal counts always go together.
+
+    Where namesakes go on about as densely far beyond the tolerance, they are a chain of different
+    people and being close proves nothing, so no record there is an anchor. A negative count is unknown.
     """
     if follower_tolerance <= 0:
         raise ValueError("follower_tolerance must be positive")
-    # Counts in one band of this logarithmic scale are always within the tolerance, so only the
-    # gaps between bands need a look, and one name has a few hundred bands at most.
-    namesakes = sharing_a_name(creators, "creator_name").withColumns(
-        {
-            "niche": title_case("nullif(trim(niche), '')"),
-            "band": F.floor(F.log(1.0 + follower_tolerance, "follower_count")),
-        }
-    )
-    alike = ["creator_name", "niche"]
-    by_band = Window.partitionBy(*alike).orderBy("band")
-    follows_gap = F.col("fewest") > F.lag("most").over(by_band) * (1 + follower_tolerance)
-    audiences = (
-        namesakes.dropna(subset=["niche", "band"])
-        .groupBy(*alike, "band")
-        .agg(F.min("follower_count").alias("fewest"), F.max("follower_count").alias("most"))
-        .withColumn("follows_gap", follows_gap)
-        .withColumn("audience", F.count_if("follows_gap").over(by_band))
+    namesakes = sharing_a_name(creators, "creator_name").withColumn("niche", title_case("nullif(trim(niche), '')"))
+    follower_band, post_band = (_band(count, follower_tolerance) for count in _COUNTS)
+    snapshots = (
+        namesakes.where("niche IS NOT NULL AND follower_count >= 0 AND post_count >= 0")
+        .groupBy(*_ALIKE, *_COUNTS)
+        .agg(F.min("creator_id").alias("first_id"))
+        .withColumn("cell", follower_band * _FOLLOWER_STEP + post_band * _POST_STEP)
     )
-    ends = Window.partitionBy(*alike, "audience")
-    is_narrow = _are_close(F.min("fewest").over(ends), F.max("most").over(ends), follower_tolerance)
-    audiences = audiences.select(*alike, "band", "audience", is_narrow.alias("is_narrow"))
-    counts = F.when(~F.col("is_narrow"), F.struct("follower_count", "post_count"))
-    # A record that lacks a count or a niche is a group of its own.
-    apart = F.when(F.isnull("audience") | F.isnull("post_count"), F.col("creator_id"))
-    group = F.struct(*alike, "audience", counts.alias("counts"), apart.alias("apart"))
-    members = join_back(namesakes, audiences, [*alike, "band"], "left").withColumn("group", group)
-    firsts = members.groupBy("group").agg(F.min(F.struct("creator_id", "post_count")).alias("first"))
-    is_same = _are_close(F.col("post_count"), F.col("first.post_count"), follower_tolerance)
-    person = F.when(is_same, F.col("first.creator_id")).otherwise(F.col("creator_id"))
-    people = join_back(members, firsts, ["group"]).select("creator_id", "creator_name", person.alias("person"))
+    known = _with_person(snapshots, follower_tolerance).select(*_ALIKE, *_COUNTS, "person")
+    # A record that lacks a count or a niche is a person of its own.
+    person = F.coalesce("person", "creator_id").alias("person")
+    people = join_back(namesakes, known, [*_ALIKE, *_COUNTS], "left").select("creator_id", "creator_name", person)
     grouped = _with_survivor(people, "creator_id", ["person"])
     return _decisions(grouped, "creators", "creator_name", collaboration_counts(collaborations))
 
 
+def _band(count: str, tolerance: float) -> Column:
+    """Counts within the tolerance lie in the same or adjacent bands; the margin keeps that true under rounding."""
+    return F.coalesce(F.floor(F.log((1.0 + tolerance) * (1 + 1e-9), count)), F.lit(-1))
+
+
+def _in_cell(figure: str, offset: int) -> Column:
+    """A figure of the cell at this offset, or null. However many records a name has, its cells are bounded."""
+    return F.max(figure).over(Window.partitionBy(*_ALIKE).orderBy("cell").rangeBetween(offset, offset))
+
+
+def _with_chains(snapshots: DataFrame) -> DataFrame:
+    """Add `in_chain`: whether, along either count, the snapshots near this one fail to stand out from those beyond."""
+
+    def total(offsets: list[int]) -> Column:
+        return sum(F.coalesce(_in_cell("size", offset), F.lit(0)) for offset in offsets)
+
+    def thinnest(along: int, across: int) -> Column:
+        rings = ([side * far * along + by * across for side in (-1, 1) for by in _ADJACENT] for far in _CHAIN_DISTANCES)
+        return F.least(*map(total, rings))
+
+    beyond = F.greatest(thinnest(_FOLLOWER_STEP, _POST_STEP), thinnest(_POST_STEP, _FOLLOWER_STEP))
+    in_chain = total(_NEAR) <= _STANDS_OUT * beyond
+    cells = snapshots.groupBy(_CELL).agg(F.count("*").alias("size"))
+    return join_back(snapshots, cells.select(*_CELL, in_chain.alias("in_chain")), _CELL)
+
+
+def _with_person(snapshots: DataFrame, tolerance: float) -> DataFrame:
+    """Add `person`, the id of each snapshot's anchor, or its own id if it is in a chain that no anchor reaches."""
+    merged, left = [], materialize(snapshots.withColumn("person", F.lit(None).cast("long")))
+    while True:
+        # Chains are judged anew among what is left, so a merged group lends its neighbours no density.
+        judged = materialize(_with_chains(left))
+        candidates = judged.where("person IS NULL AND NOT in_chain")
+        if candidates.isEmpty():
+            return union_all([*merged, left.withColumn("person", F.coalesce("person", "first_id"))])
+        tried = materialize(_with_next_anchors(left, candidates, tolerance))
+        merged.append(tried.where("person <> first_id"))
+        left = tried.where("person IS NULL OR person = first_id")
+
+
+def _with_next_anchors(snapshots: DataFrame, candidates: DataFrame, tolerance: float) -> DataFrame:
+    """Fill in `person` where an anchor is in reach. Every candidate that is first in the cells near it is an anchor."""
+    firsts = candidates.groupBy(_CELL).agg(F.min(F.struct("first_id", *_COUNTS)).alias("anchor"))
+    reached = F.explode(F.array(*(F.col("cell") + offset for offset in _NEAR)))
+    anchors = (
+        firsts.withColumn("first_near", F.least(*(_in_cell("anchor.first_id", offset) for offset in _NEAR)))
+        .where("anchor.first_id = first_near")
+        .select(*_ALIKE, "anchor", reached.alias("cell"))
+        .groupBy(_CELL)
+        .agg(F.collect_list("anchor").alias("anchors"))
+    )
+
+    def id_if_same(anchor: Column) -> Column:
+        followers_agree, posts_agree = (_are_close(F.col(count), anchor[count], tolerance) for count in _COUNTS)
+        return F.when(followers_agree & posts_agree & (anchor["first_id"] <= F.col("first_id")), anchor["first_id"])
+
+    person = F.coalesce("person", F.array_min(F.transform("anchors", id_if_same)))
+    return join_back(snapshots, anchors, _CELL, "left").withColumn("person", person).drop("anchors")
+
+
 def _are_close(one: Column, other: Column, tolerance: float) -> Column:
     return F.greatest(one, other) <= F.least(one, other) * (1 + tolerance)
 

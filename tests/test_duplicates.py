@@ -65,6 +65,30 @@ def test_a_chain_of_namesakes_stays_apart_but_for_exact_repeats(spark, tmp_path)
     assert decisions.where("decision = 'merged'").select("row_id", "surviving_id").collect() == [(56, 8)]
 
 
+def merged_creators(spark, folder, counts):
+    creators = [{"follower_count": followers, "post_count": posts} for followers, posts in counts]
+    decisions = duplicates.merge_namesakes(spark, build_source(folder, creators=creators))
+    return dict(decisions.where("decision = 'merged'").select("row_id", "surviving_id").collect())
+
+
+def test_a_large_group_drifting_to_both_sides_of_its_anchor_merges_despite_an_outlier(spark, tmp_path):
+    drifted = [(100_000 + 600 * step, 500 - 2 * step) for step in range(-15, 16)]
+    merged = merged_creators(spark, tmp_path, [(100_000, 500), *drifted, (118_000, 500)])
+    assert merged == dict.fromkeys(range(2, 33), 1)
+
+
+def test_records_beyond_the_first_anchor_get_anchors_of_their_own(spark, tmp_path):
+    counts = [(1000, 100), (1090, 100), (1150, 100), (1200, 105), (1000, 500), (1010, 510), (1000, 0), (1020, 0)]
+    assert merged_creators(spark, tmp_path, counts) == {2: 1, 4: 3, 6: 5, 8: 7}
+
+
+def test_a_creator_entered_many_times_stands_out_from_a_chain(spark, tmp_path):
+    drifted = [(100_000 + 600 * step, 500) for step in range(-15, 16)]
+    chain = [(round(100_000 * 1.09**step), 500) for step in range(2, 30)]
+    merged = merged_creators(spark, tmp_path, [(100_000, 500), *drifted, *chain])
+    assert merged == dict.fromkeys(range(2, 33), 1)
+
+
 def test_posts_must_agree_too_and_new_brand_clashes_are_reported(spark, tmp_path, output):
     source = build_source(
         tmp_path,
