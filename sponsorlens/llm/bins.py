@@ -6,12 +6,14 @@ empty bins (Fleszar and Hindi, 2002).
 """
 
 from bisect import bisect_left, bisect_right, insort
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable
 from itertools import combinations
 
-# Each sweep tries to drain the emptiest bins into all fuller ones that have room, in about this many pairs.
-PAIRS_PER_SWEEP = 50_000
+import numpy as np
+
+# How many items the receiver gives and takes in an exchange.
+_TRADES = ((0, 1), (1, 1), (2, 1), (1, 2))
 
 
 class Bin:
@@ -37,6 +39,36 @@ class Bin:
         self._offers.clear()
 
 
+class _Receivers:
+    """What each bin of a list could give away and take in return, to try a donor against all of them at once."""
+
+    def __init__(self, bins: list[Bin], capacity: int):
+        self._bins, self._capacity = bins, capacity
+        self._offers = {
+            count: np.hstack([self._offers_of(place, count) for place in range(len(bins))]) for count in (0, 1, 2)
+        }
+
+    def after(self, place: int, donor: Bin) -> list[int]:
+        """The later places, in order, whose bins have room to gain from an exchange with the donor."""
+        found = []
+        for given_count, taken_count in _TRADES:
+            offers = self._offers[given_count]
+            places, given, most = offers[:, offers[0].searchsorted(place, "right") :]
+            totals = np.array([0, *donor.offers(taken_count)[0]])
+            found.append(places[totals[totals.searchsorted(most, "right") - 1] > given])
+        return np.unique(np.concatenate(found)).tolist()
+
+    def refresh(self, place: int) -> None:
+        for count, offers in self._offers.items():
+            start, end = offers[0].searchsorted([place, place + 1])
+            self._offers[count] = np.hstack([offers[:, :start], self._offers_of(place, count), offers[:, end:]])
+
+    def _offers_of(self, place: int, count: int) -> np.ndarray:
+        """A column per total of `count` items: the bin's place, that total, and the most that fits in its stead."""
+        given = np.array(self._bins[place].offers(count)[0], np.int64)
+        return np.array([np.full_like(given, place), given, given + self._capacity - self._bins[place].fill])
+
+
 def best_fit_decreasing(sizes: Iterable[int], capacity: int) -> list[list[int]]:
     """Put each item, largest first, in the fullest bin that has room for it."""
     bins: list[list[int]] = []
@@ -57,7 +89,7 @@ def best_fit_decreasing(sizes: Iterable[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def improve(packing: list[list[int]], capacity: int, pairs_per_sweep: int = PAIRS_PER_SWEEP) -> list[list[int]]:
+def improve(packing: list[list[int]], capacity: int) -> list[list[int]]:
     """Exchange items between underfull bins until none helps or no packing could use fewer bins."""
     bins = [Bin(list(sizes)) for sizes in packing]
     fewest = -(-sum(each.fill for each in bins) // capacity)
@@ -65,10 +97,16 @@ def improve(packing: list[list[int]], capacity: int, pairs_per_sweep: int = PAIR
     while improved and len(bins) > fewest:
         improved = False
         underfull = sorted((each for each in bins if each.fill < capacity), key=lambda each: each.fill)
-        for place, donor in enumerate(underfull[: pairs_per_sweep // len(underfull) + 1]):
-            for receiver in underfull[place + 1 :]:
-                while donor.fill and _exchange(receiver, donor, capacity):
+        receivers = _Receivers(underfull, capacity)
+        for place, donor in enumerate(underfull):
+            untried = deque(receivers.after(place, donor) if donor.fill < capacity else [])
+            while untried:
+                later, fill = untried.popleft(), donor.fill
+                while donor.fill and _exchange(underfull[later], donor, capacity):
                     improved = True
+                if donor.fill < fill:
+                    receivers.refresh(later)
+                    untried = deque(receivers.after(later, donor))
         bins = [each for each in bins if each.fill]
     return [each.sizes for each in bins]
 
@@ -78,7 +116,7 @@ def _exchange(receiver: Bin, donor: Bin, capacity: int) -> bool:
     gap = capacity - receiver.fill
     # Shifting d raises the squared fills by 2d(receiver - donor + d), which must be positive.
     best_shift, best = max(donor.fill - receiver.fill, 0), None
-    for given_count, taken_count in ((0, 1), (1, 1), (2, 1), (1, 2)):
+    for given_count, taken_count in _TRADES:
         if best_shift >= gap:
             break
         totals, takeable = donor.offers(taken_count)

@@ -123,6 +123,18 @@ def test_local_search_beats_best_fit_on_awkward_sizes(sizes, by_best_fit, at_mos
     assert len(greedy) == by_best_fit and len(bins.improve(greedy, 4096)) <= at_most
 
 
+def test_local_search_goes_on_when_the_emptiest_bins_are_stuck():
+    stuck, uneven = [[70]] * 400, [[40, 45], [42, 55]]
+    assert max(map(sum, bins.improve(stuck + uneven, 100))) == 100
+
+
+def test_local_search_ends_only_when_no_exchange_helps():
+    greedy = bins.best_fit_decreasing(random.Random(2).choices(range(900, 2000), k=2500), 4096)
+    improved = sorted(map(bins.Bin, bins.improve(greedy, 4096)), key=lambda each: each.fill)
+    for place, donor in enumerate(improved):
+        assert not any(bins._exchange(receiver, donor, 4096) for receiver in improved[place + 1 :])
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 30), max_size=60))
 def test_local_search_keeps_every_item_and_never_lowers_the_squared_fill(sizes):
