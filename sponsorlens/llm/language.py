@@ -81,7 +81,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn contexts of up to `order` bytes from `text` and `lang`; rows that lack either are ignored.
 
-    The languages share `training_bytes` equally. Each takes whole texts, in the order of their
+    The languages share `training_bytes` equally. Each takes whole, distinct texts, in the order of their
     hashes, until its share is reached. That bounds the model, which every executor holds.
     """
     if not 0 <= order <= ppm.MAX_ORDER:
@@ -89,7 +89,11 @@ def train_language_model(
     ship_package(labelled.sparkSession)
     texts = labelled.select(F.col("lang").cast("string"), as_bytes("text").alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    tallies = texts.groupBy("lang").agg(F.count("*").alias("docs"), F.sum(F.length("text")).alias("size"))
+    # Copies are drawn together and learned once, so they count towards a language's prior but not its rate.
+    distinct = texts.groupBy("lang", F.xxhash64("text"), F.length("text").alias("size")).count()
+    tallies = distinct.groupBy("lang").agg(
+        F.sum("count").alias("docs"), F.count("*").alias("texts"), F.sum("size").alias("size")
+    )
     languages = tallies.limit(MAX_LANGUAGES + 1).collect()
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -97,7 +101,7 @@ def train_language_model(
     share = training_bytes / max(len(languages), 1)
     rates = literal_table(
         labelled.sparkSession,
-        [{"lang": lang, "rate": max(1.25 * share / size, _FEWEST_DRAWN / docs)} for lang, docs, size in languages],
+        [{"lang": row.lang, "rate": max(1.25 * share / row.size, _FEWEST_DRAWN / row.texts)} for row in languages],
         "lang string, rate double",
     )
     draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53

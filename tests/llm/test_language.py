@@ -82,6 +82,13 @@ def test_the_sample_bounds_the_model(spark, sample):
     assert all(0 < tree.levels[0].totals[0] < 13_000 for tree in model.trees.values())
 
 
+def test_copies_raise_the_prior_and_leave_the_sample_full(spark):
+    distinct = [(lang, f"{lang * 15} {number:04}") for lang in "ab" for number in range(500)]
+    model = train_language_model(frame(spark, distinct + distinct[:1] * 19_000, LABELLED), training_bytes=12_000)
+    assert {lang: tree.levels[0].totals[0] for lang, tree in model.trees.items()} == {"a": 6000, "b": 6000}
+    assert model.prior_bits["b"] == pytest.approx(math.log2(40))
+
+
 def test_held_out_accuracy(spark, sample):
     judged = jobs.identify_languages(spark, sample).join(jobs.read_table(spark, sample, "documents"), "doc_id")
     assert judged.where("held_out").agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] > 0.96
