@@ -1,6 +1,7 @@
 import hashlib
 import os
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
-from sponsorlens.llm import arrays, jobs
+from sponsorlens.llm import arrays, jobs, suffix_array_dedup
 from sponsorlens.llm.column_bwt import build_suffix_array
 from sponsorlens.llm.suffix_array_dedup import remove_copied_bytes
 from tests.llm.support import frame, repetitive_corpus
@@ -68,6 +69,22 @@ def test_a_line_in_every_document_stays_only_in_the_first(spark):
     assert Counter(described(remove_copied_bytes(frame(spark, rows)))) == Counter(brute_force(rows, 50))
 
 
+def test_the_text_of_exact_copies_enters_the_suffix_array(spark, monkeypatch):
+    indexed = spark.sparkContext.accumulator(0)
+
+    def counting_find(collection, **options):
+        with mock.patch.object(suffix_array_dedup, "build_suffix_array", wraps=build_suffix_array) as build:
+            spans = suffix_array_dedup._find(collection, **options)
+        indexed.add(sum(len(call.args[0]) for call in build.call_args_list))
+        return spans
+
+    # Workers import the module afresh, so there the name still stands for the real function.
+    monkeypatch.setattr(suffix_array_dedup, "_find", counting_find)
+    result = remove_copied_bytes(frame(spark, [(1, "abcdefg"), (2, "abcdefg")]), window=7)
+    assert sorted(row.n_removed for row in result.collect()) == [0, 7]
+    assert indexed.value == 7
+
+
 def test_a_long_loop_stays_in_its_first_document_only(spark):
     rows = [(number, "ab cd " * 20_000) for number in (3, 1, 2)]
     assert Counter(described(remove_copied_bytes(frame(spark, rows)))) == Counter(brute_force(rows, 50))
