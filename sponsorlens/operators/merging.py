@@ -3,6 +3,9 @@
 A shared name alone proves nothing, and a wrong merge is hard to undo, so the other attributes
 must agree and an unknown attribute agrees with nothing. Records are grouped and compared
 with a few anchors, never in all pairs, so a very common name costs no more than its rows.
+
+Tables with a row per record or cell are joined by merging. They compress so well that Spark
+would take them for small and broadcast them.
 """
 
 from collections.abc import Sequence
@@ -64,7 +67,7 @@ def decide_creators(
         .agg(F.min("creator_id").alias("first_id"))
         .withColumn("cell", follower_band * _FOLLOWER_STEP + post_band * _POST_STEP)
     )
-    known = _with_person(snapshots, follower_tolerance).select(*_ALIKE, *_COUNTS, "person")
+    known = _with_person(snapshots, follower_tolerance).select(*_ALIKE, *_COUNTS, "person").hint("merge")
     # A record that lacks a count or a niche is a person of its own.
     person = F.coalesce("person", "creator_id").alias("person")
     people = join_back(namesakes, known, [*_ALIKE, *_COUNTS], "left").select("creator_id", "creator_name", person)
@@ -95,7 +98,7 @@ def _with_chains(snapshots: DataFrame) -> DataFrame:
     beyond = F.greatest(thinnest(_FOLLOWER_STEP, _POST_STEP), thinnest(_POST_STEP, _FOLLOWER_STEP))
     in_chain = total(_NEAR) <= _STANDS_OUT * beyond
     cells = snapshots.groupBy(_CELL).agg(F.count("*").alias("size"))
-    return join_back(snapshots, cells.select(*_CELL, in_chain.alias("in_chain")), _CELL)
+    return join_back(snapshots, cells.select(*_CELL, in_chain.alias("in_chain")).hint("merge"), _CELL)
 
 
 def _with_person(snapshots: DataFrame, tolerance: float) -> DataFrame:
@@ -129,7 +132,7 @@ def _with_next_anchors(snapshots: DataFrame, candidates: DataFrame, tolerance: f
         return F.when(followers_agree & posts_agree & (anchor["first_id"] <= F.col("first_id")), anchor["first_id"])
 
     person = F.coalesce("person", F.array_min(F.transform("anchors", id_if_same)))
-    return join_back(snapshots, anchors, _CELL, "left").withColumn("person", person).drop("anchors")
+    return join_back(snapshots, anchors.hint("merge"), _CELL, "left").withColumn("person", person).drop("anchors")
 
 
 def _are_close(one: Column, other: Column, tolerance: float) -> Column:
@@ -144,14 +147,14 @@ def with_plain_name(rows: DataFrame, name_column: str) -> DataFrame:
 
 def _with_survivor(rows: DataFrame, id_column: str, same: Sequence[str]) -> DataFrame:
     survivors = rows.groupBy(*same).agg(F.min(id_column).alias("surviving_id"), F.count("*").alias("records"))
-    return join_back(rows, survivors, same, "left")
+    return join_back(rows, survivors.hint("merge"), same, "left")
 
 
 def _decisions(grouped: DataFrame, table: str, name_column: str, dependants: DataFrame) -> DataFrame:
     id_column, dependant_count = dependants.columns
     is_merged = F.col("surviving_id") != F.col(id_column)
     decision = F.when(is_merged, "merged").when(F.col("records") > 1, "survivor").otherwise("distinct")
-    return grouped.join(dependants, id_column, "left").select(
+    return grouped.join(dependants.hint("merge"), id_column, "left").select(
         F.lit(table).alias("table_name"),
         F.col(id_column).alias("row_id"),
         F.col(name_column).alias("name"),
@@ -183,7 +186,8 @@ def apply_merges(tables: Tables, decisions: DataFrame) -> dict[str, DataFrame]:
 def brand_clashes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The brands that share a name and a company only since their companies were merged."""
     key = ["brand_name", "company_id"]
-    moved = after.join(before.select("brand_id", F.col("company_id").alias("former_company_id")), "brand_id")
+    former = before.select("brand_id", F.col("company_id").alias("former_company_id"))
+    moved = after.join(former.hint("merge"), "brand_id")
     origins = moved.groupBy(key).agg((F.min("former_company_id") < F.max("former_company_id")).alias("clashes"))
     return join_back(moved, origins.where("clashes"), key).select(*key, "brand_id", "former_company_id")
 

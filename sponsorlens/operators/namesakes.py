@@ -27,7 +27,7 @@ def repeated_names(tables: Tables) -> DataFrame:
 
 def sharing_a_name(rows: DataFrame, name_column: str) -> DataFrame:
     """The rows whose non-null name another row also has."""
-    shared = join_back(rows, repeated_keys(rows, [name_column]), [name_column], "left_semi")
+    shared = join_back(rows, repeated_keys(rows, [name_column]).hint("merge"), [name_column], "left_semi")
     # Spark won't split a hot name if a later grouping could reuse the join's partitions.
     return shared.select(rows.columns).hint("rebalance")
 

@@ -95,7 +95,7 @@ def merge_second_register(
     """
     tables, warehouse = open_with_output(spark, source, output)
     added = {
-        name: tables[twin.name].join(tables[name], twin.id_column, "left_anti")
+        name: tables[twin.name].join(tables[name].hint("merge"), twin.id_column, "left_anti")
         for name, twin in SECOND_REGISTER.items()
     }
     platform_id = F.explode(F.array_distinct(F.array_compact("platform_ids"))).alias("platform_id")
