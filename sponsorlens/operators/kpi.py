@@ -69,13 +69,9 @@ def has_complete_creator() -> Column:
 
 def collaborations_with_parents(tables: Tables) -> DataFrame:
     """Collaborations with the columns of their campaign, brand, company and creator, if all exist."""
-    return (
-        tables["parent_companies"]
-        .join(tables["brands"], "company_id")
-        .join(tables["campaigns"], "brand_id")
-        .join(tables["collaborations"], "campaign_id")
-        .join(tables["creators"], "creator_id")
-    )
+    campaigns = tables["parent_companies"].join(tables["brands"], "company_id").join(tables["campaigns"], "brand_id")
+    # The campaign's columns are the widest, so they come last.
+    return tables["collaborations"].join(tables["creators"], "creator_id").join(campaigns, "campaign_id")
 
 
 def placements(cleaned: Tables) -> DataFrame:
@@ -100,11 +96,8 @@ def _linked(tables: Tables, only_for: DataFrame | None = None) -> DataFrame:
     if only_for is not None:
         collaborations = collaborations.join(only_for, "collaboration_id", "left_semi")
         links = links.join(only_for, PLACEMENT_KEY, "left_semi")
-    return (
-        collaborations_with_parents(ChainMap({"collaborations": collaborations}, tables))
-        .join(links, "collaboration_id")
-        .join(tables["platforms"], "platform_id")
-    )
+    described = collaborations_with_parents(ChainMap({"collaborations": collaborations}, tables))
+    return described.join(links.join(tables["platforms"], "platform_id"), "collaboration_id")
 
 
 def kpi_rows(metrics: DataFrame, context: DataFrame) -> DataFrame:
@@ -124,7 +117,10 @@ def with_kpis(metrics: DataFrame, context: DataFrame) -> DataFrame:
             "budget_utilisation_pct": integer_ratio(paid, cents("budget"), times=100),
         }
     )
-    return metrics.where("is_verified").join(context, PLACEMENT_KEY).withColumns(_daily_kpis())
+    # Both sides lie by collaboration already. An equality on the platform would have Spark shuffle them again.
+    paired = metrics.where("is_verified").join(context.withColumnRenamed("platform_id", "_placed"), "collaboration_id")
+    is_placed = F.col("platform_id").between(F.col("_placed"), F.col("_placed"))
+    return paired.where(is_placed).drop("_placed").withColumns(_daily_kpis())
 
 
 def _daily_kpis() -> dict[str, Column]:
@@ -154,5 +150,5 @@ def _dollars_per(units: str, only_if: str, times: int = 1) -> Column:
 
 
 def derive_kpi(tables: Tables) -> DataFrame:
-    """The KPI table straight from raw tables: load, repair and measure in one lazy plan."""
+    """The KPI table straight from raw tables: load, repair and measure without storing a step."""
     return kpi_rows(one_row_per_key(tables), repaired_placements(tables))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sponsorlens.operators.constraints import obeys_row_rules, with_known_parents, with_reasons
 from sponsorlens.operators.frames import Tables, first_per_key, flag_matches
+from sponsorlens.operators.hot_keys import with_busy_ids_reduced
 from sponsorlens.schema import ARRIVAL_ORDER, ARRIVALS, LOADED_METRICS, METRIC_KEY, METRICS
 from sponsorlens.sources.scratch import materialize
 
@@ -20,8 +21,14 @@ def first_possible_arrivals(arrivals: DataFrame) -> DataFrame:
 
 
 def one_row_per_key(tables: Tables) -> DataFrame:
-    """The loaded metrics if the tables have them, else the first possible arrivals."""
-    return tables[LOADED_METRICS] if LOADED_METRICS in tables else first_possible_arrivals(tables[ARRIVALS.name])
+    """The loaded metrics if the tables have them, else the first possible arrivals.
+
+    These are dealt out by collaboration, so joining them to their collaborations takes no second shuffle.
+    """
+    if LOADED_METRICS in tables:
+        return tables[LOADED_METRICS]
+    thinned = with_busy_ids_reduced(tables[ARRIVALS.name], "collaboration_id", first_possible_arrivals)
+    return first_possible_arrivals(thinned.repartition("collaboration_id"))
 
 
 def as_entered_now(entered: DataFrame, entry_id: str) -> DataFrame:
