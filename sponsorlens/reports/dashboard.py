@@ -1,13 +1,23 @@
 """The dashboard's headline figures, overall and for every choice of its filters."""
 
-from pyspark.sql import DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sponsorlens.operators.frames import union_all
 from sponsorlens.reports.measures import by_goal_and_overall, distinct, mean_parts, merged_average, total
+from sponsorlens.sources.scratch import materialize
 
 # Each filter, and the flag that says it is left open.
 FILTERS = {"campaign_goal": "all_goals", "platform_name": "all_platforms", "niche": "all_niches"}
 
+# A task that counts distinct ids holds each of its rows once per kind of choice, so eight times.
+HIRES_PER_TASK = 100_000
+
+_CHOICE = [*FILTERS.values(), *FILTERS]
+_FIGURES = ["metric_rows", "campaign_count", "creator_count", "avg_engagement_rate", "avg_ctr", "total_impressions"]
+
 
 def _per_hire(kpi: DataFrame, *filters: str) -> DataFrame:
     """Totals per campaign and creator. Grouping sets copy each row, so they get these, not the days."""
@@ -35,26 +45,27 @@ def executive_overview(kpi: DataFrame) -> DataFrame:
 
 def filter_totals(kpi: DataFrame) -> DataFrame:
     """The figures for each choice of goal, platform and niche that matches a row; any may be left open."""
-    return (
-        _per_hire(kpi, *FILTERS)
-        .cube(*FILTERS)
-        .agg(
-            *[(F.grouping(column) == 1).alias(flag) for column, flag in FILTERS.items()],
-            total("metric_rows", "metric_rows"),
-            distinct("campaign_id", "campaign_count"),
-            distinct("creator_id", "creator_count"),
-            merged_average("engagement_rate"),
-            merged_average("ctr"),
-            total("impressions"),
-        )
-        .select(
-            *FILTERS.values(),
-            *FILTERS,
-            "metric_rows",
-            "campaign_count",
-            "creator_count",
-            "avg_engagement_rate",
-            "avg_ctr",
-            "total_impressions",
-        )
+    hires = materialize(_per_hire(kpi, *FILTERS))
+    sums = hires.cube(*FILTERS).agg(
+        *[(F.grouping(column) == 1).alias(flag) for column, flag in FILTERS.items()],
+        total("metric_rows", "metric_rows"),
+        merged_average("engagement_rate"),
+        merged_average("ctr"),
+        total("impressions"),
     )
+    tasks = max(hires.count() // HIRES_PER_TASK + 1, kpi.sparkSession.sparkContext.defaultParallelism)
+    counts = [_distinct_per_choice(hires, f"{kind}_id", f"{kind}_count", tasks) for kind in ("campaign", "creator")]
+    return union_all([sums, *counts]).groupBy(_CHOICE).agg(*[F.max(name).alias(name) for name in _FIGURES])
+
+
+def _distinct_per_choice(hires: DataFrame, id_column: str, name: str, tasks: int) -> DataFrame:
+    """The exact number of ids for each choice. An id lies in one task, so its choices are never shuffled."""
+
+    def choice(are_open: tuple[bool, ...]) -> Column:
+        flags = dict(zip(FILTERS, map(F.lit, are_open)))
+        values = [F.when(~is_open, F.col(column)).alias(column) for column, is_open in flags.items()]
+        return F.struct(*[is_open.alias(FILTERS[column]) for column, is_open in flags.items()], *values)
+
+    choices = F.array(*map(choice, product((False, True), repeat=len(FILTERS))))
+    by_id = hires.select(id_column, *FILTERS).distinct().repartition(tasks, id_column)
+    return by_id.select(id_column, F.inline(choices)).distinct().groupBy(_CHOICE).agg(F.count(id_column).alias(name))
