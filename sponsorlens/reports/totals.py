@@ -16,9 +16,12 @@ from sponsorlens.operators.kpi import CONTEXT_COLUMNS
 from sponsorlens.reports.measures import merged_average, total
 
 _RATES = ("engagement_rate", "ctr")
-_AVERAGED = (*_RATES, "impressions_per_day", "budget", "budget_utilisation_pct")
+_DAILY = (*_RATES, "impressions_per_day")
+_FIXED = ("budget", "budget_utilisation_pct")
+_AVERAGED = (*_DAILY, *_FIXED)
 _SUMMED = ("impressions", "unique_reach", "clicks")
-_GRAIN = [*CONTEXT_COLUMNS, "budget_utilisation_pct", "year"]
+_UNREPORTED = ("company_id", "start_date", "end_date", "content_type")
+_GRAIN = [*[name for name in CONTEXT_COLUMNS if name not in _UNREPORTED], "budget_utilisation_pct", "year"]
 
 
 def as_totals(kpi: DataFrame) -> DataFrame:
@@ -32,10 +35,19 @@ def as_totals(kpi: DataFrame) -> DataFrame:
 
 
 def rollup(kpi: DataFrame) -> DataFrame:
-    """The totals per collaboration, platform and year."""
-    sums = [*_SUMMED, *[f"{name}_{part}" for name in _AVERAGED for part in ("sum", "count")]]
+    """The totals per collaboration, platform and year.
+
+    What is the same on all their days is multiplied out afterwards, and so stays out of the shuffle.
+    """
+    sums = [*_SUMMED, *[f"{name}_{part}" for name in _DAILY for part in ("sum", "count")]]
     ends = [F.expr(f"{end}({name}_{end}) AS {name}_{end}") for name in _RATES for end in ("min", "max")]
-    return as_totals(kpi).groupBy(_GRAIN).agg(*[total(name, name) for name in sums], *ends)
+    days = F.count("*").alias("days")
+    totals = as_totals(kpi).groupBy(_GRAIN).agg(days, *[total(name, name) for name in sums], *ends)
+    sum_types = kpi.select(*[total(name, name) for name in _FIXED]).dtypes
+    return totals.withColumns(
+        {f"{name}_sum": F.expr(f"({name} * days::decimal(10,0))::{sum_type}") for name, sum_type in sum_types}
+        | {f"{name}_count": F.expr(f"if({name} IS NULL, 0, days)") for name in _FIXED}
+    ).drop("days")
 
 
 def from_totals(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
