@@ -1,15 +1,20 @@
 """The suffix array of many strings, built one column of symbols at a time.
 
-Each round adds the next longer suffix of every string to the collection's Burrows-Wheeler
+Each round adds the next longer suffixes of every string to the collection's Burrows-Wheeler
 transform and updates the longest common prefixes (LCP) of neighbouring suffixes. Both live in a
 file that is only ever read and written from front to back, so a round needs memory for one block
-and a few numbers per string (Bauer, Cox and Rosone, 2013; Cox, Garofalo, Rosone and Sciortino, 2016).
+and a few numbers per string and symbol (Bauer, Cox and Rosone, 2013; Cox, Garofalo, Rosone and Sciortino, 2016).
 
-A row of the file stands for a suffix: its low byte is the symbol before it, the rest is its LCP.
+A symbol is a pair of bytes, which halves the passes over the file. So that no suffix is missed, a
+string is read as two *chains* of symbols, from its first byte and from its second. In one of them
+the last symbol is a single byte.
+
+A row of the file stands for a suffix: its high bits are the symbol before it, the rest is its LCP in bytes.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Generator, Iterable
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +25,8 @@ from sponsorlens.llm.arrays import bounds_of
 
 BLOCK_ROWS = 2**17
 
-_SYMBOLS = 256
-_SYMBOL_SHIFT = 24
-_FIRST_KEYS = np.arange(_SYMBOLS, dtype=np.uint32) << _SYMBOL_SHIFT
+# A byte is followed by the end of its string or by another byte.
+_FOLLOWERS = 257
 _LCP_BITS = 20
 
 
@@ -33,6 +37,13 @@ class SuffixArray(NamedTuple):
     lcp: np.ndarray
 
 
+class _Alphabet(NamedTuple):
+    """The first byte and the number of bytes of each symbol that occurs, in sorted order."""
+
+    first_bytes: np.ndarray
+    widths: np.ndarray
+
+
 class _Insertions(NamedTuple):
     """The rows that a round's new suffixes take, and the rows whose LCP it sets; all ascending."""
 
@@ -48,130 +59,165 @@ def build_suffix_array(
 
     The working files go to a new subfolder of `folder`, which is removed at the end.
     """
-    # A string joins when the columns reach its end, so all are complete in the last round.
-    longest_first = np.argsort(-np.diff(bounds), kind="stable")
-    starts, lengths = bounds[:-1][longest_first], np.diff(bounds)[longest_first]
-    if not len(lengths):
-        return SuffixArray(starts, lengths)
+    sizes = np.diff(bounds)
+    if not len(sizes):
+        return SuffixArray(sizes, sizes)
+    alphabet, symbol_at = _symbols(data, bounds)
+    # A chain joins when the columns reach its end, so all are complete in the last round.
+    reaches = np.concatenate([sizes, sizes + 1])
+    longest_first = np.argsort(-reaches, kind="stable")
+    starts, lengths = (np.tile(bounds[:-1], 2) + reaches % 2)[longest_first], reaches[longest_first] // 2
     work = f"{folder}/transform-{uuid.uuid4().hex}"
     files.create_dir(work)
-    try:
-        transform = _Transform(files, work, np.dtype(np.uint16 if lengths[0] < 255 else np.uint32), block_rows)
-        strings = rows = np.zeros(0, np.int64)
-        symbols = np.zeros(0, np.uint8)
+    with ExitStack() as cleanup:
+        cleanup.callback(files.delete_dir, work)
+        transform, blocks = _Transform(files, work, alphabet, np.min_scalar_type(sizes.max()), block_rows), []
+        chains = rows = symbols = np.zeros(0, np.int64)
         for column in range(lengths[0], -1, -1):
-            joining = np.arange(len(strings), np.searchsorted(-lengths, -column, side="right"))
-            insertions = transform.locate(rows, empty_suffixes=len(strings) + len(joining))
-            strings = np.concatenate([joining, strings[np.argsort(symbols, kind="stable")]])
+            joining = np.arange(len(chains), np.searchsorted(-lengths, -column, side="right"))
+            insertions = transform.locate(blocks, rows, empty_suffixes=len(chains) + len(joining))
+            chains = np.concatenate([joining, chains.take(np.argsort(symbols, kind="stable"))])
             rows = np.concatenate([joining, insertions.rows])
-            symbols = data[starts[strings] + column - 1]
-            transform.insert(insertions._replace(rows=rows), symbols)
-        return _read_out(np.concatenate(list(transform.blocks())), rows, starts, lengths)
-    finally:
-        files.delete_dir(work)
-
-
-def _read_out(entries: np.ndarray, whole_strings: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> SuffixArray:
-    """Find where each row's suffix starts, by walking every string backwards through the transform."""
-    has_symbol = np.delete(np.arange(len(entries), dtype=np.int32), whole_strings)
-    longer = np.zeros(len(entries), np.int32)
-    by_symbol = np.argsort(entries[has_symbol].astype(np.uint8), kind="stable")
-    longer[has_symbol[by_symbol]] = np.arange(len(starts), len(entries), dtype=np.int32)
-    suffix_starts, rows = np.zeros(len(entries), np.int64), np.arange(len(starts))
+            symbols = symbol_at.take(starts.take(chains) + 2 * (column - 1), mode="clip")
+            blocks = transform.insert(insertions._replace(rows=rows), symbols)
+            cleanup.callback(blocks.close)
+        symbols, lcp = transform.columns(blocks)
+    return SuffixArray(_suffix_starts(symbols, rows, starts, lengths), lcp[len(starts) :])
+
+
+def _symbols(data: np.ndarray, bounds: np.ndarray) -> tuple[_Alphabet, np.ndarray]:
+    """The symbols of the strings, and the number of the one that starts at each byte."""
+    pairs = data.astype(np.int32) * _FOLLOWERS
+    pairs[:-1] += data[1:] + np.int32(1)
+    pairs[bounds[1:] - 1] -= pairs[bounds[1:] - 1] % _FOLLOWERS
+    occurs = np.bincount(pairs) > 0
+    first_bytes, followers = np.divmod(np.flatnonzero(occurs), _FOLLOWERS)
+    numbers = (np.cumsum(occurs) - occurs).astype(np.min_scalar_type(len(first_bytes)))
+    return _Alphabet(first_bytes, 1 + (followers > 0)), numbers.take(pairs)
+
+
+def _suffix_starts(symbols: np.ndarray, whole: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Find where each row's suffix starts, by walking every chain backwards to its row in `whole`."""
+    has_symbol = np.delete(np.arange(len(symbols), dtype=np.int32), whole)
+    longer = np.zeros(len(symbols), np.int32)
+    by_symbol = np.argsort(symbols.take(has_symbol), kind="stable")
+    longer[has_symbol.take(by_symbol)] = np.arange(len(starts), len(symbols), dtype=np.int32)
+    suffix_starts, rows, ends = np.zeros(len(symbols), np.int64), np.arange(len(starts)), starts + 2 * lengths
     for length in range(1, lengths[0] + 1):
-        rows = longer[rows[: np.searchsorted(-lengths, -length, side="right")]]
-        suffix_starts[rows] = (starts + lengths - length)[: len(rows)]
-    return SuffixArray(suffix_starts[len(starts) :], entries[len(starts) :] >> 8)
+        rows = longer.take(rows[: np.searchsorted(-lengths, -length, side="right")])
+        suffix_starts[rows] = ends[: len(rows)] - 2 * length
+    return suffix_starts[len(starts) :]
 
 
 class _Transform:
     """The transform and LCP values of the suffixes inserted so far, in a file per round."""
 
-    def __init__(self, files: FileSystem, folder: str, dtype: np.dtype, block_rows: int):
-        self._files, self._folder, self._dtype, self._block_rows = files, folder, dtype, block_rows
+    def __init__(self, files: FileSystem, folder: str, alphabet: _Alphabet, lcp_dtype: np.dtype, block_rows: int):
+        self._files, self._folder, self._alphabet, self._block_rows = files, folder, alphabet, block_rows
+        # The bits below the symbol hold an LCP in the file, and a place and a mark in a sort key.
+        self._shift = max(8 * lcp_dtype.itemsize, (2 * block_rows - 1).bit_length())
+        self._dtype, self._lcp_dtype = np.min_scalar_type(len(alphabet.widths) << self._shift), lcp_dtype
+        self._low_bits = self._dtype.type(2**self._shift - 1)
         self._round = self._size = 0
-        self._symbol_counts = np.zeros(_SYMBOLS, np.int64)
-        self._places = np.arange(block_rows, dtype=np.uint32) << 1
+        self._symbol_counts = np.zeros(len(alphabet.widths), np.int64)
+        self._places = np.arange(block_rows, dtype=self._dtype) << 1
+        self._minima = _RangeMinima(block_rows, lcp_dtype)
         files.open_output_stream(self._path(0)).close()
 
-    def blocks(self) -> Iterator[np.ndarray]:
-        with self._files.open_input_stream(self._path(self._round)) as stream:
-            for first in range(0, self._size, self._block_rows):
-                yield self._read(stream, min(self._block_rows, self._size - first))
+    def columns(self, blocks: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol and the LCP of every row."""
+        entries = np.concatenate(list(blocks))
+        symbols = (entries >> self._shift).astype(np.min_scalar_type(len(self._symbol_counts)))
+        return symbols, entries.astype(self._lcp_dtype)
 
-    def locate(self, rows: np.ndarray, empty_suffixes: int) -> _Insertions:
-        """Scan the file for where the suffixes in `rows` go once their symbols are put before them.
+    def locate(self, blocks: Iterable[np.ndarray], rows: np.ndarray, empty_suffixes: int) -> _Insertions:
+        """Scan the file's blocks for where the suffixes in `rows` go once their symbols are put before them.
 
         The n-th row with a symbol makes the n-th suffix that starts with it. Two such suffixes in a
         row share one symbol more than the least LCP between the rows that they came from.
         """
+        widths = self._alphabet.widths
         next_row = empty_suffixes + bounds_of(self._symbol_counts)[:-1]
-        least_since = np.full(_SYMBOLS, -1)
+        least_since = self._first_lcp() - widths
         new_rows, changes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for number, block in enumerate(self.blocks()):
+        for number, block in enumerate(blocks):
             own = slice(*np.searchsorted(rows, [number * self._block_rows, (number + 1) * self._block_rows]))
             keys = self._by_symbol(block, rows[own] - number * self._block_rows)
-            edges = np.append(np.searchsorted(keys, _FIRST_KEYS), len(block))
-            firsts, counts = edges[:-1], edges[1:] - edges[:-1]
-            present = np.flatnonzero(counts)
+            lcp = block.astype(self._lcp_dtype)
+            self._minima.load(lcp)
 
             # A new suffix sets its own LCP and its successor's, which may come from a later block.
             is_new = (keys.astype(np.uint8) & 1).view(bool)
-            is_changed = is_new.copy()
+            is_first = np.append(True, keys[1:] ^ keys[:-1] > self._low_bits)
+            is_changed = is_new | is_first
             is_changed[1:] |= is_new[:-1]
-            is_changed[firsts[present]] = True
             changed = np.flatnonzero(is_changed)
-            changed_keys, opening = keys.take(changed), np.searchsorted(changed, firsts[present])
-            after_previous = _row_of(keys.take(changed - 1)) + 1
-            after_previous[opening] = 0
-            least = _least_lcp(block, after_previous, _row_of(changed_keys))
-            least[opening] = np.minimum(least[opening], least_since[present])
-            targets = (next_row - firsts).take(changed_keys >> _SYMBOL_SHIFT) + changed
+            changed_keys, opening = keys.take(changed), np.flatnonzero(is_first.take(changed))
+            symbols = (changed_keys >> self._shift).astype(np.int64)
+            present, firsts = symbols.take(opening), changed.take(opening)
+            previous = self._row_of(keys.take(changed - 1))
+            last_rows = previous.take(np.append(opening[1:], 0))
+            previous[opening] = -1
+            least = self._minima.least(previous + 1, self._row_of(changed_keys))
+            least[opening] = np.minimum(least.take(opening), least_since.take(present))
+            next_row[present] -= firsts
+            targets = next_row.take(symbols) + changed
             new_rows.append(targets.compress(is_new.take(changed)))
-            changes.append(targets << _LCP_BITS | least + 1)
-
-            after_last = _row_of(keys[edges[present + 1] - 1]) + 1
-            has_tail = after_last < len(block)
-            least_since = np.minimum(least_since, block.min() >> 8)
-            least_since[present] = 2**_LCP_BITS
-            least_since[present[has_tail]] = _least_lcp(block, after_last[has_tail], len(block) - 1)
-            next_row += counts
+            changes.append(targets << _LCP_BITS | least + widths.take(symbols))
+
+            least_since = np.minimum(least_since, lcp.min())
+            least_since[present] = self._minima.least(last_rows + 1, len(block))
+            next_row[present] += np.append(firsts[1:], len(block))
         # Each block's part is in order, and a stable sort merges such runs.
         new_rows, changes = (np.sort(np.concatenate(parts), kind="stable") for parts in (new_rows, changes))
         return _Insertions(new_rows, changes >> _LCP_BITS, changes & (2**_LCP_BITS - 1))
 
-    def insert(self, insertions: _Insertions, symbols: np.ndarray) -> None:
-        """Copy the file to the next round's, with the new rows merged in and the LCP values updated."""
-        size = self._size + len(symbols)
-        shifted_lcp = (insertions.lcp << 8).astype(self._dtype)
+    def insert(self, insertions: _Insertions, symbols: np.ndarray) -> Generator[np.ndarray, None, None]:
+        """Copy the file to the next round's, with the new rows merged in and the LCP values updated.
+
+        The copy proceeds as its blocks are taken, so the next round's scan need not read them again.
+        """
+        self._round, self._size = self._round + 1, self._size + len(symbols)
+        self._symbol_counts += np.bincount(symbols, minlength=len(self._symbol_counts))
+        return self._copy(insertions, symbols)
+
+    def _copy(self, insertions: _Insertions, symbols: np.ndarray) -> Generator[np.ndarray, None, None]:
+        shifted_symbols, lcp = symbols.astype(self._dtype) << self._shift, insertions.lcp.astype(self._dtype)
         with (
-            self._files.open_input_stream(self._path(self._round)) as source,
-            self._files.open_output_stream(self._path(self._round + 1)) as target,
+            self._files.open_input_stream(self._path(self._round - 1)) as source,
+            self._files.open_output_stream(self._path(self._round)) as target,
         ):
-            for first in range(0, size, self._block_rows):
-                block = np.empty(min(self._block_rows, size - first), self._dtype)
+            for first in range(0, self._size, self._block_rows):
+                block = np.empty(min(self._block_rows, self._size - first), self._dtype)
                 new = slice(*np.searchsorted(insertions.rows, [first, first + len(block)]))
                 is_old = np.ones(len(block), bool)
                 places = insertions.rows[new] - first
-                is_old[places], block[places] = False, symbols[new]
+                is_old[places], block[places] = False, shifted_symbols[new]
                 block[is_old] = self._read(source, len(block) - len(places))
                 changed = slice(*np.searchsorted(insertions.lcp_rows, [first, first + len(block)]))
                 places = insertions.lcp_rows[changed] - first
-                block[places] = block[places] & 255 | shifted_lcp[changed]
+                block[places] = block.take(places) & ~self._low_bits | lcp[changed]
                 target.write(block)
-        self._files.delete_file(self._path(self._round))
-        self._round, self._size = self._round + 1, size
-        self._symbol_counts += np.bincount(symbols, minlength=_SYMBOLS)
+                yield block
+        self._files.delete_file(self._path(self._round - 1))
+
+    def _first_lcp(self) -> np.ndarray:
+        """What the first suffix that starts with each symbol shares with the one before: a byte at most."""
+        present, lcp = np.flatnonzero(self._symbol_counts), np.zeros_like(self._symbol_counts)
+        lcp[present[1:]] = np.diff(self._alphabet.first_bytes[present]) == 0
+        return lcp
 
     def _by_symbol(self, block: np.ndarray, marked: np.ndarray) -> np.ndarray:
         """A sorted key per row of a block: its symbol, its place, and in the lowest bit whether it is marked."""
-        keys = block.astype(np.uint32)
-        keys <<= _SYMBOL_SHIFT
+        keys = block & ~self._low_bits
         keys |= self._places[: len(block)]
         keys[marked] |= 1
         keys.sort()
         return keys
 
+    def _row_of(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys & self._low_bits) >> 1).astype(np.int64)
+
     def _path(self, round_number: int) -> str:
         return f"{self._folder}/round-{round_number}"
 
@@ -179,16 +225,24 @@ class _Transform:
         return np.frombuffer(stream.read_buffer(count * self._dtype.itemsize), self._dtype, count)
 
 
-def _row_of(keys: np.ndarray) -> np.ndarray:
-    return ((keys & (2**_SYMBOL_SHIFT - 1)) >> 1).astype(np.int64)
+class _RangeMinima:
+    """The least of any range of a block's values, from two overlapping ranges whose size is a power of two."""
+
+    def __init__(self, block_rows: int, dtype: np.dtype):
+        self._table = np.empty(((block_rows + 1).bit_length(), block_rows + 1), dtype)
+        self._levels = (np.frexp(np.arange(1, block_rows + 2))[1] - 1).astype(np.uint8)
 
+    def load(self, values: np.ndarray) -> None:
+        """Take a block's values. One more, which lowers no minimum, follows them."""
+        size = len(values) + 1
+        self._table[0, : len(values)], self._table[0, len(values)] = values, np.iinfo(values.dtype).max
+        for level in range(size.bit_length() - 1):
+            half = 2**level
+            halves, size = self._table[level, :size], size - half
+            np.minimum(halves[:size], halves[half:], out=self._table[level + 1, :size])
 
-def _least_lcp(block: np.ndarray, firsts: np.ndarray, lasts: np.ndarray | int) -> np.ndarray:
-    """The least LCP of each range of rows. Equal symbols cluster, so most ranges have one or two rows."""
-    lasts = np.broadcast_to(lasts, firsts.shape)
-    least = np.minimum(block.take(firsts), block.take(lasts))
-    # Taken in descending order, the gaps between the longer ranges cost nothing.
-    longer = np.flatnonzero(lasts - firsts > 1)[::-1]
-    edges = np.column_stack([firsts.take(longer), lasts.take(longer)]).ravel()
-    least[longer] = np.minimum(least.take(longer), np.minimum.reduceat(block, edges)[::2])
-    return (least >> 8).astype(np.int64)
+    def least(self, firsts: np.ndarray, lasts: np.ndarray | int) -> np.ndarray:
+        levels = self._levels.take(lasts - firsts).astype(np.int64)
+        offsets = levels * self._table.shape[1]
+        heads, tails = offsets + firsts, offsets + lasts + 1 - (1 << levels)
+        return np.minimum(self._table.take(heads), self._table.take(tails)).astype(np.int64)

@@ -56,6 +56,24 @@ def test_common_prefixes_may_exceed_a_byte(tmp_path):
     assert_sorts_suffixes([b"ab" * 150, b"ab" * 140 + b"c", b"b"], str(tmp_path), 256)
 
 
+@pytest.mark.parametrize("size", [255, 256])
+def test_common_prefixes_may_just_fill_a_byte(tmp_path, size):
+    assert_sorts_suffixes([bytes(size), bytes(size), bytes(size - 1)], str(tmp_path), 256)
+
+
+def test_every_pair_of_bytes_may_occur(tmp_path):
+    pairs = [bytes([first, second]) for first in range(256) for second in range(256)]
+    assert_sorts_suffixes([*pairs, b"\xff" * 9, b"\xff" * 6], str(tmp_path), 2**16)
+
+
+def test_two_bytes_of_every_string_take_one_pass_over_the_file(tmp_path):
+    files = mock.Mock(wraps=LocalFileSystem())
+    data = np.random.default_rng(0).integers(97, 101, 3000, np.uint8)
+    built = build_suffix_array(data, arrays.bounds_of([100] * 30), files, str(tmp_path))
+    assert sorted(built.starts) == list(range(3000))
+    assert files.open_input_stream.call_count <= 51 and files.open_output_stream.call_count <= 52
+
+
 @pytest.mark.parametrize("window, shard_bytes", [(50, 2**22), (50, 2**14), (7, 2**22), (200, 2**22)])
 def test_removal_equals_brute_force(spark, window, shard_bytes):
     rows = repetitive_corpus(window)
