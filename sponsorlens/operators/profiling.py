@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField
 
-from sponsorlens.operators.frames import Tables, literal_table, rows_per_key, union_all
+from sponsorlens.operators.frames import Tables, literal_table, union_all
 
 # Types whose values map one-to-one to whole numbers, which group much faster than text.
 _AS_WHOLE_NUMBER = {
@@ -11,28 +12,38 @@ _AS_WHOLE_NUMBER = {
     "bigint": "{}",
     "boolean": "bigint({})",
     "date": "bigint(unix_date({}))",
+    # Microseconds by the clock face. A cast would merge times that the session's time zone skips with later ones.
+    "timestamp_ntz": "(unix_date(date({0})) * 1440L + hour({0}) * 60 + minute({0})) * 60000000"
+    " + bigint(extract(SECOND FROM {0}) * 1000000)",
 }
+_WHOLE_DIGITS = 18
+_SECOND = 1_000_000
+_BITS = 64
 
 
 def column_profiles(tables: Tables) -> DataFrame:
     """Per table and column: rows, nulls, distinct values and, for text, its code points.
 
     All cells become rows of one shape, so one grouping serves every column, and a value that
-    fills a column is already one row when it is shuffled.
+    fills a column is already one row when it is shuffled. Each 64 neighbouring numbers, days or
+    seconds share a row with a bit for each, so ids and times don't make a task hold a row per value.
     """
     columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
+    places = {(table, name): place for place, (table, name, _) in enumerate(columns)}
     cells = union_all(
-        rows.select(F.inline(F.array(*[_cell(columns.index((table, *each)), *each) for each in rows.dtypes])))
+        rows.select(F.inline(F.array(*[_cell(places[table, field.name], field) for field in rows.schema])))
         for table, rows in tables.items()
     )
-    is_null = F.isnull("whole") & F.isnull("text")
+    bit = f"pmod(whole div step, {_BITS})"
+    is_null = F.isnull("base") & F.isnull("text")
     counts = (
-        rows_per_key(cells, ["place", "whole", "text"])
+        cells.groupBy("place", F.expr(f"whole - {bit} * step").alias("base"), "text")
+        .agg(F.count("*").alias("row_count"), F.expr(f"bit_or(shiftleft(1L, int({bit})))").alias("bits"))
         .groupBy("place")
         .agg(
             F.sum("row_count").alias("row_count"),
             F.sum(F.when(is_null, F.col("row_count"))).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
+            (F.zeroifnull(F.sum(F.bit_count("bits"))) + F.count("text")).alias("distinct_count"),
             F.sum(F.length("text") * F.col("row_count")).alias("total_chars"),
         )
     )
@@ -52,9 +63,15 @@ def column_profiles(tables: Tables) -> DataFrame:
     )
 
 
-def _cell(place: int, column: str, data_type: str) -> Column:
-    if data_type in _AS_WHOLE_NUMBER:
-        whole, text = _AS_WHOLE_NUMBER[data_type].format(f"`{column}`"), "string(NULL)"
+def _cell(place: int, field: StructField) -> Column:
+    """A value as `text` or as a `whole` number, whose neighbours lie a `step` away."""
+    column, data_type = f"`{field.name}`", field.dataType
+    name, whole, text = data_type.simpleString(), "bigint(NULL)", "string(NULL)"
+    if name in _AS_WHOLE_NUMBER:
+        whole = _AS_WHOLE_NUMBER[name].format(column)
+    elif isinstance(data_type, DecimalType) and data_type.precision <= _WHOLE_DIGITS:
+        whole = f"bigint({column} * {10**data_type.scale}BD)"
     else:
-        whole, text = "bigint(NULL)", f"string(`{column}`)"
-    return F.expr(f"struct({place} AS place, {whole} AS whole, {text} AS text)")
+        text = f"string({column})"
+    step = _SECOND if name == "timestamp_ntz" else 1
+    return F.expr(f"struct({place} AS place, {whole} AS whole, {step} AS step, {text} AS text)")

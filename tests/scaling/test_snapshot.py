@@ -1,11 +1,14 @@
-"""Restoring a snapshot shuffles its metrics only to store them by month."""
+"""Restoring a snapshot leaves its metrics where they are read, and profiles them without a row per value."""
 
+from pyspark.sql import functions as F
+
+from sponsorlens.operators.profiling import column_profiles
 from sponsorlens.plans import exports
 from sponsorlens.schema import ARRIVALS
 from sponsorlens.sources.tables import open_tables
 from sponsorlens.sources.warehouse import Warehouse
 from tests.support.compare import bag
-from tests.support.movement import steps_of_writes
+from tests.support.movement import shuffled_rows, steps_of, steps_of_writes
 
 
 def test_a_snapshot_of_large_files_is_stored_with_one_shuffle(large, sample, tmp_path, output):
@@ -15,3 +18,48 @@ def test_a_snapshot_of_large_files_is_stored_with_one_shuffle(large, sample, tmp
         exports.read_csv_snapshot(large, snapshot, output)
     assert bag(Warehouse(large, output)[ARRIVALS.name]) == bag(given)
     assert sum(step.rows for step in steps if step.name == "Exchange") < 1.1 * given.count()
+
+
+def test_restored_metrics_reach_their_month_folders_without_a_shuffle(large, sample, tmp_path, output):
+    snapshot, given = str(tmp_path / "snapshot"), open_tables(large, sample)[ARRIVALS.name]
+    given.repartition(3, "arrival_id").write.parquet(str(tmp_path / "mixed" / f"{ARRIVALS.name}.parquet"))
+    exports.export_tables_csv(large, [str(tmp_path / "mixed"), sample], snapshot)
+    with steps_of_writes() as steps:
+        exports.read_csv_snapshot(large, snapshot, output)
+    in_may = given.where(F.month("metric_date") == 5)
+    assert not in_may.isEmpty() and bag(Warehouse(large, output).in_months_of(ARRIVALS.name, in_may)) == bag(in_may)
+    assert shuffled_rows(steps, "arrival_id") == 0
+
+
+def test_neighbouring_ids_amounts_and_times_share_shuffled_rows(spark):
+    rows = spark.range(-32_000, 32_000, numPartitions=2).selectExpr(
+        "id",
+        "CAST(id * 0.01 AS decimal(12,2)) AS amount",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id) AS seen_at",
+    )
+    profiles = column_profiles({"visits": rows})
+    assert bag(profiles) == bag([("visits", column, 64_000, 0, 64_000, None) for column in rows.columns])
+    assert shuffled_rows(steps_of(profiles), "place") < 3100
+
+
+def test_extreme_and_nearly_equal_values_are_told_apart(spark):
+    values = {
+        "bigint": [-(2**63), 1 - 2**63, -65, -64, -63, -1, 0, 1, 63, 64, 2**63 - 2, 2**63 - 1],
+        "decimal(18,2)": ["-9999999999999999.99", "-0.01", "0", "0.01", "9999999999999999.98", "9999999999999999.99"],
+        "decimal(18,18)": ["0", "0.000000000000000001", "0.999999999999999998", "0.999999999999999999"],
+        "decimal(38,0)": [0, 2**64, 10**38 - 1],
+        "timestamp_ntz": [
+            *["0001-01-01 00:00:00", "9999-12-31 23:59:59.999998", "9999-12-31 23:59:59.999999"],
+            *["1969-12-31 23:59:59", "1969-12-31 23:59:59.5", "1970-01-01 00:00:00", "1970-01-01 00:00:00.5"],
+            # The session's time zone skips the first of these for the second.
+            *["2024-09-29 02:30:00", "2024-09-29 03:30:00"],
+        ],
+    }
+    tables = {
+        data_type: spark.range(2)
+        .select(F.explode(F.lit([*map(str, given), None])).alias("value"))
+        .select(F.col("value").cast(data_type))
+        for data_type, given in values.items()
+    }
+    expected = [(data_type, "value", 2 * len(given) + 2, 2, len(given), None) for data_type, given in values.items()]
+    assert bag(column_profiles(tables)) == bag(expected)
