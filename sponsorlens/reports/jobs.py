@@ -4,7 +4,7 @@ Given a folder with a stored KPI table, a job reads only the columns and goals t
 Given raw tables, it derives those columns on the fly. `options` go to the report function.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from sponsorlens.reports import (
     table_health,
     trends,
 )
-from sponsorlens.reports.totals import rollup
+from sponsorlens.reports.totals import calendar_rollup, campaign_rollup, rollup
 from sponsorlens.session import run_together
 from sponsorlens.sources.kpi_store import KPI_TABLE, read_kpi, write_kpi
 from sponsorlens.sources.scratch import materialized
@@ -55,29 +55,47 @@ STANDARD_REPORTS = (
     risk.red_flag_creators,
 )
 
+# The standard reports by the coarsest rows that they can be answered from.
+_FROM_CAMPAIGNS = (
+    campaigns.campaign_type_goal_alignment,
+    campaigns.duration_tier_performance,
+    campaigns.budget_efficiency,
+    brands.industry_comparison,
+    brands.company_portfolio,
+    brands.budget_tier_patterns,
+)
+_FROM_CALENDAR = (trends.campaign_phase_trend, trends.weekday_performance)
+_FROM_DAYS = tuple(report for report in STANDARD_REPORTS if not hasattr(report, "of_totals"))
+_FROM_ROLLUP = tuple(each for each in STANDARD_REPORTS if each not in _FROM_CAMPAIGNS + _FROM_CALENDAR + _FROM_DAYS)
+
 
 def publish_reports(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the 22 standard reports together as `reports/<name>`, and count the rows of each.
 
     All read one stored KPI table: the source's, or else one that is built and published with them.
-    Those that need no single day share one rollup of it, and the others run while that is made.
+    Those that need no single day share rollups of it, and the others read only the folders of their goals.
     """
     kpi = read_kpi(spark, source)
     with Warehouse(spark, output).release() as release:
         if KPI_TABLE not in open_tables(spark, source):
             kpi = write_kpi(release, kpi)
 
-        def publish(reports: list[Callable], rows: DataFrame) -> dict[Callable, int]:
+        def publish(reports: Sequence[Callable], rows: DataFrame) -> dict[Callable, int]:
             return run_together(spark, lambda report: _write_counted(release, report.__name__, report(rows)), reports)
 
         def from_days() -> dict[Callable, int]:
-            return publish([report for report in STANDARD_REPORTS if not hasattr(report, "of_totals")], kpi)
+            return publish(_FROM_DAYS, kpi)
+
+        def from_calendar() -> dict[Callable, int]:
+            with materialized(calendar_rollup(kpi)) as totals:
+                return publish([report.of_totals for report in _FROM_CALENDAR], totals)
 
         def from_rollup() -> dict[Callable, int]:
-            with materialized(rollup(kpi)) as totals:
-                return publish([each.of_totals for each in STANDARD_REPORTS if hasattr(each, "of_totals")], totals)
+            with materialized(rollup(kpi)) as totals, materialized(campaign_rollup(totals)) as per_campaign:
+                written = publish([report.of_totals for report in _FROM_ROLLUP], totals)
+                return written | publish([report.of_totals for report in _FROM_CAMPAIGNS], per_campaign)
 
-        parts = run_together(spark, lambda part: part(), [from_days, from_rollup]).values()
+        parts = run_together(spark, lambda part: part(), [from_days, from_calendar, from_rollup]).values()
     counts = [{"report_name": report.__name__, "row_count": count} for part in parts for report, count in part.items()]
     return literal_table(spark, counts, "report_name string, row_count bigint")
 

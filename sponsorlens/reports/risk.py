@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sponsorlens.functions.arithmetic import decimal_ratio
 from sponsorlens.functions.tiers import FIXED_LIMITS, RiskLimits, is_high_risk, risk_tier
 from sponsorlens.operators.percentiles import distributions, percentile
-from sponsorlens.reports.measures import ascending, average, descending, distinct, total
+from sponsorlens.reports.measures import ascending, descending, distinct, merged_average, total
 from sponsorlens.reports.totals import from_totals, performance
 from sponsorlens.sources.scratch import materialize
 
@@ -50,12 +50,16 @@ def red_flag_scores(
     )
 
 
-def red_flag_creators(kpi: DataFrame, limits: RiskLimits = FIXED_LIMITS) -> DataFrame:
-    """Creators and campaigns with high-risk days, described by those days alone."""
+@from_totals
+def red_flag_creators(totals: DataFrame, limits: RiskLimits = FIXED_LIMITS) -> DataFrame:
+    """Creators and campaigns with high-risk days, described by those days alone.
+
+    A rollup sets these days apart by the fixed limits. Other limits need the single days.
+    """
     return (
-        kpi.where(is_high_risk(limits))
+        totals.where(F.col("is_high_risk") if limits == FIXED_LIMITS else is_high_risk(limits))
         .groupBy("creator_name", "campaign_name")
-        .agg(average("budget_utilisation_pct", "avg_budget_utilisation"), average("engagement_rate"))
+        .agg(merged_average("budget_utilisation_pct", "avg_budget_utilisation"), merged_average("engagement_rate"))
         .orderBy(descending("avg_budget_utilisation"), "creator_name", "campaign_name")
     )
 

@@ -3,31 +3,47 @@
 In this form a row stands for one day or for many. Counts such as impressions hold their sum, a
 measure that is averaged has a `_sum` and a `_count`, and the two rates also a `_min` and a `_max`.
 A report that needs no single day is written against this form, and gives the same result on days
-as on their rollup.
+as on any rollup that has its columns.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sponsorlens.functions.tiers import campaign_phase, is_high_risk
 from sponsorlens.operators.kpi import CONTEXT_COLUMNS
 from sponsorlens.reports.measures import merged_average, total
 
 _RATES = ("engagement_rate", "ctr")
 _DAILY = (*_RATES, "impressions_per_day")
 _FIXED = ("budget", "budget_utilisation_pct")
-_AVERAGED = (*_DAILY, *_FIXED)
+_AVERAGED = (*_DAILY, *_FIXED, "impressions")
 _SUMMED = ("impressions", "unique_reach", "clicks")
 _UNREPORTED = ("company_id", "start_date", "end_date", "content_type")
 _GRAIN = [*[name for name in CONTEXT_COLUMNS if name not in _UNREPORTED], "budget_utilisation_pct", "year"]
+_CAMPAIGN_GRAIN = [
+    "campaign_id",
+    "campaign_name",
+    "campaign_type",
+    "campaign_goal",
+    "campaign_duration_days",
+    "budget",
+    "brand_id",
+    "brand_name",
+    "industry",
+    "company_name",
+]
+_CALENDAR_GRAIN = ["campaign_goal", "campaign_phase", "day_number"]
 
 
 def as_totals(kpi: DataFrame) -> DataFrame:
     """Each KPI row as the totals of its one day. Spark drops the columns that a report doesn't read."""
+    phase = campaign_phase(F.datediff("metric_date", "start_date"), F.col("campaign_duration_days"))
     return kpi.withColumns(
-        {"year": F.year("metric_date")}
+        {"year": F.year("metric_date"), "day_number": F.dayofweek("metric_date") - 1, "campaign_phase": phase}
+        | {"metric_rows": F.lit(1), "is_high_risk": is_high_risk()}
         | {f"{name}_sum": F.col(name) for name in _AVERAGED}
         | {f"{name}_count": F.isnotnull(name).cast("bigint") for name in _AVERAGED}
         | {f"{name}_{end}": F.col(name) for name in _RATES for end in ("min", "max")}
@@ -35,14 +51,14 @@ def as_totals(kpi: DataFrame) -> DataFrame:
 
 
 def rollup(kpi: DataFrame) -> DataFrame:
-    """The totals per collaboration, platform and year.
+    """The totals per collaboration, platform and year, with the high-risk days apart from the others.
 
     What is the same on all their days is multiplied out afterwards, and so stays out of the shuffle.
     """
-    sums = [*_SUMMED, *[f"{name}_{part}" for name in _DAILY for part in ("sum", "count")]]
     ends = [F.expr(f"{end}({name}_{end}) AS {name}_{end}") for name in _RATES for end in ("min", "max")]
     days = F.count("*").alias("days")
-    totals = as_totals(kpi).groupBy(_GRAIN).agg(days, *[total(name, name) for name in sums], *ends)
+    groups = as_totals(kpi).fillna(False, "is_high_risk").groupBy(*_GRAIN, "is_high_risk")
+    totals = groups.agg(days, *_sums(_SUMMED, _DAILY), *ends)
     sum_types = kpi.select(*[total(name, name) for name in _FIXED]).dtypes
     return totals.withColumns(
         {f"{name}_sum": F.expr(f"({name} * days::decimal(10,0))::{sum_type}") for name, sum_type in sum_types}
@@ -50,6 +66,21 @@ def rollup(kpi: DataFrame) -> DataFrame:
     ).drop("days")
 
 
+def campaign_rollup(totals: DataFrame) -> DataFrame:
+    """Totals added up further, per campaign, for the reports that tell no creators, platforms or years apart."""
+    return totals.groupBy(_CAMPAIGN_GRAIN).agg(*_sums(["impressions"], [*_DAILY, *_FIXED]))
+
+
+def calendar_rollup(kpi: DataFrame) -> DataFrame:
+    """The totals per goal, campaign phase and day of the week, for the reports on a typical day."""
+    return as_totals(kpi).groupBy(_CALENDAR_GRAIN).agg(*_sums(["metric_rows"], [*_RATES, "impressions"]))
+
+
+def _sums(counts: Sequence[str], averaged: Sequence[str]) -> list[Column]:
+    names = [*counts, *[f"{name}_{part}" for name in averaged for part in ("sum", "count")]]
+    return [total(name, name) for name in names]
+
+
 def from_totals(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let a report of totals take KPI rows. It stays available for totals as `of_totals`."""
 

@@ -4,33 +4,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sponsorlens.functions.arithmetic import decimal_ratio, positive
-from sponsorlens.functions.tiers import campaign_phase
 from sponsorlens.reports.measures import ascending, average, distinct, merged_average, total
-from sponsorlens.reports.totals import from_totals, performance
+from sponsorlens.reports.totals import from_totals, performance, rates
 
 # English day names from Sunday, which is day 0. The report pads them to the longest.
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
 def _typical_day() -> list[Column]:
-    return [F.count("*").alias("metric_rows"), *map(average, ("engagement_rate", "ctr", "impressions"))]
+    return [total("metric_rows", "metric_rows"), *rates(), merged_average("impressions")]
 
 
-def campaign_phase_trend(kpi: DataFrame) -> DataFrame:
+@from_totals
+def campaign_phase_trend(totals: DataFrame) -> DataFrame:
     """A typical early, mid and late campaign day for each goal. A zero-day campaign counts as late."""
-    phase = campaign_phase(F.datediff("metric_date", "start_date"), F.col("campaign_duration_days"))
     return (
-        kpi.groupBy("campaign_goal", phase.alias("campaign_phase"))
+        totals.groupBy("campaign_goal", "campaign_phase")
         .agg(*_typical_day())
         .orderBy(*ascending("campaign_goal", "campaign_phase"))
     )
 
 
-def weekday_performance(kpi: DataFrame) -> DataFrame:
+@from_totals
+def weekday_performance(totals: DataFrame) -> DataFrame:
     """A typical day for each day of the week."""
     day_name = F.rpad(F.get(F.lit(list(DAY_NAMES)), "day_number"), max(map(len, DAY_NAMES)), " ")
     return (
-        kpi.groupBy((F.dayofweek("metric_date") - 1).alias("day_number"))
+        totals.groupBy("day_number")
         .agg(*_typical_day())
         .select(day_name.alias("day_of_week"), "*")
         .orderBy("day_number")

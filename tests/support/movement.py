@@ -53,3 +53,8 @@ def steps_of_writes() -> Iterator[list[Step]]:
 def shuffled_rows(steps: Iterable[Step], column: str) -> int:
     """How many rows with this column went through shuffles."""
     return sum(step.rows for step in steps if step.name == "Exchange" and column in step.columns)
+
+
+def scanned_rows(steps: Iterable[Step], column: str) -> int:
+    """How many rows with this column were read from files."""
+    return sum(step.rows for step in steps if step.name.startswith("Scan parquet") and column in step.columns)
