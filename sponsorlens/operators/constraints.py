refresh_kpi_for_new_metrics: stop repeating passes over the feed

Symptom: refresh_kpi_for_new_metrics scanned the whole metric feed 15 times, eight of them for a batch that is a seventh of it.
Evidence: With 2.8M reports, each load searched for orphans twice, every step on the batch filtered the feed again, and the batch was sampled for ranges that the next join undid.
Fix: The metric table and its quarantine share one check, the batch is read once into a scratch table, and appended rows are shuffled by their key, which the join to the stored keys reuses.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1567 -> 1638 s, shuffle 4.52 -> 4.28 GB, spill 0.03 -> 0.00 GB, read 10.50 -> 6.67 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 851 -> 851 MB; at 6 GB of input CPU 5298 -> 5272 s, shuffle 28.60 -> 26.75 GB, spill 0.00 -> 0.00 GB, read 62.94 -> 40.21 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 1821 -> 1561 s, shuffle 3.90 -> 3.69 GB, spill 0.05 -> 0.00 GB, read 10.32 -> 6.51 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 856 -> 856 MB.

@@ -93,16 +93,21 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reasons").isNotNull())
 
 
-def loadable(rows: DataFrame, table: Table, parents: Tables, ranges_of: Sequence[str] = ()) -> DataFrame:
+def loadable(
+    rows: DataFrame, table: Table, parents: Tables, ranges_of: Sequence[str] = (), is_checked: bool = False
+) -> DataFrame:
     """The accepted rows, one per declared key: the first arrival of a metric, else the smallest id.
 
     A bulk load can name columns of the key as `ranges_of`. The rows then come in ranges of these,
     after a single shuffle, at the price of a few more scans.
+
+    With `is_checked`, the rows are those of `with_reasons`, and their parents are not looked up again.
+    They too take a single shuffle, which is by the key unless ranges are asked for.
     """
-    if ranges_of:
-        known = accepted(with_reasons(rows, table, parents))
-        thinned = with_busy_ids_reduced(known, table.keys[0][0], lambda busy: _one_per_key(busy, table))
-        return _one_per_key(thinned.repartitionByRange(*ranges_of), table)
+    if ranges_of or is_checked:
+        known, key = accepted(rows if is_checked else with_reasons(rows, table, parents)), table.keys[0]
+        thinned = with_busy_ids_reduced(known, key[0], lambda busy: _one_per_key(busy, table))
+        return _one_per_key(thinned.repartitionByRange(*ranges_of) if ranges_of else thinned.repartition(*key), table)
     possible = rows.where(obeys_row_rules(table))
     if all(field.name in table.keys[0] for field in table.foreign_keys):
         # Rows with one key have the same parents, so a hot key can be reduced before the lookups.

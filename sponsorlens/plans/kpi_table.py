@@ -9,6 +9,7 @@ from sponsorlens.reports import table_health
 from sponsorlens.schema import METRICS
 from sponsorlens.sources import kpi_store
 from sponsorlens.sources.insertions import open_with_output
+from sponsorlens.sources.scratch import materialized
 from sponsorlens.sources.tables import Source, open_tables
 from sponsorlens.sources.warehouse import Warehouse
 
@@ -40,8 +41,9 @@ def refresh_kpi_for_new_metrics(
         _publish(warehouse, kpi.kpi_rows(warehouse[METRICS.name], kpi.repaired_placements(tables)))
 
     before = kpi_store.stored_kpi(warehouse)
-    with warehouse.release() as release:
-        store_arrivals(release, batch, tables)
+    # Loading takes several passes over the batch, and each would read the whole feed to find it.
+    with materialized(batch) as arrivals, warehouse.release() as release:
+        store_arrivals(release, arrivals, tables)
     new_metrics = kpi_store.unmeasured_metrics(warehouse)
     new_rows = kpi.kpi_rows(new_metrics, kpi.repaired_placements(tables, only_for=new_metrics))
     return table_health.monthly_growth(before, _publish(warehouse, new_rows, append=True))
