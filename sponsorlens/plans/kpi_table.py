@@ -1,6 +1,6 @@
 """Building and refreshing the KPI table, and scoring leads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from sponsorlens.operators import kpi
 from sponsorlens.operators.lead_scores import lead_scores
@@ -20,9 +20,11 @@ def kpi_summary(spark: SparkSession, source: Source, output: str | None = None)
     Its row counts per goal and in total are published with it as `reports/kpi_rows_by_goal`.
     """
     tables, warehouse = open_with_output(spark, source, output)
+    written = Observation()
+    rows = kpi.derive_kpi(tables).observe(written, *table_health.usual_goal_counts())
     with warehouse.release() as release:
-        stored = kpi_store.write_kpi(release, kpi.derive_kpi(tables))
-        release.write("reports/kpi_rows_by_goal", table_health.rows_by_goal(stored))
+        stored = kpi_store.write_kpi(release, rows)
+        release.write("reports/kpi_rows_by_goal", table_health.rows_by_goal(stored, counted=written.get))
     return stored
 
 

@@ -1,9 +1,11 @@
 """Quick looks at the KPI table itself, for after a build or a refresh."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sponsorlens.operators.frames import first_per_key, rows_per_key
+from sponsorlens.operators.frames import first_per_key, literal_table, rows_per_key
 from sponsorlens.reports.measures import average, by_goal_and_overall, total
 from sponsorlens.vocabulary import GOALS
 
@@ -33,9 +35,19 @@ def preview_by_goal(kpi: DataFrame, limit: int = 2) -> DataFrame:
     return first_per_key(shown, ["campaign_goal"], PREVIEW_COLUMNS[1:], limit).drop("place")
 
 
-def rows_by_goal(kpi: DataFrame) -> DataFrame:
-    """Row counts in total and per goal, largest first."""
-    counts = by_goal_and_overall(rows_per_key(kpi, ["campaign_goal"]), total("row_count", "row_count"))
+def usual_goal_counts() -> list[Column]:
+    """Aggregates: the rows of each usual goal, under its name. They can be observed while a table is written."""
+    return [F.count_if(F.col("campaign_goal") == goal).alias(goal) for goal in GOALS]
+
+
+def rows_by_goal(kpi: DataFrame, counted: Mapping[str, int] | None = None) -> DataFrame:
+    """Row counts in total and per goal, largest first. The rows of goals that are `counted` already are not read."""
+    per_goal = rows_per_key(kpi, ["campaign_goal"])
+    if counted:
+        known = [{"campaign_goal": goal, "row_count": rows} for goal, rows in counted.items() if rows]
+        others = per_goal.where(F.isnull("campaign_goal") | ~F.col("campaign_goal").isin(*counted))
+        per_goal = others.unionByName(literal_table(kpi.sparkSession, known, "campaign_goal string, row_count bigint"))
+    counts = by_goal_and_overall(per_goal, total("row_count", "row_count"))
     return counts.fillna(0, "row_count").orderBy(F.desc("is_total"), F.desc("row_count"))
 
 
